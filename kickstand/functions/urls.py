@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kickstand.functions import ColumnOrName
+from kickstand.functions import ColumnOrName, column
+
+_PARAMETER = r"[^?&=]*+=[^?&]*+"
+_SPLITTABLE = rf"\A[^?]*+\?{_PARAMETER}(?:&{_PARAMETER})*+\z"
 
 
 def is_splittable(url: ColumnOrName) -> Column:
-    """Whether the address has exactly one `?` and an `=` in every parameter. Never null."""
-    has_one_query = F.regexp_count(url, F.lit(r"\?")) == 1
-    return F.coalesce(has_one_query & F.forall(_pieces(url), lambda piece: piece.contains("=")), F.lit(False))
+    """Whether the address has exactly one `?`, and an `=` in every parameter after it."""
+    return column(url).rlike(_SPLITTABLE)
 
 
 def url_root(url: ColumnOrName) -> Column:
@@ -23,16 +25,16 @@ def url_pairs(url: ColumnOrName) -> Column:
     """The parameters in order as an array of (name, value), or null if the address cannot be split."""
 
     def pair(piece: Column) -> Column:
-        halves = F.split(piece, "=", 2)
-        return F.struct(F.get(halves, 0).alias("name"), F.get(halves, 1).alias("value"))
+        value = F.substr(piece, F.instr(piece, "=") + 1)
+        return F.struct(F.substring_index(piece, "=", 1).alias("name"), value.alias("value"))
 
     return F.when(is_splittable(url), F.transform(_pieces(url), pair))
 
 
 def url_param(url: ColumnOrName, name: str) -> Column:
     """The last value given for one parameter."""
-    given = F.filter(url_pairs(url), lambda pair: pair["name"] == name)
-    return F.try_element_at(given, F.lit(-1))["value"]
+    given = F.filter(_pieces(url), lambda piece: piece.startswith(f"{name}="))
+    return F.when(is_splittable(url), F.substr(F.try_element_at(given, F.lit(-1)), F.lit(len(name) + 2)))
 
 
 def _pieces(url: ColumnOrName) -> Column:

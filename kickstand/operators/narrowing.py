@@ -7,8 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# From narrow to wide. A column only moves within its own family, so a fraction never becomes an integer.
-TYPE_FAMILIES = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
+from kickstand.functions.money import or_zero
+
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
+_FLOATING = ("float", "double")
 
 
 class ColumnProfile(NamedTuple):
@@ -25,20 +27,26 @@ class Narrowed(NamedTuple):
 
 def narrow(df: DataFrame) -> Narrowed:
     """Profile all integer and floating-point columns in one pass, and cast them. Other columns are left alone."""
-    numeric = [(name, kind, family) for name, kind in df.dtypes for family in TYPE_FAMILIES if kind in family]
+    numeric = {name: kind for name, kind in df.dtypes if kind in _INTEGER_BITS or kind in _FLOATING}
     if not numeric:
         return Narrowed(df, [])
-    measured = df.agg(*(_measure(F.col(name), kind, family) for name, kind, family in numeric)).first()
-    profiles = [
-        ColumnProfile(name, kind, family[found["width"] or 0], found["null_rows"])
-        for (name, kind, family), found in zip(numeric, measured, strict=True)
-    ]
-    casts = {profile.column_name: F.col(profile.column_name).cast(profile.narrow_type) for profile in profiles}
+
+    def profile(name: str) -> Column:
+        narrowest = _narrowest_float if numeric[name] in _FLOATING else _narrowest_integer
+        return F.struct(narrowest(F.col(name)), F.count_if(F.col(name).isNull()))
+
+    measured = df.agg(*map(profile, numeric)).first()
+    profiles = [ColumnProfile(*column, *found) for column, found in zip(numeric.items(), measured, strict=True)]
+    casts = {column.column_name: F.col(column.column_name).cast(column.narrow_type) for column in profiles}
     return Narrowed(df.withColumns(casts), profiles)
 
 
-def _measure(value: Column, kind: str, family: tuple[str, ...]) -> Column:
-    """Aggregate: the widest place in the family that some value needs, and the number of nulls."""
-    survives = [value.try_cast(candidate).cast(kind) == value for candidate in family]
-    width = F.coalesce(*(F.when(test, place) for place, test in enumerate(survives)))
-    return F.struct(F.max(width).alias("width"), F.count_if(value.isNull()).alias("null_rows"))
+def _narrowest_integer(value: Column) -> Column:
+    low, high = or_zero(F.min(value)), or_zero(F.max(value))
+    limits = {kind: 2 ** (bits - 1) for kind, bits in _INTEGER_BITS.items()}
+    return F.coalesce(*(F.when((low >= -limit) & (high <= limit - 1), kind) for kind, limit in limits.items()))
+
+
+def _narrowest_float(value: Column) -> Column:
+    """A fraction never becomes an integer. Spark holds NaN equal to itself, so NaN fits either type."""
+    return F.when(F.bool_or(value.cast("float").cast("double") != value), "double").otherwise("float")

@@ -3,7 +3,7 @@
 A window partitioned by account sorts all rows of the shared guest account in one task. A `Timeline` gives the same
 results as that window, but cuts the large keys into slices of about equal size:
 
-1. A sample of fixed size shows which keys are large. Their sampled rows become the cuts between slices.
+1. A sample of fixed size shows which keys are large. Some of their sampled rows become the cuts between slices.
 2. The window runs within each slice. An ordinary key is a single slice, so the bulk of the rows is shuffled once.
 3. For the large keys only, each slice is aggregated to one row, and a window over those few rows tells every slice
    what came before it.
@@ -19,16 +19,16 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from kickstand.operators.folds import Fold
 
 # The share of rows that may enter the sample. The test is a hash, so it is pushed down to the scans.
 CANDIDATE_SHARE = 1 / 128
-SAMPLES_PER_PARTITION = 16
+SAMPLES_PER_PARTITION = 32
 MAX_SAMPLES = 65_536
 # A key that is drawn this often fills about a quarter of a shuffle partition, and is sliced.
-SAMPLES_OF_LARGE_KEY = 4
+SAMPLES_OF_LARGE_KEY = 8
+SAMPLES_PER_SLICE = 4
 
 _SLICE = "_slice"
 _JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -58,12 +58,9 @@ class Timeline:
         if not large_keys:
             return cls(df.withColumn(_SLICE, F.lit(0)), keys, order, None)
 
-        points = [point for key, point in sample if key in large_keys]
-        cut_type = ArrayType(df.select(position).schema[0].dataType)
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(points)}]"), cut_type, _JSON_TIMES))
+        cuts = [point for key, point in sample if key in large_keys][SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
         in_large_key = key_hash.isin(sorted(large_keys))
-        slice_number = F.when(in_large_key, _cuts_passed(position, cuts, len(points))).otherwise(0)
-        return cls(df.withColumn(_SLICE, slice_number), keys, order, in_large_key)
+        return cls(_with_slice(df, F.when(in_large_key, position), cuts), keys, order, in_large_key)
 
     @property
     def rows(self) -> DataFrame:
@@ -107,24 +104,25 @@ class Timeline:
 
 
 def _draw(df: DataFrame, position: Column, lot: Column) -> list[tuple[int, str]]:
-    """At most `MAX_SAMPLES` positions of rows, chosen evenly: the key's hash, and the whole position as JSON."""
+    """The sorted positions of at most `MAX_SAMPLES` evenly chosen rows: the key's hash, and the position as JSON."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = min(SAMPLES_PER_PARTITION * partitions, MAX_SAMPLES)
     highest_lot = int(2**64 * CANDIDATE_SHARE) - 2**63 - 1
     candidates = df.where(lot <= highest_lot).select(lot.alias("lot"), position.alias("position"))
     drawn = candidates.groupBy(F.pmod("lot", F.lit(size))).agg(F.min_by("position", "lot").alias("position"))
-    return [tuple(row) for row in drawn.select("position._key", F.to_json("position", _JSON_TIMES)).collect()]
+    in_order = drawn.orderBy("position").limit(size).select("position._key", F.to_json("position", _JSON_TIMES))
+    return [tuple(row) for row in in_order.collect()]
 
 
-def _cuts_passed(position: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the sorted cuts are at or before the position, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
+def _with_slice(df: DataFrame, position: Column, cuts: Sequence[str]) -> DataFrame:
+    """Number each row by how many of the sorted cuts it has reached. A null position reaches none.
 
-    def search(target: Column) -> Column:
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= target, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    # Passing the position through a one-element array builds it once per row and not once per stride.
-    return F.coalesce(F.transform(F.array(position), search)[0], F.lit(0))
+    This is a binary search with one projection per halving, which keeps it inside whole-stage code generation.
+    """
+    cut_type = df.select(position).schema[0].dataType.simpleString()
+    rows = df.withColumns({"_position": position.cast(cut_type), _SLICE: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), f"array<{cut_type}>", _JSON_TIMES), _SLICE)
+        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(F.col("_position") >= middle, 1).otherwise(0))
+    return rows.drop("_position")

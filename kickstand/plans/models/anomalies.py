@@ -15,12 +15,14 @@ def flag_anomalies(vendor_days: DataFrame, lookback: int = 28, min_history: int
     quarters_per_unit = 400
     recent = Window.partitionBy("vendor_code").orderBy(F.unix_date("dt")).rangeBetween(-lookback, -1)
     distance = F.col("value") - F.col("centre")
+    past_distances = F.sort_array(F.transform("history", lambda past: F.abs(past - F.col("centre"))))
     return (
         vendor_days.withColumn("value", (F.col("gmv_rides") * quarters_per_unit).cast("bigint"))
         .withColumn("history", F.sort_array(F.collect_list("value").over(recent)))
         .where(F.size("history") >= min_history)
         .withColumn("centre", _median(F.col("history")))
-        .withColumn("distances", F.sort_array(F.transform("history", lambda past: F.abs(past - F.col("centre")))))
+        # Exploding one element keeps the filter below from being pushed down and sorting all over again.
+        .withColumn("distances", F.explode(F.array(past_distances)))
         .withColumn("width", _median(F.col("distances")))
         .where(F.abs(distance) > spreads * F.nullif("width", F.lit(0)))
         .select(

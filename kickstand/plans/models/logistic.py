@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.sources.scratch import materialize
+
 PENALTY = 0.001
 
 
@@ -16,10 +18,13 @@ def with_probability(
     rows: DataFrame, examples: DataFrame, features: Sequence[Column], label: str, output: str
 ) -> DataFrame:
     """Learn the boolean `label` from `examples`, and add its probability to `rows`. Without examples it is 0.5."""
-    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features")
     if examples.isEmpty():
         return rows.withColumn(output, F.lit(0.5))
-    training = examples.select(vector, F.col(label).cast("double").alias("label"))
-    model = LogisticRegression(family="binomial", regParam=PENALTY, maxIter=50, tol=1e-5).fit(training)
-    scored = model.transform(rows.select("*", vector))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(output))
+    values = F.array(*(feature.cast("double") for feature in features))
+    # Equal examples become one weighted row, so the solver's passes do not grow with repeats.
+    distinct = examples.groupBy(values.alias("values"), F.col(label).cast("double").alias("label")).count()
+    training = materialize(distinct).withColumn("features", array_to_vector(F.col("values")))
+    model = LogisticRegression(family="binomial", weightCol="count", regParam=PENALTY, maxIter=50, tol=1e-5).fit(training)
+    weights = model.coefficients.toArray().tolist()
+    margin = sum(weight * feature.cast("double") for weight, feature in zip(weights, features, strict=True))
+    return rows.withColumn(output, 1 / (1 + F.exp(-(margin + model.intercept))))

@@ -35,7 +35,8 @@ def score_debits(payments: DataFrame, rides: DataFrame, first_day: date) -> Data
         has_keyword.alias("has_keyword"),
     )
     starts = rides.select("account_id", F.col("created_utc").alias("ride_utc"))
-    debits = materialize(asof_join(debits, starts, ["account_id"], "created_utc", "ride_utc", ["ride_utc"], "left"))
+    timed = asof_join(materialize(debits), starts, ["account_id"], "created_utc", "ride_utc", ["ride_utc"], "left")
+    debits = materialize(timed)
 
     is_recent = DayRange(first_day).holds_instant("created_utc")
     examples = debits.where(~is_recent & F.col("has_keyword").isNotNull())

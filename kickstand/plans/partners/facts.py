@@ -77,7 +77,7 @@ def _fares(payments: DataFrame, rides: DataFrame, days: DayRange) -> DataFrame:
         or_zero("debit_bonus").alias("bonus"),
     )
     ride_days = DayRange(days.start and days.start - ONE_DAY, days.end)
-    placed = with_latest_ride(candidates, rides.where(ride_days.holds_instant("created_utc")), "left")
+    placed = with_latest_ride(materialize(candidates), rides.where(ride_days.holds_instant("created_utc")), "left")
     ride_utc = F.when(F.col("ride_utc") >= F.col("created_utc") - F.lit(LONGEST_RIDE), F.col("ride_utc"))
     fares = placed.withColumns({"ride_utc": ride_utc, "dt": local_day("created_utc")})
     return fares.where(F.col("is_labelled") | F.col("ride_utc").isNotNull()).drop("is_labelled", "city_id", "ride_id")
