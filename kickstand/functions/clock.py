@@ -59,7 +59,7 @@ def time_cell(utc: ColumnOrName, width: timedelta) -> Column:
 
 def as_instant(wall_clock: ColumnOrName) -> Column:
     """Read a zoneless timestamp as UTC. Watermarks accept only zoned timestamps."""
-    return F.timestamp_seconds(F.lit(0)) + (column(wall_clock) - _epoch())
+    return F.timestamp_seconds((column(wall_clock) - _epoch()).cast("decimal(18,6)"))
 
 
 def as_wall_clock(instant: ColumnOrName) -> Column:

@@ -18,11 +18,15 @@ from kickstand.functions import ColumnOrName
 MISSING_TEXT = "0"
 
 
-class EmptyInputError(ValueError):
+class InputError(ValueError):
+    """A job was given something that it must not go on with."""
+
+
+class EmptyInputError(InputError):
     """An input that a job cannot do without has no rows."""
 
 
-class ColumnCountError(ValueError):
+class ColumnCountError(InputError):
     """A frame has too many or too few columns to be merged with another."""
 
 

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import ALL_DAYS, TICK, DayRange, day_start_utc, first_open_day, local_day
-from kickstand.operators.frames import fill_missing
+from kickstand.functions.clock import TICK, DayRange, day_start_utc, first_open_day, local_day
+from kickstand.operators.frames import fill_missing, require_rows
 from kickstand.plans.fines.history import published_dates
 from kickstand.plans.fines.report import (
+    AS_PUBLISHED,
     COUNT_COLUMNS,
     MONEY_COLUMNS,
     REPORT_COLUMNS,
     REPORT_KEY,
+    ReportRules,
     build_report,
     counted_fines,
     place_fines,
@@ -75,7 +77,13 @@ def restate(stored: PartitionedTable, fresh: DataFrame, dates: list[str] | None
     return changes
 
 
-def restate_history(tables: Tables, history: PartitionedTable, days: DayRange = ALL_DAYS) -> DataFrame:
-    """Recompute the published days of a range and correct the history. Days that were never published stay so."""
-    dates = days.among(published_dates(history))
-    return restate(history, fill_missing(build_report(tables, days)), dates)
+def restate_history(
+    tables: Tables, history: PartitionedTable, days: DayRange, rules: ReportRules = AS_PUBLISHED
+) -> DataFrame:
+    """Recompute the published days of a range and correct the history. Days that were never published stay so.
+
+    Stored rows that the warehouse no longer supports are deleted, so the range must lie within what it still holds.
+    """
+    require_rows(tables["vendor_docs"], "the vendor collection")
+    require_rows(tables["payments"].where(days.holds_instant("created_utc", rules.utc_offset)), "the range of payments")
+    return restate(history, fill_missing(build_report(tables, days, rules)), days.among(published_dates(history)))

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import DayRange
 from kickstand.functions.numbers import parse_amount, parse_count
-from kickstand.operators.frames import align_columns, distinct_values, fill_missing, require_rows, rows_frame
+from kickstand.operators.frames import (
+    InputError,
+    align_columns,
+    distinct_values,
+    fill_missing,
+    require_rows,
+    rows_frame,
+)
 from kickstand.plans.fines.report import (
     AS_PUBLISHED,
     COUNT_COLUMNS,
@@ -36,7 +43,7 @@ SheetStatus = Literal["added", "already_present"]
 _PARSERS = (*(parse_count for _ in COUNT_COLUMNS), *(parse_amount for _ in MONEY_COLUMNS))
 
 
-class UnreadableNumberError(ValueError):
+class UnreadableNumberError(InputError):
     """A sheet that was loaded strictly has a number cell that cannot be read."""
 
 
@@ -109,7 +116,7 @@ def add_to_sheet(batch: DataFrame, location: str, quarantine: str | None = None,
     if not sheet.where(F.col("Date").isin(dates)).isEmpty():
         log.info("%s already has one of the dates %s; nothing was added", location, dates)
         return "already_present"
-    published = load_sheet(sheet, quarantine or f"{location}/quarantine", strict).drop("bad_cells")
+    published = load_sheet(materialize(sheet), quarantine or f"{location}/quarantine", strict).drop("bad_cells")
     publish_sheet(published.unionByName(fill_missing(batch)), location)
     return "added"
 

@@ -206,7 +206,7 @@ def exported_report(spark: SparkSession, data_dir: str, location: str | None = N
 def sheet_brought_up_to_date(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish the warehouse's copy of the sheet, add every report date that it lacks, and read it back."""
     tables, location = Warehouse(spark, data_dir), location or scratch_path(spark, "sheet")
-    published = sheet.as_report_rows(tables["report_history"])
+    published = sheet_under_report_header(spark, data_dir)
     sheet.publish_sheet(published, location)
     lacking = report.build_report(tables).join(published.select("Date").distinct(), "Date", "left_anti")
     sheet.add_to_sheet(materialize(lacking), location)

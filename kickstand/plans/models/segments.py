@@ -31,7 +31,7 @@ def vendor_profiles(oper_metrics: DataFrame) -> DataFrame:
 def segment_vendors(oper_metrics: DataFrame, segments: int = 4, attempts: int = 3) -> DataFrame:
     """Add a `segment` to each profile by k-means on standardised ratios, keeping the tightest of several starts."""
     profiles = materialize(vendor_profiles(oper_metrics))
-    if profiles.isEmpty():
+    if profiles.select(*PROFILE).distinct().limit(2).count() < 2:
         return profiles.withColumn("segment", F.lit(0))
     raw = VectorAssembler(inputCols=list(PROFILE), outputCol="ratios").transform(profiles)
     points = StandardScaler(inputCol="ratios", outputCol="features", withMean=True).fit(raw).transform(raw)
