@@ -29,17 +29,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
 
 
 @contextmanager
-def stopped_at(owner: object, method: str, call: int = 1, seen_as: type[BaseException] = Stopped):
-    """Expect the block to be stopped on entering the given call of a method."""
+def raising_at(owner: object, method: str, call: int, error: type[BaseException]):
+    """Within the block, raise `error` on entering the given call of a method."""
     original, calls = getattr(owner, method), count(1)
 
-    def stopping(*args, **kwargs):
+    def failing(*args, **kwargs):
         if next(calls) == call:
-            raise Stopped
+            raise error
         return original(*args, **kwargs)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(seen_as):
-        patch.setattr(owner, method, stopping)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, failing)
+        yield
+
+
+@contextmanager
+def stopped_at(owner: object, method: str, call: int = 1):
+    """Expect the block to be stopped on entering the given call of a method."""
+    with raising_at(owner, method, call, Stopped), pytest.raises(Stopped):
         yield
 
 

@@ -43,9 +43,13 @@ def recipient(row_no: int, chat_id, **fields) -> dict:
     return {"row_no": row_no, "company": "Co_1", "in_bot": 1, "chat_id": chat_id, "chat_id_test": -900, **fields}
 
 
+def document(doc_id: str, inn_json: str) -> dict:
+    return {"doc_id": doc_id, "doc": f'{{"ReceiptSystem": {{"Inn": {inn_json}}}}}'}
+
+
 DEFAULT_ROWS = {
     "orgs": [{"vendor_code": "V_1", "vendor_oid": "doc1", "company": "Co_1"}],
-    "vendor_docs": [{"doc_id": "doc1", "doc": '{"ReceiptSystem": {"Inn": "007"}}'}],
+    "vendor_docs": [document("doc1", '"007"')],
     "locations": [{"city_id": 1, "city": "A"}, {"city_id": 2, "city": "B"}],
     "currencies": [{"culture": "ru-XA", "country_code": 1}],
     "countries": [{"country_code": 1, "country_name": "Land"}],

@@ -39,7 +39,7 @@ def test_backfill_includes_both_ends_of_its_range(spark, run, tmp_path):
 def test_digest_reads_the_directory_from_csv(spark, run, tmp_path):
     (tmp_path / "chats.csv").write_text("row_no,company,in_bot,chat_id,chat_id_test\n1,Co_1,1,-77,-88\n")
     options = f"--directory {tmp_path}/chats.csv --chat-column chat_id_test --location {tmp_path}/outbox"
-    assert run(f"digest --day 2024-10-01 {options}") == 0
+    assert run(f"digest --day 2024-09-26 {options}") == 0
     messages = open_outbox(spark, f"{tmp_path}/outbox").read()
     assert rows_of(messages.select("company", "chat_id").distinct()) == [("Co_1", -88)]
 

@@ -10,7 +10,7 @@ from kickstand.sources.files import StoragePath
 from kickstand.sources.warehouse import Warehouse
 from tests.compare import rows_of
 from tests.harness import files_under, plan_of, stopped_at
-from tests.rows import DAY, metric, payment, recipient, ride, sale, table, tables
+from tests.rows import DAY, document, metric, payment, recipient, ride, sale, table, tables
 
 NEXT_DAY = date(2024, 1, 3)
 
@@ -132,6 +132,18 @@ def test_merging_a_month_of_owners_again_changes_nothing(spark, tmp_path):
     ]
 
 
+def test_partner_groups_follow_chains_but_never_mix_kinds(spark):
+    vendors = [("b", "X", None), ("a", "Z", "d1"), ("c", None, "d2"), ("d", "7", "d3"), ("X", None, "d4"), ("e", "T", None)]
+    numbers = {"d1": '"7"', "d2": "7", "d3": '""', "d4": '""'}
+    chats = [("X", -1), ("No vendors", -1), ("No vendors", -2), ("Z", -2), ("T", None), ("7", None), (None, -1)]
+    groups = ownership.group_vendors(
+        table(spark, "orgs", [{"vendor_code": code, "company": name, "vendor_oid": oid} for code, name, oid in vendors]),
+        table(spark, "vendor_docs", [document(doc_id, inn) for doc_id, inn in numbers.items()]),
+        table(spark, "chat_directory", [recipient(n, chat, company=name) for n, (name, chat) in enumerate(chats)]),
+    )
+    assert rows_of(groups) == [("X", "X", 1), ("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)]
+
+
 def test_the_derived_fleet_is_the_most_rides_under_way_at_once(spark):
     trips = [(1, "08:00", "08:20"), (2, "08:10", "08:30"), (1, "08:20", "08:40")]
     rides = [ride(start, account_id=account) for account, start, _ in trips]

@@ -11,7 +11,7 @@ from kickstand.streaming.fines import FineBurstAlerts, FineReportStream, HourlyF
 from kickstand.streaming.partners import PartnerKpiStream
 from kickstand.streaming.rides import FineRideAttribution, LatestRides, RideSessions
 from tests.compare import rows_of
-from tests.harness import session_settings, stopped_at
+from tests.harness import raising_at, session_settings
 from tests.rows import DAY, DEFAULT_ROWS, at, metric, payment, ride, sale, table, tables
 
 
@@ -24,7 +24,8 @@ def deliver(spark, tmp_path):
         for name in job.feeds:
             table(spark, name, feeds.get(name, [])).coalesce(1).write.parquet(f"{tmp_path}/in/{name}", mode="append")
         if stop_after:
-            with stopped_at(OwnFolder, "remove", call=stop_after, seen_as=StreamingQueryException):
+            # Only an ordinary exception gets from a batch's Python code back to the JVM.
+            with raising_at(OwnFolder, "remove", stop_after, OSError), pytest.raises(StreamingQueryException):
                 job.catch_up(f"{tmp_path}/in")
         job.catch_up(f"{tmp_path}/in")
         return job.result()
