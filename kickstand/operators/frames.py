@@ -47,6 +47,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more), frames)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Use every shuffle partition for rows that are about to be exploded. Spark would go by their present size."""
+    return df.repartition(shuffle_partitions(df.sparkSession), key)
+
+
 def distinct_values(df: DataFrame, value: ColumnOrName) -> list:
     """The sorted non-null values of a column that has few of them however large the data is, such as a day."""
     return sorted(row[0] for row in df.select(value).toDF("value").dropna().distinct().collect())

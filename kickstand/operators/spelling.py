@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.money import or_zero
+from kickstand.operators.frames import spread
 
 
 def one_edit_links(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -20,11 +21,8 @@ def one_edit_links(texts: DataFrame, id_column: str, text_column: str) -> DataFr
     """
     named = texts.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     # The space added at the end gives the gap after the last character a row of its own.
-    padded = F.concat("text", F.lit(" "))
-    characters = named.repartition("id").select(
-        "id", F.length("text").alias("length"), F.split(padded, "").alias("characters")
-    )
-    characters = characters.select("id", "length", F.posexplode("characters").alias("place", "character"))
+    letters = F.posexplode(F.split(F.concat("text", F.lit(" ")), "")).alias("place", "character")
+    characters = spread(named, "id").withColumn("length", F.length("text")).select("id", "length", letters)
 
     in_text = Window.partitionBy("id").orderBy("place")
     earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.operators.folds import Fold
+from kickstand.operators.frames import shuffle_partitions
 
 # The share of rows that may enter the sample. The test is a hash, so it is pushed down to the scans.
 CANDIDATE_SHARE = 1 / 128
@@ -105,8 +106,7 @@ class Timeline:
 
 def _draw(df: DataFrame, position: Column, lot: Column) -> list[tuple[int, str]]:
     """The sorted positions of at most `MAX_SAMPLES` evenly chosen rows: the key's hash, and the position as JSON."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = min(SAMPLES_PER_PARTITION * partitions, MAX_SAMPLES)
+    size = min(SAMPLES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SAMPLES)
     highest_lot = int(2**64 * CANDIDATE_SHARE) - 2**63 - 1
     candidates = df.where(lot <= highest_lot).select(lot.alias("lot"), position.alias("position"))
     drawn = candidates.groupBy(F.pmod("lot", F.lit(size))).agg(F.min_by("position", "lot").alias("position"))

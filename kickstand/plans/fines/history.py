@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Iterable
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import DayRange, local_day
 from kickstand.functions.money import MONEY, or_zero
-from kickstand.operators.frames import align_columns, fill_missing, require_rows, rows_frame
+from kickstand.operators.frames import align_columns, fill_missing, rows_frame
 from kickstand.plans.fines.report import AS_PUBLISHED, REPORT_COLUMNS, REPORT_SCHEMA, ReportRules, build_report
 from kickstand.plans.fines.sheet import as_report_rows
 from kickstand.sources.tables import PartitionedTable
@@ -60,6 +61,15 @@ def append_batch(
     return AppendResult(sum(rows_by_date.values()), len(present), "skipped" if skipped else "appended")
 
 
+def append_batches(batches: Iterable[DataFrame], history: PartitionedTable) -> DataFrame:
+    """Offer batches in order, and list what became of each and how many rows the history then held."""
+    outcomes = [
+        (number, *append_batch(batch, history), history.read().count()) for number, batch in enumerate(batches, start=1)
+    ]
+    schema = "batch_no int, batch_rows bigint, dates_present bigint, status string, history_rows bigint"
+    return rows_frame(history.spark, outcomes, schema)
+
+
 def backfill(tables: Tables, history: PartitionedTable, days: DayRange, rules: ReportRules = AS_PUBLISHED) -> DataFrame:
     """Publish every day of the range that the history lacks, in one pass over the warehouse.
 
@@ -68,7 +78,6 @@ def backfill(tables: Tables, history: PartitionedTable, days: DayRange, rules: R
     present = published_dates(history)
     missing = [day for day in days.days() if str(day) not in present]
     if missing:
-        require_rows(tables["vendor_docs"], "the vendor collection")
         payments = tables["payments"].where(local_day("created_utc", rules.utc_offset).isin(missing))
         report = build_report(ChainMap({"payments": payments}, tables), DayRange.spanning(missing), rules)
         history.append(fill_missing(report))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.clock import DayRange
 from kickstand.functions.numbers import parse_amount, parse_count
 from kickstand.operators.frames import (
+    ColumnCountError,
     InputError,
     align_columns,
     distinct_values,
@@ -75,31 +76,58 @@ def load_sheet(sheet: DataFrame, quarantine: str | None = None, strict: bool = F
     return parse_numbers(sheet)
 
 
-def as_report_rows(report_history: DataFrame) -> DataFrame:
-    """The warehouse's copy of the sheet under the report's column names and types."""
-    return parse_numbers(align_columns(report_history.drop("row_no"), REPORT_COLUMNS).rows).drop("bad_cells")
+def load_numbered_sheet(
+    spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load a CSV copy of the sheet whose first column, `row_no`, keeps the order of its rows."""
+    loaded = load_sheet(read_csv_as_text(spark, path), quarantine, strict)
+    return loaded.withColumn("row_no", F.col("row_no").cast("bigint"))
+
+
+def as_report_rows(sheet: DataFrame) -> DataFrame:
+    """A text sheet, with or without `row_no`, under the report's column names and types."""
+    return parse_numbers(align_columns(sheet.drop("row_no"), REPORT_COLUMNS).rows).drop("bad_cells")
 
 
 def read_sheet(spark: SparkSession, location: str) -> DataFrame:
     """The sheet as text: the latest published edition, else CSV files put at `location` by hand, else no rows."""
     if published := Editions(spark, location).current():
         return read_csv_as_text(spark, published)
-    if any(name.endswith(".csv") for name in StoragePath(spark, location).entries()):
-        return read_csv_as_text(spark, f"{location}/*.csv")
+    if placed := [f"{location}/{name}" for name in StoragePath(spark, location).entries() if name.endswith(".csv")]:
+        return read_csv_as_text(spark, placed)
     return rows_frame(spark, [], ", ".join(f"{name} string" for name in REPORT_COLUMNS))
 
 
+def preview_alignment(spark: SparkSession, location: str) -> DataFrame:
+    """How a sheet's header would be taken, as `action`, and its rows by what would then be their `Country`.
+
+    City names there show that columns were moved as well as renamed. A `rejected` sheet gives one row with no country.
+    """
+    try:
+        rows, action = align_columns(read_sheet(spark, location), REPORT_COLUMNS)
+    except ColumnCountError:
+        return rows_frame(spark, [("rejected", None, 0)], "action string, Country string, sheet_rows bigint")
+    return rows.groupBy(F.lit(action).alias("action"), "Country").agg(F.count("*").alias("sheet_rows"))
+
+
 def export_report(report: DataFrame, location: str) -> None:
     """Publish `report` in place of whatever `location` held, with missing text shown as `0`."""
     publish_sheet(fill_missing(report), location)
 
 
-def read_export(spark: SparkSession, location: str, line_numbers: bool = False) -> DataFrame:
-    """The published report with its types, and optionally each row's `line_no`."""
+def read_report(spark: SparkSession, location: str) -> DataFrame:
+    """The sheet or export at `location`, with the report's column names and types."""
+    if published := Editions(spark, location).current():
+        return read_csv(spark, published, REPORT_SCHEMA)
+    return as_report_rows(read_sheet(spark, location))
+
+
+def read_numbered_report(spark: SparkSession, location: str) -> DataFrame:
+    """The published report with each row's place in it, as `line_no`."""
     published = Editions(spark, location).current()
     if published is None:
         raise FileNotFoundError(f"no report is published at {location}")
-    return (read_csv_numbered if line_numbers else read_csv)(spark, published, REPORT_SCHEMA)
+    return read_csv_numbered(spark, published, REPORT_SCHEMA)
 
 
 def add_to_sheet(batch: DataFrame, location: str, quarantine: str | None = None, strict: bool = False) -> SheetStatus:
@@ -136,5 +164,6 @@ def in_sheet_order(rows: DataFrame) -> DataFrame:
 
 
 def publish_sheet(rows: DataFrame, location: str) -> None:
+    """Publish `rows` as CSV in date order. Until they are all written, readers get the edition before."""
     with Editions(rows.sparkSession, location).publishing() as path:
         write_csv(in_sheet_order(rows), path)

@@ -200,7 +200,7 @@ def exported_report(spark: SparkSession, data_dir: str, location: str | None = N
     """The report after a trip through its CSV export."""
     location = location or scratch_path(spark, "export")
     sheet.export_report(report.build_report(Warehouse(spark, data_dir)), location)
-    return sheet.read_export(spark, location)
+    return sheet.read_report(spark, location)
 
 
 def sheet_brought_up_to_date(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -210,7 +210,7 @@ def sheet_brought_up_to_date(spark: SparkSession, data_dir: str, location: str |
     sheet.publish_sheet(published, location)
     lacking = report.build_report(tables).join(published.select("Date").distinct(), "Date", "left_anti")
     sheet.add_to_sheet(materialize(lacking), location)
-    return sheet.read_export(spark, location)
+    return sheet.read_report(spark, location)
 
 
 def appended_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Next week's ride revenue per vendor: the vendor's recent level, carried along the network's rhythm and trend."""
+"""Next week's ride revenue per vendor: its recent level, carried along its weekly rhythm and the network's trend."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from kickstand.sources.scratch import materialize
 WEEK = 7
 HISTORY_DAYS = 8 * WEEK
 # A day's weight in a vendor's level halves with every so many days of age.
-HALF_LIFE_DAYS = 5
+HALF_LIFE_DAYS = 3
 # A day counts for at most this many times the vendor's median, which defuses figures with a misplaced digit.
 OUTLIER_FACTOR = 2
 
@@ -30,17 +30,21 @@ def forecast_revenue(vendor_days: DataFrame, last_known_day: date) -> DataFrame:
     shape = _network_shape(history)
 
     weight = F.when(F.col("revenue") > 0, F.pow(2.0, F.col("day") / HALF_LIFE_DAYS))
+    level = F.try_divide(F.sum(weight * F.col("revenue") / (shape * F.col("habit"))), F.sum(weight))
+    habits = (F.coalesce(F.max(F.when(_weekday() == day, F.col("habit"))), F.lit(1.0)) for day in range(WEEK))
     vendors = (
-        history.groupBy("vendor_code")
+        _with_habit(history, shape)
+        .groupBy("vendor_code")
         .agg(
-            or_zero(F.try_divide(F.sum(weight * F.col("revenue") / shape), F.sum(weight))).alias("level"),
+            or_zero(level).alias("level"),
+            F.array(*habits).alias("habits"),
             (F.max_by("gmv_rides", "day") == 0).alias("is_idle"),
             F.max("day").alias("last_day"),
         )
         .where(F.col("last_day") > -WEEK)
     )
     # Idle stretches last for days, so a vendor that has stopped earning is expected to stay so.
-    forecast = F.when(F.col("is_idle"), 0.0).otherwise(F.col("level") * shape)
+    forecast = F.when(F.col("is_idle"), 0.0).otherwise(F.col("level") * shape * F.get("habits", _weekday()))
     ahead = vendors.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(WEEK))))
     return ahead.join(dated, ["vendor_code", "day"], "left").select(
         "vendor_code",
@@ -57,13 +61,25 @@ def _with_clean_revenue(dated: DataFrame) -> DataFrame:
     return typical.withColumn("revenue", F.least(or_zero(earned), OUTLIER_FACTOR * F.col("typical")))
 
 
+def _weekday() -> Column:
+    return F.pmod("day", F.lit(WEEK))
+
+
+def _with_habit(history: DataFrame, shape: Column) -> DataFrame:
+    """Add the factor by which a vendor's weekday departs from the network's. With few weeks seen, it stays near 1."""
+    vendor, vendor_weekday = Window.partitionBy("vendor_code"), Window.partitionBy("vendor_code", _weekday())
+    logged = F.log(F.col("revenue") / shape)
+    centred = history.withColumn("departure", logged - F.avg(logged).over(vendor))
+    departures, weeks = F.sum("departure").over(vendor_weekday), F.count("departure").over(vendor_weekday)
+    return centred.withColumn("habit", F.exp(or_zero(departures) / (weeks + 1)))
+
+
 def _network_shape(history: DataFrame) -> Column:
     """The network's revenue on a `day`, up to a factor: one daily growth rate and a factor for each weekday."""
-    weekday = F.pmod("day", F.lit(WEEK))
     lift = F.log(F.col("revenue") / F.col("typical"))
     weekdays = (
         history.where(F.col("revenue") > 0)
-        .groupBy(weekday.alias("weekday"))
+        .groupBy(_weekday().alias("weekday"))
         .agg(
             F.avg(lift).alias("lift"),
             F.avg("day").alias("day"),
@@ -74,4 +90,4 @@ def _network_shape(history: DataFrame) -> Column:
     )
     growth = sum(row["sxy"] for row in weekdays) / (sum(row["sxx"] for row in weekdays) or 1)
     lifts = {row["weekday"]: row["lift"] - growth * row["day"] for row in weekdays}
-    return F.exp(F.get(F.lit([lifts.get(day, 0.0) for day in range(WEEK)]), weekday) + growth * F.col("day"))
+    return F.exp(F.get(F.lit([lifts.get(day, 0.0) for day in range(WEEK)]), _weekday()) + growth * F.col("day"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.clock import local_day
 from kickstand.functions.money import MONEY, or_zero, ratio
 from kickstand.operators.folds import greatest, total
+from kickstand.operators.frames import distinct_values, spread
 from kickstand.operators.graph import page_rank
 from kickstand.operators.salting import lookup
 from kickstand.operators.timeline import Timeline
@@ -110,21 +111,11 @@ def rider_overlap(rides: DataFrame, locations: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg("account_id", RIDER_SKETCH_BITS).alias("sketch"))
         .withColumn("riders", F.theta_sketch_estimate("sketch"))
     )
-    cities = sketches.select("city_id", F.lit("all").alias("network"))
-    places = Timeline.of(cities, ["network"], ["city_id"]).before(place=total(F.lit(1))).rows
-    numbered = sketches.join(places, "city_id")
-    lower = numbered.select("place", F.struct("city_id", "sketch", "riders").alias("a"))
-    higher = numbered.where(F.col("place") > 0).repartition(rides.sparkSession.sparkContext.defaultParallelism, "place")
-    higher = higher.select(
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("place") - 1)).alias("place"),
-        F.struct("city_id", "sketch", "riders").alias("b"),
-    )
-    shared = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
-    pairs = higher.join(lower, "place").select(
-        F.col("a.city_id").alias("city_a"),
-        F.col("b.city_id").alias("city_b"),
-        (F.col("a.riders") + F.col("b.riders")).alias("summed"),
-        F.least(shared, "a.riders", "b.riders").alias("both_estimate"),
-    )
-    either = F.col("summed") - F.col("both_estimate")
+    city_ids = F.lit(distinct_values(sketches, "city_id")).cast("array<bigint>")
+    lower, higher = (sketches.toDF(f"city_{side}", f"sketch_{side}", f"riders_{side}") for side in "ab")
+    lesser_ids = F.filter(city_ids, lambda city_id: city_id < F.col("city_b"))
+    paired = spread(higher, "city_b").withColumn("city_a", F.explode(lesser_ids)).join(lower, "city_a")
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    pairs = paired.withColumn("both_estimate", F.least(shared, "riders_a", "riders_b"))
+    either = F.col("riders_a") + F.col("riders_b") - F.col("both_estimate")
     return pairs.select("city_a", "city_b", either.alias("either_estimate"), "both_estimate")

@@ -24,7 +24,7 @@ def find_gaps(tables: Tables) -> DataFrame:
         "currency_country": (tables["currencies"].select("country_code"), tables["countries"].select("country_code")),
         "company_chat": (
             tables["oper_metrics"].where(has_company_type()).select("company"),
-            tables["chat_directory"].select("company"),
+            tables["chat_directory"].select("company").distinct(),
         ),
     }
 

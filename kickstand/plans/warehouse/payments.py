@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import MONTH_PERIODS, day_start_utc, local_day
-from kickstand.functions.money import credit, debit, money_sum
+from kickstand.functions.money import credit, debit, money_sum, or_zero
 from kickstand.plans.fines.selection import once
+from kickstand.sources.cache import load_or_compute
 
 
 def account_summary(payments: DataFrame) -> DataFrame:
@@ -19,6 +20,17 @@ def account_summary(payments: DataFrame) -> DataFrame:
     return paid.groupBy("account_id").agg(F.count("*").alias("payments"), money_sum("debit").alias("debit"))
 
 
+def cached_summary_totals(payments: DataFrame, cache: str | None = None) -> DataFrame:
+    """The grand totals of the account summary, and as `origin` whether it was computed or came from `cache`."""
+    summary, origin = load_or_compute(payments.sparkSession, lambda: account_summary(payments), cache)
+    return summary.agg(
+        F.lit(origin).alias("origin"),
+        F.count("*").alias("accounts"),
+        or_zero(F.sum("payments")).alias("payments"),
+        money_sum("debit").alias("debit"),
+    )
+
+
 def period_totals(
     payments: DataFrame, anchors: Collection[date], period_names: Collection[str] = tuple(MONTH_PERIODS)
 ) -> DataFrame:

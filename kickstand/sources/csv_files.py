@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Collection
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kickstand.operators.frames import rows_frame
+from kickstand.operators.salting import lookup
+
+log = logging.getLogger(__name__)
+
 # A file whose cells may hold line breaks cannot be split between tasks, so no file is allowed to grow large.
 ROWS_PER_FILE = 1_000_000
 
@@ -25,6 +32,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_csv_if_any(df: DataFrame, path: str) -> bool:
     """Write `df` only if it has rows, and tell whether it had."""
     if df.isEmpty():
+        log.info("there are no rows, so nothing is written to %s", path)
         return False
     write_csv(df, path)
     return True
@@ -35,7 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     return _reader(spark).schema(schema).option("enforceSchema", False).csv(path)
 
 
-def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_as_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read a sheet under its own header with every cell as text, a blank cell being empty text."""
     cells = _reader(spark).csv(path)
     numbered = cells.toDF(*map(str, range(len(cells.columns))))
@@ -65,15 +73,17 @@ def read_csv_inferred(spark: SparkSession, path: str, timestamps: Collection[str
 def read_csv_numbered(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Like `read_csv`, with each row's position as `line_no`: from 1, through the files in name order.
 
-    One task reads a file from top to bottom, so positions within it need no shuffle. Only one row per file is
-    brought together to find where each file starts.
+    Rows are numbered within their file, which `write_csv` keeps small, and then shifted by the files before it.
     """
     rows = read_csv(spark, path, schema)
-    marked = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_id"))
-    files = marked.groupBy("_file").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
-    last_line = F.sum("_rows").over(Window.orderBy("_file"))
-    shifts = files.select("_file", (last_line - F.col("_last_id")).alias("_shift"))
-    return marked.join(shifts, "_file").select((F.col("_id") + F.col("_shift")).alias("line_no"), *rows.columns)
+    marked = rows.select("*", F.col("_metadata.file_name").alias("_file"))
+    sizes = dict(sorted(marked.groupBy("_file").count().collect()))
+    lines_before = accumulate(sizes.values(), initial=0)
+    shifts = rows_frame(spark, zip(sizes, lines_before, strict=False), "_file string, _shift bigint")
+    # One task reads a file from top to bottom, so these ids rise in the order of its lines.
+    in_file = Window.partitionBy("_file").orderBy("_id")
+    numbered = marked.withColumn("_id", F.monotonically_increasing_id()).withColumn("_line", F.row_number().over(in_file))
+    return lookup(numbered, shifts, "_file").select((F.col("_shift") + F.col("_line")).alias("line_no"), *rows.columns)
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.clock import ONE_DAY, DayRange, local_day, time_cell
 from kickstand.operators.frames import distinct_values, latest_per_key
 from kickstand.operators.salting import lookup
-from kickstand.plans.fines.selection import is_fine
+from kickstand.plans.fines.selection import is_fine, once
 from kickstand.plans.riders.rides import RIDE_ORDER, in_known_cities, with_latest_ride
 from kickstand.sources.scratch import materialize
 from kickstand.sources.tables import PartitionedTable
@@ -127,7 +127,7 @@ class FineRideAttribution(StreamJob):
     """Each fine with the latest ride of its account in the 24 hours before it. Needs `locations` in `tables`.
 
     A stream-stream join would pair every fine with every ride of that day. Instead the rides are stored by day, and
-    each batch repeats the as-of join for its own fines and for the stored fines that its rides might concern.
+    each batch repeats the as-of join for the days that its fines fall on and that its rides can reach.
     """
 
     feeds = ("payments", "rides")
@@ -157,19 +157,14 @@ class FineRideAttribution(StreamJob):
         days = distinct_values(batch, "local_day")
         fine_days = {*days, *(day + ONE_DAY for day in days)}
         ride_days = {*fine_days, *(day - ONE_DAY for day in days)}
-        fine_columns = ("payment_id", "account_id", "created_utc", "local_day")
-        reach = F.explode(F.array("local_day", F.date_add("local_day", 1))).alias("local_day")
-        concerned = self.fines.read(fine_days).join(
-            new_rides.select("account_id", reach).distinct(), ["account_id", "local_day"], "left_semi"
-        )
-        fines = concerned.select(*fine_columns).union(batch.dropna(subset="payment_id").select(*fine_columns))
-        self.fines.merge(self._attribute(materialize(fines.distinct()), self.rides.read(ride_days)), ["payment_id"])
+        self.fines.recover()
+        fines = self.fines.read(fine_days).unionByName(batch.dropna(subset="payment_id"), allowMissingColumns=True)
+        fines = materialize(once(fines, "account_id", "created_utc", "local_day"))
 
-    def _attribute(self, fines: DataFrame, rides: DataFrame) -> DataFrame:
+        placed = with_latest_ride(fines, self.rides.read(ride_days), "left")
         is_recent = F.col("ride_utc") >= F.col("created_utc") - F.lit(ONE_DAY)
-        placed = with_latest_ride(fines, rides, "left")
         placed = placed.withColumns({name: F.when(is_recent, F.col(name)) for name in RIDE_ORDER})
-        return materialize(lookup(placed, self.tables["locations"], "city_id", "left"))
+        self.fines.replace(lookup(placed, self.tables["locations"], "city_id", "left"))
 
     def result(self) -> DataFrame:
         return self.fines.read().drop("created_utc", "local_day")

@@ -3,7 +3,7 @@ import pytest
 from kickstand.cli import main
 from kickstand.definitions import expand
 from kickstand.plans.fines.history import open_history
-from kickstand.plans.fines.sheet import read_export
+from kickstand.plans.fines.sheet import read_report
 from kickstand.plans.partners.outbox import open_outbox
 from tests.compare import assert_matches_sql, rows_of
 
@@ -23,7 +23,7 @@ def test_fine_daily_starts_a_sheet_and_reports_a_rerun(spark, run, awkward_dir,
         assert run(f"fine-daily --day 2024-11-15 --location {tmp_path}") == 0
     assert capsys.readouterr().out.split() == ["added", "already_present"]
     expected = expand("""SELECT * FROM $report_as_published WHERE "Date" = '2024-11-15'""")
-    assert_matches_sql(read_export(spark, str(tmp_path)), expected, awkward_dir)
+    assert_matches_sql(read_report(spark, str(tmp_path)), expected, awkward_dir)
 
 
 def test_a_day_without_fines_ends_with_an_error_status(run, tmp_path, caplog):

@@ -41,7 +41,7 @@ def location(tmp_path):
 
 def test_the_daily_job_adds_its_day_once(spark, warehouse, location, tmp_path):
     assert sheet.run_daily(warehouse, DAY, location) == "added"
-    assert rows_of(sheet.read_export(spark, location, line_numbers=True)) == [
+    assert rows_of(sheet.read_numbered_report(spark, location)) == [
         (1, "2024-01-02", "Land", "A", "V_1", "Co_1", "007", "ru-XA", "штраф", 1, 1, 20, 0, 0),
         (2, "2024-01-05", "", "A", "V_1", "Co_1", "007", "0", ' a\n"b"', 1, 1, Decimal("1200.5"), None, 0),
     ]
@@ -72,7 +72,7 @@ def test_a_stop_while_publishing_leaves_the_previous_sheet(spark, location):
             sheet.add_to_sheet(batch(spark, day), location)
         assert sheet.read_sheet(spark, location).count() == rows_before
         assert sheet.add_to_sheet(batch(spark, day), location) == "added"
-    assert sheet.read_export(spark, location).count() == 3
+    assert sheet.read_report(spark, location).count() == 3
 
 
 def test_a_renamed_column_is_accepted_and_a_missing_one_is_not(spark, tmp_path):
@@ -81,16 +81,16 @@ def test_a_renamed_column_is_accepted_and_a_missing_one_is_not(spark, tmp_path):
         sheet.add_to_sheet(batch(spark, "2024-01-02"), str(tmp_path))
     (tmp_path / "sheet.csv").write_text(f"{HEADER.replace('INN', 'Tax no.')}\n{TYPED_ROWS}", encoding="utf-8")
     sheet.add_to_sheet(batch(spark, "2024-01-02"), str(tmp_path))
-    assert rows_of(sheet.read_export(spark, str(tmp_path)).select("INN")) == [("007",), ("007",)]
+    assert rows_of(sheet.read_report(spark, str(tmp_path)).select("INN")) == [("007",), ("007",)]
 
 
 def test_an_export_replaces_the_last_only_once_it_is_complete(spark, tmp_path):
     sheet.export_report(batch(spark, "2024-01-01"), str(tmp_path))
     with stopped_at(Draft, "publish"):
         sheet.export_report(batch(spark, "2024-01-02"), str(tmp_path))
-    assert rows_of(sheet.read_export(spark, str(tmp_path)).select("Date")) == [("2024-01-01",)]
+    assert rows_of(sheet.read_report(spark, str(tmp_path)).select("Date")) == [("2024-01-01",)]
     sheet.export_report(batch(spark, "2024-01-02"), str(tmp_path))
-    assert rows_of(sheet.read_export(spark, str(tmp_path)).select("Date", "Country", "City")) == [("2024-01-02", "", "0")]
+    assert rows_of(sheet.read_report(spark, str(tmp_path)).select("Date", "Country", "City")) == [("2024-01-02", "", "0")]
 
 
 def test_one_known_date_skips_the_whole_batch_unless_told_otherwise(spark, tmp_path):
