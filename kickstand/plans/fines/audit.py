@@ -1,4 +1,4 @@
-"""Checks on the fine report: what it leaves out, and whether the published sheet agrees with it."""
+"""Checks on the fine report: what it leaves out, and whether the published sheet is complete and agrees with it."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ from kickstand.plans.riders.rides import in_known_cities
 from kickstand.sources.scratch import materialize
 from kickstand.sources.warehouse import Tables
 
+_ISO_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DOTTED_SHAPE = "[0-9]{2}[.][0-9]{2}[.][0-9]{4}"
+
 
 def exclusions(tables: Tables) -> DataFrame:
     """Count and sum each day's fines by `outcome`: `reported`, or the first rule that keeps them out of the report."""
@@ -92,3 +95,30 @@ def reconcile(published: DataFrame, computed: DataFrame) -> DataFrame:
     )
     shared = dated.where((F.col("day_published") > 0) & (F.col("day_computed") > 0))
     return shared.select(*vendors.columns, difference.alias("difference"), status.alias("status"))
+
+
+def sheet_gaps(sheet: DataFrame) -> DataFrame:
+    """The days between a text sheet's first and last that need attention, with the most pressing `issue`.
+
+    A day is `missing`, has `misdated` rows typed as dd.MM.yyyy, which the daily job does not recognise as published,
+    or has `repeated` rows that were pasted more than once.
+    """
+    proper, retyped = (F.try_to_date("Date", pattern) for pattern in ("yyyy-MM-dd", "dd.MM.yyyy"))
+    is_proper, is_retyped = (F.col("Date").rlike(rf"\A{shape}\z") for shape in (_ISO_SHAPE, _DOTTED_SHAPE))
+    days = materialize(
+        sheet.groupBy(*sheet.columns)
+        .count()
+        .groupBy(F.when(is_proper, proper).when(is_retyped, retyped).alias("day"))
+        .agg(
+            F.sum("count").alias("sheet_rows"),
+            F.sum(F.when(is_retyped, F.col("count"))).alias("misdated_rows"),
+            F.sum(F.col("count") - 1).alias("repeated_rows"),
+        )
+    )
+    calendar = days.agg(F.sequence(F.min("day"), F.max("day")).alias("span")).select(F.explode("span").alias("day"))
+    issue = (
+        F.when(F.col("sheet_rows") == 0, "missing")
+        .when(F.col("misdated_rows") > 0, "misdated")
+        .when(F.col("repeated_rows") > 0, "repeated")
+    )
+    return calendar.join(days, "day", "left").fillna(0).withColumn("issue", issue).dropna(subset="issue")

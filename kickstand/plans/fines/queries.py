@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kickstand.functions.clock import ALL_DAYS, DayRange
 from kickstand.plans.fines import accounts, audit, comments, estimates, restatement, totals
 from kickstand.plans.fines.history import open_history
-from kickstand.plans.fines.report import EVERY_FINE, build_report
+from kickstand.plans.fines.report import EVERY_FINE, REPORT_COLUMNS, build_report
 from kickstand.plans.fines.sheet import as_report_rows
 from kickstand.sources.documents import load_tax_ids
 from kickstand.sources.scratch import scratch_path
@@ -41,6 +41,12 @@ def fine_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return audit.reconcile(as_report_rows(tables["report_history"]), build_report(tables))
 
 
+def report_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that the hand-edited sheet lacks, spells differently or holds twice."""
+    cells = read_table(spark, data_dir, "report_history").drop("row_no")
+    return audit.sheet_gaps(cells.toDF(*REPORT_COLUMNS))
+
+
 def fine_late_restatement(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """What late rows changed in each day's report. An empty `location` starts from the reports as first published."""
     tables = Warehouse(spark, data_dir)

@@ -68,6 +68,12 @@ def recipients_without_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipients.without_metrics(recipients.company_chats(tables["chat_directory"]), tables["oper_metrics"], days)
 
 
+def recipient_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enabled directory names that match no company, and the company that each probably means."""
+    tables = Warehouse(spark, data_dir)
+    return recipients.misspelt_recipients(tables["chat_directory"], tables["oper_metrics"])
+
+
 def bot_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the bot's calls to each enabled company's chat get through."""
     tables = Warehouse(spark, data_dir)

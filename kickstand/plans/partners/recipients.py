@@ -16,6 +16,7 @@ from kickstand.operators.salting import lookup, with_group_totals
 from kickstand.plans.partners.kpis import FRANCHISE, has_company_type
 from kickstand.sources.csv_files import read_csv
 from kickstand.sources.schemas import SCHEMAS
+from kickstand.sources.scratch import materialize
 
 ChatColumn = Literal["chat_id", "chat_id_test"]
 
@@ -64,6 +65,19 @@ def without_metrics(
     return chats.join(reported, "company", "left").select(F.explode(gaps).alias("dt"), "company", "chat_id")
 
 
+def misspelt_recipients(directory: DataFrame, oper_metrics: DataFrame) -> DataFrame:
+    """Enabled names that no metrics carry, each with the company it probably means as `suggestion`, or null.
+
+    A suggestion has the same letters and digits, whatever their case and whatever lies between them. Of several, the
+    one with the most metric rows is taken.
+    """
+    letters = F.regexp_replace(F.lower("company"), r"[^\p{L}\p{N}]+", "").alias("letters")
+    companies = materialize(oper_metrics.dropna(subset="company").groupBy("company").count())
+    likeliest = F.min_by("company", F.struct(-F.col("count"), "company")).alias("suggestion")
+    unknown = resolve_recipients(directory).join(companies, "company", "left_anti").select("row_no", "company", letters)
+    return unknown.join(companies.groupBy(letters).agg(likeliest), "letters", "left").drop("letters")
+
+
 def delivery_summary(chats: DataFrame, bot_requests: DataFrame) -> DataFrame:
     """Per recipient: the bot's calls to its chat, how many got through, and how many have failed since the last did."""
     delivered_utc = F.when(F.col("http_status") == _HTTP_OK, F.col("sent_utc"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kickstand.operators.frames import rows_frame, union_all
 from kickstand.operators.narrowing import narrow
 from kickstand.plans.warehouse.gaps import find_gaps
+from kickstand.plans.warehouse.lateness import arrival_profile
 from kickstand.plans.warehouse.payments import period_totals
 from kickstand.plans.warehouse.requests import url_parameters
 from kickstand.plans.warehouse.stored_queries import METRICS_BY_TYPE, QueryParams, run_stored_query
@@ -35,6 +36,12 @@ def dimension_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_gaps(Warehouse(spark, data_dir))
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many payments and rides miss their day's report, and by how many days."""
+    tables = Warehouse(spark, data_dir)
+    return arrival_profile(tables["payments"], tables["rides"])
+
+
 def month_period_totals(spark: SparkSession, data_dir: str, anchors: Collection[date] = EXAMPLE_ANCHORS) -> DataFrame:
     """Each vendor's payments in this month, last month and the half month of each anchor day."""
     return period_totals(read_table(spark, data_dir, "payments"), anchors)

@@ -131,11 +131,14 @@ def _hand_kept(dice: random.Random) -> dict[str, list[tuple]]:
         (3 * number, dice.choice([*COMPANIES, "No data"]), dice.choice([1, 1, 1, 0, 2, None]), *dice.choices(chats, k=2))
         for number in range(16)
     ]
-    dates = ["2024-09-30", "2024-10-01", "2024-10-05", "2024-10-20", "15.11.2024", " 2024-11-15", "1/2=3%", ""]
+    dates = ["2024-09-30", "2024-10-01", "2024-10-05", "2024-10-20"]
+    dates += ["15.11.2024", "31.11.2024", "2024-02-30", " 2024-11-15", "1/2=3%", ""]
     texts = [text for text in (*COMMENTS[7:], "0", "007") if text is not None]
     sheet = [
         (number, dice.choice(dates), *dice.choices(texts, k=2), dice.choice(VENDORS[:-1]), *dice.choices(texts, k=4))
         + tuple(dice.choices(NUMBER_CELLS, k=5))
         for number in range(120)
     ]
+    directory += [(100, "CO 3", 1, -6, None), (101, "ооо б", 1, -7, None)]
+    sheet += [(200 + number, *cells) for number, *cells in sheet[:8]]
     return {"chat_directory": directory, "report_history": sheet}
