@@ -95,5 +95,5 @@ def audit_sample(payments: DataFrame, size: int = 10, seed: int = 1) -> DataFram
     draw = F.row_number().over(Window.partitionBy("stratum").orderBy(F.xxhash64(F.lit(seed), "payment_id")))
     drawn = charged.withColumn("draw", draw).where(F.col("draw") <= size)
     sizes = charged.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
-    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return drawn.join(sizes, "stratum").select("payment_id", "stratum.*", "debit", "stratum_size", weight.alias("weight"))
+    weight = (F.col("stratum_size") / F.least("stratum_size", F.lit(size))).alias("weight")
+    return drawn.join(sizes, "stratum").select("payment_id", "stratum.*", "debit", "stratum_size", weight)

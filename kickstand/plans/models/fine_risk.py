@@ -20,7 +20,7 @@ def predict_fine_risk(payments: DataFrame, rides: DataFrame, month: date) -> Dat
     """For each account that rode in `month`: its `rides`, its `risk` of a fine next month, and whether it was `fined`.
 
     The model learns how the riders of the month before fared in `month`. Nothing after `month` reaches it or its
-    inputs; those rows only fill in `fined`, for judging the prediction.
+    inputs; those rows only fill in `fined`, for checking the prediction.
     """
     before, current, following = (DayRange.month_of(month, shift) for shift in (-1, 0, 1))
     account_months = materialize(

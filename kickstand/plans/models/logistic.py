@@ -24,7 +24,8 @@ def with_probability(
     # Equal examples become one weighted row, so the solver's passes do not grow with repeats.
     distinct = examples.groupBy(values.alias("values"), F.col(label).cast("double").alias("label")).count()
     training = materialize(distinct).withColumn("features", array_to_vector(F.col("values")))
-    model = LogisticRegression(family="binomial", weightCol="count", regParam=PENALTY, maxIter=50, tol=1e-5).fit(training)
+    learner = LogisticRegression(family="binomial", weightCol="count", regParam=PENALTY, maxIter=50, tol=1e-5)
+    model = learner.fit(training)
     weights = model.coefficients.toArray().tolist()
     margin = sum(weight * feature.cast("double") for weight, feature in zip(weights, features, strict=True))
     return rows.withColumn(output, 1 / (1 + F.exp(-(margin + model.intercept))))

@@ -24,7 +24,7 @@ def fine_risk_model(spark: SparkSession, data_dir: str, month: date = date(2024,
 
 
 def missed_fine_classifier(spark: SparkSession, data_dir: str, first_day: date = date(2024, 11, 1)) -> DataFrame:
-    """Each debit from `first_day` on with its probability of being a fine, judged without its comment."""
+    """Each debit from `first_day` on with its probability of being a fine, estimated without its comment."""
     tables = Warehouse(spark, data_dir)
     return score_debits(tables["payments"], tables["rides"], first_day)
 

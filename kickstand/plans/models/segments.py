@@ -35,6 +35,7 @@ def segment_vendors(oper_metrics: DataFrame, segments: int = 4, attempts: int =
         return profiles.withColumn("segment", F.lit(0))
     raw = VectorAssembler(inputCols=list(PROFILE), outputCol="ratios").transform(profiles)
     points = StandardScaler(inputCol="ratios", outputCol="features", withMean=True).fit(raw).transform(raw)
-    models = (KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(points) for seed in range(attempts))
+    k_means = KMeans(k=segments, maxIter=50, predictionCol="segment")
+    models = (k_means.setSeed(seed).fit(points) for seed in range(attempts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).select(*profiles.columns, "segment")

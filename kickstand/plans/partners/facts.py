@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from kickstand.functions.clock import ALL_DAYS, ONE_DAY, DayRange, local_day
 from kickstand.functions.money import credit, debit, money_sum, or_zero
 from kickstand.operators.folds import total
-from kickstand.operators.salting import lookup
 from kickstand.operators.timeline import Timeline
 from kickstand.plans.fines.selection import once
 from kickstand.plans.riders.rides import with_latest_ride

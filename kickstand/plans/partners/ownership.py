@@ -83,8 +83,8 @@ def group_vendors(orgs: DataFrame, vendor_docs: DataFrame, chat_directory: DataF
         .union(chat_directory.select(_node("company"), _node("chat_id")))
     )
     vendors = orgs.select("vendor_code", _node("vendor_code").alias("node"))
-    group_id = F.coalesce(F.substr("component", F.lit(2)), "vendor_code")
-    grouped = vendors.join(connected_components(edges), "node", "left").select("vendor_code", group_id.alias("group_id"))
+    group_id = F.coalesce(F.substr("component", F.lit(2)), "vendor_code").alias("group_id")
+    grouped = vendors.join(connected_components(edges), "node", "left").select("vendor_code", group_id)
     return with_group_totals(grouped, ["group_id"], group_size=total(F.lit(1)))
 
 

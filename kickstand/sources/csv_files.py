@@ -81,8 +81,8 @@ def read_csv_numbered(spark: SparkSession, path: str, schema: T.StructType | str
     lines_before = accumulate(sizes.values(), initial=0)
     shifts = rows_frame(spark, zip(sizes, lines_before, strict=False), "_file string, _shift bigint")
     # One task reads a file from top to bottom, so these ids rise in the order of its lines.
-    in_file = Window.partitionBy("_file").orderBy("_id")
-    numbered = marked.withColumn("_id", F.monotonically_increasing_id()).withColumn("_line", F.row_number().over(in_file))
+    ordered = marked.withColumn("_id", F.monotonically_increasing_id())
+    numbered = ordered.withColumn("_line", F.row_number().over(Window.partitionBy("_file").orderBy("_id")))
     return lookup(numbered, shifts, "_file").select((F.col("_shift") + F.col("_line")).alias("line_no"), *rows.columns)
 
 

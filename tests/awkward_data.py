@@ -17,7 +17,8 @@ import pyarrow.parquet as pq
 from kickstand.sources.schemas import SCHEMAS
 
 NBSP = "\N{NO-BREAK SPACE}"
-VENDORS = ["V_1"] * 5 + ["V_2", "V_3", "v_1", "V 4", "0", "!first", "Я_6", "\N{FULLWIDTH TILDE}7", "🛴8", "unlisted", None]
+VENDORS = ["V_1"] * 5 + ["V_2", "V_3", "v_1", "V 4", "0", "!first", "Я_6"]
+VENDORS += ["\N{FULLWIDTH TILDE}7", "🛴8", "unlisted", None]
 COMPANIES = ["Co_1"] * 4 + ['ООО "Б", <&>', "Co_3", "Co_3 ", "0", None]
 CULTURES = ["ru-XA", "ru-XA", "kk-XB", "xx-XX", "no-code", "", None]
 COMMENTS = [
@@ -126,9 +127,9 @@ def _metrics(dice: random.Random) -> dict[str, list[tuple]]:
 
 
 def _hand_kept(dice: random.Random) -> dict[str, list[tuple]]:
-    chats = [-1, -2, -3, -4, -5, None]
+    chats, flags = [-1, -2, -3, -4, -5, None], [1, 1, 1, 0, 2, None]
     directory = [
-        (3 * number, dice.choice([*COMPANIES, "No data"]), dice.choice([1, 1, 1, 0, 2, None]), *dice.choices(chats, k=2))
+        (3 * number, dice.choice([*COMPANIES, "No data"]), dice.choice(flags), *dice.choices(chats, k=2))
         for number in range(16)
     ]
     dates = ["2024-09-30", "2024-10-01", "2024-10-05", "2024-10-20"]

@@ -90,7 +90,8 @@ def test_an_export_replaces_the_last_only_once_it_is_complete(spark, tmp_path):
         sheet.export_report(batch(spark, "2024-01-02"), str(tmp_path))
     assert rows_of(sheet.read_report(spark, str(tmp_path)).select("Date")) == [("2024-01-01",)]
     sheet.export_report(batch(spark, "2024-01-02"), str(tmp_path))
-    assert rows_of(sheet.read_report(spark, str(tmp_path)).select("Date", "Country", "City")) == [("2024-01-02", "", "0")]
+    exported = sheet.read_report(spark, str(tmp_path))
+    assert rows_of(exported.select("Date", "Country", "City")) == [("2024-01-02", "", "0")]
 
 
 def test_one_known_date_skips_the_whole_batch_unless_told_otherwise(spark, tmp_path):
@@ -135,7 +136,8 @@ def test_restating_corrects_only_the_published_days_that_changed(spark, warehous
     stored = history.open_history(spark, str(tmp_path))
     history.backfill(warehouse, stored, FOUR_DAYS)
     unchanged = files_under(tmp_path / "Date=2024-01-01")
-    late = tables(spark, payments=[payment("10:00", 25), payment("2024-01-03 10:00")], rides=[ride("2024-01-04 08:00", 2)])
+    late_fines = [payment("10:00", 25), payment("2024-01-03 10:00")]
+    late = tables(spark, payments=late_fines, rides=[ride("2024-01-04 08:00", 2)])
     updated = {**warehouse, **{name: warehouse[name].union(late[name]) for name in ("payments", "rides")}}
 
     changes = restatement.restate_history(updated, stored, FOUR_DAYS)
@@ -144,6 +146,7 @@ def test_restating_corrects_only_the_published_days_that_changed(spark, warehous
         ("2024-01-04", "A", "delete", 40, None),
         ("2024-01-04", "B", "insert", None, 40),
     ]
-    assert rows_of(stored.read().select("City", "INN", "Fine")) == [("A", "007", 10), ("A", "007", 25), ("B", "007", 40)]
+    corrected = stored.read().select("City", "INN", "Fine")
+    assert rows_of(corrected) == [("A", "007", 10), ("A", "007", 25), ("B", "007", 40)]
     assert files_under(tmp_path / "Date=2024-01-01") == unchanged
     assert restatement.restate_history(updated, stored, FOUR_DAYS).isEmpty()

@@ -1,4 +1,4 @@
-"""Models are judged on held-out days, and must not learn anything from those days."""
+"""Models are scored on held-out days, and must not learn anything from those days."""
 
 from datetime import date, timedelta
 
@@ -123,7 +123,8 @@ def test_the_forecast_ignores_the_week_it_predicts(spark, awkward_dir):
 
 def test_the_forecast_continues_a_weekly_rhythm(spark):
     days = [DAY - timedelta(days=age) for age in range(28)]
-    metrics = table(spark, "oper_metrics", [metric(dt=day, gmv_rides=150 if day.weekday() > 4 else 100) for day in days])
+    rows = [metric(dt=day, gmv_rides=150 if day.weekday() > 4 else 100) for day in days]
+    metrics = table(spark, "oper_metrics", rows)
     forecasts = [row[3] for row in rows_of(forecast_revenue(vendor_days(metrics), DAY))]
     assert forecasts == pytest.approx([100, 100, 100, 150, 150, 100, 100])
 

@@ -26,7 +26,8 @@ def components_of(edges) -> dict:
 
 
 def largest_task_share(df) -> float:
-    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+    sixteen_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with session_settings(df.sparkSession, sixteen_tasks):
         sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
@@ -98,7 +99,8 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
     dice = random.Random(1)
     words = ["".join(letters) for length in (4, 5, 6) for letters in product("aб 🛴", repeat=length)]
     long = "".join(dice.choices("xyz", k=3000))
-    texts = ["", "q", "qw", "wq?", *dice.sample(words, 200), long, long[:-1], long[:1500] + "!" + long[1500:], "!!" + long]
+    texts = ["", "q", "qw", "wq?", *dice.sample(words, 200)]
+    texts += [long, long[:-1], long[:1500] + "!" + long[1500:], "!!" + long]
 
     links = rows_of(one_edit_links(rows_frame(spark, enumerate(texts), "n int, text string"), "n", "text"))
     all_pairs = [(a, b) for a, b in combinations(range(len(texts)), 2) if one_apart(texts[a], texts[b])]

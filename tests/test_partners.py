@@ -133,11 +133,13 @@ def test_merging_a_month_of_owners_again_changes_nothing(spark, tmp_path):
 
 
 def test_partner_groups_follow_chains_but_never_mix_kinds(spark):
-    vendors = [("b", "X", None), ("a", "Z", "d1"), ("c", None, "d2"), ("d", "7", "d3"), ("X", None, "d4"), ("e", "T", None)]
+    vendors = [("b", "X", None), ("a", "Z", "d1"), ("c", None, "d2")]
+    vendors += [("d", "7", "d3"), ("X", None, "d4"), ("e", "T", None)]
+    orgs = [{"vendor_code": code, "company": name, "vendor_oid": oid} for code, name, oid in vendors]
     numbers = {"d1": '"7"', "d2": "7", "d3": '""', "d4": '""'}
     chats = [("X", -1), ("No vendors", -1), ("No vendors", -2), ("Z", -2), ("T", None), ("7", None), (None, -1)]
     groups = ownership.group_vendors(
-        table(spark, "orgs", [{"vendor_code": code, "company": name, "vendor_oid": oid} for code, name, oid in vendors]),
+        table(spark, "orgs", orgs),
         table(spark, "vendor_docs", [document(doc_id, inn) for doc_id, inn in numbers.items()]),
         table(spark, "chat_directory", [recipient(n, chat, company=name) for n, (name, chat) in enumerate(chats)]),
     )

@@ -16,7 +16,8 @@ from tests.harness import files_under, stopped_at
 from tests.rows import table
 
 # Made-up text of the kinds that CSV tends to damage.
-FRAGILE_TEXTS = [None, "", " ", " a ", "\\N", "null", "a\r\nb", "\r", "\n", "a\\", '\\"', '""', "#x", "007", "я,🛴", "\t"]
+FRAGILE_TEXTS = [None, "", " ", " a ", "\\N", "null", "a\r\nb", "\r", "\n"]
+FRAGILE_TEXTS += ["a\\", '\\"', '""', "#x", "007", "я,🛴", "\t"]
 
 
 def test_csv_keeps_text_ids_and_microseconds(spark, tmp_path):

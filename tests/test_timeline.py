@@ -39,7 +39,9 @@ def test_sliced_folds_equal_plain_windows(spark, sliced):
     assert rows_of(result) == rows_of(expected)
 
 
-@pytest.mark.parametrize("time", ["id", "0", "if(id < 10, id * 1000000000, id)"], ids=["even", "one_instant", "outliers"])
+@pytest.mark.parametrize(
+    "time", ["id", "0", "if(id < 10, id * 1000000000, id)"], ids=["even", "one_instant", "outliers"]
+)
 def test_a_key_with_a_third_of_the_rows_is_spread_out(spark, time):
     rows = 300_000
     df = spark.range(rows).selectExpr("id", "if(id % 3 = 0, -1, id div 20) AS key", f"{time} AS at")
@@ -87,7 +89,8 @@ def test_covering_join_equals_the_best_of_all_large_enough_pairs(spark, sliced,
     )
 
     def best(key, at, need):
-        fits = [(t, n) for n, k, t, has in right if None not in (key, need, has) and k == key and t < at and has >= need]
+        earlier = [(t, n, has) for n, k, t, has in right if key is not None and k == key and t < at]
+        fits = [(t, n) for t, n, has in earlier if None not in (need, has) and has >= need]
         return max(fits, default=(None, None))
 
     joined = asof_join_covering(

@@ -16,7 +16,10 @@ from tests.rows import DAY, payment, ride, table, tables
 
 def test_overlapping_stopped_and_replayed_loads_land_each_payment_once(spark, tmp_path):
     shared, orphan = payment("09:00", 1), payment("10:00", account_id=None)
-    loads = {"first": [shared, shared, orphan], "second": [shared, payment("11:00", 2), payment("21:00", vendor_code=None)]}
+    loads = {
+        "first": [shared, shared, orphan],
+        "second": [shared, payment("11:00", 2), payment("21:00", vendor_code=None)],
+    }
     for name, rows in loads.items():
         table(spark, "payments", rows).write.parquet(f"{tmp_path}/{name}")
 
