@@ -131,6 +131,8 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
 
 
 def _days(args: Namespace) -> DayRange:
+    if args.first_day and args.last_day and args.last_day < args.first_day:
+        raise InputError(f"--to {args.last_day} is before --from {args.first_day}")
     return DayRange.inclusive(args.first_day, args.last_day)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions import ColumnOrName, column
 from kickstand.operators.folds import greatest, total
-from kickstand.operators.timeline import Timeline
+from kickstand.operators.timeline import Timeline, has_swamping_copies
 from kickstand.sources.scratch import materialize
 
 
@@ -31,7 +31,10 @@ def asof_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    offers = right.select(*keys, column(right_time).alias("_at"), *take).dropna(subset=[*keys, "_at"]).distinct()
+    offers = right.select(*keys, column(right_time).alias("_at"), *take).dropna(subset=[*keys, "_at"])
+    # Copies on the right do not change the result, so they are worth a shuffle only if they would swamp a slice.
+    if has_swamping_copies(offers):
+        offers = offers.distinct()
     offers = offers.select(*keys, "_at", F.lit(True).alias("_is_offer"), F.struct(*take).alias("_offer"))
     asks = left.withColumns({"_at": column(left_time), "_is_offer": F.lit(False)})
 

@@ -20,6 +20,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kickstand.functions.money import or_zero
 from kickstand.operators.folds import Fold
 from kickstand.operators.frames import shuffle_partitions
 
@@ -39,6 +40,8 @@ _JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 class Timeline:
     """Rows grouped by `keys` and ordered by `order`. Keys must not be null, and tied rows come in any order.
 
+    Exact copies of a row always share a slice, so drop them first where there may be very many.
+
     >>> Timeline.of(payments, ["account_id"], ["created_utc", "payment_id"]).before(spent=total("debit")).rows
     """
 
@@ -104,9 +107,20 @@ class Timeline:
         return replace(self, sliced=rows.withColumns(finished).select(*self.sliced.columns, *folds))
 
 
+def has_swamping_copies(df: DataFrame) -> bool:
+    """Whether a sample shows one row repeated as often as a large key has rows. No cut can fall between copies."""
+    copies = df.sample(float(CANDIDATE_SHARE), seed=0).groupBy(F.xxhash64(*df.columns)).count()
+    most, sampled = copies.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
+    return most >= SAMPLES_OF_LARGE_KEY * max(sampled / _sample_size(df), 1)
+
+
+def _sample_size(df: DataFrame) -> int:
+    return min(SAMPLES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SAMPLES)
+
+
 def _draw(df: DataFrame, position: Column, lot: Column) -> list[tuple[int, str]]:
     """The sorted positions of at most `MAX_SAMPLES` evenly chosen rows: the key's hash, and the position as JSON."""
-    size = min(SAMPLES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SAMPLES)
+    size = _sample_size(df)
     highest_lot = int(2**64 * CANDIDATE_SHARE) - 2**63 - 1
     candidates = df.where(lot <= highest_lot).select(lot.alias("lot"), position.alias("position"))
     drawn = candidates.groupBy(F.pmod("lot", F.lit(size))).agg(F.min_by("position", "lot").alias("position"))

@@ -9,6 +9,7 @@ from kickstand.functions.clock import ALL_DAYS, DayRange, local_day, local_month
 from kickstand.functions.money import currency
 from kickstand.operators.salting import lookup
 from kickstand.plans.fines.selection import charges, fines, is_fine
+from kickstand.sources.scratch import materialize
 from kickstand.sources.tables import PartitionedTable
 
 # 2^14 registers: at most 16 KB a sketch, with a standard error of 0.8%.
@@ -90,7 +91,7 @@ def audit_sample(payments: DataFrame, size: int = 10, seed: int = 1) -> DataFram
     A hash of the id and the seed draws the lots, so the sample does not depend on the order of the rows.
     """
     stratum = F.struct("vendor_code", local_month("created_utc").alias("month_start"))
-    charged = charges(payments, stratum.alias("stratum"))
+    charged = materialize(charges(payments, stratum.alias("stratum")))
     # Spark cuts every task down to `size` rows a stratum before the shuffle, so large strata cost nothing extra.
     draw = F.row_number().over(Window.partitionBy("stratum").orderBy(F.xxhash64(F.lit(seed), "payment_id")))
     drawn = charged.withColumn("draw", draw).where(F.col("draw") <= size)

@@ -84,7 +84,7 @@ def delivery_summary(chats: DataFrame, bot_requests: DataFrame) -> DataFrame:
     calls = bot_requests.select(
         "request_id", "sent_utc", url_param("url", "chat_id").alias("chat"), delivered_utc.alias("delivered_utc")
     )
-    calls = with_group_totals(calls.distinct(), ["chat"], last_delivered=greatest("delivered_utc"))
+    calls = with_group_totals(materialize(calls.distinct()), ["chat"], last_delivered=greatest("delivered_utc"))
     is_since = F.col("last_delivered").isNull() | (F.col("sent_utc") > F.col("last_delivered"))
     by_chat = calls.groupBy("chat").agg(
         F.count("*").alias("requests"),

@@ -48,4 +48,8 @@ def test_query_writes_its_result(spark, run, awkward_dir, tmp_path):
     assert run(f"query partner_kpis --from 2024-11-01 --output {tmp_path}/out") == 0
     expected = expand("SELECT * FROM $partner_kpis WHERE dt >= '2024-11-01'")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), expected, awkward_dir)
+
+
+def test_a_range_that_cannot_be_honoured_is_refused(run):
     assert run("query partner_groups --from 2024-11-01") == 1
+    assert run("query partner_kpis --from 2024-11-02 --to 2024-11-01") == 1

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kickstand.operators.asof import asof_join, asof_join_covering
 from kickstand.operators.folds import greatest, least, total
 from kickstand.operators.frames import rows_frame
-from kickstand.operators.timeline import Timeline
+from kickstand.operators.timeline import Timeline, has_swamping_copies
 from tests.compare import in_order, rows_of
 from tests.harness import session_settings
 
@@ -59,6 +59,14 @@ def test_slices_shrink_as_the_cluster_grows(spark, sliced):
     assert largest_slice(timeline) < rows / 2000
 
 
+@pytest.mark.parametrize(("row", "expected"), [("id div 2", False), ("if(id % 3 = 0, -1, id)", True)])
+def test_an_asof_join_drops_copies_only_when_they_would_swamp_a_slice(spark, row, expected):
+    right = spark.range(300_000).selectExpr(f"{row} AS key", "0 AS since")
+    assert has_swamping_copies(right) == expected
+    left = rows_frame(spark, [(-1, 1), (1, 1)], "key bigint, at int")
+    assert asof_join(left, right, ["key"], "at", "since", ["since"]).count() == (2 if expected else 1)
+
+
 def test_empty_input(spark):
     assert Timeline.of(spark.range(0), ["id"], ["id"]).before(n=total("id")).rows.collect() == []
 
