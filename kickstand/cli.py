@@ -8,7 +8,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections import ChainMap
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,13 @@ from kickstand.session import STREAMING_SETTINGS, build_session, local_session
 from kickstand.sources.documents import read_document_lines
 from kickstand.sources.jdbc import Database
 from kickstand.sources.warehouse import Tables, Warehouse
-from kickstand.streaming.fines import FineBurstAlerts, FineReportStream, HourlyFineTotals, LateFineRouting
+from kickstand.streaming.fines import (
+    FineBurstAlerts,
+    FineReportStream,
+    HourlyFineTotals,
+    LateFineRouting,
+    WindowedFineJob,
+)
 from kickstand.streaming.partners import PartnerKpiStream
 from kickstand.streaming.rides import FineRideAttribution, LatestRides, RideSessions
 
@@ -106,7 +112,11 @@ def ingest_payments(spark: SparkSession, args: Namespace) -> Outcome:
 
 def stream(spark: SparkSession, args: Namespace) -> Outcome:
     """Keep a table current from the files that arrive in a landing folder."""
-    job = STREAMS[args.name](spark, args.location, _tables(spark, args))
+    job_type = STREAMS[args.name]
+    options = {} if args.horizon_days is None else {"horizon": timedelta(days=args.horizon_days)}
+    if options and not issubclass(job_type, WindowedFineJob):
+        raise InputError(f"{args.name} keeps no streaming state, so it takes no horizon")
+    job = job_type(spark, args.location, _tables(spark, args), **options)
     job.start(args.landing, args.every, args.files_per_batch).awaitTermination()
     return "caught up"
 
@@ -180,6 +190,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--landing", required=True, help="a folder with a sub-folder of Parquet files per feed")
     options.add_argument("--every", help='run a batch at this interval, such as "15 minutes", and do not stop')
     options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--horizon-days", type=int, help="let a windowed job forget, and ignore, anything older")
 
     command(query, _warehouse, _any_days).add_argument("name", choices=catalog.QUERIES, metavar="name")
     return parser

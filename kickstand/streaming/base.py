@@ -22,6 +22,14 @@ def read_feed(spark: SparkSession, landing: str, name: str, files_per_batch: int
     return reader.parquet(f"{landing}/{name}")
 
 
+def holds_batch(stored: DataFrame, batch_id: int) -> bool:
+    """Whether rows stamped with the `batch_id` that last changed them already include a batch.
+
+    Jobs that add to stored sums ask this first, since adding a replayed batch would count it twice.
+    """
+    return not stored.where(stored["batch_id"] == batch_id).isEmpty()
+
+
 class StreamJob(ABC):
     """A streaming query together with the tables it maintains, all under one `location`.
 
@@ -72,6 +80,6 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch down runs its stateful operators once. Reading it in the job's own session brings back
-        # adaptive execution, which Spark turns off in a stream's.
+        # adaptive execution, which Spark turns off in a stateful stream's.
         with scratch_scope():
             self.absorb(materialize(batch, self.spark), batch_id)

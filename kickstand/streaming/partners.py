@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.money import money_sum
-from kickstand.operators.frames import MISSING_TEXT
+from kickstand.operators.frames import MISSING_TEXT, distinct_values
 from kickstand.plans.partners.kpis import (
     AMOUNTS,
     COUNTS,
@@ -21,24 +21,23 @@ from kickstand.plans.partners.kpis import (
 )
 from kickstand.sources.tables import PartitionedTable
 from kickstand.sources.warehouse import Tables
-from kickstand.streaming.base import StreamJob
+from kickstand.streaming.base import StreamJob, holds_batch
 
 
 class PartnerKpiStream(StreamJob):
     """The partner indicators, kept current.
 
-    Neither feed has ids, so only Spark's state store can tell a replayed batch from equal rows that all count. It
-    sums both feeds, with pass sales under a null company. The sums are stored, where a sale can wait for its
-    vendor's metrics, and the indicators of the days that changed are derived from them.
+    Each batch is added to a stored table of sums, with pass sales under a null company, where they can wait for
+    their vendor's metrics. The indicators of the batch's days are then derived from those sums. Since the table is
+    the only state, a batch costs the same however many days lie behind it.
     """
 
     feeds = ("oper_metrics", "minute_pass")
-    output_mode = "update"
 
     @cached_property
     def sums(self) -> PartitionedTable:
-        names = (*KPI_KEY, *COUNTS, *AMOUNTS, "gmv_pass")
-        return self.table("sums", ", ".join(f"{name} {KPI_TYPES[name]}" for name in names), "dt")
+        columns = [f"{name} {KPI_TYPES[name]}" for name in (*KPI_KEY, *COUNTS, *AMOUNTS, "gmv_pass")]
+        return self.table("sums", ", ".join([*columns, "batch_id bigint"]), "dt")
 
     @cached_property
     def kpis(self) -> PartitionedTable:
@@ -46,15 +45,21 @@ class PartnerKpiStream(StreamJob):
 
     def prepare(self, streams: Tables) -> DataFrame:
         metrics = streams["oper_metrics"].where(has_company_type()).fillna(MISSING_TEXT, ["company", "vendor_code"])
-        both = metrics.unionByName(streams["minute_pass"].dropna(subset="vendor_code"), allowMissingColumns=True)
-        return both.groupBy(*KPI_KEY).agg(*metric_sums(), money_sum("gmv_pass").alias("gmv_pass"))
+        return metrics.unionByName(streams["minute_pass"].dropna(subset="vendor_code"), allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if days := self.sums.merge(batch, KPI_KEY):
-            sums = self.sums.read(days)
-            metrics = sums.where(F.col("company").isNotNull()).drop("gmv_pass")
-            passes = sums.where(F.col("company").isNull()).select("dt", "vendor_code", "gmv_pass")
-            self.kpis.replace(with_ratios(with_pass_revenue(metrics, passes)))
+        days = distinct_values(batch, "dt")
+        self.sums.recover()
+        stored = self.sums.read(days)
+        if not holds_batch(stored, batch_id):
+            rows = stored.unionByName(batch, allowMissingColumns=True)
+            added = rows.groupBy(*KPI_KEY).agg(*metric_sums(), money_sum("gmv_pass").alias("gmv_pass"))
+            self.sums.replace(added.withColumn("batch_id", F.lit(batch_id)))
+
+        sums = self.sums.read(days)
+        metrics = sums.where(F.col("company").isNotNull()).drop("gmv_pass")
+        passes = sums.where(F.col("company").isNull()).select("dt", "vendor_code", "gmv_pass")
+        self.kpis.replace(with_ratios(with_pass_revenue(metrics, passes)))
 
     def result(self) -> DataFrame:
         return self.kpis.read()

@@ -16,7 +16,7 @@ from kickstand.plans.riders.rides import RIDE_ORDER, in_known_cities, with_lates
 from kickstand.sources.scratch import materialize
 from kickstand.sources.tables import PartitionedTable
 from kickstand.sources.warehouse import Tables
-from kickstand.streaming.base import StreamJob
+from kickstand.streaming.base import StreamJob, holds_batch
 
 # Part of the lookup table's layout: changing it needs a new location.
 ACCOUNT_BUCKETS = 16
@@ -82,8 +82,7 @@ class RideSessions(StreamJob):
         new_rides = materialize(batch.distinct().join(self.seen.read(days), "ride_id", "left_anti"))
         reopened = DayRange(days[0] - ONE_DAY).among(self.sessions.partitions())
         stored = self.sessions.read(reopened).drop("last_day")
-        # Adding rides twice would count them twice, so sessions remember the last batch that changed them.
-        if stored.where(F.col("batch_id") == batch_id).isEmpty():
+        if not holds_batch(stored, batch_id):
             pieces = stored.unionByName(session_pieces(new_rides).withColumn("batch_id", F.lit(batch_id)))
             self.sessions.replace(join_pieces(pieces).withColumn("last_day", local_day("last_ride_utc")), reopened)
         self.seen.append(new_rides)

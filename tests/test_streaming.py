@@ -109,6 +109,7 @@ def test_a_late_ride_joins_two_sessions_across_midnight(deliver, stop_after):
 
 
 def test_a_sale_waits_for_its_metrics_and_equal_rows_all_count(deliver):
+    assert deliver(PartnerKpiStream, oper_metrics=[metric(company_type="Own")]).isEmpty()
     assert deliver(PartnerKpiStream, minute_pass=[sale(5)]).isEmpty()
     deliver(PartnerKpiStream, oper_metrics=[metric(fleet_work=1)])
     kpis = deliver(PartnerKpiStream, stop_after=1, oper_metrics=[metric(fleet_work=1)], minute_pass=[sale(5)])
