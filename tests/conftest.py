@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         # A zone whose clocks skip an hour within the tests' dates. No result may depend on it.
         "spark.sql.session.timeZone": "Australia/Sydney",
-        # The jobs are too short for the optimising compiler to pay off.
+        # The jobs are too short for large memory pages or the optimising compiler to pay off.
+        "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session(memory="6g", settings=settings)

@@ -1,6 +1,6 @@
 """Ways to run jobs under test: with other settings, many at once, or stopped half-way."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
@@ -50,10 +50,10 @@ def stopped_at(owner: object, method: str, call: int = 1):
         yield
 
 
-def run_together(check: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
-    """Run a check for each name. Jobs on tiny inputs mostly wait, so several at a time are much faster."""
+def run_together(check: Callable, cases: Iterable[Hashable]) -> dict[Hashable, Future]:
+    """Run a check for each case. Jobs on tiny inputs mostly wait, so several at a time are much faster."""
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(check, name) for name in names}
+        return {case: pool.submit(check, case) for case in cases}
 
 
 def selected_names(request: pytest.FixtureRequest) -> list[str]:

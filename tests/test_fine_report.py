@@ -4,12 +4,12 @@ from datetime import date, timedelta
 
 import pytest
 
-from kickstand.functions.clock import DayRange
+from kickstand.functions.clock import ALL_DAYS, DayRange
 from kickstand.plans.fines import restatement
 from kickstand.plans.fines.report import EVERY_FINE, ReportRules, build_report, counted_fines
 from kickstand.sources.warehouse import Warehouse
 from tests.compare import in_order, rows_of
-from tests.harness import plan_of
+from tests.harness import plan_of, run_together
 from tests.rows import DAY, DEFAULT_ROWS, at, payment, ride, tables
 
 
@@ -63,10 +63,12 @@ def test_keyword_offset_and_unknown_country_are_settings(spark):
 
 def test_a_range_equals_its_daily_runs(spark, awkward_dir, sliced):
     warehouse, days = Warehouse(spark, awkward_dir), DayRange.inclusive(date(2024, 9, 30), date(2024, 10, 2))
-    daily = in_order(row for day in days.days() for row in rows_of(build_report(warehouse, DayRange.single(day))))
+    single_days = [DayRange.single(day) for day in days.days()]
+    runs = run_together(lambda span: rows_of(build_report(warehouse, span)), [*single_days, days, ALL_DAYS])
+    daily = in_order(row for day in single_days for row in runs[day].result())
     assert len(daily) > 10
-    assert rows_of(build_report(warehouse, days)) == daily
-    assert rows_of(build_report(warehouse).where("Date BETWEEN '2024-09-30' AND '2024-10-02'")) == daily
+    assert runs[days].result() == daily
+    assert [row for row in runs[ALL_DAYS].result() if "2024-09-30" <= row[0] <= "2024-10-02"] == daily
 
 
 def test_the_day_and_the_keyword_reach_the_scan(spark, awkward_dir):
