@@ -1,10 +1,6 @@
--- Pair every fine with every earlier ride of its account, and keep one pair per account and day.
-SELECT f.*, l.city
+-- Of the fines that have a listed vendor and an earlier ride, the latest of each account and day.
+SELECT f.*, city
 FROM $distinct_fines AS f
 JOIN orgs USING (vendor_code)
-JOIN rides AS r ON r.account_id = f.account_id AND r.created_utc < f.created_utc
-JOIN locations AS l ON l.city_id = r.city_id
-QUALIFY row_number() OVER (
-    PARTITION BY f.account_id, f.local_day
-    ORDER BY f.created_utc DESC, f.payment_id DESC, r.created_utc DESC, r.city_id DESC
-) = 1
+JOIN $payments_asof_ride USING (payment_id, account_id)
+QUALIFY row_number() OVER (PARTITION BY account_id, local_day ORDER BY created_utc DESC, payment_id DESC) = 1
