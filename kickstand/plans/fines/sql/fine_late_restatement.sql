@@ -1,13 +1,20 @@
-WITH placed_in_time AS (
-    SELECT f.*, l.city
-    FROM $distinct_fines AS f
-    JOIN orgs USING (vendor_code)
-    JOIN rides AS r ON r.account_id = f.account_id AND r.created_utc < f.created_utc
-    JOIN locations AS l ON l.city_id = r.city_id
-    WHERE greatest(f.loaded_utc, r.loaded_utc) < f.local_day + INTERVAL 29 HOUR
+WITH loaded_in_time AS (
+    SELECT *, local_day + INTERVAL 29 HOUR AS run_utc
+    FROM $distinct_fines JOIN orgs USING (vendor_code)
+    WHERE loaded_utc < run_utc
+), last_ride AS (
+    SELECT f.payment_id, max(r.created_utc) AS ride_utc
+    FROM loaded_in_time AS f JOIN $rides_in_known_cities AS r USING (account_id)
+    WHERE r.created_utc < f.created_utc AND r.loaded_utc < f.run_utc
+    GROUP BY f.payment_id
+), placed_in_time AS (
+    SELECT f.*, r.city
+    FROM loaded_in_time AS f
+    JOIN last_ride USING (payment_id)
+    JOIN $rides_in_known_cities AS r
+        ON r.account_id = f.account_id AND r.created_utc = ride_utc AND r.loaded_utc < f.run_utc
     QUALIFY row_number() OVER (
-        PARTITION BY f.account_id, f.local_day
-        ORDER BY f.created_utc DESC, f.payment_id DESC, r.created_utc DESC, r.city_id DESC
+        PARTITION BY f.account_id, f.local_day ORDER BY f.created_utc DESC, f.payment_id DESC, r.city_id DESC
     ) = 1
 ), earlier AS (
     SELECT [CAST(local_day AS VARCHAR), city, vendor_code, culture, comment_text] AS report_key,
