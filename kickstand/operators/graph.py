@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.money import or_zero
-from kickstand.operators.folds import least, total
-from kickstand.operators.frames import rows_frame
-from kickstand.operators.salting import with_group_totals
+from kickstand.operators.salting import HotKeys, hot_keys, lookup, salted_join
 from kickstand.sources.scratch import materialize
 
-# Up to this many nodes, the walk's linear system is at most 8 MB and is solved directly.
-DIRECT_SOLVE_NODES = 1_000
 _STEPS_BETWEEN_CHECKS = 8
 
 
@@ -22,85 +16,64 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes whose only edges are loops or have a null end are left out. This is the alternating large-star, small-star
     method (Kiveris et al., 2014). The number of edges never grows, and long chains shrink by a constant factor in
-    each pass.
+    each pass. Links always point from their greater node to their lesser.
     """
-    links = materialize(_downhill(edges.toDF("node", "other").dropna()))
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    centres = links.select("other", "other").toDF("node", "other").distinct()
-    return links.unionByName(centres).toDF("node", "component")
-
-
-def _downhill(links: DataFrame) -> DataFrame:
-    """Each link once, pointing from its greater node to its lesser."""
-    proper = links.where(F.col("node") != F.col("other"))
-    return proper.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.union(links.select("other", "node"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
+    proper = edges.toDF("node", "other").where(F.col("node") != F.col("other"))
+    links = proper.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    while True:
+        links = materialize(links.distinct())
+        both_ways = links.union(links.select("other", "node"))
+        lowest = F.least("node", F.min("other")).alias("lowest")
+        nodes = materialize(both_ways.groupBy("node").agg(lowest, F.count("*").alias("degree")))
+        # The components are stars once no node has both a lesser neighbour and a further one.
+        if nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
+            return nodes.select("node", F.col("lowest").alias("component"))
+        hubs = hot_keys(nodes.select("node", "degree"))
+        links = _small_star(_large_star(links, nodes, hubs), hubs)
+
+
+def _large_star(links: DataFrame, nodes: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link the greater neighbours of every node to the least node around it."""
-    around = with_group_totals(_both_ways(links), ["node"], lowest=least("other"))
-    uphill = around.where(F.col("other") > F.col("node"))
-    return _downhill(uphill.select(F.least("node", "lowest").alias("node"), "other"))
+    around = salted_join(links, nodes.select(F.col("node").alias("other"), "lowest"), "other", hubs)
+    return around.select("node", F.col("lowest").alias("other"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
-    below = with_group_totals(links, ["node"], lowest=least("other"))
+    below = salted_join(links, links.groupBy("node").agg(F.min("other").alias("lowest")), "node", hubs)
     moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    return _downhill(below.select(moved.alias("node"), F.col("lowest").alias("other")))
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other neighbour."""
-    nodes = _both_ways(links).groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
-    return nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
+    return below.select(moved.alias("node"), F.col("lowest").alias("other"))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """Each `node`'s long-run share of a random walk, as `score`.
+    """Each `node`'s long-run share of a random walk, as `score`. The errors of all scores add up to `tolerance` at most.
 
     The walker follows one of the edges (`source`, `target`, `weight`) with probability `damping`, choosing by
     weight, and otherwise jumps to any node. From a node without edges it always jumps. Both ends of every edge must
-    be in `nodes`, and `edges` is read more than once.
+    be in `nodes`.
+
+    Each step is a join and a sum. Every few steps, the visits that jumps bring in are set to those that jumps take
+    away. That removes the slowest part of the error, so a well-connected graph settles in a few dozen steps.
     """
-    node_count = nodes.count()
-    weights = edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-    if node_count <= DIRECT_SOLVE_NODES:
-        return _solve_walk(nodes, weights, damping)
-    return _iterate_walk(nodes, node_count, weights, damping, tolerance)
-
-
-def _solve_walk(nodes: DataFrame, weights: DataFrame, damping: float) -> DataFrame:
-    index = {row["node"]: place for place, row in enumerate(sorted(nodes.collect()))}
-    chances = np.zeros((len(index), len(index)))
-    for source, target, weight in weights.collect():
-        chances[index[target], index[source]] = weight
-    leaving = chances.sum(axis=0)
-    np.divide(chances, leaving, out=chances, where=leaving > 0)
-    # Jumps reach all nodes alike, so they only scale the solution.
-    visits = np.linalg.solve(np.eye(len(index)) - damping * chances, np.ones(len(index)))
-    scores = zip(index, (visits / visits.sum()).tolist(), strict=True)
-    return rows_frame(nodes.sparkSession, scores, nodes.withColumn("score", F.lit(0.0)).schema)
-
-
-def _iterate_walk(nodes: DataFrame, node_count: int, weights: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Start one walker on every node and add up their visits until nearly all of them have jumped."""
-    weighted = with_group_totals(weights, ["source"], leaving=total("weight"))
-    chance = damping * F.col("weight") / F.col("leaving")
-    steps = materialize(weighted.select(F.col("source").alias("node"), "target", chance.alias("chance")))
-    starts = nodes.select("node", F.lit(1.0).alias("visits"))
-
-    visits, all_visits, gained = starts, float(node_count), float("inf")
-    while gained > tolerance * all_visits:
+    weights = materialize(edges.groupBy(F.col("source").alias("node"), "target").agg(F.sum("weight").alias("weight")))
+    leaving = materialize(weights.groupBy("node").agg(F.sum("weight").alias("leaving")))
+    chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
+    steps = materialize(lookup(weights, leaving, "node").select("node", "target", chance))
+    hubs = hot_keys(steps.select("node", F.lit(1)))
+
+    jump_chance = F.when(F.col("leaving").isNull(), 1.0).otherwise(1 - damping).alias("jump_chance")
+    walk = nodes.join(leaving, "node", "left").select("node", jump_chance, F.lit(1.0).alias("visits"))
+    walk = materialize(walk.withColumn("change", F.lit(float("inf"))))
+    shrink = damping**_STEPS_BETWEEN_CHECKS
+    while True:
+        jumps = F.avg(F.col("visits") * F.col("jump_chance"))
+        all_visits, landing, change = walk.agg(F.sum("visits"), jumps, F.sum("change")).first()
+        if all_visits is None or 2 * change * shrink / (1 - shrink) <= tolerance * all_visits:
+            return walk.select("node", (F.col("visits") / F.lit(all_visits)).alias("score"))
+        landings = walk.select("node", F.lit(landing).alias("visits"))
+        visits = walk.select("node", "visits")
         for _ in range(_STEPS_BETWEEN_CHECKS):
-            arrivals = steps.join(visits, "node").select("target", F.col("visits") * F.col("chance"))
-            visits = starts.union(arrivals).groupBy("node").agg(F.sum("visits").alias("visits"))
-        visits = materialize(visits)
-        gained = visits.agg(or_zero(F.sum("visits"))).first()[0] - all_visits
-        all_visits += gained
-    return visits.select("node", (F.col("visits") / all_visits).alias("score"))
+            arrivals = salted_join(steps, visits, "node", hubs).select("target", F.col("visits") * F.col("chance"))
+            visits = landings.union(arrivals).groupBy("node").agg(F.sum("visits").alias("visits"))
+        compared = walk.withColumnRenamed("visits", "before").join(visits, "node")
+        walk = materialize(compared.withColumn("change", F.abs(F.col("visits") - F.col("before"))).drop("before"))

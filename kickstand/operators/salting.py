@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import Literal
 
@@ -9,27 +10,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.operators.folds import Fold
-
-# A lookup table that is too large to broadcast is copied once per salt, so this stays small. Adaptive execution
-# splits what is still skewed after that.
-LOOKUP_SALTS = 16
-# Group totals copy nothing, so they can spread a group much wider.
+from kickstand.operators.frames import rows_frame, shuffle_partitions
+
+JoinKind = Literal["inner", "left", "left_semi"]
+# The hash of each hot key, with the number of pieces that its rows are to be cut into.
+HotKeys = dict[int, int]
+
+# A key is cut into pieces of a quarter of a task's fair share, but never into pieces of only a few rows.
+PIECES_PER_PARTITION = 4
+SMALLEST_PIECE = 256
+# One fact in so many is counted in the search for hot keys.
+SAMPLE_EVERY = 16
+# Group totals copy nothing, so they spread every group this wide without looking for hot keys.
 TOTAL_SALTS = 1024
+# The 64-bit words of a key filter. This bounds its broadcast, however many keys there are.
+FILTER_WORDS = 1 << 20
 
 _SALT = "_salt"
 
 
-def lookup(
-    facts: DataFrame, table: DataFrame, key: str, how: Literal["inner", "left", "left_semi"] = "inner"
-) -> DataFrame:
-    """Join many facts to a much smaller table that has one row per key.
+def lookup(facts: DataFrame, table: DataFrame, key: str, how: JoinKind = "inner") -> DataFrame:
+    """Join many facts to a table that has one row per key, or only a few.
 
-    A table within the session's broadcast limit is broadcast. A larger one is joined on the key and a salt.
+    A table within the session's broadcast limit is broadcast. For a larger one, a pass over the facts' key column
+    finds the hot keys, and only those are salted.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), key, how)
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    return facts.withColumn(_SALT, _salt(facts, LOOKUP_SALTS)).join(copies, [key, _SALT], how).drop(_SALT)
+    sampled = facts.select(key, F.lit(SAMPLE_EVERY)).sample(1 / SAMPLE_EVERY, seed=0)
+    return salted_join(facts, table, key, hot_keys(sampled), how)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -38,19 +47,61 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def hot_keys(sizes: DataFrame) -> HotKeys:
+    """The keys that are too large for one task, from two columns: a key, and a number of its rows.
+
+    There are at most `PIECES_PER_PARTITION` of them for each shuffle partition, whatever the size of the data.
+    """
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
+    hashed = sizes.toDF("key", "rows").withColumn("key", F.xxhash64("key"))
+    totals = hashed.rollup("key").agg(F.sum("rows").alias("rows"))
+    largest = dict(totals.orderBy(F.desc("rows"), "key").limit(pieces + 1).collect())
+    piece = max(largest.pop(None, 0) / pieces, SMALLEST_PIECE)
+    return {key: math.ceil(rows / piece) for key, rows in largest.items() if rows > piece}
+
+
+def salted_join(facts: DataFrame, table: DataFrame, key: str, hot: HotKeys, how: JoinKind = "inner") -> DataFrame:
+    """Join with the facts of each hot key cut into pieces, and the table's rows for that key copied to every piece."""
+    if not hot:
+        return facts.join(table, key, how)
+    pieces = F.broadcast(rows_frame(facts.sparkSession, hot.items(), "_hash bigint, _pieces int"))
+    is_hot = F.xxhash64(F.col(key).cast(facts.schema[key].dataType)) == F.col("_hash")
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return df.join(pieces, is_hot, "left").withColumn(_SALT, salt).drop("_hash", "_pieces")
+
+    own_piece = F.when(F.col("_pieces").isNull(), 0).otherwise(_salt(facts, F.col("_pieces")))
+    every_piece = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
+    return salted(facts, own_piece).join(salted(table, every_piece), [key, _SALT], how).drop(_SALT)
+
+
+def likely_matches(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """All rows of `df` whose key is in `other`, and a few more, without shuffling `df`.
+
+    This is a Bloom filter of fixed size, to be put before an exact join. It lets through about one unmatched key in
+    70 for each million keys of `other`.
+    """
+    hashed = F.xxhash64(F.col(key).cast(df.schema[key].dataType))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    words = other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return df.join(F.broadcast(words), is_set, "left_semi")
+
+
 def with_group_totals(df: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame:
     """Add aggregates of the whole group to each of its rows, null being a key like any other.
 
     A window over the group would gather it in one task. Here each salted piece is aggregated, the pieces of a group
     are combined, and the result goes back to every piece.
     """
-    salted = df.withColumn("_piece", F.struct(*keys, _salt(df, TOTAL_SALTS).alias(_SALT)))
+    salted = df.withColumn("_piece", F.struct(*keys, _salt(df, F.lit(TOTAL_SALTS)).alias(_SALT)))
     pieces = salted.groupBy("_piece").agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
     group = Window.partitionBy(*(f"_piece.{key}" for key in keys))
     whole = {name: fold.combine(fold.aggregate(name).over(group), F.lit(None)) for name, fold in folds.items()}
     return salted.join(pieces.withColumns(whole), "_piece").drop("_piece")
 
 
-def _salt(df: DataFrame, salts: int) -> Column:
+def _salt(df: DataFrame, salts: Column) -> Column:
     # A hash and not a random number: a task that is run again must send every row where it went before.
-    return F.pmod(F.xxhash64(*df.columns), F.lit(salts)).cast("int")
+    return F.pmod(F.xxhash64(*df.columns), salts).cast("int")

@@ -36,6 +36,14 @@ class StoragePath:
     def touch(self) -> None:
         self._files.create(self._path, False).close()
 
+    def write(self, content: bytes) -> None:
+        """Make a small file, which must not exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: StoragePath) -> None:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")

@@ -10,7 +10,7 @@ from kickstand.operators import frames, graph
 from kickstand.operators.folds import greatest, total
 from kickstand.operators.frames import rows_frame
 from kickstand.operators.narrowing import narrow
-from kickstand.operators.salting import lookup, with_group_totals
+from kickstand.operators.salting import hot_keys, likely_matches, lookup, with_group_totals
 from kickstand.operators.spelling import one_edit_links
 from tests.compare import rows_of
 from tests.harness import plan_of, session_settings
@@ -43,11 +43,30 @@ def test_lookup_broadcasts_a_small_table(spark, half_on_one_key):
 
 def test_lookup_salts_a_table_that_is_too_large(spark, half_on_one_key, no_broadcasts):
     joined = lookup(half_on_one_key, spark.range(1000).toDF("key"), "key")
-    assert "Broadcast" not in plan_of(joined)
+    assert "SortMergeJoin" in plan_of(joined)
     assert largest_task_share(joined) < 0.25
     assert rows_of(joined.select("id", "key")) == rows_of(half_on_one_key)
 
 
+def test_only_hot_keys_are_copied(spark, half_on_one_key):
+    hot = hot_keys(half_on_one_key.select("key", F.lit(1)))
+    assert hot == {half_on_one_key.where("key = 0").select(F.xxhash64("key")).first()[0]: 8}
+    assert hot_keys(half_on_one_key.select("id", F.lit(1))) == {}
+
+
+def test_left_lookup_spreads_facts_without_a_key(spark, half_on_one_key, no_broadcasts):
+    facts = half_on_one_key.withColumn("key", F.nullif("key", F.lit(0)))
+    joined = lookup(facts, spark.range(1000).selectExpr("int(id) AS key", "-id AS value"), "key", "left")
+    assert largest_task_share(joined) < 0.3
+    assert tuple(joined.agg(F.count("*"), F.count("value")).first()) == (40_000, 20_000)
+
+
+def test_likely_matches_keep_every_match_and_few_others(spark):
+    kept = likely_matches(spark.range(100_000), spark.range(0, 100_000, 10).selectExpr("int(id) AS id"), "id")
+    matches, rows = kept.agg(F.count_if(F.col("id") % 10 == 0), F.count("*")).first()
+    assert matches == 10_000 and rows < 10_100
+
+
 def test_group_totals_spread_a_large_group(half_on_one_key, no_broadcasts):
     assert largest_task_share(with_group_totals(half_on_one_key, ["key"], size=total(F.lit(1)))) < 0.1
 
@@ -74,9 +93,7 @@ def test_components_without_edges(spark):
     assert graph.connected_components(rows_frame(spark, [], "a int, b int")).collect() == []
 
 
-@pytest.mark.parametrize("direct_limit", [1000, 0], ids=["direct", "iterated"])
-def test_page_rank_is_the_limit_of_the_walk(spark, monkeypatch, direct_limit):
-    monkeypatch.setattr(graph, "DIRECT_SOLVE_NODES", direct_limit)
+def test_page_rank_is_the_limit_of_the_walk(spark):
     edges, size, damping = [(0, 1, 2), (0, 1, 1), (0, 2, 1), (1, 0, 5), (2, 3, 1)], 5, 0.5
     weights = np.zeros((size, size))
     for source, target, weight in edges:
