@@ -6,7 +6,7 @@ import pytest
 from kickstand.operators import timeline
 from kickstand.session import local_session
 from tests.awkward_data import write_awkward_warehouse
-from tests.harness import session_settings
+from tests.harness import recording_writes, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -23,12 +23,15 @@ def spark(tmp_path_factory):
     }
     session = local_session(memory="6g", settings=settings)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    with recording_writes():
+        yield session
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample warehouses sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

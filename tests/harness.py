@@ -3,10 +3,13 @@
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import count
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_plans: ContextVar[list[str] | None] = ContextVar("plans", default=None)
 
 
 class Stopped(BaseException):
@@ -66,6 +69,32 @@ def plan_of(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def recording_writes():
+    """Within the block, `recorded_plans` sees every write to Parquet."""
+    write = DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        if (plans := _plans.get()) is not None:
+            plans.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield
+
+
+def recorded_plans(job: Callable[[], DataFrame]) -> tuple[DataFrame, list[str]]:
+    """A job's result, with the plans of all that it materialises or stores, and lastly that of the result."""
+    plans: list[str] = []
+    token = _plans.set(plans)
+    try:
+        result = job()
+    finally:
+        _plans.reset(token)
+    return result, [*plans, plan_of(result)]
+
+
 def files_under(folder) -> dict:
     """Every visible data file with the time it was written, to show that nothing was touched."""
     return {file: file.stat().st_mtime_ns for file in folder.rglob("part-*") if "_staging" not in file.parts}
