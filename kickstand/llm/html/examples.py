@@ -23,18 +23,19 @@ _NESTINGS = [
     *[["table", "tr", "td"], ["table", "tr", "th"], ["table", "caption"], ["figure", "figcaption"], ["div", "p"]],
     *[["details", "summary"], ["hgroup", "h2"], ["fieldset", "legend"]],
 ]
-_FURNITURE_BLOCKS = ("aside", "footer", "form", "header", "nav", "dialog", "menu")
+_FURNITURE_BLOCKS = ("aside", "footer", "form", "nav", "dialog", "menu")
 
 
 def markup_labels(leaves: Sequence[Leaf]) -> np.ndarray | None:
     """Which leaves are main text by the page's own account, or None if it gives none.
 
     They are those outside all furniture in a hand-labelled element, else in an article, else in the main element,
-    else in one that is named for content.
+    else in one that is named for content. Of a header in there, only the title counts.
     """
     paths = np.array([leaf.path for leaf in leaves], dtype=np.int64)
+    is_furniture = (paths & BITS["furniture"] != 0) | (paths & (BITS["header"] | BITS["h1"]) == BITS["header"])
     for container in (LABELLED, BITS["article"], BITS["main"], BITS["content"]):
-        if (labels := paths & (container | BITS["furniture"]) == container).any():
+        if (labels := (paths & container != 0) & ~is_furniture).any():
             return labels
     return None
 
@@ -58,11 +59,18 @@ class Layouts:
             body = self._element("div", self._surround(body, 1, has_stray_prose), random.choice(CONTENT_WORDS))
         if LABEL_ATTRIBUTE not in body or random.random() < 0.1:
             return body
-        return self._wrap(self._surround(self._wrap(body), 3, has_stray_prose))
+        return self._wrap(self._masthead() + self._surround(self._wrap(body), 2, has_stray_prose))
+
+    def _masthead(self) -> str:
+        parts = [self._element("h1", self._text(1, 5)), self._links(), self._block(), self._prose()]
+        content = "".join(self._random.sample(parts, self._random.randint(1, 2)))
+        return self._random.choice(["", "", self._element("header", content), self._element("div", content, "header")])
 
     def _article(self, container: str) -> str:
         random = self._random
         parts = [self._element("h1", self._text(2, 12))] if random.random() < 0.7 else []
+        if parts and container != "div" and random.random() < 0.3:
+            parts = [self._element("header", parts[0] + self._block() * random.randint(0, 1))]
         for _ in range(random.choice([1, 1, 2, 3, 5, 8, 14])):
             parts.append(self._block())
             if random.random() < 0.12:

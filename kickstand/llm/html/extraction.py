@@ -21,8 +21,8 @@ class Training:
     # The bound on the sample that is gathered for training: so many pages of at most so many bytes.
     sample_pages: int = 200
     largest_page_bytes: int = 200_000
-    layouts: int = 1200
-    epochs: int = 5
+    layouts: int = 2400
+    epochs: int = 12
     seed: int = 0
 
 

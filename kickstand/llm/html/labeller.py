@@ -90,7 +90,7 @@ class Labeller(NamedTuple):
 
 
 def train(
-    examples: Sequence[tuple[np.ndarray, np.ndarray]], epochs: int, seed: int, batch: int = 32, rate: float = 0.02
+    examples: Sequence[tuple[np.ndarray, np.ndarray]], epochs: int, seed: int, batch: int = 48, rate: float = 0.03
 ) -> Labeller:
     """Fit sequences of vectors to their labels with Adam, weight decay and a falling rate."""
     random = np.random.default_rng(seed)

@@ -24,10 +24,10 @@ BLOCK_TAGS = """
 """.split()
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements, and words in class names, ids and roles, that usually hold something other than the article.
-FURNITURE_TAGS = "aside button dialog footer form header label menu nav select".split()
+FURNITURE_TAGS = "aside button dialog footer form label menu nav select".split()
 FURNITURE_WORDS = """
     ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright disclaimer footer gdpr header login masthead menu modal nav navbar navigation
+    contentinfo cookie cookies copyright disclaimer footer gdpr login masthead menu modal nav navbar navigation
     newsletter notice pager pagination popup promo recommended related replies reply share sharing side sidebar signup
     social sponsor sponsored subscribe toolbar topbar widget
 """.split()
@@ -108,7 +108,7 @@ def parse_leaves(html: str) -> list[Leaf]:
     """The visible text of a page in order, with character references decoded. A line break is white space."""
     leaves: list[Leaf] = []
     elements, block = _OpenElements(), 0
-    parts = [None, None, None, *_MARKUP.split(html.removeprefix("﻿"))]
+    parts = [None, None, None, *_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))]
     for written, attributes, text in zip(parts[1::4], parts[2::4], parts[3::4], strict=True):
         if written:
             tag = written.lstrip("/").lower()
@@ -142,6 +142,8 @@ def _own_bits(tag: str, attributes: str) -> int:
         bits |= BITS[tag] | (0 if words.isdisjoint(CONTENT_WORDS) else BITS["content"])
         for word in words:
             bits |= 1 << len(BITS) + zlib.crc32(word.encode()) % NAME_BUCKETS
+    if "header" in words:
+        bits |= BITS["header"]
     if tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS):
         bits |= BITS["furniture"]
     if tag in ("svg", "template") or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
