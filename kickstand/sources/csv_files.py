@@ -5,14 +5,12 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Collection
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kickstand.operators.frames import rows_frame
-from kickstand.operators.salting import lookup
+from kickstand.sources.files import StoragePath
 
 log = logging.getLogger(__name__)
 
@@ -50,20 +48,23 @@ def read_csv_as_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return numbered.fillna("").toDF(*cells.columns)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, timestamps: Collection[str] = ()) -> DataFrame:
+def read_csv_inferred(
+    spark: SparkSession, path: str, timestamps: Collection[str] = (), texts: Collection[str] = ()
+) -> DataFrame:
     """Read with types inferred from all rows. Only the columns named in `timestamps` are parsed as times.
 
-    Whole numbers always come back as bigint, so that a column's type does not change as its values grow.
+    Whole numbers always come back as bigint, so that a column's type does not change as its values grow. The
+    columns named in `texts` stay as they are written, even if all their values look like numbers.
     """
     inferred = _reader(spark).option("inferSchema", True).csv(path).schema
-    unknown = set(timestamps) - set(inferred.names)
+    unknown = {*timestamps, *texts} - set(inferred.names)
     if unknown:
         raise ValueError(f"{path} has no columns named {sorted(unknown)}")
 
     def type_of(field: T.StructField) -> T.DataType:
         if field.name in timestamps:
             return T.TimestampNTZType()
-        if isinstance(field.dataType, _TIME_TYPES):
+        if field.name in texts or isinstance(field.dataType, _TIME_TYPES):
             return T.StringType()
         return T.LongType() if isinstance(field.dataType, T.IntegerType) else field.dataType
 
@@ -71,19 +72,37 @@ def read_csv_inferred(spark: SparkSession, path: str, timestamps: Collection[str
 
 
 def read_csv_numbered(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Like `read_csv`, with each row's position as `line_no`: from 1, through the files in name order.
+    """Like `read_csv`, with each row's position as `line_no`: from 1, through the files in name order."""
+    return number_lines(with_place_in_file(read_csv(spark, path, schema)))
 
-    Rows are numbered within their file, which `write_csv` keeps small, and then shifted by the files before it.
-    """
-    rows = read_csv(spark, path, schema)
-    marked = rows.select("*", F.col("_metadata.file_name").alias("_file"))
-    sizes = dict(sorted(marked.groupBy("_file").count().collect()))
-    lines_before = accumulate(sizes.values(), initial=0)
-    shifts = rows_frame(spark, zip(sizes, lines_before, strict=False), "_file string, _shift bigint")
+
+def csv_files(spark: SparkSession, path: str) -> list[str]:
+    """The file at `path`, or the CSV files of the folder there, in name order."""
+    if not StoragePath(spark, path).is_folder():
+        return [path]
+    return [f"{path}/{name}" for name in StoragePath(spark, path).entries() if name.lower().endswith(".csv")]
+
+
+def read_csv_cells(spark: SparkSession, file: str) -> tuple[list[str], DataFrame]:
+    """One file's header exactly as it is written, and its other rows as text under the names `_c0`, `_c1` and so on."""
+    header = list(_reader(spark).options(header=False, mode="PERMISSIVE").csv(file).first() or ())
+    schema = T.StructType([T.StructField(f"_c{place}", T.StringType()) for place in range(len(header))])
+    return header, _reader(spark).option("mode", "PERMISSIVE").schema(schema).csv(file)
+
+
+def with_place_in_file(rows: DataFrame) -> DataFrame:
+    """Mark rows that come straight from CSV files with `_file` and `_id`, for `number_lines`."""
     # One task reads a file from top to bottom, so these ids rise in the order of its lines.
-    ordered = marked.withColumn("_id", F.monotonically_increasing_id())
-    numbered = ordered.withColumn("_line", F.row_number().over(Window.partitionBy("_file").orderBy("_id")))
-    return lookup(numbered, shifts, "_file").select((F.col("_shift") + F.col("_line")).alias("line_no"), *rows.columns)
+    return rows.select("*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_id"))
+
+
+def number_lines(marked: DataFrame) -> DataFrame:
+    """Exchange the marks for `line_no`. Rows are numbered within their file, and shifted by the files before it."""
+    sizes = marked.groupBy("_file").count()
+    shifts = sizes.select("_file", (F.sum("count").over(Window.orderBy("_file")) - F.col("count")).alias("_shift"))
+    numbered = marked.withColumn("_id", F.row_number().over(Window.partitionBy("_file").orderBy("_id")))
+    line_no = (F.col("_shift") + F.col("_id")).alias("line_no")
+    return numbered.join(shifts, "_file").select(line_no, "*").drop("_file", "_id", "_shift")
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
 class StoragePath:
     """A file or folder, handled through Hadoop's file system interface."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, parent: StoragePath | None = None) -> None:
         self._spark = spark
         self._text = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_class = parent._path_class if parent else getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = parent._files if parent else self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self):
+        return self._path_class(self._text)
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self._text}/{name}")
+        return StoragePath(self._spark, f"{self._text}/{name}", self)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
     def entries(self) -> list[str]:
         """Sorted names in the folder, without those that Spark's readers skip. A missing folder has none."""
         if not self.exists():
@@ -33,8 +42,19 @@ class StoragePath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def touch(self) -> None:
-        self._files.create(self._path, False).close()
+        self.write(b"")
+
+    def read(self) -> bytes:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def write(self, content: bytes) -> None:
         """Make a small file, which must not exist yet."""

@@ -26,4 +26,13 @@ SCHEMAS = {
         n_transactions string, n_users string, fine string, gmv string, compensation string
     """,
     "bot_requests": "request_id bigint, sent_utc timestamp_ntz, url string, http_status int",
+    "companies": "company string, company_type string",
+    "vehicle_states": """
+        change_id bigint, vehicle_id bigint, vendor_code string, state string,
+        changed_utc timestamp_ntz, loaded_utc timestamp_ntz
+    """,
+    "ride_details": """
+        ride_id bigint, vendor_code string, vehicle_id bigint, ended_utc timestamp_ntz, price decimal(18,2)
+    """,
+    "payment_details": "payment_id bigint, payment_type string, ride_id bigint, debit_granted decimal(18,2)",
 }

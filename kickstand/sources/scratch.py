@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,15 +19,14 @@ _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder. Only a single-machine session may fall back on a temporary one."""
+    """The cluster's shared folder. Only a single-machine session may fall back on the temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kickstand-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

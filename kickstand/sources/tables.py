@@ -2,72 +2,112 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kickstand.functions.clock import DayRange
-from kickstand.operators.frames import distinct_values, rows_frame, without_keys_of
-from kickstand.sources.files import StoragePath
+from kickstand.operators.frames import distinct_values, rows_frame, union_all, without_keys_of
+from kickstand.sources.files import OwnFolder, StoragePath
 
 # Spark's folder name for a partition value that is null or empty.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_STAGING = "_staging"
-_APPEND, _REPLACE, _DONE = "_APPEND", "_REPLACE", "_DONE"
+_STAGING, _REPLACED = "_staging", "_replaced"
+_PLANNED, _PENDING, _COMMITTED, _UNDONE = "_PLANNED", "_PENDING", "_COMMITTED", "_UNDONE"
+
+_movers = ThreadPoolExecutor(8, thread_name_prefix="table-moves")
+
+
+class _Change(NamedTuple):
+    folder: StoragePath
+    # The files that each touched partition folder held before the change, or None if it did not exist.
+    before: dict[str, list[str] | None]
+
+    @property
+    def set_aside(self) -> StoragePath:
+        return self.folder / "old"
 
 
 class PartitionedTable:
     """An ordinary Parquet folder, partitioned by one column, that any tool can read.
 
-    Plain Parquet has no transactions: Spark's partition overwrite drops the old files before it moves the new ones
-    in. So a change is first written in full under `_staging`, then marked as ready, and only then moved into place.
-    A stop before the mark leaves the table as it was, and after a later stop `recover` finishes the change.
-    The cost of a change depends on the partitions it touches, not on the size of the table.
+    Plain Parquet has no transactions. So a change is written in full under `_staging`, noted as pending, and renamed
+    into place, and one last rename commits it. Until then this class shows the table as it was, and after a stop
+    the next writer undoes the change. Rows are written once, and the cost follows the partitions that are touched.
 
-    A table has one writer at a time.
+    Replaced files are removed only if this object wrote them. Others are kept under `_replaced`, for the storage's
+    retention policy to expire. A table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_column: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, partition_column: str, sort_by: str | None = None
+    ) -> None:
+        """With `sort_by`, every file is sorted by that column, so that a filter on it skips most of the file."""
         self.spark = spark
-        self.schema = StructType.fromDDL(schema)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_column = partition_column
+        self._sort_by = sort_by
         self._root = StoragePath(spark, path)
+        self._own_files: set[tuple[str, str]] = set()
 
     def partitions(self) -> set[str]:
         """The stored partition values as text, taken from the folder names."""
-        return set(self._folders(self._root))
+        return set(self._folders(self._pending()))
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each partition."""
+        return {value: (self._root / folder).size() for value, folder in self._folders().items()}
+
+    def stored_columns(self) -> list[str]:
+        """The columns of the last partition that has files, or the declared ones if none has."""
+        for _, folder in sorted(self._folders().items(), reverse=True):
+            if (self._root / folder).entries():
+                return [self.partition_column, *self.spark.read.parquet(f"{self._root}/{folder}").columns]
+        return self.schema.names
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. A table that does not exist yet is empty."""
-        stored = self._folders(self._root)
+        pending = self._pending()
+        stored = self._folders(pending)
         wanted = stored.keys() if partitions is None else stored.keys() & set(map(str, partitions))
-        return self._read(self._root, [stored[value] for value in sorted(wanted)])
+        folders = [stored[value] for value in sorted(wanted)]
+        places = self._places_before(pending, folders) if pending else [(self._root, folders)]
+        parts = [
+            self.spark.read.schema(self.schema).option("basePath", str(base)).parquet(*(f"{base}/{n}" for n in names))
+            for base, names in places
+            if names
+        ]
+        rows = union_all(parts) if parts else rows_frame(self.spark, [], self.schema)
+        return (rows.fillna("", [self.partition_column]) if "" in wanted else rows).select(*self._columns())
 
     def append(self, rows: DataFrame) -> None:
         """Add all of `rows` or none. No stored file is rewritten."""
-        self._commit(rows, _APPEND)
+        self._commit(rows, replaces=False)
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
         """Replace every partition that `rows` has rows for, and empty those of `partitions` that it has none for.
 
         `rows` may be computed from the partitions that it replaces.
         """
-        self._commit(rows, _REPLACE, partitions)
+        self._commit(rows, replaces=True, emptied=partitions)
 
     def replace_days(self, rows: DataFrame, days: DayRange) -> None:
         """In a table partitioned by day, make `rows` the whole content of `days`."""
-        self.recover()
         self.replace(rows, days.among(self.partitions()))
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet. `rows` is read twice."""
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> list:
+        """Append the rows whose key is not stored yet. Returns the partitions of all `rows`, which are read twice."""
         self.recover()
         if touched := distinct_values(rows, self.partition_column):
             self.append(without_keys_of(rows, self.read(touched), keys))
+        return touched
 
     def merge(self, changes: DataFrame, keys: Sequence[str], delete_where: Column | None = None) -> list:
         """Insert or update rows by key, or delete them where `delete_where` holds. Null keys match each other.
@@ -79,68 +119,92 @@ class PartitionedTable:
         if touched:
             kept = without_keys_of(self.read(touched), changes, keys)
             written = changes if delete_where is None else changes.where(~delete_where)
-            self.replace(kept.unionByName(self._conform(written)), touched)
+            self.replace(kept.unionByName(written.select(*self._columns())), touched)
         return touched
 
     def recover(self) -> None:
-        """Finish a change that a stopped writer had marked as ready. Call it before reading in order to write."""
-        staging = self._root / _STAGING
-        for name in staging.entries():
-            for action in (_APPEND, _REPLACE):
-                if (staging / name / action).exists():
-                    self._move_in(staging / name, action)
-
-    def _commit(self, rows: DataFrame, action: str, emptied: Iterable[object] = ()) -> None:
+        """Undo the change of a stopped writer. Call it before reading in order to write. It may itself be stopped."""
+        if not (change := self._pending()):
+            return
+        for name, files in change.before.items():
+            staged, placed, old = change.folder / name, self._root / name, change.set_aside / name
+            if files is None or old.exists():
+                if placed.exists():
+                    placed.move_to(staged)
+                if files is not None:
+                    old.move_to(placed)
+            else:
+                _move_all((placed / file, staged / file) for file in set(placed.entries()) - set(files))
+        (change.folder / _PENDING).move_to(change.folder / _UNDONE)
+
+    def _commit(self, rows: DataFrame, replaces: bool, emptied: Iterable[object] = ()) -> None:
         self.recover()
-        change = (self._root / _STAGING).new_folder(uuid.uuid4().hex)
+        name, stored = uuid.uuid4().hex, self._folders()
+        staging = self._stage(rows, name)
+        for value in stored.keys() & set(map(str, emptied)):
+            (staging / stored[value]).make_folder()
+        added = {folder: (staging / folder).entries() for folder in staging.entries()}
+        existing = added.keys() & stored.values()
+        change = _Change(staging, {f: (self._root / f).entries() if f in existing else None for f in added})
+        # The note is renamed into being, so that nobody can find half of it.
+        (staging / _PLANNED).write(json.dumps(change.before).encode())
+        (staging / _PLANNED).move_to(staging / _PENDING)
+
+        replaced, extended = (existing, set()) if replaces else (set(), existing)
+        if replaced:
+            change.set_aside.make_folder()
+            _move_all((self._root / folder, change.set_aside / folder) for folder in replaced)
+        moved = [*(added.keys() - extended), *(f"{folder}/{file}" for folder in extended for file in added[folder])]
+        _move_all((staging / path, self._root / path) for path in moved)
+        (staging / _PENDING).move_to(staging / _COMMITTED)
+
+        superseded = {(folder, file) for folder in replaced for file in change.before[folder]}
+        if replaced and not (superseded and superseded <= self._own_files):
+            (self._root / _REPLACED).make_folder()
+            change.set_aside.move_to(self._root / _REPLACED / name)
+        self._own_files -= superseded
+        self._own_files |= {(folder, file) for folder, files in added.items() for file in files}
+        staging.remove()
+
+    def _stage(self, rows: DataFrame, name: str) -> OwnFolder:
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        rows = rows.select(*self._columns()).hint("rebalance", self.partition_column)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(self.partition_column, self._sort_by)
+        staging = (self._root / _STAGING).new_folder(name)
         try:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            self._writer(self._conform(rows).hint("rebalance", self.partition_column), "append").parquet(str(change))
+            rows.write.mode("append").partitionBy(self.partition_column).parquet(str(staging))
         except Exception:
-            change.remove()
+            staging.remove()
             raise
-        stored = self._folders(self._root)
-        for value in stored.keys() & set(map(str, emptied)):
-            (change / stored[value]).make_folder()
-        (change / action).touch()
-        self._move_in(change, action)
-        change.remove()
-
-    def _move_in(self, change: StoragePath, action: str) -> None:
-        """Apply a staged change. Every step can be repeated, so this may start again from any point."""
-        stored = set(self._root.entries())
-        replaced = []
-        for folder in change.entries():
-            source, target = change / folder, self._root / folder
-            if folder not in stored:
-                source.move_to(target)
-            elif action == _APPEND:
-                for file in source.entries():
-                    (source / file).move_to(target / file)
-            elif source.entries():
-                replaced.append(folder)
-            else:
-                self.read([]).drop(self.partition_column).write.parquet(str(target), mode="overwrite")
-        if replaced:
-            self._writer(self._read(change, replaced), "overwrite").parquet(str(self._root))
-        (change / action).move_to(change / _DONE)
-
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        return rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_column)
-
-    def _read(self, base: StoragePath, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return rows_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", str(base))
-        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
-        if f"{self.partition_column}={_BLANK_PARTITION}" in folders:
-            rows = rows.fillna("", [self.partition_column])
-        return rows.select(*self.schema.names)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-
-    def _folders(self, base: StoragePath) -> dict[str, str]:
-        prefix = f"{self.partition_column}="
-        names = (name for name in base.entries() if name.startswith(prefix))
-        return {unquote(name.removeprefix(prefix)).replace(_BLANK_PARTITION, ""): name for name in names}
+        return staging
+
+    def _pending(self) -> _Change | None:
+        for name in (self._root / _STAGING).entries():
+            if (note := self._root / _STAGING / name / _PENDING).exists():
+                return _Change(self._root / _STAGING / name, json.loads(note.read()))
+        return None
+
+    def _places_before(self, change: _Change, folders: list[str]) -> list[tuple[StoragePath, list[str]]]:
+        """Where the files that `folders` held before a pending change lie now."""
+        set_aside, in_place = set(change.set_aside.entries()) & set(folders), []
+        for folder in sorted(set(folders) - set_aside):
+            in_place += [f"{folder}/{file}" for file in change.before[folder]] if folder in change.before else [folder]
+        return [(self._root, in_place), (change.set_aside, sorted(set_aside))]
+
+    def _columns(self) -> list[Column]:
+        return [F.col(f"`{field.name.replace('`', '``')}`").cast(field.dataType) for field in self.schema]
+
+    def _folders(self, before: _Change | None = None) -> dict[str, str]:
+        """The folder of each partition value, as things are or as they were before a pending change."""
+        prefix, names = f"{self.partition_column}=", set(self._root.entries())
+        if before:
+            names = names - before.before.keys() | {name for name, files in before.before.items() if files is not None}
+        named = (name for name in names if name.startswith(prefix))
+        return {unquote(name.removeprefix(prefix)).replace(_BLANK_PARTITION, ""): name for name in named}
+
+
+def _move_all(moves: Iterable[tuple[StoragePath, StoragePath]]) -> None:
+    """Rename several at a time, since each is a round trip to the file system."""
+    for finished in wait([_movers.submit(source.move_to, target) for source, target in moves]).done:
+        finished.result()

@@ -43,7 +43,7 @@ BUSY_MINUTES = [0, 150, 300, 330, 360, 375, 1230, 1260, 1290]
 
 def write_awkward_warehouse(folder: Path, seed: int = 1) -> str:
     dice = random.Random(seed)
-    contents = {**_dimensions(dice), **_facts(dice), **_metrics(dice), **_hand_kept(dice)}
+    contents = {**_dimensions(dice), **_facts(dice), **_metrics(dice), **_hand_kept(dice), **_details(dice)}
     with duckdb.connect() as connection:
         for name, rows in contents.items():
             connection.sql(f"CREATE TABLE {name} ({SCHEMAS[name].replace('timestamp_ntz', 'timestamp')})")
@@ -143,3 +143,23 @@ def _hand_kept(dice: random.Random) -> dict[str, list[tuple]]:
     directory += [(100, "CO 3", 1, -6, None), (101, "ооо б", 1, -7, None)]
     sheet += [(200 + number, *cells) for number, *cells in sheet[:8]]
     return {"chat_directory": directory, "report_history": sheet}
+
+
+def _details(dice: random.Random) -> dict[str, list[tuple]]:
+    vehicles = [1] * 8 + [*range(2, 16), None]
+    states = ["available", "discharged", "repair"] * 3 + ["stored", "written_off", "Repair", None]
+    kinds = ["ride"] * 5 + ["pass", "pass", "top_up", "Ride", None]
+    changes = [
+        (number, dice.choice(vehicles), dice.choice(VENDORS), dice.choice(states), _instant(dice), _instant(dice))
+        for number in range(400)
+    ]
+    rides = [(n, dice.choice(VENDORS), dice.choice(vehicles), _instant(dice), _amount(dice)) for n in range(30, 520)]
+    rides += [(n, "V_1", None, None, None) for n in range(10)]
+    ride_ids = [None] * 50 + [77] * 250 + [*range(530)]
+    payments = [(n, dice.choice(kinds), dice.choice(ride_ids), _amount(dice)) for n in range(40, 920)]
+    return {
+        "vehicle_states": _with_copies(dice, changes),
+        "ride_details": _with_copies(dice, rides),
+        "payment_details": _with_copies(dice, payments),
+        "companies": [(name, "Own" if name == "Co_3 " else "Franchise") for name in COMPANIES[3:-2]],
+    }

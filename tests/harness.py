@@ -69,6 +69,14 @@ def plan_of(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def scans_of(df: DataFrame, table: str) -> int:
+    """Run `df`, and count the scans of a table in the plan that ran. A reused shuffle is no scan."""
+    with session_settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        df.collect()
+        final_plan = str(df._jdf.queryExecution().executedPlan()).partition("== Initial Plan ==")[0]
+    return sum("FileScan" in line and f"/{table}.parquet" in line for line in final_plan.splitlines())
+
+
 @contextmanager
 def recording_writes():
     """Within the block, `recorded_plans` sees every write to Parquet."""
@@ -97,4 +105,5 @@ def recorded_plans(job: Callable[[], DataFrame]) -> tuple[DataFrame, list[str]]:
 
 def files_under(folder) -> dict:
     """Every visible data file with the time it was written, to show that nothing was touched."""
-    return {file: file.stat().st_mtime_ns for file in folder.rglob("part-*") if "_staging" not in file.parts}
+    hidden = {"_staging", "_replaced"}
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("part-*") if hidden.isdisjoint(file.parts)}

@@ -3,11 +3,14 @@
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
-from kickstand.operators.frames import rows_frame
 from kickstand.sources.schemas import SCHEMAS
 
 DAY = date(2024, 1, 2)
@@ -31,6 +34,20 @@ def ride(time: str, city_id=1, **fields) -> dict:
     return {"ride_id": next(_ids), "account_id": 1, "city_id": city_id, **times, **fields}
 
 
+def fare_of(paid: dict, **fields) -> dict:
+    """The details of a payment."""
+    return {"payment_id": paid["payment_id"], "payment_type": "ride", "ride_id": paid.get("ride_id"), **fields}
+
+
+def change(time: str, state: str | None, **fields) -> dict:
+    times = {"changed_utc": at(time), "loaded_utc": at(time)}
+    return {"change_id": next(_ids), "vehicle_id": 1, "vendor_code": "V_1", "state": state, **times, **fields}
+
+
+def sheet_row(day: str, fine: str = "1", **fields) -> dict:
+    return {"row_no": next(_ids), "report_date": day, "vendor": "V_1", "fine": fine, **fields}
+
+
 def metric(**fields) -> dict:
     return {"dt": DAY, "company": "Co_1", "vendor_code": "V_1", "company_type": "Franchise", "gmv_rides": 10, **fields}
 
@@ -59,13 +76,24 @@ DEFAULT_ROWS = {
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """A warehouse table from dicts. Columns that a dict leaves out are null."""
+    return spark.createDataFrame(_arrow_table(name, rows), SCHEMAS[name])
+
+
+def _arrow_table(name: str, rows: list[dict]) -> pa.Table:
     schema = StructType.fromDDL(SCHEMAS[name])
 
     def cell(row: dict, field):
         value = row.get(field.name)
         return Decimal(str(value)) if value is not None and isinstance(field.dataType, DecimalType) else value
 
-    return rows_frame(spark, [[cell(row, field) for field in schema] for row in rows], schema)
+    return pa.Table.from_pylist([{each.name: cell(row, each) for each in schema} for row in rows], to_arrow_schema(schema))
+
+
+def write_warehouse(folder: Path, **rows: list[dict]) -> str:
+    """Like `tables`, as a folder of files."""
+    for name in SCHEMAS:
+        pq.write_table(_arrow_table(name, rows.get(name, DEFAULT_ROWS.get(name, []))), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def tables(spark: SparkSession, **rows: list[dict]) -> dict[str, DataFrame]:

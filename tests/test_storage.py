@@ -12,7 +12,7 @@ from kickstand.sources.editions import Draft, publish_parquet, read_published
 from kickstand.sources.files import StoragePath
 from kickstand.sources.tables import PartitionedTable
 from tests.compare import rows_of
-from tests.harness import files_under, stopped_at
+from tests.harness import files_under, recorded_plans, stopped_at
 from tests.rows import table
 
 # Made-up text of the kinds that CSV tends to damage.
@@ -109,27 +109,38 @@ class TestPartitionedTable:
         assert before.items() < files_under(tmp_path).items()
 
     def test_a_stop_while_staging_shows_nothing(self, spark, stored):
-        with stopped_at(StoragePath, "touch"):
+        with stopped_at(StoragePath, "write"):
             stored.append(rows_frame(spark, [(4, "new", "d")], self.SCHEMA))
         stored.recover()
         assert (stored.partitions(), rows_of(stored.read())) == ({"a", "b", "c"}, self.STORED)
 
-    @pytest.mark.parametrize("moves_made", [0, 1, 2, 3])
-    def test_a_stopped_append_is_finished_exactly_once(self, spark, stored, moves_made):
+    @pytest.mark.parametrize("move", range(1, 6))
+    def test_a_stopped_append_shows_nothing_and_can_be_repeated(self, spark, stored, tmp_path, move):
         added = [(4, "new", "a"), (5, "new", "d"), (6, "new", "e")]
-        with stopped_at(StoragePath, "move_to", call=moves_made + 1):
+        with stopped_at(StoragePath, "move_to", call=move):
             stored.append(rows_frame(spark, added, self.SCHEMA))
+        reopened = PartitionedTable(spark, str(tmp_path), self.SCHEMA, "part")
+        assert (reopened.partitions(), rows_of(reopened.read())) == ({"a", "b", "c"}, self.STORED)
+        reopened.append(rows_frame(spark, added, self.SCHEMA))
+        assert rows_of(spark.read.parquet(str(tmp_path))) == self.STORED + added
+
+    @pytest.mark.parametrize("move", range(2, 8))
+    def test_a_stopped_replace_shows_nothing_even_if_its_undoing_is_stopped(self, spark, stored, tmp_path, move):
+        with stopped_at(StoragePath, "move_to", call=move):
+            stored.replace(rows_frame(spark, [(1, "new", "a"), (4, "new", "d")], self.SCHEMA), ["a", "b"])
+        assert (stored.partitions(), rows_of(stored.read())) == ({"a", "b", "c"}, self.STORED)
+        with stopped_at(StoragePath, "move_to", call=2):
+            stored.recover()
+        assert (stored.partitions(), rows_of(stored.read())) == ({"a", "b", "c"}, self.STORED)
         stored.recover()
-        stored.recover()
-        assert rows_of(stored.read()) == self.STORED + added
+        assert rows_of(spark.read.parquet(str(tmp_path))) == self.STORED
 
-    @pytest.mark.parametrize("moves_made", [0, 1])
-    def test_a_stopped_replace_is_finished(self, spark, stored, moves_made):
-        rows = [(1, "new", "a"), (4, "new", "d")]
-        with stopped_at(StoragePath, "move_to", call=moves_made + 1):
-            stored.replace(rows_frame(spark, rows, self.SCHEMA), ["a", "b"])
-        stored.recover()
-        assert rows_of(stored.read()) == [(1, "new", "a"), (3, "old", "c"), (4, "new", "d")]
+    def test_a_replacement_writes_once_and_removes_only_its_own_files(self, spark, stored, tmp_path):
+        rows = rows_frame(spark, [(1, "new", "a")], self.SCHEMA)
+        _, (*writes, _) = recorded_plans(lambda: stored.replace(rows) or rows)
+        assert len(writes) == 1 and not (tmp_path / "_replaced").exists()
+        PartitionedTable(spark, str(tmp_path), self.SCHEMA, "part").replace(rows)
+        assert len(list(tmp_path.glob("_replaced/*/part=a/part-*"))) == 1
 
     def test_partitions_may_be_dates(self, spark, tmp_path):
         stored = PartitionedTable(spark, str(tmp_path), "day date, n int", "day")
