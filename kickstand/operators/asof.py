@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions import ColumnOrName, column
 from kickstand.operators.folds import greatest, total
-from kickstand.operators.timeline import Timeline, has_swamping_copies
+from kickstand.operators.timeline import Sample, Timeline, candidate_rows
 from kickstand.sources.scratch import materialize
 
 
@@ -27,19 +27,22 @@ def asof_join(
 
     Of all such rows the one with the greatest `take` values wins, so list the time first and tie-breakers next.
     A null key or time matches nothing. Both sides become one `Timeline`, along which the best right row so far is
-    carried forward.
+    carried forward. Each side is read twice: for a sample, and for the shuffle.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     offers = right.select(*keys, column(right_time).alias("_at"), *take).dropna(subset=[*keys, "_at"])
-    # Copies on the right do not change the result, so they are worth a shuffle only if they would swamp a slice.
-    if has_swamping_copies(offers):
-        offers = offers.distinct()
     offers = offers.select(*keys, "_at", F.lit(True).alias("_is_offer"), F.struct(*take).alias("_offer"))
     asks = left.withColumns({"_at": column(left_time), "_is_offer": F.lit(False)})
 
     # At one instant the left rows sort first, which makes the bound strict.
-    timeline = Timeline.of(asks.unionByName(offers, allowMissingColumns=True), keys, ["_at", "_is_offer"])
+    order = ["_at", "_is_offer"]
+    candidates = candidate_rows(asks).unionByName(candidate_rows(offers, with_copies=True), allowMissingColumns=True)
+    sample = Sample.draw(candidates, keys, order)
+    # Copies on the right do not change the result, so they are worth a shuffle only if they would swamp a slice.
+    if sample.has_swamping_copies:
+        offers = offers.distinct()
+    timeline = Timeline.of(asks.unionByName(offers, allowMissingColumns=True), keys, order, sample)
     answered = timeline.before(_match=greatest("_offer")).rows.where(~F.col("_is_offer"))
     if how == "inner":
         answered = answered.where(F.col("_match").isNotNull())

@@ -30,9 +30,9 @@ class ColumnCountError(InputError):
     """A frame has too many or too few columns to be merged with another."""
 
 
-def require_rows(df: DataFrame, what: str) -> DataFrame:
+def require_rows(df: DataFrame, what: str, error: type[EmptyInputError] = EmptyInputError) -> DataFrame:
     if df.isEmpty():
-        raise EmptyInputError(f"{what} has no rows")
+        raise error(f"{what} has no rows")
     return df
 
 

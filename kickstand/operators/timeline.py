@@ -6,9 +6,10 @@ results as that window, but cuts the large keys into slices of about equal size:
 1. A sample of fixed size shows which keys are large. Some of their sampled rows become the cuts between slices.
 2. The window runs within each slice. An ordinary key is a single slice, so the bulk of the rows is shuffled once.
 3. For the large keys only, each slice is aggregated to one row, and a window over those few rows tells every slice
-   what came before it.
+   what came before it. This reads the shuffle of step 2 again, and not the input.
 
-The sample decides only how the work is divided. Any cuts at all give the same results.
+So the input is read twice, however many folds follow. The sample decides only how the work is divided: any cuts at
+all give the same results.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from kickstand.functions.money import or_zero
 from kickstand.operators.folds import Fold
 from kickstand.operators.frames import shuffle_partitions
 
-# The share of rows that may enter the sample. The test is a hash, so it is pushed down to the scans.
+# The share of rows that may enter the sample. The test is a hash, which Spark applies before any shuffle of the input.
 CANDIDATE_SHARE = 1 / 128
 SAMPLES_PER_PARTITION = 32
 MAX_SAMPLES = 65_536
@@ -36,6 +37,34 @@ _SLICE = "_slice"
 _JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+@dataclass(frozen=True)
+class Sample:
+    """The sorted positions of at most `MAX_SAMPLES` evenly chosen rows: the key's hash, and the position as JSON."""
+
+    points: list[tuple[int, str]]
+
+    @classmethod
+    def draw(cls, candidates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sample:
+        """Choose among a `CANDIDATE_SHARE` of a timeline's rows. This runs one job."""
+        size = min(SAMPLES_PER_PARTITION * shuffle_partitions(candidates.sparkSession), MAX_SAMPLES)
+        lots = candidates.select((F.rand(0) * size).alias("lot"), _position(candidates, keys, order).alias("position"))
+        drawn = lots.groupBy(F.floor("lot")).agg(F.min_by("position", "lot").alias("position"))
+        in_order = drawn.orderBy("position").limit(size).select("position._key", F.to_json("position", _JSON_TIMES))
+        return cls([tuple(row) for row in in_order.collect()])
+
+    @property
+    def has_swamping_copies(self) -> bool:
+        """Whether one row was drawn as often as a large key. No cut can fall between its copies."""
+        return max(Counter(self.points).values(), default=0) >= SAMPLES_OF_LARGE_KEY
+
+
+def candidate_rows(df: DataFrame, with_copies: bool = False) -> DataFrame:
+    """The rows that may enter a sample. Copies of a row stand or fall together, unless they are to be seen."""
+    if with_copies:
+        return df.sample(float(CANDIDATE_SHARE), seed=1)
+    return df.where(F.xxhash64(F.xxhash64(*df.columns)) <= int(2**64 * CANDIDATE_SHARE) - 2**63 - 1)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by `keys` and ordered by `order`. Keys must not be null, and tied rows come in any order.
@@ -51,20 +80,18 @@ class Timeline:
     in_large_key: Column | None
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Slice `df`. This runs one job, to draw the sample."""
-        key_hash, row_hash = F.xxhash64(*keys), F.xxhash64(*df.columns)
-        # With the row's hash last, a cut can also fall between rows that are tied.
-        position = F.struct(key_hash.alias("_key"), *order, row_hash.alias("_row"))
-        sample = _draw(df, position, lot=F.xxhash64(row_hash))
-        draws = Counter(key for key, _ in sample)
+    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], sample: Sample | None = None) -> Timeline:
+        """Slice `df`, by a sample that is drawn here unless one is given."""
+        points = list(dict.fromkeys((sample or Sample.draw(candidate_rows(df), keys, order)).points))
+        draws = Counter(key for key, _ in points)
         large_keys = {key for key, count in draws.items() if count >= SAMPLES_OF_LARGE_KEY}
         if not large_keys:
             return cls(df.withColumn(_SLICE, F.lit(0)), keys, order, None)
 
-        cuts = [point for key, point in sample if key in large_keys][SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
-        in_large_key = key_hash.isin(sorted(large_keys))
-        return cls(_with_slice(df, F.when(in_large_key, position), cuts), keys, order, in_large_key)
+        cuts = [point for key, point in points if key in large_keys][SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
+        in_large_key = F.xxhash64(*keys).isin(sorted(large_keys))
+        sliced = _with_slice(df, F.when(in_large_key, _position(df, keys, order)), cuts)
+        return cls(_shuffled_once(sliced, [*keys, _SLICE]), keys, order, in_large_key)
 
     @property
     def rows(self) -> DataFrame:
@@ -107,25 +134,18 @@ class Timeline:
         return replace(self, sliced=rows.withColumns(finished).select(*self.sliced.columns, *folds))
 
 
-def has_swamping_copies(df: DataFrame) -> bool:
-    """Whether a sample shows one row repeated as often as a large key has rows. No cut can fall between copies."""
-    copies = df.sample(float(CANDIDATE_SHARE), seed=0).groupBy(F.xxhash64(*df.columns)).count()
-    most, sampled = copies.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
-    return most >= SAMPLES_OF_LARGE_KEY * max(sampled / _sample_size(df), 1)
+def _position(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    # With the row's hash last, a cut can also fall between rows that are tied.
+    return F.struct(F.xxhash64(*keys).alias("_key"), *order, F.xxhash64(*df.columns).alias("_row"))
 
 
-def _sample_size(df: DataFrame) -> int:
-    return min(SAMPLES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SAMPLES)
+def _shuffled_once(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition `df` so that all branches of a plan that read it share one shuffle.
 
-
-def _draw(df: DataFrame, position: Column, lot: Column) -> list[tuple[int, str]]:
-    """The sorted positions of at most `MAX_SAMPLES` evenly chosen rows: the key's hash, and the position as JSON."""
-    size = _sample_size(df)
-    highest_lot = int(2**64 * CANDIDATE_SHARE) - 2**63 - 1
-    candidates = df.where(lot <= highest_lot).select(lot.alias("lot"), position.alias("position"))
-    drawn = candidates.groupBy(F.pmod("lot", F.lit(size))).agg(F.min_by("position", "lot").alias("position"))
-    in_order = drawn.orderBy("position").limit(size).select("position._key", F.to_json("position", _JSON_TIMES))
-    return [tuple(row) for row in in_order.collect()]
+    Spark reuses a shuffle only between branches that are equal up to it, and would push each branch's own filters
+    and projections below it. A condition that always holds stops that, since it is volatile and names every column.
+    """
+    return df.repartition(*keys).where((F.spark_partition_id() >= 0) | (F.xxhash64(*df.columns) == 0))
 
 
 def _with_slice(df: DataFrame, position: Column, cuts: Sequence[str]) -> DataFrame:

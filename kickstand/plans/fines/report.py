@@ -7,7 +7,7 @@ The day is a key of every step, which makes a run over a range equal to the unio
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,8 @@ from kickstand.functions.clock import ALL_DAYS, UTC_OFFSET, DayRange, local_day
 from kickstand.functions.money import MONEY, covered_by_bonus, credit, currency, debit, money_sum
 from kickstand.functions.text import CaseFold, mentions
 from kickstand.operators.asof import asof_join
-from kickstand.operators.frames import latest_per_key
-from kickstand.operators.salting import lookup
+from kickstand.operators.frames import EmptyInputError, latest_per_key, require_rows
+from kickstand.operators.salting import likely_matches, lookup
 from kickstand.plans.fines.selection import FINE_KEYWORD
 from kickstand.plans.riders.rides import in_known_cities
 from kickstand.sources.documents import tax_ids
@@ -61,10 +61,25 @@ AS_PUBLISHED = ReportRules()
 EVERY_FINE = ReportRules(fold="unicode", attribution="payment")
 
 
+class NoVendorsError(EmptyInputError):
+    """The vendor collection is empty, which would silently drop every fine."""
+
+
+class NoFinesError(EmptyInputError):
+    """A whole day has no fines, which points to a broken feed of payments or rides."""
+
+
 def build_report(tables: Tables, days: DayRange = ALL_DAYS, rules: ReportRules = AS_PUBLISHED) -> DataFrame:
     return summarize(attribute_fines(tables, days, rules), tables, rules)
 
 
+def guarded_day(tables: Tables, day: date, rules: ReportRules = AS_PUBLISHED) -> DataFrame:
+    """One day's report, computed once, for a job that must not publish from a broken feed."""
+    require_rows(tables["vendor_docs"], "the vendor collection", NoVendorsError)
+    report = materialize(build_report(tables, DayRange.single(day), rules))
+    return require_rows(report, f"the fine report for {day}", NoFinesError)
+
+
 def attribute_fines(tables: Tables, days: DayRange = ALL_DAYS, rules: ReportRules = AS_PUBLISHED) -> DataFrame:
     """The fines that the report counts, each with the `city_id` of its ride."""
     # Searching all comments is the costliest step, and what it finds is read several times.
@@ -112,15 +127,11 @@ def place_fines(fines: DataFrame, rides: DataFrame, usable_after: ColumnOrName =
 def _rides_in_reach(rides: DataFrame, fines: DataFrame, days: DayRange, offset: timedelta) -> DataFrame:
     """Leave out the rides that no fine of the range can take.
 
-    A ride of any age may be the latest, so all history is read. But of the rides before the range only the last of
-    each fined account matters, and an aggregate finds it without sorting years of rides along with the fines.
+    A ride of any age may be the latest, so all history is scanned. But a range of days fines few of all accounts, and
+    the rides of the others are dropped in the scan, before anything is shuffled.
     """
-    during = rides.where(days.holds_instant("created_utc", offset))
-    if days.start is None:
-        return during
-    earlier = rides.where(DayRange(end=days.start).holds_instant("created_utc", offset))
-    last = latest_per_key(earlier, ["account_id"], ["created_utc", "city_id"])
-    return materialize(during.unionByName(last.join(fines.select("account_id").distinct(), "account_id", "left_semi")))
+    earlier = rides.where(DayRange(end=days.end).holds_instant("created_utc", offset))
+    return earlier if days.start is None else likely_matches(earlier, fines, "account_id")
 
 
 def summarize(placed: DataFrame, tables: Tables, rules: ReportRules = AS_PUBLISHED) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import DayRange, day_start_utc, local_day
+from kickstand.functions.clock import ALL_DAYS, DayRange, day_start_utc, local_day
 from kickstand.functions.money import MONEY, covered_by_bonus, credit, currency, debit, money_sum, or_zero
 from kickstand.operators.frames import align_columns, distinct_values, fill_missing, require_rows
 from kickstand.operators.salting import lookup
@@ -50,11 +50,15 @@ def fine_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payments").where(is_fine())
 
 
-def days_with_fines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's fine rows. The daily job fails on a day that has none; this fails if there are no payments at all."""
-    payments = require_rows(read_table(spark, data_dir, "payments"), "the payments table")
-    days = payments.groupBy(local_day("created_utc").alias("local_day")).agg(F.count_if(is_fine()).alias("fine_rows"))
-    return days.withColumn("has_fines", F.col("fine_rows") > 0)
+def days_with_fines(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
+    """Each calendar day's fine rows. The daily job fails on a day that has none; this fails if no day has any."""
+    payments = read_table(spark, data_dir, "payments").where(days.holds_instant("created_utc"))
+    day = local_day("created_utc")
+    found = require_rows(payments.where(is_fine()), "the extract of fines").groupBy(day.alias("local_day")).count()
+    first, last = F.coalesce(F.lit(days.start), F.min(day)), F.coalesce(F.date_sub(F.lit(days.end), 1), F.max(day))
+    calendar = payments.agg(F.sequence(first, last).alias("span")).select(F.explode("span").alias("local_day"))
+    counted = calendar.join(found, "local_day", "left").select("local_day", or_zero("count").alias("fine_rows"))
+    return counted.withColumn("has_fines", F.col("fine_rows") > 0)
 
 
 def payment_keys_as_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,14 @@ from datetime import date, timedelta
 import pytest
 
 from kickstand.functions.clock import ALL_DAYS, DayRange
-from kickstand.plans.fines import restatement
+from kickstand.operators.frames import EmptyInputError
+from kickstand.operators.timeline import Sample
+from kickstand.plans.fines import report, restatement, steps
 from kickstand.plans.fines.report import EVERY_FINE, ReportRules, build_report, counted_fines
 from kickstand.sources.warehouse import Warehouse
 from tests.compare import in_order, rows_of
-from tests.harness import plan_of, run_together
-from tests.rows import DAY, DEFAULT_ROWS, at, payment, ride, tables
+from tests.harness import plan_of, recorded_plans, run_together, scans_of
+from tests.rows import DAY, DEFAULT_ROWS, at, payment, ride, tables, write_warehouse
 
 
 def fines_by_city(spark, payments, rides, **options):
@@ -80,6 +82,28 @@ def test_the_day_and_the_keyword_reach_the_scan(spark, awkward_dir):
     assert "loaded_utc" not in plan
 
 
+@pytest.mark.parametrize("days", [ALL_DAYS, DayRange.single(date(2024, 11, 15))], ids=["all days", "one day"])
+def test_rides_are_read_for_one_sample_and_one_shuffle_and_never_copied(spark, awkward_dir, sliced, monkeypatch, days):
+    samples, draw = [], Sample.draw
+    monkeypatch.setattr(Sample, "draw", lambda *args: samples.append(args[0]) or draw(*args))
+    result, plans = recorded_plans(lambda: build_report(Warehouse(spark, awkward_dir), days))
+    assert [scans_of(rows, "rides") for rows in (*samples, result)] == [1, 1]
+    assert not [plan for plan in plans[:-1] if "city_id" in plan]
+
+
+def test_a_daily_run_keeps_only_the_rides_of_fined_accounts(spark, monkeypatch):
+    monkeypatch.setattr(report, "place_fines", lambda fines, rides: rides)
+    payments = [payment("09:00"), payment("2024-01-01 09:00", account_id=2)]
+    rides = [ride("2020-01-01 08:00", account_id=account) for account in (1, 2, 3)]
+    kept = report.attribute_fines(tables(spark, payments=payments, rides=rides), DayRange.single(DAY))
+    assert rows_of(kept.select("account_id")) == [(1,)]
+
+
+def test_an_extract_without_any_fine_fails(spark, tmp_path):
+    with pytest.raises(EmptyInputError, match="fines"):
+        steps.days_with_fines(spark, write_warehouse(tmp_path, payments=[payment("09:00", comment_text="other")]))
+
+
 def test_the_first_edition_sees_only_rows_loaded_before_the_morning_run(spark):
     rides = [ride("07:00", 1), ride("08:00", 2, loaded_utc=at("2024-01-03 05:00"))]
     payments = [

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from kickstand.operators.asof import asof_join, asof_join_covering
 from kickstand.operators.folds import greatest, least, total
 from kickstand.operators.frames import rows_frame
-from kickstand.operators.timeline import Timeline, has_swamping_copies
+from kickstand.operators.timeline import Timeline
 from tests.compare import in_order, rows_of
-from tests.harness import session_settings
+from tests.harness import scans_of, session_settings
 
 KEYS = [0, 0, 0, 0, 1, 2, 3, 4, 5]
 
@@ -62,9 +62,18 @@ def test_slices_shrink_as_the_cluster_grows(spark, sliced):
 @pytest.mark.parametrize(("row", "expected"), [("id div 2", False), ("if(id % 3 = 0, -1, id)", True)])
 def test_an_asof_join_drops_copies_only_when_they_would_swamp_a_slice(spark, row, expected):
     right = spark.range(300_000).selectExpr(f"{row} AS key", "0 AS since")
-    assert has_swamping_copies(right) == expected
     left = rows_frame(spark, [(-1, 1), (1, 1)], "key bigint, at int")
-    assert asof_join(left, right, ["key"], "at", "since", ["since"]).count() == (2 if expected else 1)
+    joined = asof_join(left, right, ["key"], "at", "since", ["since"])
+    assert ("Deduplicate" in str(joined._jdf.queryExecution().analyzed())) == expected
+    assert joined.count() == (2 if expected else 1)
+
+
+def test_chained_folds_scan_their_input_once_after_the_sample(spark, sliced, awkward_dir):
+    rides = spark.read.parquet(f"{awkward_dir}/rides.parquet").dropna()
+    timeline = Timeline.of(rides, ["account_id"], ["created_utc", "ride_id"])
+    folded = timeline.through(sum=total("city_id")).before(high=greatest("sum")).after(low=least("high")).rows
+    assert timeline.in_large_key is not None
+    assert scans_of(folded.where("account_id < 20").select("low"), "rides") == 1
 
 
 def test_empty_input(spark):
