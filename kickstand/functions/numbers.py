@@ -9,23 +9,26 @@ from kickstand.functions import ColumnOrName
 from kickstand.functions.money import MONEY, or_zero
 
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
-_ANY_NUMBER = r"\A-?[0-9]{1,15}(\.[0-9]{1,15})?\z"
-_WHOLE_NUMBER = r"\A-?[0-9]{1,15}(\.0{1,15})?\z"
+# The digits that a spreadsheet keeps. A longer number that somebody typed is taken for a mistake.
+SHEET_DIGITS = 15
 
 
-def parse_amount(cell: ColumnOrName) -> Column:
-    """Read a cell with no-break spaces between thousands and a decimal comma. Anything else gives null."""
-    return F.round(_parse(cell, _ANY_NUMBER), 2).cast(MONEY)
+def parse_amount(cell: ColumnOrName, digits: int | None = SHEET_DIGITS) -> Column:
+    """Read a cell with no-break spaces between thousands and a decimal comma. Anything else gives null.
+
+    At most `digits` may stand before the point; with None, any number that fits. Halves round away from zero.
+    """
+    return _plain(cell, digits, decimals="[0-9]").try_cast(MONEY)
 
 
-def parse_count(cell: ColumnOrName) -> Column:
+def parse_count(cell: ColumnOrName, digits: int | None = SHEET_DIGITS) -> Column:
     """Like `parse_amount`, for a number that must be whole: `7,0` is 7 and `7,5` is null."""
-    return _parse(cell, _WHOLE_NUMBER).cast("bigint")
+    return F.substring_index(_plain(cell, digits, decimals="0"), ".", 1).try_cast("bigint")
 
 
-def _parse(cell: ColumnOrName, pattern: str) -> Column:
+def _plain(cell: ColumnOrName, digits: int | None, decimals: str) -> Column:
     plain = F.translate(cell, "," + NO_BREAK_SPACE, ".")
-    return F.when(plain.rlike(pattern), plain).cast("decimal(30,15)")
+    return F.when(plain.rlike(rf"\A-?[0-9]{{1,{digits or ''}}}(\.{decimals}{{1,{SHEET_DIGITS}}})?\z"), plain)
 
 
 def grouped(number: ColumnOrName, decimals: int = 0) -> Column:

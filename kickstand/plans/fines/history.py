@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Iterable
+from datetime import date
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,15 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import DayRange, local_day
 from kickstand.functions.money import MONEY, or_zero
-from kickstand.operators.frames import align_columns, fill_missing, rows_frame
-from kickstand.plans.fines.report import AS_PUBLISHED, REPORT_COLUMNS, REPORT_SCHEMA, ReportRules, build_report
+from kickstand.operators.frames import ColumnCountError, align_columns, fill_missing, rows_frame
+from kickstand.plans.fines.report import (
+    AS_PUBLISHED,
+    REPORT_COLUMNS,
+    REPORT_SCHEMA,
+    ReportRules,
+    build_report,
+    guarded_day,
+)
 from kickstand.plans.fines.sheet import as_report_rows
 from kickstand.sources.tables import PartitionedTable
 from kickstand.sources.warehouse import Tables
@@ -28,16 +36,10 @@ def open_history(spark: SparkSession, location: str) -> PartitionedTable:
     return PartitionedTable(spark, location, REPORT_SCHEMA, "Date")
 
 
-def published_dates(history: PartitionedTable) -> set[str]:
-    """The dates that a writer has to treat as taken, those of a batch that was stopped while moving in included."""
-    history.recover()
-    return history.partitions()
-
-
 def import_sheet(report_history: DataFrame, history: PartitionedTable) -> None:
     """Start a history from the hand-kept sheet. Dates that are already stored are left alone."""
     rows = as_report_rows(report_history)
-    history.append(rows.where(~F.col("Date").isin(sorted(published_dates(history)))))
+    history.append(rows.where(~F.col("Date").isin(sorted(history.partitions()))))
 
 
 def append_batch(
@@ -54,7 +56,7 @@ def append_batch(
     if not rows_by_date:
         return AppendResult(0, 0, "empty")
 
-    present = published_dates(history) & rows_by_date.keys()
+    present = history.partitions() & rows_by_date.keys()
     skipped = bool(present) if on_overlap == "skip_batch" else len(present) == len(rows_by_date)
     if not skipped:
         history.append(rows.where(~F.col("Date").isin(sorted(present))))
@@ -70,12 +72,25 @@ def append_batches(batches: Iterable[DataFrame], history: PartitionedTable) -> D
     return rows_frame(history.spark, outcomes, schema)
 
 
+def append_day(
+    tables: Tables, day: date, history: PartitionedTable, rules: ReportRules = AS_PUBLISHED
+) -> Literal["appended", "present"]:
+    """The morning job for the history: fail on a broken feed, and otherwise write this day's files and no others."""
+    batch = guarded_day(tables, day, rules)
+    if str(day) in history.partitions():
+        return "present"
+    if len(stored := history.stored_columns()) != len(batch.columns):
+        raise ColumnCountError(f"the history has the columns {stored}, and the report {batch.columns}")
+    history.append(fill_missing(batch))
+    return "appended"
+
+
 def backfill(tables: Tables, history: PartitionedTable, days: DayRange, rules: ReportRules = AS_PUBLISHED) -> DataFrame:
     """Publish every day of the range that the history lacks, in one pass over the warehouse.
 
     Returns one row per day with a `status` of `present`, `added` or `empty`, and what was stored for it.
     """
-    present = published_dates(history)
+    present = history.partitions()
     missing = [day for day in days.days() if str(day) not in present]
     if missing:
         payments = tables["payments"].where(local_day("created_utc", rules.utc_offset).isin(missing))

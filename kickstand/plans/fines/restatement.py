@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import TICK, DayRange, day_start_utc, first_open_day, local_day
 from kickstand.operators.frames import fill_missing, require_rows
-from kickstand.plans.fines.history import published_dates
 from kickstand.plans.fines.report import (
     AS_PUBLISHED,
     COUNT_COLUMNS,
@@ -86,4 +85,4 @@ def restate_history(
     """
     require_rows(tables["vendor_docs"], "the vendor collection")
     require_rows(tables["payments"].where(days.holds_instant("created_utc", rules.utc_offset)), "the range of payments")
-    return restate(history, fill_missing(build_report(tables, days, rules)), days.among(published_dates(history)))
+    return restate(history, fill_missing(build_report(tables, days, rules)), days.among(history.partitions()))

@@ -10,15 +10,13 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import DayRange
-from kickstand.functions.numbers import parse_amount, parse_count
+from kickstand.functions.numbers import SHEET_DIGITS, parse_amount, parse_count
 from kickstand.operators.frames import (
     ColumnCountError,
     InputError,
     align_columns,
     distinct_values,
     fill_missing,
-    require_rows,
     rows_frame,
 )
 from kickstand.plans.fines.report import (
@@ -29,12 +27,13 @@ from kickstand.plans.fines.report import (
     REPORT_KEY,
     REPORT_SCHEMA,
     ReportRules,
-    build_report,
+    guarded_day,
 )
 from kickstand.sources.csv_files import read_csv, read_csv_as_text, read_csv_numbered, write_csv
 from kickstand.sources.editions import Editions, publish_parquet
 from kickstand.sources.files import StoragePath
 from kickstand.sources.scratch import materialize
+from kickstand.sources.tables import PartitionedTable
 from kickstand.sources.warehouse import Tables
 
 log = logging.getLogger(__name__)
@@ -48,22 +47,27 @@ class UnreadableNumberError(InputError):
     """A sheet that was loaded strictly has a number cell that cannot be read."""
 
 
-def parse_numbers(sheet: DataFrame) -> DataFrame:
+def parse_numbers(sheet: DataFrame, digits: int | None = SHEET_DIGITS) -> DataFrame:
     """Type the last five columns of a text sheet. An unreadable cell becomes null and is counted in `bad_cells`."""
-    return sheet.withColumns({**_parsed_numbers(sheet.columns), "bad_cells": _bad_cells(sheet.columns)})
+    return sheet.withColumns({**_parsed_numbers(sheet.columns, digits), "bad_cells": _bad_cells(sheet.columns, digits)})
 
 
-def unreadable_rows(sheet: DataFrame) -> DataFrame:
+def unreadable_rows(sheet: DataFrame, digits: int | None = SHEET_DIGITS) -> DataFrame:
     """The rows with an unreadable number, as they were typed."""
-    return sheet.withColumn("bad_cells", _bad_cells(sheet.columns)).where(F.col("bad_cells") > 0)
+    return sheet.withColumn("bad_cells", _bad_cells(sheet.columns, digits)).where(F.col("bad_cells") > 0)
 
 
-def _parsed_numbers(columns: Sequence[str]) -> dict[str, Column]:
-    return {name: parse(name) for name, parse in zip(columns[-len(_PARSERS) :], _PARSERS, strict=True)}
+def _parsed_numbers(columns: Sequence[str], digits: int | None) -> dict[str, Column]:
+    return {name: parse(name, digits) for name, parse in zip(columns[-len(_PARSERS) :], _PARSERS, strict=True)}
 
 
-def _bad_cells(columns: Sequence[str]) -> Column:
-    return sum(number.isNull().cast("int") for number in _parsed_numbers(columns).values())
+def _bad_cells(columns: Sequence[str], digits: int | None) -> Column:
+    return sum(number.isNull().cast("int") for number in _parsed_numbers(columns, digits).values())
+
+
+def _refuse_any(unreadable: DataFrame) -> None:
+    if example := unreadable.first():
+        raise UnreadableNumberError(f"the sheet has unreadable numbers, for example in {example}")
 
 
 def load_sheet(sheet: DataFrame, quarantine: str | None = None, strict: bool = False) -> DataFrame:
@@ -71,8 +75,8 @@ def load_sheet(sheet: DataFrame, quarantine: str | None = None, strict: bool = F
     unreadable = unreadable_rows(sheet)
     if quarantine:
         unreadable = publish_parquet(unreadable, quarantine)
-    if strict and (example := unreadable.first()):
-        raise UnreadableNumberError(f"the sheet has unreadable numbers, for example in {example}")
+    if strict:
+        _refuse_any(unreadable)
     return parse_numbers(sheet)
 
 
@@ -130,11 +134,17 @@ def read_numbered_report(spark: SparkSession, location: str) -> DataFrame:
     return read_csv_numbered(spark, published, REPORT_SCHEMA)
 
 
-def add_to_sheet(batch: DataFrame, location: str, quarantine: str | None = None, strict: bool = False) -> SheetStatus:
+def open_quarantine(spark: SparkSession, location: str) -> PartitionedTable:
+    """The rows of the sheet at `location` that had unreadable numbers, under the last date that each run added."""
+    cells = ", ".join(f"{name} string" for name in REPORT_COLUMNS)
+    return PartitionedTable(spark, f"{location}/quarantine", f"{cells}, bad_cells int, run_day string", "run_day")
+
+
+def add_to_sheet(batch: DataFrame, location: str, strict: bool = False) -> SheetStatus:
     """Republish the sheet with `batch` added, unless it already has one of the batch's dates.
 
     `batch` is read twice. Rows with unreadable numbers stay in the sheet with those cells blank, and their original
-    text goes to `quarantine`, by default a folder inside `location`.
+    text stays in `open_quarantine`. A number may be as long as its column allows, so what was published can be read.
     """
     batch = align_columns(batch, REPORT_COLUMNS).rows
     sheet, action = align_columns(read_sheet(batch.sparkSession, location), REPORT_COLUMNS)
@@ -144,18 +154,20 @@ def add_to_sheet(batch: DataFrame, location: str, quarantine: str | None = None,
     if not sheet.where(F.col("Date").isin(dates)).isEmpty():
         log.info("%s already has one of the dates %s; nothing was added", location, dates)
         return "already_present"
-    published = load_sheet(materialize(sheet), quarantine or f"{location}/quarantine", strict).drop("bad_cells")
-    publish_sheet(published.unionByName(fill_missing(batch)), location)
+    sheet = materialize(sheet)
+    unreadable = unreadable_rows(sheet, digits=None)
+    open_quarantine(batch.sparkSession, location).replace(unreadable.withColumn("run_day", F.lit(max(dates, default=""))))
+    if strict:
+        _refuse_any(unreadable)
+    publish_sheet(parse_numbers(sheet, digits=None).drop("bad_cells").unionByName(fill_missing(batch)), location)
     return "added"
 
 
 def run_daily(
     tables: Tables, day: date, location: str, rules: ReportRules = AS_PUBLISHED, strict: bool = False
 ) -> SheetStatus:
-    """The morning job. A day without fines, or no vendor documents at all, points to a broken feed and fails it."""
-    require_rows(tables["vendor_docs"], "the vendor collection")
-    batch = materialize(build_report(tables, DayRange.single(day), rules))
-    return add_to_sheet(require_rows(batch, f"the fine report for {day}"), location, strict=strict)
+    """The morning job for the sheet. A broken feed fails it, and nothing is published."""
+    return add_to_sheet(guarded_day(tables, day, rules), location, strict)
 
 
 def in_sheet_order(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from kickstand.functions.clock import DayRange
 from kickstand.operators.frames import ColumnCountError, EmptyInputError, rows_frame
 from kickstand.plans.fines import history, restatement, sheet
 from kickstand.plans.fines.report import REPORT_COLUMNS, REPORT_SCHEMA
-from kickstand.sources.editions import Draft, read_published
+from kickstand.sources.editions import Draft
 from kickstand.sources.files import StoragePath
 from tests.compare import rows_of
 from tests.harness import files_under, stopped_at
@@ -45,13 +45,23 @@ def test_the_daily_job_adds_its_day_once(spark, warehouse, location, tmp_path):
         (1, "2024-01-02", "Land", "A", "V_1", "Co_1", "007", "ru-XA", "штраф", 1, 1, 20, 0, 0),
         (2, "2024-01-05", "", "A", "V_1", "Co_1", "007", "0", ' a\n"b"', 1, 1, Decimal("1200.5"), None, 0),
     ]
-    assert rows_of(read_published(spark, f"{location}/quarantine").select("GMV", "bad_cells")) == [("#REF!", 1)]
+    assert rows_of(sheet.open_quarantine(spark, location).read().select("GMV", "bad_cells")) == [("#REF!", 1)]
 
     published = files_under(tmp_path)
     assert sheet.run_daily(warehouse, DAY, location) == "already_present"
     assert files_under(tmp_path) == published
 
 
+def test_the_next_days_run_keeps_quarantined_text_and_long_numbers(spark, tmp_path):
+    typed = "2024-01-05,,A,V_1,Co_1,007,0,x,1,1,1 200 руб,999999999999999.995,0"
+    (tmp_path / "sheet.csv").write_text(f"{HEADER}\n{typed}\n", encoding="utf-8")
+    for day in ("2024-01-06", "2024-01-07"):
+        sheet.add_to_sheet(batch(spark, day), str(tmp_path))
+    quarantined = sheet.open_quarantine(spark, str(tmp_path)).read()
+    assert rows_of(quarantined.select("run_day", "Fine")) == [("2024-01-06", "1 200 руб"), ("2024-01-07", "")]
+    assert rows_of(sheet.read_report(spark, str(tmp_path)).select("GMV")) == [(5,), (5,), (10**15,)]
+
+
 def test_the_daily_job_publishes_nothing_from_a_broken_feed(warehouse, location, tmp_path):
     with pytest.raises(EmptyInputError, match="2024-01-03"):
         sheet.run_daily(warehouse, date(2024, 1, 3), location)
@@ -68,7 +78,7 @@ def test_a_strict_load_fails_on_an_unreadable_number(spark, location):
 
 def test_a_stop_while_publishing_leaves_the_previous_sheet(spark, location):
     for rows_before, day in enumerate(["2024-01-02", "2024-01-03"], start=1):
-        with stopped_at(Draft, "publish", call=2):
+        with stopped_at(Draft, "publish"):
             sheet.add_to_sheet(batch(spark, day), location)
         assert sheet.read_sheet(spark, location).count() == rows_before
         assert sheet.add_to_sheet(batch(spark, day), location) == "added"
@@ -109,6 +119,32 @@ def test_one_known_date_skips_the_whole_batch_unless_told_otherwise(spark, tmp_p
     assert files_under(tmp_path / "Date=2024-01-01") == first_day
 
 
+def test_a_stopped_batch_publishes_no_date_and_its_retry_says_so(spark, tmp_path):
+    three_dates = batch(spark, "2024-01-01", "2024-01-02", "2024-01-03")
+    with stopped_at(StoragePath, "move_to", call=3):
+        history.append_batch(three_dates, history.open_history(spark, str(tmp_path)))
+    reopened = history.open_history(spark, str(tmp_path))
+    assert reopened.partitions() == set()
+    assert history.append_batch(three_dates, reopened) == (3, 0, "appended")
+
+
+def test_the_guarded_morning_job_writes_only_its_day(spark, warehouse, tmp_path):
+    stored = history.open_history(spark, str(tmp_path))
+    assert history.append_day(warehouse, date(2024, 1, 1), stored) == "appended"
+    other_day = files_under(tmp_path)
+    with stopped_at(StoragePath, "move_to", call=3):
+        history.append_day(warehouse, DAY, stored)
+    assert stored.partitions() == {"2024-01-01"}
+    assert [history.append_day(warehouse, DAY, stored) for _ in range(2)] == ["appended", "present"]
+    assert files_under(tmp_path / "Date=2024-01-01") == other_day
+
+
+def test_the_guarded_morning_job_refuses_a_history_with_other_columns(spark, warehouse, tmp_path):
+    batch(spark, "2024-01-01").drop("INN").write.partitionBy("Date").parquet(f"{tmp_path}/history")
+    with pytest.raises(ColumnCountError):
+        history.append_day(warehouse, DAY, history.open_history(spark, f"{tmp_path}/history"))
+
+
 def test_backfill_adds_only_the_missing_days(spark, warehouse, tmp_path):
     stored = history.open_history(spark, str(tmp_path))
     history.append_batch(batch(spark, "2024-01-02"), stored)
@@ -123,7 +159,7 @@ def test_backfill_adds_only_the_missing_days(spark, warehouse, tmp_path):
     assert files_under(tmp_path) == filled
 
 
-@pytest.mark.parametrize(("step", "call"), [("touch", 1), ("move_to", 2)], ids=["staging", "moving_in"])
+@pytest.mark.parametrize(("step", "call"), [("write", 1), ("move_to", 2)], ids=["staging", "moving_in"])
 def test_a_stopped_backfill_ends_like_an_unbroken_one(spark, warehouse, tmp_path, step, call):
     stored = history.open_history(spark, str(tmp_path))
     with stopped_at(StoragePath, step, call):
