@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import DayRange, local_day, local_month, local_time
@@ -19,17 +19,19 @@ _DAYTIME_HOURS = (6, 21)
 def predict_fine_risk(payments: DataFrame, rides: DataFrame, month: date) -> DataFrame:
     """For each account that rode in `month`: its `rides`, its `risk` of a fine next month, and whether it was `fined`.
 
-    The model learns how the riders of the month before fared in `month`. Nothing after `month` reaches it or its
-    inputs; those rows only fill in `fined`, for checking the prediction.
+    The model learns from every earlier month whose riders' next month the payments cover, and its inputs sum up an
+    account's whole history. Nothing after `month` reaches either; those rows only fill in `fined`, for checking.
     """
-    before, current, following = (DayRange.month_of(month, shift) for shift in (-1, 0, 1))
+    current, following = DayRange.month_of(month), DayRange.month_of(month, 1)
     account_months = materialize(
         _account_months(
-            payments.where(DayRange(before.start, following.end).holds_instant("created_utc")),
-            rides.where(DayRange(before.start, current.end).holds_instant("created_utc")),
+            payments.where(DayRange(end=following.end).holds_instant("created_utc")),
+            rides.where(DayRange(end=current.end).holds_instant("created_utc")),
+            billed_since=payments.agg(F.least(F.min(local_month("created_utc")), F.lit(current.start))).first()[0],
         )
     )
-    examples, riders = (account_months.where(F.col("month") == F.lit(days.start)) for days in (before, current))
+    examples = account_months.where(F.col("has_outcome") & (F.col("month") < F.lit(current.start)))
+    riders = account_months.where(F.col("month") == F.lit(current.start))
     scored = with_probability(riders, examples, _features(), label="fined", output="risk")
     return scored.select("account_id", "rides", "fined", "risk")
 
@@ -37,24 +39,34 @@ def predict_fine_risk(payments: DataFrame, rides: DataFrame, month: date) -> Dat
 def _features() -> list[Column]:
     return [
         F.log("rides"),
+        F.log(F.col("all_rides") / F.col("months_ridden")),
         F.log1p("charges"),
-        # Fines per ride, pulled towards zero for accounts with few rides.
-        F.col("charges") / (F.col("rides") + 3),
-        F.col("night_rides") / (F.col("rides") + 3),
+        # Rates per ride, pulled towards zero for accounts with few rides.
+        F.col("all_charges") / (F.col("all_billed_rides") + 3),
+        F.col("all_night_rides") / (F.col("all_rides") + 3),
+        # Before the payments begin, having no fines says nothing about a rider.
+        F.col("billed_rides") > 0,
         F.log1p(F.datediff(F.last_day("month"), "last_ride_day")),
     ]
 
 
-def _account_months(payments: DataFrame, rides: DataFrame) -> DataFrame:
-    """Each month's riders, with what they did in it and whether the month after brought a fine."""
+def _account_months(payments: DataFrame, rides: DataFrame, billed_since: date) -> DataFrame:
+    """Each month's riders, with what they did in it and up to its end, and whether the month after brought a fine."""
     trips = rides.select("ride_id", "account_id", "created_utc").dropna(subset="account_id").distinct()
     riding = trips.groupBy("account_id", local_month("created_utc").alias("month")).agg(
         F.count("*").alias("rides"),
+        F.count_if(local_day("created_utc") >= F.lit(billed_since)).alias("billed_rides"),
         F.count_if(~F.hour(local_time("created_utc")).between(*_DAYTIME_HOURS)).alias("night_rides"),
         F.max(local_day("created_utc")).alias("last_ride_day"),
     )
     charged = charges(payments, "account_id", local_month("created_utc").alias("month"))
     fines = charged.groupBy("account_id", "month").agg(F.count("*").alias("charges"))
-    outcomes = fines.select("account_id", F.add_months("month", -1).alias("month"), F.lit(True).alias("fined"))
-    joined = riding.join(fines, ["account_id", "month"], "left").join(outcomes, ["account_id", "month"], "left")
-    return joined.withColumns({"charges": or_zero("charges"), "fined": F.col("fined").isNotNull()})
+    counts = ["rides", "billed_rides", "night_rides", "charges"]
+    months = riding.join(fines, ["account_id", "month"], "full").fillna(0, counts)
+
+    in_order, next_month = Window.partitionBy("account_id").orderBy("month"), F.add_months("month", 1)
+    fined = F.lead(F.when(F.col("charges") > 0, F.col("month"))).over(in_order).eqNullSafe(next_month)
+    history = {f"all_{name}": F.sum(name).over(in_order) for name in counts}
+    history["months_ridden"] = F.count("last_ride_day").over(in_order)
+    outcomes = {"fined": fined, "has_outcome": next_month >= F.lit(billed_since)}
+    return months.withColumns(history | outcomes).where(F.col("rides") > 0)

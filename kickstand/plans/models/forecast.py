@@ -11,7 +11,6 @@ from kickstand.functions.money import or_zero
 from kickstand.sources.scratch import materialize
 
 WEEK = 7
-HISTORY_DAYS = 8 * WEEK
 # A day's weight in a vendor's level halves with every so many days of age.
 HALF_LIFE_DAYS = 3
 # A day counts for at most this many times the vendor's median, which defuses figures with a misplaced digit.
@@ -21,11 +20,11 @@ OUTLIER_FACTOR = 2
 def forecast_revenue(vendor_days: DataFrame, last_known_day: date) -> DataFrame:
     """A `forecast` for the seven days after `last_known_day`, beside the `actual` figure where there is one.
 
-    Covers the vendors that reported in the last known week. Later rows only fill in `actual`.
+    Covers the vendors that reported in the last known week. All earlier days shape the trend and the weekly rhythm,
+    and the recent ones weigh most in the level. Later rows only fill in `actual`.
     """
     dated = vendor_days.select("vendor_code", "dt", "gmv_rides", F.datediff("dt", F.lit(last_known_day)).alias("day"))
-    in_reach = F.col("dt").between(*(F.date_add(F.lit(last_known_day), days) for days in (1 - HISTORY_DAYS, WEEK)))
-    dated = materialize(_with_clean_revenue(dated.where(in_reach)))
+    dated = materialize(_with_clean_revenue(dated.where(F.col("dt") <= F.date_add(F.lit(last_known_day), WEEK))))
     history = dated.where(F.col("day") <= 0)
     shape = _network_shape(history)
 

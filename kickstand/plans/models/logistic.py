@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 
 from kickstand.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 PENALTY = 0.001
+MAX_ITERATIONS = 200
 
 
 def with_probability(
@@ -19,13 +23,16 @@ def with_probability(
 ) -> DataFrame:
     """Learn the boolean `label` from `examples`, and add its probability to `rows`. Without examples it is 0.5."""
     if examples.isEmpty():
+        log.warning("there are no examples to learn %s from, so every %s is 0.5", label, output)
         return rows.withColumn(output, F.lit(0.5))
     values = F.array(*(feature.cast("double") for feature in features))
     # Equal examples become one weighted row, so the solver's passes do not grow with repeats.
     distinct = examples.groupBy(values.alias("values"), F.col(label).cast("double").alias("label")).count()
     training = materialize(distinct).withColumn("features", array_to_vector(F.col("values")))
-    learner = LogisticRegression(family="binomial", weightCol="count", regParam=PENALTY, maxIter=50, tol=1e-5)
-    model = learner.fit(training)
+    learner = LogisticRegression(family="binomial", weightCol="count", regParam=PENALTY, tol=1e-5)
+    model = learner.setMaxIter(MAX_ITERATIONS).fit(training)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("the model of %s had not converged after %d iterations", label, MAX_ITERATIONS)
     weights = model.coefficients.toArray().tolist()
     margin = sum(weight * feature.cast("double") for weight, feature in zip(weights, features, strict=True))
     return rows.withColumn(output, 1 / (1 + F.exp(-(margin + model.intercept))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -11,6 +13,9 @@ from kickstand.functions.money import or_zero, ratio
 from kickstand.plans.partners.kpis import has_company_type
 from kickstand.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 200
 # Each ratio's numerator and divisor.
 PROFILE = {
     "rides_by_oper": ("paid_rides", "fleet_work"),
@@ -35,7 +40,9 @@ def segment_vendors(oper_metrics: DataFrame, segments: int = 4, attempts: int =
         return profiles.withColumn("segment", F.lit(0))
     raw = VectorAssembler(inputCols=list(PROFILE), outputCol="ratios").transform(profiles)
     points = StandardScaler(inputCol="ratios", outputCol="features", withMean=True).fit(raw).transform(raw)
-    k_means = KMeans(k=segments, maxIter=50, predictionCol="segment")
+    k_means = KMeans(k=segments, maxIter=MAX_ITERATIONS, predictionCol="segment")
     models = (k_means.setSeed(seed).fit(points) for seed in range(attempts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
+    if tightest.summary.numIter >= MAX_ITERATIONS:
+        log.warning("the segments had not converged after %d iterations", MAX_ITERATIONS)
     return tightest.transform(points).select(*profiles.columns, "segment")

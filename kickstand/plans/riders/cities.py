@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from kickstand.functions.clock import local_day
 from kickstand.functions.money import MONEY, or_zero, ratio
 from kickstand.operators.folds import greatest
-from kickstand.operators.frames import distinct_values, spread
 from kickstand.operators.graph import page_rank
 from kickstand.operators.salting import lookup
 from kickstand.operators.timeline import Timeline
@@ -21,6 +20,7 @@ from kickstand.sources.scratch import materialize
 ACTIVITY_WINDOWS = (1, 7, 30)
 # 2^13 hashes a city: about 64 KB, exact up to that many riders, and a standard error of 1.1% beyond.
 RIDER_SKETCH_BITS = 13
+CITIES_PER_BLOCK = 64
 
 
 def fine_rate(payments: DataFrame, rides: DataFrame, locations: DataFrame) -> DataFrame:
@@ -103,7 +103,8 @@ def rider_overlap(rides: DataFrame, locations: DataFrame) -> DataFrame:
     """Estimated riders in either and in both cities, for every two cities that have riders.
 
     Rides are reduced to one theta sketch per city, so no account is ever expanded into its pairs of cities. The
-    result has a row per pair, and its size depends on `locations` alone.
+    result has a row per pair, and its size depends on `locations` alone. The pairs are formed inside the tasks,
+    two blocks of cities at a time, so a sketch is shuffled once per block and not once per pair.
     """
     sketches = materialize(
         in_known_cities(rides.dropna(subset="account_id"), locations)
@@ -111,10 +112,12 @@ def rider_overlap(rides: DataFrame, locations: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg("account_id", RIDER_SKETCH_BITS).alias("sketch"))
         .withColumn("riders", F.theta_sketch_estimate("sketch"))
     )
-    city_ids = F.lit(distinct_values(sketches, "city_id")).cast("array<bigint>")
-    lower, higher = (sketches.toDF(f"city_{side}", f"sketch_{side}", f"riders_{side}") for side in "ab")
-    lesser_ids = F.filter(city_ids, lambda city_id: city_id < F.col("city_b"))
-    paired = spread(higher, "city_b").withColumn("city_a", F.explode(lesser_ids)).join(lower, "city_a")
+    blocks = sketches.count() // CITIES_PER_BLOCK + 1
+    own, other = F.pmod(F.hash("city_id"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    tile = ["block_a", "block_b"]
+    lower = sketches.select("*", own, other).toDF("city_a", "sketch_a", "riders_a", *tile)
+    higher = sketches.select("*", other, own).toDF("city_b", "sketch_b", "riders_b", *tile)
+    paired = lower.join(higher.hint("merge"), tile).where(F.col("city_a") < F.col("city_b"))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     pairs = paired.withColumn("both_estimate", F.least(shared, "riders_a", "riders_b"))
     either = F.col("riders_a") + F.col("riders_b") - F.col("both_estimate")

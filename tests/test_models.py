@@ -66,15 +66,27 @@ def test_fine_risk_ignores_the_month_it_predicts(spark, awkward_dir):
     assert_same_rows(rows_of(result.drop("fined")), rows_of(predict_fine_risk(*known, OCTOBER).drop("fined")))
 
 
+def test_the_oldest_rows_reach_both_models(spark, data_root):
+    warehouse = Warehouse(spark, str(data_root / "sf0.01"))
+    payments, rides, metrics = (warehouse[name] for name in ("payments", "rides", "oper_metrics"))
+    later_rides, later_metrics = rides.where("created_utc > '2024-07-02'"), metrics.where("dt > '2024-09-01'")
+    risks = [predict_fine_risk(payments, each, OCTOBER) for each in (rides, later_rides)]
+    forecasts = [forecast_revenue(vendor_days(each), date(2024, 11, 23)) for each in (metrics, later_metrics)]
+    for results in (risks, forecasts):
+        with_oldest, without = ([row[-1] for row in rows_of(result)] for result in results)
+        assert len(without) == len(with_oldest) and without != pytest.approx(with_oldest, rel=1e-4)
+
+
 @pytest.mark.parametrize(
     ("earlier_rides", "fines", "risk"),
     [([], [], 0.5), (["2023-12-05 08:00"], [], 0.0), (["2023-12-05 08:00"], ["09:00"], 1.0)],
     ids=["no_examples", "nobody_fined", "everybody_fined"],
 )
-def test_fine_risk_with_nothing_to_tell_apart(spark, earlier_rides, fines, risk):
+def test_fine_risk_with_nothing_to_tell_apart(spark, caplog, earlier_rides, fines, risk):
     rides = table(spark, "rides", [ride(time) for time in [*earlier_rides, "08:00"]])
     payments = table(spark, "payments", [payment(time) for time in fines])
     assert rows_of(predict_fine_risk(payments, rides, DAY)) == [(1, 1, False, risk)]
+    assert ("no examples" in caplog.text) == (not earlier_rides)
 
 
 @pytest.mark.parametrize("sample", SAMPLES)
