@@ -1,4 +1,4 @@
-"""How late rows reach the warehouse. This tells how far back to restate, and what horizon a stream can afford."""
+"""How late rows reach the warehouse. This tells how far back to restate."""
 
 from __future__ import annotations
 

@@ -14,7 +14,13 @@ from kickstand.plans.warehouse.gaps import find_gaps
 from kickstand.plans.warehouse.lateness import arrival_profile
 from kickstand.plans.warehouse.payments import period_totals
 from kickstand.plans.warehouse.requests import url_parameters
-from kickstand.plans.warehouse.stored_queries import METRICS_BY_TYPE, QueryParams, run_stored_query
+from kickstand.plans.warehouse.stored_queries import (
+    DAILY_EXTRACTS,
+    METRICS_BY_TYPE,
+    QueryParams,
+    run_query_files,
+    run_stored_query,
+)
 from kickstand.sources.csv_files import read_csv_inferred, write_csv_if_any
 from kickstand.sources.scratch import scratch_path
 from kickstand.sources.warehouse import Warehouse, read_table, table_path
@@ -28,6 +34,12 @@ EXAMPLE_METRIC_RUNS = (
     QueryParams(date(2024, 9, 1), date(2024, 12, 1), ["Agent", "Own' OR '1'='1"]),
     QueryParams(date(2024, 9, 1), date(2024, 12, 1), []),
 )
+# Two days, the second of them run again with fewer company types.
+EXAMPLE_EXTRACT_RUNS = (
+    QueryParams(date(2024, 11, 14)),
+    QueryParams(date(2024, 11, 15), company_types=["Franchise", "Own"]),
+    QueryParams(date(2024, 11, 15)),
+)
 TABLES_TO_NARROW = ("oper_metrics", "rides", "lineitem")
 
 
@@ -58,18 +70,32 @@ def metrics_query_with_params(
     )
 
 
+def sql_file_extracts(
+    spark: SparkSession, data_dir: str, runs: Sequence[QueryParams] = EXAMPLE_EXTRACT_RUNS, location: str | None = None
+) -> DataFrame:
+    """The stored results of the daily SQL files, after running them with each set of parameters."""
+    location, stored = location or scratch_path(spark, "extracts"), {}
+    for params in runs:
+        stored = run_query_files(spark, DAILY_EXTRACTS, Warehouse(spark, data_dir), params, location)
+    return union_all(
+        table.read().select(F.lit(name).alias("extract_name"), F.col("run_day").alias("dt"), "*").drop("run_day")
+        for name, table in stored.items()
+    )
+
+
 def split_url_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged address split into its root and parameters."""
     return url_parameters(read_table(spark, data_dir, "bot_requests"))
 
 
 def csv_typed_roundtrip(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Export the payments as CSV and return them as someone who has only those files would read them."""
+    """Export the payments as CSV and return them with the types of their numbers inferred from the files."""
     payments = read_table(spark, data_dir, "payments")
     location = location or scratch_path(spark, "payments")
     as_inferred = {name: "double" if kind.startswith("decimal") else kind for name, kind in payments.dtypes}
     if write_csv_if_any(payments, location):
-        payments = read_csv_inferred(spark, location, timestamps=["created_utc", "loaded_utc"])
+        texts = [name for name, kind in payments.dtypes if kind == "string"]
+        payments = read_csv_inferred(spark, location, timestamps=["created_utc", "loaded_utc"], texts=texts)
     # A column without a single value gives nothing to infer its type from.
     return payments.select(*(F.col(name).cast(kind) for name, kind in as_inferred.items()))
 

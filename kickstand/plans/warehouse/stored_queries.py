@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-import string
+import re
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kickstand.functions.clock import ONE_DAY
+from kickstand.operators.frames import InputError
 from kickstand.plans.partners.kpis import FRANCHISE
+from kickstand.sources.tables import PartitionedTable
 from kickstand.sources.warehouse import Tables
 
+DAILY_EXTRACTS = tuple(Path(__file__).parent / "extracts" / f"{name}.sql" for name in ("metrics", "passes", "fines"))
+
 METRICS_BY_TYPE = """
     SELECT dt,
            company_type,
@@ -20,7 +26,7 @@ METRICS_BY_TYPE = """
            coalesce(sum(paid_rides), 0) AS paid_rides,
            CAST(coalesce(sum(gmv_rides), 0) AS DECIMAL(28, 2)) AS gmv_rides
     FROM {oper_metrics}
-    WHERE dt >= :start_day AND dt < :end_day AND array_contains(:company_types, company_type)
+    WHERE dt >= :start_day AND dt < :end_day AND company_type IN (:company_types)
     GROUP BY dt, company_type
 """
 
@@ -34,11 +40,37 @@ class QueryParams(NamedTuple):
 
 
 def run_stored_query(spark: SparkSession, text: str, tables: Tables, params: QueryParams) -> DataFrame:
-    """Run a text that names tables as `{table}` and may use `:start_day`, `:end_day` and `:company_types`."""
-    named = {name: tables[name] for _, name, _, _ in string.Formatter().parse(text) if name}
+    """Run a text that names tables as `{table}` and may use `:start_day`, `:end_day` and `:company_types`.
+
+    The types are an array. In `IN (:company_types)` they are bound one by one, so that the filter reaches the files.
+    """
+    types = {f"company_type_{place}": value for place, value in enumerate(params.company_types)}
+    listed = ", ".join(f":{name}" for name in types) or "SELECT '' WHERE false"
+    text = re.sub(r"(?i)\bIN\s*\(\s*:company_types\s*\)", f"IN ({listed})", text)
+    named = {name: tables[name] for name in set(re.findall(r"{(\w+)}", text)) & set(tables)}
+    # All other braces, such as those of a regular expression, are meant as they stand.
+    text = re.sub(r"{{(\w+)}}", lambda m: m[0][1:-1] if m[1] in named else m[0], re.sub(r"[{}]", r"\g<0>\g<0>", text))
     values = {
         "start_day": params.start_day,
         "end_day": params.end_day or params.start_day + ONE_DAY,
         "company_types": list(params.company_types),
     }
-    return spark.sql(text, args=values, **named)
+    return spark.sql(text if named else text.format(), args=values | types, **named)
+
+
+def run_query_files(
+    spark: SparkSession, files: Sequence[Path], tables: Tables, params: QueryParams, location: str
+) -> dict[str, PartitionedTable]:
+    """Run each file, and store its result in `<location>/<its name>` as the partition `run_day` of the start day.
+
+    All files are parsed before any is run, so a mistake in one leaves every stored result as it was.
+    """
+    results = {file.stem: run_stored_query(spark, file.read_text(encoding="utf-8"), tables, params) for file in files}
+    if len(results) < len(files):
+        raise InputError("two query files have the same name, and would replace each other's result")
+    stored = {}
+    for name, result in results.items():
+        rows = result.withColumn("run_day", F.lit(params.start_day))
+        stored[name] = PartitionedTable(spark, f"{location}/{name}", rows.schema, "run_day")
+        stored[name].replace(rows, [params.start_day])
+    return stored

@@ -6,11 +6,12 @@ from kickstand.functions.clock import DayRange
 from kickstand.plans.warehouse import extract
 from kickstand.plans.warehouse.ingest import PaymentStore
 from kickstand.plans.warehouse.queries import narrow_numeric_types
+from kickstand.plans.warehouse.stored_queries import METRICS_BY_TYPE, QueryParams, run_stored_query
 from kickstand.sources.files import StoragePath
 from kickstand.sources.jdbc import Database
 from kickstand.sources.warehouse import Warehouse
 from tests.compare import rows_of
-from tests.harness import files_under, stopped_at
+from tests.harness import files_under, plan_of, stopped_at
 from tests.rows import DAY, payment, ride, table, tables
 
 
@@ -75,3 +76,10 @@ def test_facts_are_read_over_several_connections(spark, database):
 
 def test_a_range_without_rows(spark, database):
     assert database.read_facts(spark, "payments", "payment_id", DayRange.month_of(DAY, 5)).isEmpty()
+
+
+def test_the_company_types_of_a_stored_query_reach_the_scan(spark, awkward_dir):
+    params = QueryParams(DAY, company_types=["Agent", "Own"])
+    assert "In(company_type, [Agent,Own])" in plan_of(
+        run_stored_query(spark, METRICS_BY_TYPE, Warehouse(spark, awkward_dir), params)
+    )
