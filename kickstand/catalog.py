@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.plans.fines import queries as fine_queries
 from kickstand.plans.fines import steps as fine_steps
+from kickstand.plans.fleet import queries as fleet_queries
 from kickstand.plans.models import queries as model_queries
 from kickstand.plans.partners import queries as partner_queries
 from kickstand.plans.partners import steps as partner_steps
@@ -29,6 +30,6 @@ def _defined_in(*modules: ModuleType) -> dict[str, Query]:
     }
 
 
-REPORTS = _defined_in(fine_queries, partner_queries, rider_queries, warehouse_queries, model_queries)
+REPORTS = _defined_in(fine_queries, partner_queries, rider_queries, fleet_queries, warehouse_queries, model_queries)
 STEPS = _defined_in(fine_steps, partner_steps, warehouse_steps)
 QUERIES = {**REPORTS, **STEPS}

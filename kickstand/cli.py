@@ -8,7 +8,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections import ChainMap
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,24 +18,20 @@ from kickstand.functions.clock import ALL_DAYS, DayRange
 from kickstand.operators.frames import InputError
 from kickstand.plans.fines import history, restatement, sheet
 from kickstand.plans.fines.report import AS_PUBLISHED, EVERY_FINE, build_report
-from kickstand.plans.partners import outbox, ownership, quality
+from kickstand.plans.partners import facts, outbox, ownership, quality
 from kickstand.plans.partners.kpis import FRANCHISE
-from kickstand.plans.partners.recipients import read_directory
+from kickstand.plans.partners.recipients import read_directory, row_outcomes
 from kickstand.plans.warehouse import extract
 from kickstand.plans.warehouse.ingest import PaymentStore
-from kickstand.session import STREAMING_SETTINGS, build_session, local_session
+from kickstand.plans.warehouse.stored_queries import QueryParams, run_query_files
+from kickstand.session import build_session, local_session
 from kickstand.sources.documents import read_document_lines
 from kickstand.sources.jdbc import Database
 from kickstand.sources.warehouse import Tables, Warehouse
-from kickstand.streaming.fines import (
-    FineBurstAlerts,
-    FineReportStream,
-    HourlyFineTotals,
-    LateFineRouting,
-    WindowedFineJob,
-)
+from kickstand.streaming.fines import FineBurstAlerts, FineReportStream, HourlyFineTotals, LateFineRouting
 from kickstand.streaming.partners import PartnerKpiStream
 from kickstand.streaming.rides import FineRideAttribution, LatestRides, RideSessions
+from kickstand.streaming.vehicles import VehicleOutages
 
 log = logging.getLogger(__name__)
 
@@ -48,13 +44,16 @@ STREAMS = {
     "latest-rides": LatestRides,
     "ride-sessions": RideSessions,
     "partner-kpis": PartnerKpiStream,
+    "vehicle-outages": VehicleOutages,
 }
 
 Outcome = DataFrame | str
 
 
 def fine_daily(spark: SparkSession, args: Namespace) -> Outcome:
-    """Add one day of the fine report to the published sheet."""
+    """Add one day of the fine report to the published sheet, or to the history table."""
+    if args.history:
+        return history.append_day(_tables(spark, args), args.day, history.open_history(spark, args.location), args.rules)
     return sheet.run_daily(_tables(spark, args), args.day, args.location, args.rules, args.strict)
 
 
@@ -84,6 +83,23 @@ def digest(spark: SparkSession, args: Namespace) -> Outcome:
     return outbox.run_digest(_tables(spark, args), stored, args.day, args.company_types, args.chat_column)
 
 
+def digest_from_facts(spark: SparkSession, args: Namespace) -> Outcome:
+    """Derive the digest's figures from the warehouse's facts, fill the outbox, and list companies without metrics."""
+    job = facts.DigestFromFacts(spark, args.location)
+    return job.run(_tables(spark, args), _days(args), args.company_types, args.chat_column)
+
+
+def check_directory(spark: SparkSession, args: Namespace) -> Outcome:
+    """Show what the digest makes of each row of a recipient sheet."""
+    return row_outcomes(read_directory(spark, args.directory, args.chat_column))
+
+
+def run_sql(spark: SparkSession, args: Namespace) -> Outcome:
+    """Run SQL files for one day, and store each result under its file's name."""
+    params = QueryParams(args.day, company_types=args.company_types)
+    return "stored " + ", ".join(run_query_files(spark, args.files, _tables(spark, args), params, args.location))
+
+
 def validate_metrics(spark: SparkSession, args: Namespace) -> Outcome:
     """Sort fleet metrics into accepted and quarantined rows, and count the faults."""
     return quality.validate_metrics(_tables(spark, args)["oper_metrics"], args.location, _days(args))
@@ -112,11 +128,7 @@ def ingest_payments(spark: SparkSession, args: Namespace) -> Outcome:
 
 def stream(spark: SparkSession, args: Namespace) -> Outcome:
     """Keep a table current from the files that arrive in a landing folder."""
-    job_type = STREAMS[args.name]
-    options = {} if args.horizon_days is None else {"horizon": timedelta(days=args.horizon_days)}
-    if options and not issubclass(job_type, WindowedFineJob):
-        raise InputError(f"{args.name} keeps no streaming state, so it takes no horizon")
-    job = job_type(spark, args.location, _tables(spark, args), **options)
+    job = STREAMS[args.name](spark, args.location, _tables(spark, args))
     job.start(args.landing, args.every, args.files_per_batch).awaitTermination()
     return "caught up"
 
@@ -136,7 +148,7 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
     if getattr(args, "documents", None):
         exports["vendor_docs"] = read_document_lines(spark, args.documents)
     if getattr(args, "directory", None):
-        exports["chat_directory"] = read_directory(spark, args.directory)
+        exports["chat_directory"] = read_directory(spark, args.directory, args.chat_column)
     return ChainMap(exports, Warehouse(spark, args.warehouse))
 
 
@@ -161,7 +173,9 @@ def build_parser() -> ArgumentParser:
         return options
 
     options = command(fine_daily, _warehouse, _location, _one_day, _report_rules)
-    options.add_argument("--strict", action="store_true", help="fail if the sheet has an unreadable number")
+    target = options.add_mutually_exclusive_group()
+    target.add_argument("--strict", action="store_true", help="fail if the sheet has an unreadable number")
+    target.add_argument("--history", action="store_true", help="write only this day, to the history table")
 
     command(fine_export, _warehouse, _location, _any_days, _report_rules)
 
@@ -170,10 +184,12 @@ def build_parser() -> ArgumentParser:
 
     command(fine_restate, _warehouse, _location, _given_days, _report_rules)
 
-    options = command(digest, _warehouse, _location, _one_day)
-    options.add_argument("--company-types", nargs="+", default=FRANCHISE)
-    options.add_argument("--chat-column", choices=["chat_id", "chat_id_test"], default="chat_id")
-    options.add_argument("--directory", help="a CSV export of the recipient sheet, used in place of chat_directory")
+    command(digest, _warehouse, _location, _one_day, _company_types, _recipients)
+    command(digest_from_facts, _warehouse, _location, _any_days, _company_types, _recipients)
+    _recipients(command(check_directory), required=True)
+
+    options = command(run_sql, _warehouse, _location, _one_day, _company_types)
+    options.add_argument("files", nargs="+", type=Path, help="may use {table}, :start_day, :end_day, :company_types")
 
     command(validate_metrics, _warehouse, _location, _any_days)
     command(merge_owners, _warehouse, _location, _one_day)
@@ -190,7 +206,6 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--landing", required=True, help="a folder with a sub-folder of Parquet files per feed")
     options.add_argument("--every", help='run a batch at this interval, such as "15 minutes", and do not stop')
     options.add_argument("--files-per-batch", type=int)
-    options.add_argument("--horizon-days", type=int, help="let a windowed job forget, and ignore, anything older")
 
     command(query, _warehouse, _any_days).add_argument("name", choices=catalog.QUERIES, metavar="name")
     return parser
@@ -217,6 +232,15 @@ def _given_days(options: ArgumentParser) -> None:
     _any_days(options, required=True)
 
 
+def _company_types(options: ArgumentParser) -> None:
+    options.add_argument("--company-types", nargs="+", default=FRANCHISE)
+
+
+def _recipients(options: ArgumentParser, required: bool = False) -> None:
+    options.add_argument("--chat-column", choices=["chat_id", "chat_id_test"], default="chat_id")
+    options.add_argument("--directory", required=required, help="the recipient sheet as CSV, in place of chat_directory")
+
+
 def _report_rules(options: ArgumentParser) -> None:
     options.add_argument("--documents", help="a JSON-lines export of the vendors, used in place of vendor_docs")
     options.add_argument(
@@ -239,8 +263,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("kickstand").setLevel(logging.INFO)
     if spark is None:
-        settings = STREAMING_SETTINGS if args.run is stream else {}
-        spark = local_session(args.local, settings=settings) if args.local else build_session(settings=settings)
+        spark = local_session(args.local) if args.local else build_session()
     try:
         outcome = args.run(spark, args)
     except InputError as problem:

@@ -51,26 +51,17 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (column(later) - column(earlier)).cast("bigint")
 
 
+def ticks_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """Microseconds from one timestamp to another."""
+    return ((column(later) - column(earlier)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
 def time_cell(utc: ColumnOrName, width: timedelta) -> Column:
     """Number the consecutive stretches of `width` that time is cut into."""
     origin = F.lit("0001-01-01").cast("timestamp_ntz")
     return F.floor(seconds_between(origin, utc) / width.total_seconds())
 
 
-def as_instant(wall_clock: ColumnOrName) -> Column:
-    """Read a zoneless timestamp as UTC. Watermarks accept only zoned timestamps."""
-    return F.timestamp_seconds((column(wall_clock) - _epoch()).cast("decimal(18,6)"))
-
-
-def as_wall_clock(instant: ColumnOrName) -> Column:
-    """The inverse of `as_instant`."""
-    return _epoch() + F.unix_micros(instant) * F.lit(TICK)
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")
-
-
 @dataclass(frozen=True)
 class DayRange:
     """Local days from `start`, included, to `end`, excluded. A missing bound leaves that side open."""

@@ -1,100 +1,134 @@
-"""Derive the digest's two inputs from warehouse facts, for vendors who send no figures or to check those who do."""
+"""Derive the digest's two inputs from warehouse facts, for vendors who send no figures or to check those who do.
+
+Money counts on the day and for the vendor of its payment, so a day's revenue needs only that day's payments. Refunds
+that carry the type of what they amend are taken off.
+"""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections import ChainMap
+from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import ALL_DAYS, ONE_DAY, DayRange, local_day
 from kickstand.functions.money import credit, debit, money_sum, or_zero
-from kickstand.operators.folds import total
-from kickstand.operators.timeline import Timeline
+from kickstand.operators.frames import distinct_values
+from kickstand.operators.salting import likely_matches, lookup
 from kickstand.plans.fines.selection import once
-from kickstand.plans.riders.rides import with_latest_ride
+from kickstand.plans.fleet.states import closing_fleets
+from kickstand.plans.fleet.usage import detailed_rides
+from kickstand.plans.partners.kpis import AMOUNTS, COUNTS, FRANCHISE, metric_sums
+from kickstand.plans.partners.outbox import fill_outbox, open_outbox, report_unserved
+from kickstand.plans.partners.recipients import ChatColumn
+from kickstand.sources.schemas import SCHEMAS
 from kickstand.sources.scratch import materialize
+from kickstand.sources.tables import PartitionedTable
+from kickstand.sources.warehouse import Tables
+
+PAYMENT_TYPES = ("ride", "pass", "top_up", "promo", "manual")
 
-# What the billing system writes, in lower case, on the fare of a ride and on the sale or renewal of a pass.
-FARE_COMMENT = r"оплата\s+поездки"
-PASS_COMMENT = r"пакета?\s+минут"
-# A fare is charged when the ride ends, so a ride that began earlier than this is not the one being paid for.
-LONGEST_RIDE = timedelta(hours=3)
+_VENDOR_DAY = ["dt", "vendor_code"]
 
 
-def derive_metrics(payments: DataFrame, rides: DataFrame, orgs: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
-    """Daily fleet, user and revenue figures per vendor, from the fares that it charged.
+def derive_metrics(tables: Tables, days: DayRange = ALL_DAYS) -> DataFrame:
+    """One row per day and vendor with the columns of `oper_metrics`. An open range ends where the payments do.
 
-    Rides name neither vendor nor vehicle. A ride belongs to the vendor of its fare and occupies a vehicle from its
-    start until that fare. `fleet_work` is the most rides under way at once, the least fleet that could serve the day.
-    Payments do not tell bought bonuses from granted ones, so `bonus` holds both.
+    The fleet is counted at the end of the day. Users and rides are those of the day's rides, a ride being paid if it
+    has a price. Debits without a known type may or may not be fares, and are shown as `untyped_debits` and
+    `untyped_amount`. An unlisted vendor keeps its rows, with no company.
     """
-    fares = materialize(_fares(payments, rides, days))
-    revenue = fares.groupBy("dt", "vendor_code").agg(
-        F.count_distinct("account_id").alias("active_users"),
-        F.count("*").alias("paid_rides"),
-        money_sum(F.col("cash") + F.col("bonus")).alias("gmv_rides"),
-        money_sum("cash").alias("cash"),
-        money_sum("bonus").alias("bonus"),
-    )
-    figures = revenue.join(_peak_fleet(fares), ["dt", "vendor_code"], "left")
-    return _with_company(figures, orgs).select(
-        *("dt", "company", "vendor_code"),
-        F.greatest("fleet_work", F.lit(1)).alias("fleet_work"),
-        *("active_users", "paid_rides", "gmv_rides", "cash", "bonus"),
+    days = _closed(days, tables["payments"])
+    rides = tables["rides"].where(days.holds_instant("created_utc"))
+    rides = rides.select("ride_id", "account_id", local_day("created_utc").alias("dt"))
+    details = likely_matches(tables["ride_details"], rides, "ride_id")
+    riding = detailed_rides(rides, details, "vendor_code", "price").groupBy(*_VENDOR_DAY)
+    riding = riding.agg(
+        F.count_distinct("account_id").alias("active_users"), F.count_if(F.col("price") > 0).alias("paid_rides")
     )
 
-
-def derive_pass_revenue(payments: DataFrame, orgs: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
-    """Daily pass sales per vendor, net of refunds. The result can stand in for the `minute_pass` table."""
-    sales = once(
-        payments.where(_commented(PASS_COMMENT) & days.holds_instant("created_utc")),
-        *("account_id", "vendor_code"),
-        local_day("created_utc").alias("dt"),
-        (debit() - credit()).alias("net"),
-    )
-    daily = sales.groupBy("dt", "vendor_code").agg(
-        F.count_if(F.col("net") > 0).alias("passes_sold"),
-        F.count_if(F.col("net") < 0).alias("passes_refunded"),
-        F.count_distinct(F.when(F.col("net") > 0, F.col("account_id"))).alias("buyers"),
-        money_sum("net").alias("gmv_pass"),
+    is_fare = F.col("payment_type") == "ride"
+    is_untyped = ~F.coalesce(F.col("payment_type").isin(*PAYMENT_TYPES), F.lit(False)) & (F.col("net") > 0)
+    granted = or_zero("debit_granted")
+    parts = {"gmv_rides": F.col("net"), "cash": F.col("cash"), "free_bonus": granted}
+    parts["paid_bonus"] = F.col("net") - F.col("cash") - granted
+    revenue = _typed_payments(tables, days).where(is_fare | is_untyped).groupBy(*_VENDOR_DAY)
+    revenue = revenue.agg(
+        *(F.sum(F.when(is_fare, part)).alias(name) for name, part in parts.items()),
+        F.count_if(is_untyped).alias("untyped_debits"),
+        F.sum(F.when(is_untyped, F.col("net"))).alias("untyped_amount"),
     )
-    return _with_company(daily, orgs).select(
-        "dt", "company", "vendor_code", "passes_sold", "passes_refunded", "buyers", "gmv_pass"
-    )
-
 
-def _fares(payments: DataFrame, rides: DataFrame, days: DayRange) -> DataFrame:
-    """Debits that are labelled as fares, and unlabelled ones that closely follow a ride. `ride_utc` may be null."""
-    is_labelled = F.coalesce(_commented(FARE_COMMENT), F.lit(False))
-    is_blank = F.coalesce(F.trim("comment_text"), F.lit("")) == ""
-    candidates = once(
-        payments.where((is_labelled | is_blank) & (debit() > 0) & days.holds_instant("created_utc")),
-        *("account_id", "vendor_code", "created_utc"),
-        is_labelled.alias("is_labelled"),
-        or_zero("debit_fiat").alias("cash"),
-        or_zero("debit_bonus").alias("bonus"),
+    fleets = closing_fleets(tables["vehicle_states"], days)
+    stacked = fleets.unionByName(riding, allowMissingColumns=True).unionByName(revenue, allowMissingColumns=True)
+    untyped = or_zero(F.sum("untyped_debits")).alias("untyped_debits"), money_sum("untyped_amount").alias("untyped_amount")
+    figures = materialize(stacked.groupBy(*_VENDOR_DAY).agg(*metric_sums(), *untyped))
+    owners = lookup(tables["orgs"].select("vendor_code", "company"), tables["companies"], "company", "left")
+    return lookup(figures, owners, "vendor_code", "left").select(
+        "dt", "company", "vendor_code", "company_type", *COUNTS, *AMOUNTS, "untyped_debits", "untyped_amount"
     )
-    ride_days = DayRange(days.start and days.start - ONE_DAY, days.end)
-    placed = with_latest_ride(materialize(candidates), rides.where(ride_days.holds_instant("created_utc")), "left")
-    ride_utc = F.when(F.col("ride_utc") >= F.col("created_utc") - F.lit(LONGEST_RIDE), F.col("ride_utc"))
-    fares = placed.withColumns({"ride_utc": ride_utc, "dt": local_day("created_utc")})
-    return fares.where(F.col("is_labelled") | F.col("ride_utc").isNotNull()).drop("is_labelled", "city_id", "ride_id")
-
 
-def _peak_fleet(fares: DataFrame) -> DataFrame:
-    starts = F.struct(F.col("ride_utc").alias("at"), F.lit(1).alias("step"))
-    ends = F.struct(F.col("created_utc").alias("at"), F.lit(-1).alias("step"))
-    timed = fares.dropna(subset=["vendor_code", "ride_utc"])
-    events = timed.select("dt", "vendor_code", "payment_id", F.inline(F.array(starts, ends)))
-    under_way = Timeline.of(events, ["dt", "vendor_code"], ["at", "step"]).through(in_use=total("step")).rows
-    return under_way.groupBy("dt", "vendor_code").agg(F.max("in_use").alias("fleet_work"))
 
-
-def _commented(pattern: str) -> Column:
-    return F.lower("comment_text").rlike(pattern)
+def derive_pass_revenue(tables: Tables, days: DayRange = ALL_DAYS) -> DataFrame:
+    """One row per day and vendor with the columns of `minute_pass`, and the sales, refunds and buyers behind it."""
+    is_sale = F.col("net") > 0
+    return (
+        _typed_payments(tables, days)
+        .where(F.col("payment_type") == "pass")
+        .groupBy(*_VENDOR_DAY)
+        .agg(
+            money_sum("net").alias("gmv_pass"),
+            F.count_if(is_sale).alias("passes_sold"),
+            F.count_if(F.col("net") < 0).alias("passes_refunded"),
+            F.count_distinct(F.when(is_sale, F.col("account_id"))).alias("buyers"),
+        )
+    )
 
 
-def _with_company(figures: DataFrame, orgs: DataFrame) -> DataFrame:
-    """Unlisted vendors keep their rows, with no company, so that the totals still match the payments."""
-    return figures.join(orgs.select("vendor_code", "company"), "vendor_code", "left")
+class DigestFromFacts:
+    """The digest without figures from the vendors. Keeps both derived extracts and the outbox under one location."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.metrics, self.passes = (
+            PartitionedTable(spark, f"{location}/{name}", SCHEMAS[name], "dt")
+            for name in ("oper_metrics", "minute_pass")
+        )
+        self.outbox = open_outbox(spark, f"{location}/outbox")
+
+    def run(
+        self,
+        tables: Tables,
+        days: DayRange = ALL_DAYS,
+        company_types: Collection[str] = FRANCHISE,
+        chat_column: ChatColumn = "chat_id",
+    ) -> DataFrame:
+        """Replace `days` in all three tables. Returns the enabled companies that have no metrics on one of them."""
+        self.metrics.replace_days(derive_metrics(tables, days), days)
+        self.passes.replace_days(derive_pass_revenue(tables, days), days)
+        derived = ChainMap({"oper_metrics": self.metrics.read(), "minute_pass": self.passes.read()}, tables)
+        fill_outbox(derived, self.outbox, days, company_types, chat_column)
+        stored = derived["oper_metrics"].where(days.holds_day("dt"))
+        calendar = days.days() if days.start and days.end else distinct_values(stored, "dt")
+        return report_unserved(derived, calendar, company_types, chat_column)
+
+
+def _typed_payments(tables: Tables, days: DayRange) -> DataFrame:
+    """Each payment of the days once, with its `net` debit, the `cash` in that, and its details or nulls."""
+    payments = tables["payments"].where(days.holds_instant("created_utc"))
+    net, cash = debit() - credit(), or_zero("debit_fiat") - or_zero("credit_fiat")
+    amounts = local_day("created_utc").alias("dt"), net.alias("net"), cash.alias("cash")
+    details = once(likely_matches(tables["payment_details"], payments, "payment_id"), "payment_type", "debit_granted")
+    return once(payments, "account_id", "vendor_code", *amounts).join(details, "payment_id", "left")
+
+
+def _closed(days: DayRange, payments: DataFrame) -> DayRange:
+    """The range with its open sides at the first and last of its days that have a payment. Without any, it is empty."""
+    if days.start and days.end:
+        return days
+    day = local_day("created_utc")
+    first, last = payments.where(days.holds_instant("created_utc")).agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return DayRange(date.today(), date.today())
+    return DayRange(days.start or first, days.end or last + ONE_DAY)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,8 +66,15 @@ def run_digest(
 ) -> DataFrame:
     """The morning job for one day. Returns the enabled companies that get nothing because they have no metrics."""
     fill_outbox(tables, outbox, DayRange.single(day), company_types, chat_column)
+    return report_unserved(tables, [day], company_types, chat_column)
+
+
+def report_unserved(
+    tables: Tables, days: Sequence[date], company_types: Collection[str], chat_column: ChatColumn
+) -> DataFrame:
+    """Log and return the enabled companies that have no metrics on one of the days."""
     chats = company_chats(tables["chat_directory"], chat_column)
-    unserved = without_metrics(chats, tables["oper_metrics"], [day], company_types)
+    unserved = without_metrics(chats, tables["oper_metrics"], days, company_types)
     if count := unserved.count():
-        log.warning("%d enabled companies have no metrics for %s", count, day)
+        log.warning("%d digests from %s to %s are missing, since the company has no metrics", count, days[0], days[-1])
     return unserved

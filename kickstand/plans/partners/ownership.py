@@ -13,9 +13,11 @@ from kickstand.operators.folds import total
 from kickstand.operators.graph import connected_components
 from kickstand.operators.salting import with_group_totals
 from kickstand.sources.documents import tax_ids
-from kickstand.sources.editions import publish_parquet, read_published
+from kickstand.sources.editions import publish_parquet
+from kickstand.sources.tables import PartitionedTable
 
 PERIOD_COLUMNS = ("vendor_code", "valid_from", "valid_to", "company", "reported_days")
+_MONTH_SCHEMA = "vendor_code string, company string, valid_from date, last_day date, reported_days bigint, month date"
 
 # One-letter tags keep equal texts of different kinds apart. Vendors sort first, so a group's least node is a vendor.
 _NODE_TAGS = {"vendor_code": "a", "company": "b", "inn": "c", "chat_id": "d"}
@@ -32,23 +34,14 @@ def daily_owners(oper_metrics: DataFrame) -> DataFrame:
     return fleets.groupBy("vendor_code", "dt").agg(largest.alias("company"))
 
 
-def extend_periods(periods: DataFrame | None, oper_metrics: DataFrame) -> DataFrame:
-    """Continue the ownership `periods` with more metrics. Days up to a vendor's `last_day` are already in them.
+def ownership_periods(oper_metrics: DataFrame) -> DataFrame:
+    """Each longest run of a vendor's reported days with one owner, and its `last_day`."""
+    days = {"valid_from": F.col("dt"), "last_day": F.col("dt"), "reported_days": F.lit(1)}
+    return _joined(daily_owners(oper_metrics).withColumns(days))
 
-    Each new day starts as a period of its own, and neighbours with one owner are then joined.
-    """
-    pieces = daily_owners(oper_metrics).select(
-        *("vendor_code", "company"),
-        F.col("dt").alias("valid_from"),
-        F.col("dt").alias("last_day"),
-        F.lit(1).alias("reported_days"),
-    )
-    if periods is not None:
-        merged_until = periods.groupBy("vendor_code").agg(F.max("last_day").alias("merged_until"))
-        is_new = F.col("merged_until").isNull() | (F.col("valid_from") > F.col("merged_until"))
-        new_pieces = pieces.join(merged_until, "vendor_code", "left").where(is_new).select(*pieces.columns)
-        pieces = periods.select(*pieces.columns).union(new_pieces)
 
+def _joined(pieces: DataFrame) -> DataFrame:
+    """Join each vendor's consecutive periods that have one owner."""
     in_order = Window.partitionBy("vendor_code").orderBy("valid_from")
     return (
         pieces.withColumn("changes_hands", ~F.lag("company").over(in_order).eqNullSafe(F.col("company")))
@@ -65,10 +58,16 @@ def extend_periods(periods: DataFrame | None, oper_metrics: DataFrame) -> DataFr
 
 
 def merge_month(oper_metrics: DataFrame, month: date, location: str) -> DataFrame:
-    """Merge the metrics of one month into the periods stored at `location`. Months must come in order."""
-    stored = read_published(oper_metrics.sparkSession, location)
-    metrics = oper_metrics.where(DayRange.month_of(month).holds_day("dt"))
-    return publish_parquet(extend_periods(stored, metrics), location)
+    """Merge the metrics of one month into the periods published at `location`, and return those.
+
+    Each month's own periods are kept as well, and the published ones are joined from them. So any month can be
+    merged again once late rows have come, and only that month's metrics are read.
+    """
+    days = DayRange.month_of(month)
+    months = PartitionedTable(oper_metrics.sparkSession, f"{location}/months", _MONTH_SCHEMA, "month")
+    own = ownership_periods(oper_metrics.where(days.holds_day("dt")))
+    months.replace(own.withColumn("month", F.lit(days.start)), [days.start])
+    return publish_parquet(_joined(months.read()), location)
 
 
 def group_vendors(orgs: DataFrame, vendor_docs: DataFrame, chat_directory: DataFrame) -> DataFrame:

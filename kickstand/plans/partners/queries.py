@@ -24,6 +24,8 @@ EXAMPLE_DIGEST_RUNS = (
     (date(2024, 11, 15), "chat_id"),
     (date(2024, 11, 15), "chat_id_test"),
 )
+# All days, and then one of them again.
+EXAMPLE_DERIVED_RUNS = (ALL_DAYS, DayRange.single(date(2024, 11, 15)))
 
 
 def partner_kpis(
@@ -130,7 +132,7 @@ def vendor_company_periods(spark: SparkSession, data_dir: str, location: str | N
     """Which company ran each vendor and when, merged into a stored history one month at a time."""
     metrics = read_table(spark, data_dir, "oper_metrics")
     location = location or scratch_path(spark, "periods")
-    periods = ownership.extend_periods(None, metrics.limit(0))
+    periods = ownership.ownership_periods(metrics.limit(0))
     for month in distinct_values(metrics, F.trunc("dt", "month")):
         periods = ownership.merge_month(metrics, month, location)
     return periods.select(*ownership.PERIOD_COLUMNS)
@@ -143,12 +145,20 @@ def partner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oper_metrics_from_facts(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
-    """Daily fleet, user and revenue figures per vendor, derived from rides and their fares."""
-    tables = Warehouse(spark, data_dir)
-    return facts.derive_metrics(tables["payments"], tables["rides"], tables["orgs"], days)
+    """Daily fleet, user and revenue figures per vendor, derived from vehicle states, rides and fares."""
+    return facts.derive_metrics(Warehouse(spark, data_dir), days)
 
 
 def minute_pass_from_facts(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """Daily pass revenue per vendor, derived from payments."""
-    tables = Warehouse(spark, data_dir)
-    return facts.derive_pass_revenue(tables["payments"], tables["orgs"], days)
+    return facts.derive_pass_revenue(Warehouse(spark, data_dir), days)
+
+
+def partner_digest_from_facts(
+    spark: SparkSession, data_dir: str, runs: Sequence[DayRange] = EXAMPLE_DERIVED_RUNS, location: str | None = None
+) -> DataFrame:
+    """The outbox after a series of digest runs whose figures are derived from the warehouse's facts."""
+    job = facts.DigestFromFacts(spark, location or scratch_path(spark, "digest"))
+    for days in runs:
+        job.run(Warehouse(spark, data_dir), days)
+    return job.outbox.read()

@@ -6,25 +6,68 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from kickstand.functions.money import or_zero
+from kickstand.functions.numbers import parse_count
 from kickstand.functions.urls import url_param
 from kickstand.operators.folds import greatest
+from kickstand.operators.frames import InputError, union_all
 from kickstand.operators.salting import lookup, with_group_totals
 from kickstand.plans.partners.kpis import FRANCHISE, has_company_type
-from kickstand.sources.csv_files import read_csv
+from kickstand.sources.csv_files import csv_files, number_lines, read_csv_cells, with_place_in_file
 from kickstand.sources.schemas import SCHEMAS
 from kickstand.sources.scratch import materialize
 
 ChatColumn = Literal["chat_id", "chat_id_test"]
 
+# What each column of the directory is called in the sheet that people keep.
+SHEET_HEADERS = {"company": "CompanyName", "in_bot": "in bot", "chat_id": "ChatId", "chat_id_test": "ChatId_TEST"}
+
 _HTTP_OK = 200
 
 
-def read_directory(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, SCHEMAS["chat_directory"])
+def read_directory(spark: SparkSession, path: str, chat_column: ChatColumn = "chat_id") -> DataFrame:
+    """The directory from a CSV file or a folder of them. Columns are found by name, and others are ignored.
+
+    A column may have its name in the table or that in `SHEET_HEADERS`. The company, the flag and `chat_column` must
+    be there. Unless every file has `row_no`, rows are numbered in the order of the files' names and lines. An empty
+    cell is null, and so is a number that cannot be read.
+    """
+    sheets = {file: read_csv_cells(spark, file) for file in csv_files(spark, path)}
+    if not sheets:
+        raise InputError(f"{path} holds no CSV file")
+    columns, parts = StructType.fromDDL(SCHEMAS["chat_directory"]), []
+    for file, (header, cells) in sheets.items():
+        places = {name: header.index(name) for name in columns.names if name in header}
+        places |= {name: header.index(title) for name, title in SHEET_HEADERS.items() if title in header}
+        if lacking := [SHEET_HEADERS[name] for name in ("company", "in_bot", chat_column) if name not in places]:
+            raise InputError(f"the header of {file} lacks {lacking}")
+        values = (_typed_cell(F.col(f"_c{places[f.name]}") if f.name in places else F.lit(""), f) for f in columns)
+        parts.append(with_place_in_file(cells).select(*values, "_file", "_id"))
+    if all("row_no" in header for header, _ in sheets.values()):
+        return union_all(parts).select(*columns.names)
+    return number_lines(union_all(parts).drop("row_no")).withColumnRenamed("line_no", "row_no")
+
+
+def _typed_cell(cell: Column, field: StructField) -> Column:
+    value = F.nullif(cell, F.lit("")) if isinstance(field.dataType, StringType) else parse_count(F.trim(cell), None)
+    return value.try_cast(field.dataType).alias(field.name)
+
+
+def row_outcomes(directory: DataFrame) -> DataFrame:
+    """Every row with its `outcome`: `disabled`, `no_company`, `superseded` by a later enabled row, or `used`."""
+    winners = enabled_rows(directory).groupBy("company").agg(F.max("row_no").alias("row_no"))
+    outcome = (
+        F.when(~F.col("in_bot").eqNullSafe(1), "disabled")
+        .when(F.col("company").isNull(), "no_company")
+        .when(F.col("wins"), "used")
+        .otherwise("superseded")
+    )
+    marked = directory.join(winners.select("row_no", F.lit(True).alias("wins")), "row_no", "left")
+    return marked.select(*directory.columns, outcome.alias("outcome"))
 
 
 def enabled_rows(directory: DataFrame) -> DataFrame:

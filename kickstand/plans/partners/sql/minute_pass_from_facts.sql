@@ -1,6 +1,6 @@
-SELECT local_day AS dt, company, vendor_code, count(*) FILTER (debit > credit) AS passes_sold,
-       count(*) FILTER (debit < credit) AS passes_refunded,
-       count(DISTINCT account_id) FILTER (debit > credit) AS buyers, sum(debit - credit)::DECIMAL(28, 2) AS gmv_pass
-FROM $distinct_payments LEFT JOIN orgs USING (vendor_code)
-WHERE regexp_matches(lower(comment_text), 'пакета?\s+минут')
+SELECT local_day AS dt, vendor_code, sum(debit - credit)::DECIMAL(28, 2) AS gmv_pass,
+       count(*) FILTER (debit > credit) AS passes_sold, count(*) FILTER (debit < credit) AS passes_refunded,
+       count(DISTINCT account_id) FILTER (debit > credit) AS buyers
+FROM $typed_payments
+WHERE payment_type = 'pass'
 GROUP BY ALL

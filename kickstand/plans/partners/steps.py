@@ -84,8 +84,8 @@ def figures_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_previews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message of every vendor, idle or not, with names escaped so that it is safe to show as HTML."""
-    return partner_kpis(spark, data_dir).select(*KPI_KEY, digest_text(escape_names=True).alias("message"))
+    """The message of every vendor, idle or not, exactly as it would be sent."""
+    return partner_kpis(spark, data_dir).select(*KPI_KEY, digest_text().alias("message"))
 
 
 def company_messages(spark: SparkSession, data_dir: str) -> DataFrame:

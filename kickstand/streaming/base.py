@@ -33,12 +33,13 @@ def holds_batch(stored: DataFrame, batch_id: int) -> bool:
 class StreamJob(ABC):
     """A streaming query together with the tables it maintains, all under one `location`.
 
+    The tables are a job's only state, so no row is ever too late and nothing grows in a state store.
+
     Spark replays the batch that a stop interrupted. So `absorb` must leave the same tables when it is given a batch
     a second time, even after getting half-way through it.
     """
 
     feeds: ClassVar[tuple[str, ...]]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, location: str, tables: Tables | None = None) -> None:
         """`tables` holds the inputs that are not streamed, for the jobs that have any."""
@@ -64,8 +65,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.location}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.location}/checkpoint")
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
             .start()
@@ -79,7 +79,6 @@ class StreamJob(ABC):
         return PartitionedTable(self.spark, f"{self.location}/{name}", schema, partition_column)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Writing the batch down runs its stateful operators once. Reading it in the job's own session brings back
-        # adaptive execution, which Spark turns off in a stateful stream's.
+        # A batch is read several times, so it is filtered once and written down.
         with scratch_scope():
             self.absorb(materialize(batch, self.spark), batch_id)

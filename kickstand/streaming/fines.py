@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
-from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import DayRange, as_instant, as_wall_clock, first_open_day, local_day, local_time
+from kickstand.functions.clock import ONE_DAY, DayRange, first_open_day, local_day, local_time
 from kickstand.functions.money import MONEY, covered_by_bonus, credit, debit, money_sum
 from kickstand.operators.frames import distinct_values
-from kickstand.plans.fines.report import REPORT_SCHEMA, attribute_fines, latest_of_day, summarize
+from kickstand.plans.fines.report import REPORT_SCHEMA, counted_fines, latest_of_day, place_fines, summarize
 from kickstand.plans.fines.selection import is_charge, is_fine
+from kickstand.plans.riders.rides import in_known_cities
 from kickstand.sources.schemas import SCHEMAS
+from kickstand.sources.scratch import materialize
 from kickstand.sources.tables import PartitionedTable
 from kickstand.sources.warehouse import Tables
 from kickstand.streaming.base import StreamJob
+from kickstand.streaming.ride_index import RideIndex
 
 
 class FineReportStream(StreamJob):
@@ -41,6 +42,10 @@ class FineReportStream(StreamJob):
     def report(self) -> PartitionedTable:
         return self.table("report", REPORT_SCHEMA, "Date")
 
+    @cached_property
+    def ride_index(self) -> RideIndex:
+        return RideIndex(self.spark, f"{self.location}/ride_index")
+
     def prepare(self, streams: Tables) -> DataFrame:
         return streams["payments"].where(is_fine())
 
@@ -48,7 +53,10 @@ class FineReportStream(StreamJob):
         days = distinct_values(batch, local_day("created_utc"))
         if not days:
             return
-        arrived = attribute_fines(ChainMap({"payments": batch}, self.tables), DayRange.spanning(days))
+        rides = in_known_cities(self.tables["rides"], self.tables["locations"])
+        self.ride_index.catch_up(rides)
+        fines = materialize(counted_fines(batch, self.tables["orgs"]))
+        arrived = place_fines(fines, self.ride_index.rides_for(fines, rides, DayRange.spanning(days)))
         self.counted.recover()
         self.counted.replace(latest_of_day(self.counted.read(days).unionByName(arrived)))
         self.report.replace(summarize(self.counted.read(days), self.tables), days)
@@ -87,32 +95,18 @@ class LateFineRouting(StreamJob):
         return daily(self.on_time, "on_time").join(daily(self.late, "late"), "local_day", "full").fillna(0)
 
 
-class WindowedFineJob(StreamJob):
-    """A windowed aggregate over fines, held in Spark's state store, whose changed rows are merged into a table.
-
-    By default every fine counts however late it comes, and so state is never dropped. With a `horizon`, state older
-    than that is dropped, and with it any fine that arrives later still.
-    """
+class HourlyFineTotals(StreamJob):
+    """Fine totals per local hour and vendor. Fines are stored by day, and a batch's days are totalled again."""
 
     feeds = ("payments",)
-    output_mode = "update"
-
-    def __init__(
-        self, spark: SparkSession, location: str, tables: Tables | None = None, horizon: timedelta | None = None
-    ) -> None:
-        super().__init__(spark, location, tables)
-        self.horizon = horizon
 
-    def once(self, fines: DataFrame, event_time: Column) -> DataFrame:
-        """Each fine once across all batches, with the `event_time` to window it by."""
-        timed = fines.withColumn("event_time", as_instant(event_time))
-        if self.horizon is not None:
-            timed = timed.withWatermark("event_time", f"{self.horizon.total_seconds():.0f} seconds")
-        return timed.dropDuplicates(["payment_id", "event_time"])
-
-
-class HourlyFineTotals(WindowedFineJob):
-    """Fine totals per local hour and vendor."""
+    @cached_property
+    def fines(self) -> PartitionedTable:
+        schema = f"""
+            payment_id bigint, local_time timestamp_ntz, vendor_code string,
+            fine {MONEY}, gmv {MONEY}, compensation {MONEY}, local_day date
+        """
+        return self.table("fines", schema, "local_day")
 
     @cached_property
     def totals(self) -> PartitionedTable:
@@ -123,25 +117,33 @@ class HourlyFineTotals(WindowedFineJob):
         return self.table("hourly_totals", schema, "local_day")
 
     def prepare(self, streams: Tables) -> DataFrame:
-        fines = self.once(streams["payments"].where(is_fine()), local_time("created_utc"))
-        hours = fines.groupBy(F.window("event_time", "1 hour"), "vendor_code").agg(
-            F.count("*").alias("fines"),
-            money_sum(debit()).alias("fine"),
-            money_sum(covered_by_bonus()).alias("gmv"),
-            money_sum(credit()).alias("compensation"),
-        )
-        start = as_wall_clock("window.start")
-        return hours.withColumns({"hour_start": start, "local_day": start.cast("date")}).drop("window")
+        times = {"local_time": local_time("created_utc"), "local_day": local_day("created_utc")}
+        amounts = {"fine": debit(), "gmv": covered_by_bonus(), "compensation": credit()}
+        return streams["payments"].where(is_fine()).withColumns(times | amounts).select(*self.fines.schema.names)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.merge(batch, ["hour_start", "vendor_code"])
+        days = self.fines.insert_missing(batch.distinct(), ["payment_id"])
+        hours = self.fines.read(days).groupBy("local_day", F.window("local_time", "1 hour"), "vendor_code")
+        sums = (money_sum(name).alias(name) for name in ("fine", "gmv", "compensation"))
+        totals = hours.agg(F.count("*").alias("fines"), *sums)
+        self.totals.replace(totals.withColumn("hour_start", F.col("window.start")))
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("local_day")
 
 
-class FineBurstAlerts(WindowedFineJob):
-    """Accounts charged more than once within an hour. These may be double charges, which the daily report hides."""
+class FineBurstAlerts(StreamJob):
+    """Accounts charged more than once within an hour. These may be double charges, which the daily report hides.
+
+    Charges are stored by day. A batch works out again the windows that start on its days or reach into them.
+    """
+
+    feeds = ("payments",)
+
+    @cached_property
+    def charges(self) -> PartitionedTable:
+        schema = f"payment_id bigint, account_id bigint, created_utc timestamp_ntz, debit {MONEY}, utc_day date"
+        return self.table("charges", schema, "utc_day")
 
     @cached_property
     def alerts(self) -> PartitionedTable:
@@ -151,16 +153,20 @@ class FineBurstAlerts(WindowedFineJob):
         return self.table("alerts", schema, "utc_day")
 
     def prepare(self, streams: Tables) -> DataFrame:
-        charged = self.once(streams["payments"].where(is_charge()).dropna(subset="account_id"), F.col("created_utc"))
-        hours = charged.groupBy("account_id", F.window("event_time", "60 minutes", "15 minutes")).agg(
-            F.count("*").alias("charges"), money_sum(debit()).alias("fine"), F.max(debit()).alias("largest")
-        )
-        start = as_wall_clock("window.start")
-        bursts = hours.where(F.col("charges") >= 2)
-        return bursts.withColumns({"window_start": start, "utc_day": start.cast("date")}).drop("window")
+        charged = streams["payments"].where(is_charge()).dropna(subset="account_id")
+        dated = charged.withColumns({"debit": debit(), "utc_day": F.col("created_utc").cast("date")})
+        return dated.select(*self.charges.schema.names)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.merge(batch, ["account_id", "window_start"])
+        self.charges.insert_missing(batch.distinct(), ["payment_id"])
+        hour, start_day = F.window("created_utc", "60 minutes", "15 minutes"), F.col("window.start").cast("date")
+        days = distinct_values(batch.select(hour), start_day)
+        in_reach = self.charges.read([*days, *(day + ONE_DAY for day in days)])
+        hours = in_reach.groupBy("account_id", hour).agg(
+            F.count("*").alias("charges"), money_sum("debit").alias("fine"), F.max("debit").alias("largest")
+        )
+        bursts = hours.where((F.col("charges") >= 2) & start_day.isin(days))
+        self.alerts.replace(bursts.withColumns({"window_start": F.col("window.start"), "utc_day": start_day}))
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("utc_day")

@@ -17,35 +17,49 @@ from kickstand.sources.scratch import materialize
 from kickstand.sources.tables import PartitionedTable
 from kickstand.sources.warehouse import Tables
 from kickstand.streaming.base import StreamJob, holds_batch
+from kickstand.streaming.ride_index import account_bucket
 
-# Part of the lookup table's layout: changing it needs a new location.
-ACCOUNT_BUCKETS = 16
 SESSION_GAP = timedelta(minutes=30)
+# A bucket's updates are not worth folding in while they are smaller than this.
+MIN_COMPACTED_BYTES = 1 << 20
 
 
 class LatestRides(StreamJob):
-    """A lookup table of each account's latest ride in a known city. Needs `locations` in `tables`."""
+    """A lookup table of each account's latest ride in a known city. Needs `locations` in `tables`.
+
+    A batch only appends an update for each of its accounts, and reading takes the latest. A bucket's updates are
+    folded in once they are as large as the bucket, so that over time a row is rewritten a constant number of times.
+    """
 
     feeds = ("rides",)
+    _SCHEMA = "account_id bigint, ride_id bigint, ride_utc timestamp_ntz, city_id bigint, city string, bucket int"
 
     @cached_property
-    def latest(self) -> PartitionedTable:
-        schema = "account_id bigint, ride_id bigint, ride_utc timestamp_ntz, city_id bigint, city string, bucket int"
-        return self.table("latest_rides", schema, "bucket")
+    def compacted(self) -> PartitionedTable:
+        return self.table("latest_rides", self._SCHEMA, "bucket")
+
+    @cached_property
+    def updates(self) -> PartitionedTable:
+        return self.table("updates", self._SCHEMA, "bucket")
 
     def prepare(self, streams: Tables) -> DataFrame:
-        bucket = F.pmod(F.hash("account_id"), F.lit(ACCOUNT_BUCKETS))
         rides = streams["rides"].dropna(subset="account_id").withColumnRenamed("created_utc", "ride_utc")
-        return rides.select("account_id", *RIDE_ORDER, bucket.alias("bucket"))
+        return rides.select("account_id", *RIDE_ORDER, account_bucket())
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.latest.recover()
-        stored = self.latest.read(distinct_values(batch, "bucket"))
         arrived = lookup(batch, self.tables["locations"], "city_id")
-        self.latest.replace(latest_per_key(stored.unionByName(arrived), ["account_id"], RIDE_ORDER))
+        self.updates.append(latest_per_key(arrived, ["account_id"], RIDE_ORDER))
+        self.compacted.recover()
+        limits = {bucket: max(size, MIN_COMPACTED_BYTES) for bucket, size in self.compacted.sizes().items()}
+        if due := [b for b, size in self.updates.sizes().items() if size >= limits.get(b, MIN_COMPACTED_BYTES)]:
+            self.compacted.replace(self._latest(due))
+            self.updates.replace(self.updates.read([]), due)
 
     def result(self) -> DataFrame:
-        return self.latest.read().drop("bucket")
+        return self._latest().drop("bucket")
+
+    def _latest(self, buckets: list[str] | None = None) -> DataFrame:
+        return latest_per_key(self.compacted.read(buckets).union(self.updates.read(buckets)), ["account_id"], RIDE_ORDER)
 
 
 class RideSessions(StreamJob):

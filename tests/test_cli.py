@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from kickstand.cli import main
@@ -31,6 +33,13 @@ def test_a_day_without_fines_ends_with_an_error_status(run, tmp_path, caplog):
     assert "2024-09-10 has no rows" in caplog.text
 
 
+def test_fine_daily_can_write_one_guarded_day_to_the_history(spark, run, tmp_path, capsys):
+    days = ("2024-11-15", "2024-09-10", "2024-11-15")
+    assert [run(f"fine-daily --history --day {day} --location {tmp_path}") for day in days] == [0, 1, 0]
+    assert capsys.readouterr().out.split() == ["appended", "present"]
+    assert open_history(spark, str(tmp_path)).partitions() == {"2024-11-15"}
+
+
 def test_backfill_includes_both_ends_of_its_range(spark, run, tmp_path):
     assert run(f"fine-backfill --from 2024-09-30 --to 2024-10-01 --every-fine --location {tmp_path}") == 0
     assert open_history(spark, str(tmp_path)).partitions() == {"2024-09-30", "2024-10-01"}
@@ -44,6 +53,30 @@ def test_digest_reads_the_directory_from_csv(spark, run, tmp_path):
     assert rows_of(messages.select("company", "chat_id").distinct()) == [("Co_1", -88)]
 
 
+def test_digest_from_facts_takes_a_sheet_without_row_numbers(spark, run, tmp_path):
+    (tmp_path / "a.csv").write_text('ChatId,Note,in bot,CompanyName\n-1,"a\nb",1,Co_1\n-2,,1,Co_1\n')
+    (tmp_path / "b.csv").write_text("company,in_bot,chatid,chat_id\nCo_1,1.0,x,-3\nCo_1,0,x,-4\n")
+    assert run(f"digest-from-facts --from 2024-11-15 --to 2024-11-15 --directory {tmp_path} --location {tmp_path}/job") == 0
+    messages = open_outbox(spark, f"{tmp_path}/job/outbox").read()
+    assert rows_of(messages.select("company", "chat_id").distinct()) == [("Co_1", -3)]
+
+    assert main(["check-directory", "--directory", str(tmp_path), "--output", f"{tmp_path}/rows"], spark) == 0
+    outcomes = spark.read.parquet(f"{tmp_path}/rows").select("row_no", "chat_id", "outcome")
+    assert rows_of(outcomes) == [(1, -1, "superseded"), (2, -2, "superseded"), (3, -3, "used"), (4, -4, "disabled")]
+    assert main(["check-directory", "--directory", str(tmp_path), "--chat-column", "chat_id_test"], spark) == 1
+
+
+def test_run_sql_binds_the_day_and_the_types(spark, run, tmp_path):
+    (tmp_path / "kinds.sql").write_text("""
+        SELECT DISTINCT dt, company_type, size(:company_types) FROM {oper_metrics}
+        WHERE dt >= :start_day AND dt < :end_day AND company_type in (:company_types) AND company RLIKE '.{2}'
+    """)
+    for types in ("Franchise Own Agent", "Franchise none"):
+        assert run(f"run-sql {tmp_path}/kinds.sql --company-types {types} --day 2024-09-26 --location {tmp_path}") == 0
+    day = date(2024, 9, 26)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/kinds")) == [(day, "Franchise", 2, day)]
+
+
 def test_query_writes_its_result(spark, run, awkward_dir, tmp_path):
     assert run(f"query partner_kpis --from 2024-11-01 --output {tmp_path}/out") == 0
     expected = expand("SELECT * FROM $partner_kpis WHERE dt >= '2024-11-01'")

@@ -59,11 +59,18 @@ def test_month_periods(spark, name, anchor, first, last):
     assert evaluate(spark, F.array(*period).cast("array<string>"), [anchor]) == [[first, last]]
 
 
-def test_instants_survive_an_hour_that_the_session_zone_skips(spark):
-    skipped = datetime(2024, 10, 6, 2, 30, 0, 1)
-    assert evaluate(spark, clock.as_wall_clock(clock.as_instant("x")), [skipped], "timestamp_ntz") == [skipped]
-    since_epoch = (skipped - datetime(1970, 1, 1)) // timedelta(microseconds=1)
-    assert evaluate(spark, F.unix_micros(clock.as_instant("x")), [skipped], "timestamp_ntz") == [since_epoch]
+def test_durations_ignore_an_hour_that_the_session_zone_skips(spark):
+    since = F.lit("2024-10-06 01:30").cast("timestamp_ntz")
+    assert evaluate(spark, clock.ticks_between(since, "x"), [datetime(2024, 10, 6, 3, 30, 0, 1)], "timestamp_ntz") == [
+        timedelta(hours=2) // clock.TICK + 1
+    ]
+
+
+def test_numbers_of_any_length_are_read_if_they_fit(spark):
+    amounts = ["0" * 50 + "7,005", "9" * 26 + ",994", "9" * 26 + ",995", "9" * 500]
+    assert evaluate(spark, numbers.parse_amount("x", None), amounts) == [Decimal("7.01"), Decimal("9" * 26 + ".99"), None, None]
+    counts = [f"{-(2**63)},0", str(2**63), "0" * 50 + "7"]
+    assert evaluate(spark, numbers.parse_count("x", None), counts) == [-(2**63), None, 7]
 
 
 def test_bonus_covers_at_most_the_debit_and_keeps_a_negative_one(spark):

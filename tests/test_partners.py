@@ -10,7 +10,7 @@ from kickstand.sources.files import StoragePath
 from kickstand.sources.warehouse import Warehouse
 from tests.compare import rows_of
 from tests.harness import files_under, plan_of, stopped_at
-from tests.rows import DAY, document, metric, payment, recipient, ride, sale, table, tables
+from tests.rows import DAY, change, document, fare_of, metric, payment, recipient, sale, table, tables
 
 NEXT_DAY = date(2024, 1, 3)
 
@@ -132,6 +132,15 @@ def test_merging_a_month_of_owners_again_changes_nothing(spark, tmp_path):
     ]
 
 
+def test_a_late_row_counts_when_its_month_is_merged_again(spark, tmp_path):
+    rows = [metric(dt=day, company="A") for day in (date(2024, 1, 1), date(2024, 1, 3), date(2024, 2, 1))]
+    for month in (1, 2):
+        ownership.merge_month(table(spark, "oper_metrics", rows), date(2024, month, 1), str(tmp_path))
+    with_late_row = table(spark, "oper_metrics", [*rows, metric(company="B")])
+    periods = rows_of(ownership.merge_month(with_late_row, DAY, str(tmp_path)))
+    assert len(periods) == 3 and periods == rows_of(ownership.ownership_periods(with_late_row))
+
+
 def test_partner_groups_follow_chains_but_never_mix_kinds(spark):
     vendors = [("b", "X", None), ("a", "Z", "d1"), ("c", None, "d2")]
     vendors += [("d", "7", "d3"), ("X", None, "d4"), ("e", "T", None)]
@@ -146,11 +155,22 @@ def test_partner_groups_follow_chains_but_never_mix_kinds(spark):
     assert rows_of(groups) == [("X", "X", 1), ("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)]
 
 
-def test_the_derived_fleet_is_the_most_rides_under_way_at_once(spark):
-    trips = [(1, "08:00", "08:20"), (2, "08:10", "08:30"), (1, "08:20", "08:40")]
-    rides = [ride(start, account_id=account) for account, start, _ in trips]
-    payments = [payment(end, 50, account_id=account, comment_text="Оплата поездки") for account, _, end in trips]
-    payments += [payments[0], payment("09:00", 300), payment("19:00", 70, comment_text=None)]
-    warehouse = tables(spark, payments=payments, rides=rides)
-    derived = facts.derive_metrics(warehouse["payments"], warehouse["rides"], warehouse["orgs"], DayRange.single(DAY))
-    assert rows_of(derived) == [(DAY, "Co_1", "V_1", 2, 2, 3, 150, 150, 0)]
+def test_a_stopped_digest_from_facts_replaces_its_own_day_only(spark, tmp_path):
+    fares = [payment("09:00"), payment("2024-01-03 09:00")]
+    warehouse = tables(
+        spark,
+        payments=fares,
+        payment_details=list(map(fare_of, fares)),
+        vehicle_states=[change("2020-01-01 00:00", "available")],
+        companies=[{"company": "Co_1", "company_type": "Franchise"}],
+        chat_directory=[recipient(1, -1), recipient(2, -2, company="Silent")],
+    )
+    job = facts.DigestFromFacts(spark, str(tmp_path))
+    job.run(warehouse)
+    messages = rows_of(job.outbox.read())
+    other_day = {file: time for file, time in files_under(tmp_path).items() if f"dt={DAY}" in file.parts}
+    with stopped_at(StoragePath, "move_to", call=3):
+        job.run(warehouse, DayRange.single(NEXT_DAY))
+    assert rows_of(job.run(warehouse, DayRange.single(NEXT_DAY))) == [(NEXT_DAY, "Silent", -2)]
+    assert rows_of(job.outbox.read()) == messages and ["Общий парк: <b>1</b>" in row[-1] for row in messages] == [True] * 2
+    assert len(other_day) == 2 and other_day.items() < files_under(tmp_path).items()

@@ -1,26 +1,26 @@
 """Each job gets its rows out of order and repeated, and is stopped in the middle of a batch."""
 
-from datetime import timedelta
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kickstand.session import STREAMING_SETTINGS
+from kickstand.functions.clock import DayRange
 from kickstand.sources.files import OwnFolder
+from kickstand.streaming import ride_index
 from kickstand.streaming.fines import FineBurstAlerts, FineReportStream, HourlyFineTotals, LateFineRouting
 from kickstand.streaming.partners import PartnerKpiStream
 from kickstand.streaming.rides import FineRideAttribution, LatestRides, RideSessions
+from kickstand.streaming.vehicles import VehicleOutages
 from tests.compare import rows_of
-from tests.harness import raising_at, session_settings
-from tests.rows import DAY, DEFAULT_ROWS, at, metric, payment, ride, sale, table, tables
+from tests.harness import files_under, raising_at
+from tests.rows import DAY, DEFAULT_ROWS, at, change, metric, payment, ride, sale, table, tables
 
 
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Land rows and run a job from its checkpoint. With `stop_after`, it first dies after that many table changes."""
 
-    def run(job_type, static=None, stop_after=None, options=None, **feeds):
-        job = job_type(spark, f"{tmp_path}/job", tables(spark, **(static or {})), **(options or {}))
+    def run(job_type, static=None, stop_after=None, **feeds):
+        job = job_type(spark, f"{tmp_path}/job", tables(spark, **(static or {})))
         for name in job.feeds:
             table(spark, name, feeds.get(name, [])).coalesce(1).write.parquet(f"{tmp_path}/in/{name}", mode="append")
         if stop_after:
@@ -30,8 +30,7 @@ def deliver(spark, tmp_path):
         job.catch_up(f"{tmp_path}/in")
         return job.result()
 
-    with session_settings(spark, STREAMING_SETTINGS):
-        yield run
+    return run
 
 
 def test_a_later_fine_replaces_the_counted_one_and_can_empty_a_day(deliver):
@@ -58,11 +57,44 @@ def test_hourly_totals_count_each_fine_once_however_late(deliver):
     ]
 
 
-def test_a_horizon_gives_up_only_the_fines_beyond_it(deliver):
-    options = {"horizon": timedelta(days=15)}
-    deliver(HourlyFineTotals, options=options, payments=[payment("09:00", 1), payment("2024-03-01 09:00", 2)])
-    totals = deliver(HourlyFineTotals, options=options, payments=[payment("09:00", 4), payment("2024-02-20 09:00", 8)])
-    assert [row[3] for row in rows_of(totals)] == [1, 8, 2]
+@pytest.mark.parametrize("job_type", [FineReportStream, HourlyFineTotals, FineBurstAlerts, LatestRides, VehicleOutages])
+def test_a_batch_of_one_row_leaves_unrelated_files_untouched(deliver, tmp_path, job_type):
+    def rows(time: str) -> dict:
+        return {"payments": [payment(time)], "rides": [ride(time)], "vehicle_states": [change(time, "repair")]}
+
+    static, first = {"rides": [ride("08:00")]}, rows("09:00")
+    first["payments"] += [payment("09:01")]
+    first["vehicle_states"] += [change("10:00", "available")]
+    deliver(job_type, static, **first)
+    before = files_under(tmp_path / "job")
+    deliver(job_type, static, **rows("2024-03-01 09:00"))
+    assert before and before.items() < files_under(tmp_path / "job").items()
+
+
+@pytest.mark.parametrize("named_accounts", [0, 10])
+def test_only_accounts_without_a_recent_ride_are_looked_up_in_the_index(spark, tmp_path, monkeypatch, named_accounts):
+    monkeypatch.setattr(ride_index, "MAX_NAMED_ACCOUNTS", named_accounts)
+    old = [ride("2020-01-01 08:00", account_id=account) for account in (1, 2, 3)]
+    rides = table(spark, "rides", [*old, ride("2021-01-01 08:00", 2, account_id=2), ride("08:00", 2)])
+    index = ride_index.RideIndex(spark, str(tmp_path))
+    for loaded in (table(spark, "rides", old), rides, rides):
+        index.catch_up(loaded)
+    fines = table(spark, "payments", [payment("09:00", account_id=account) for account in (1, 2)])
+    found = index.rides_for(fines, rides, DayRange.single(DAY))
+    assert rows_of(found.select("account_id", "city_id")) == [(1, 2), (2, 1), (2, 2)]
+
+
+@pytest.mark.parametrize("stop_after", [1, 2])
+def test_late_changes_split_an_outage_and_move_its_start(deliver, stop_after):
+    first = [change("09:00", "repair"), change("2024-01-05 09:00", "discharged"), change("2024-01-09 09:00", "discharged")]
+    deliver(VehicleOutages, vehicle_states=first)
+    outages = deliver(VehicleOutages, stop_after=stop_after, vehicle_states=[change("2024-01-07 09:00", None), first[2]])
+    assert rows_of(outages.select("down_utc", "up_utc", "changes", "needed_repair")) == [
+        (at("09:00"), at("2024-01-07 09:00"), 2, True),
+        (at("2024-01-09 09:00"), None, 1, False),
+    ]
+    outages = deliver(VehicleOutages, vehicle_states=[change("2024-01-01 09:00", "discharged", vendor_code="V_2")])
+    assert rows_of(outages.select("vendor_code", "changes")) == [("V_1", 1), ("V_2", 3)]
 
 
 def test_a_burst_is_found_across_batches(deliver):
@@ -90,10 +122,13 @@ def test_a_ride_that_arrives_after_its_fine_corrects_it(deliver):
     assert rows_of(attributed.select("account_id", "city")) == [(None, None), (1, "A"), (2, None), (3, "B")]
 
 
-def test_an_older_ride_never_replaces_a_newer_one(deliver):
+@pytest.mark.parametrize(("compacted_bytes", "stop_after"), [(10**9, 1), (1, 2)], ids=["appended", "compacted"])
+def test_an_older_ride_never_replaces_a_newer_one(deliver, monkeypatch, tmp_path, compacted_bytes, stop_after):
+    monkeypatch.setattr("kickstand.streaming.rides.MIN_COMPACTED_BYTES", compacted_bytes)
     deliver(LatestRides, rides=[ride("09:00", 1, account_id=account) for account in (1, 2, 3, None)])
     rides = [ride("08:00", 2, account_id=1), ride("10:00", 99, account_id=1), ride("09:00", 2, account_id=2)]
-    latest = deliver(LatestRides, stop_after=1, rides=rides)
+    latest = deliver(LatestRides, stop_after=stop_after, rides=rides)
+    assert bool(files_under(tmp_path / "job/latest_rides")) == (compacted_bytes == 1)
     assert rows_of(latest.select("account_id", "city")) == [(1, "A"), (2, "B"), (3, "A")]
 
 
