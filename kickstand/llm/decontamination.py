@@ -111,7 +111,7 @@ class PositionalIndex:
         possible = sized.groupBy("phrase_id").agg(ranked).where(F.col("ranked")[0]["count"].isNotNull())
         # A phrase with too few words uses its rarest again.
         chosen = [F.coalesce(F.get("ranked", rank), F.get("ranked", 0)) for rank in range(INTERSECTED_LISTS)]
-        columns = (term[part].alias(f"{part}_{rank}") for rank, term in enumerate(chosen) for part in ("term", "offset"))
+        columns = (term[part].alias(f"{part}_{n}") for n, term in enumerate(chosen) for part in ("term", "offset"))
         return settle(possible.select("phrase_id", *columns))
 
     def _intersect(self, rarest: DataFrame, slop: int) -> DataFrame:

@@ -95,8 +95,8 @@ def _norm(vector: Column) -> Column:
 def _verified_pairs(points: DataFrame, search: Search) -> DataFrame:
     """Links (`point`, `other`) from all passes. A row that is `in_crowd` marks its point, and only connects the two."""
     passes = search.passes(points.count())
-    ranks = _ranks(points, passes, search.seed).groupBy("point").agg(F.collect_list(F.struct("pass", "rank")).alias("at"))
-    ranked = settle(points.join(ranks, "point"))
+    ranks = _ranks(points, passes, search.seed).groupBy("point")
+    ranked = settle(points.join(ranks.agg(F.collect_list(F.struct("pass", "rank")).alias("at")), "point"))
     placed = ranked.select("point", "embedding", "norm", F.inline("at"))
     # A block also gets the window of vectors that follows it.
     own, previous = (F.floor((F.col("rank") - back) / BLOCK) for back in (0, search.window))
@@ -194,7 +194,8 @@ def _crowd_links(members: DataFrame, threshold: float) -> DataFrame:
     members = members.withColumn("unit", F.transform("embedding", lambda value: value / F.col("norm")))
     axes = members.select("component", F.posexplode("unit").alias("axis", "value"))
     sums = axes.groupBy("component", "axis").agg(F.sum("value").alias("value"))
-    means = sums.groupBy("component").agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("mean"))
+    in_axis_order = F.sort_array(F.collect_list(F.struct("axis", "value")))
+    means = sums.groupBy("component").agg(in_axis_order["value"].alias("mean"))
     products = F.zip_with("unit", "mean", lambda left, right: left * right)
     cosine = F.try_divide(F.aggregate(products, F.lit(0.0), lambda so_far, each: so_far + each), _norm(F.col("mean")))
     # The margin leaves to the comparison whatever rounding could decide.

@@ -52,8 +52,9 @@ def fit_labeller(pages: DataFrame, training: Training = DEFAULT_TRAINING) -> Lab
     layouts are filled with made-up words.
     """
     share = min(1.0, 4 * training.sample_pages / max(pages.count(), 1))
-    drawn = pages.select(F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 40)).alias("lot"), F.col("html").cast("binary"))
-    eligible = drawn.where((F.col("lot") < share * (1 << 40)) & (F.length("html") <= training.largest_page_bytes))
+    lot = F.xxhash64("page_id", "url") / 2.0**64 + 0.5
+    drawn = pages.select(lot.alias("lot"), F.col("html").cast("binary"))
+    eligible = drawn.where((F.col("lot") <= share) & (F.length("html") <= training.largest_page_bytes))
     sample = eligible.orderBy("lot", "html").limit(training.sample_pages).collect()
     return labeller_from([page.html.decode(errors="replace") for page in sample], training)
 

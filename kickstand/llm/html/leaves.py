@@ -107,7 +107,8 @@ class _OpenElements:
 def parse_leaves(html: str) -> list[Leaf]:
     """The visible text of a page in order, with character references decoded. A line break is white space."""
     leaves: list[Leaf] = []
-    elements, block = _OpenElements(), 0
+    pieces: list[list[str]] = []
+    elements, block, space = _OpenElements(), 0, ""
     parts = [None, None, None, *_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))]
     for written, attributes, text in zip(parts[1::4], parts[2::4], parts[3::4], strict=True):
         if written:
@@ -124,10 +125,15 @@ def parse_leaves(html: str) -> list[Leaf]:
         text = unescape(text)
         linked, path = len(text) if path & _IN_LINK else 0, path & ~_IN_LINK
         if leaves and leaves[-1].block == block and leaves[-1].path == path:
-            leaves[-1].text += text
+            pieces[-1].append(space + text)
             leaves[-1].link_characters += linked
         elif text.strip():
-            leaves.append(Leaf(text, path, block, linked))
+            pieces.append([space + text])
+            leaves.append(Leaf("", path, block, linked))
+        # White space alone makes no leaf, but still parts the words around it.
+        space = " " if text.isspace() else ""
+    for leaf, own in zip(leaves, pieces, strict=True):
+        leaf.text = "".join(own)
     return leaves
 
 
@@ -152,7 +158,7 @@ def _own_bits(tag: str, attributes: str) -> int:
 
 
 def leaf_vectors(leaves: Sequence[Leaf]) -> np.ndarray:
-    """A row per leaf: its tag path, the shares of its hashed words, its length, its share of links and its last mark."""
+    """A row per leaf: its tag path, the shares of its hashed words, and its length, link share and last mark."""
     paths = np.array([leaf.path for leaf in leaves], dtype="<u8")
     bits = np.unpackbits(paths.view(np.uint8).reshape(-1, 8), axis=1, count=_PATH_WIDTH, bitorder="little")
     words = split_words(pa.array([leaf.text for leaf in leaves], pa.string()))

@@ -142,7 +142,7 @@ class PieceModel:
 
 
 class _Automaton:
-    """An Aho-Corasick automaton. `longest[node]` is the longest piece that ends there, and `shorter[piece]` the next."""
+    """Aho-Corasick. `longest[node]` is the longest piece that ends there, and `shorter[piece]` its output link."""
 
     def __init__(self, numbers: dict[str, int], size: int) -> None:
         self.children: list[dict[str, int]] = [{}]

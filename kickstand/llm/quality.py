@@ -97,7 +97,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, kernel: Kernel = DEFAULT_KER
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = KEEP_THRESHOLD) -> DataFrame:
-    """The rows whose text, null counting as empty, scores at least `threshold`. Columns and repeats stay as they are."""
+    """The rows whose text, null counting as empty, scores at least `threshold`. Columns and repeats are kept."""
     score = text_function(docs.sparkSession, lambda texts: pa.array(model.predict(text_statistics(texts))), "double")
     return docs.where(score("text") >= threshold)
 

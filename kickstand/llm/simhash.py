@@ -7,7 +7,7 @@ segments and their one-wildcard variants finds every link, with keys twice as lo
 
 from __future__ import annotations
 
-from itertools import pairwise, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -69,8 +69,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     if not 0 <= max_distance < BITS // 2:
         raise ValueError(f"max_distance must be from 0 to {BITS // 2 - 1}")
     count = max_distance // 2 + 1
-    bounds = pairwise(BITS * place // count for place in range(count + 1))
-    segments = fingerprints.select("fingerprint", F.explode(_masks([range(*bound) for bound in bounds])).alias("segment"))
+    masks = _masks([range(BITS * place // count, BITS * (place + 1) // count) for place in range(count)])
+    segments = fingerprints.select("fingerprint", F.explode(masks).alias("segment"))
     signatures = _split_crowds(_variants(segments), segments, max_distance)
 
     # A wildcard is only needed between fingerprints that differ in its bit, so each variant goes to one side.
@@ -128,4 +128,5 @@ def _split_crowds(signatures: DataFrame, segments: DataFrame, max_distance: int)
     combs = _masks([range(first, BITS, max_distance + 1) for first in range(max_distance + 1)])
     marked = lookup(signatures, marks, "signature", "left")
     combed = marked.withColumn("comb", F.explode(F.when(F.col("is_crowded"), combs).otherwise(_masks([range(0)]))))
-    return combed.withColumn("signature", F.xxhash64("signature", "comb", F.col("fingerprint").bitwiseAND(F.col("comb"))))
+    added_bits = F.col("fingerprint").bitwiseAND(F.col("comb"))
+    return combed.withColumn("signature", F.xxhash64("signature", "comb", added_bits))

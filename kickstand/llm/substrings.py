@@ -175,7 +175,8 @@ def _read(words: Words, origins: np.ndarray, counts: np.ndarray, direction: int)
 
 def _extend(seeds: DataFrame) -> DataFrame:
     """How far each later seed agrees with the earliest one. Only a seed that disagrees somewhere keeps its words."""
-    earliest = seeds.where("is_earliest").select("anchor", F.struct("doc_id", "place", "before", "onward").alias("source"))
+    source = F.struct("doc_id", "place", "before", "onward").alias("source")
+    earliest = seeds.where("is_earliest").select("anchor", source)
     pairs = lookup(seeds.where(~F.col("is_earliest")), earliest, "anchor")
     place = F.col("place")
     grown = pairs.withColumns(

@@ -62,7 +62,7 @@ class DamagedArchiveError(ValueError):
 
 
 def write_archives(pages: DataFrame, folder: str, crawled_at: datetime, min_revisit_bytes: int = 0) -> DataFrame:
-    """Write a record for each page (`page_id`, `url`, `html`) to a new folder. Returns each `archive` and its `records`.
+    """Write a record per page (`page_id`, `url`, `html`) to a new folder. Returns each `archive` and its `records`.
 
     Each partition becomes an archive that is one gzip stream, which is the smallest form. Among equal payloads of at
     least `min_revisit_bytes`, the page with the greatest id is the response and the others are revisits of it.
@@ -71,7 +71,7 @@ def write_archives(pages: DataFrame, folder: str, crawled_at: datetime, min_revi
     that share an id the greatest `html` counts. No pages give no archives. Other columns are not read.
     """
     _make_folder(pages.sparkSession, folder)
-    pages = one_row_per_id(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")), "page_id", "html")
+    pages = one_row_per_id(pages.select("page_id", "url", "html").fillna("", ["html"]), "page_id", "html")
     large = pages.where(F.octet_length("html") >= min_revisit_bytes)
     digests = settle(large.select("page_id", F.unhex(F.sha2("html", 256)).alias("digest")))
     groups = digests.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
@@ -276,7 +276,9 @@ def _make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(location, safe="/:@")) if urlsplit(location).scheme else (LocalFileSystem(), location)
+    if urlsplit(location).scheme:
+        return FileSystem.from_uri(quote(location, safe="/:@"))
+    return LocalFileSystem(), location
 
 
 @contextmanager

@@ -91,7 +91,9 @@ def matches(texts: Texts, items: Iterable[tuple], size: int = 10, slop: int = 0)
 def vector_groups(vectors: Mapping[int, list | None], threshold: float = 0.95) -> list[tuple[int, int, int]]:
     """Each id with its number of links and its component."""
     arrays = {vec_id: np.array(vector or [], dtype=np.float32).astype(float) for vec_id, vector in vectors.items()}
-    units = {vec_id: each / np.linalg.norm(each) for vec_id, each in arrays.items() if np.isfinite(each).all() and each.any()}
+    units = {
+        vec_id: each / np.linalg.norm(each) for vec_id, each in arrays.items() if np.isfinite(each).all() and each.any()
+    }
     links = []
     for length in set(map(len, units.values())):
         ids = np.array([vec_id for vec_id, unit in units.items() if len(unit) == length])

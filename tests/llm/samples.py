@@ -38,7 +38,9 @@ def pages(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def read_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def prose(seed: int, words: int) -> str:

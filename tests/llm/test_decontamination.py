@@ -37,7 +37,9 @@ def test_phrase_and_proximity_matches_among_few_words(spark, no_broadcasts, slop
     dice = Random(slop)
 
     def text(most: int) -> str:
-        return "".join(dice.choice(["a", "B", "é", "É", "7"]) + dice.choice(" ,_\n") for _ in range(dice.randrange(most)))
+        return "".join(
+            dice.choice(["a", "B", "é", "É", "7"]) + dice.choice(" ,_\n") for _ in range(dice.randrange(most))
+        )
 
     texts = {doc_id: text(60) for doc_id in range(60)}
     items = [*((item_id, text(9)) for item_id in range(12)), (20, "b"), (21, "a a a a a"), (22, "a unseen b")]
@@ -48,7 +50,9 @@ def test_phrase_and_proximity_matches_among_few_words(spark, no_broadcasts, slop
 def test_odd_rows_through_a_reopened_index(spark, tmp_path):
     item = prose(1, 12)
     words = item.split()
-    texts = {1: None, 2: f"{prose(2, 100_000)} {item.upper()}!", 3: " ".join(words[:9]), 4: "-".join(words[1:11]), 5: "?"}
+    texts = {
+        1: None, 2: f"{prose(2, 100_000)} {item.upper()}!", 3: " ".join(words[:9]), 4: "-".join(words[1:11]), 5: "?"
+    }
     docs = documents(spark, [*texts.items(), (4, texts[4]), (None, item), (6, " ".join(AWKWARD_TEXTS))])
     items = benchmark(spark, [(10, item), (10, item), (9, " ".join(words[:10])), (None, "a"), (7, None), (8, "...")])
     index = PositionalIndex(docs, PositionalIndex.build(docs, f"{tmp_path}/index").path)
@@ -62,4 +66,6 @@ def test_odd_rows_through_a_reopened_index(spark, tmp_path):
 
 def test_no_documents_or_no_items(spark):
     assert rows_of(PositionalIndex.build(documents(spark, {})).contamination(benchmark(spark, [(1, "a")]))) == []
-    assert rows_of(PositionalIndex.build(documents(spark, {1: "a"})).contamination(benchmark(spark, []))) == [(1, 1, 0, [])]
+    assert rows_of(
+        PositionalIndex.build(documents(spark, {1: "a"})).contamination(benchmark(spark, []))
+    ) == [(1, 1, 0, [])]

@@ -42,8 +42,12 @@ def test_links_in_crowds_far_larger_than_the_window_are_counted_exactly(spark, n
     tight, loose, copied = random.normal(size=(3, 16))
     crowds = [at_cosine(tight, 0.999, random) for _ in range(300)] + [copied.tolist()] * 300
     crowds += [at_cosine(loose, random.uniform(0.975, 0.995), random) for _ in range(400)]
-    vectors = dict(enumerate([*crowds, *crowds[-20:], at_cosine(copied, 0.99, random), *random.normal(size=(200, 16)).tolist()]))
-    assert rows_of(vector_groups(table(spark, vectors.items()), Search(window=50))) == brute_force.vector_groups(vectors)
+    vectors = dict(
+        enumerate([*crowds, *crowds[-20:], at_cosine(copied, 0.99, random), *random.normal(size=(200, 16)).tolist()])
+    )
+    assert rows_of(
+        vector_groups(table(spark, vectors.items()), Search(window=50))
+    ) == brute_force.vector_groups(vectors)
 
 
 def test_odd_rows_and_a_chain(spark):

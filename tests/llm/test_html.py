@@ -21,7 +21,7 @@ LAYOUTS = [
     f"<header><h1>Site</h1>{MENU}</header><main><article>{ARTICLE}</article></main><aside><p>{STRAY}</p></aside>",
     f"<div class='cookie-notice'><p>{STRAY}</p><button>OK</button></div><div id=content>{ARTICLE}</div>",
     f"<article>{ARTICLE}<section id=comments><h2>Comments</h2><article><p>{STRAY}</p></article></section></article>",
-    f"<article><h1>High water</h1><p>{FIRST}<div class=adSlot>{STRAY}</div><p>{SECOND}<form>Mail <input></form></article>",
+    f"<article><h1>High water</h1><p>{FIRST}<div class=adSlot>{STRAY}</div><p>{SECOND}<form>Mail <input></form>",
     f"<body class=has-sidebar><div class='with-sidebar'><main>{ARTICLE}</main><div class=sidebar>{STRAY}</div></div>",
     f"<div>{MENU}</div><div>{ARTICLE}</div><div><a href=/a>About</a> | <a href=/c>Contact</a></div>",
     f"<table><tr><td>{MENU}<td>{ARTICLE}</table><footer>{STRAY}",
@@ -39,10 +39,14 @@ def labeller(sample_dir):
 def test_sample_pages_give_their_articles(spark, data_root):
     def article(page: str) -> str:
         blocks = re.split("</?(?:h1|p)>", re.search("(?s)<article>(.*)</article>", page)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
 
     data_dir = str(data_root / "sf0.1")
-    texts = [(page_id, url, article(page)) for page_id, url, page in read_rows(data_dir, "pages", "page_id", "url", "html")]
+    texts = [
+        (page_id, url, article(page)) for page_id, url, page in read_rows(data_dir, "pages", "page_id", "url", "html")
+    ]
     assert rows_of(queries.html_main_text(spark, data_dir)) == sorted((*row, len(row[2])) for row in texts)
 
 
@@ -53,7 +57,9 @@ def test_unseen_layouts(labeller, page):
 
 def test_a_block_is_judged_by_what_comes_later_in_the_page(labeller):
     alone = f"<div><p>{STRAY}</p></div><nav>{MENU}</nav>"
-    assert [STRAY in text for text in main_texts([alone, f"{alone}<article>{ARTICLE}</article>"], labeller)] == [True, False]
+    assert [
+        STRAY in text for text in main_texts([alone, f"{alone}<article>{ARTICLE}</article>"], labeller)
+    ] == [True, False]
 
 
 @pytest.mark.parametrize(
@@ -62,7 +68,10 @@ def test_a_block_is_judged_by_what_comes_later_in_the_page(labeller):
         ("a<b>b</b> <i>c</i><br>d\n\t e<p>f", "ab c d e\nf"),
         ("&lt;p&gt; &amp;amp; &copy &#x1F6F4;&nbsp;x &nope; 1 < 2", "<p> &amp; © 🛴 x &nope; 1 < 2"),
         ("<!DOCTYPE html><title>t</title><SCRIPT>a='</p>'</SCRIPT ><style>p{}</style><!-- <p>c -->x<!-- open", "x"),
-        ("<p title='a>b' hidden>h</p><p style='display: none'>h<p class=\"x>y\">v<svg><text>s</text></svg><svg/>w", "vw"),
+        (
+            "<p title='a>b' hidden>h</p><p style='display: none'>h<p class=\"x>y\">v<svg><text>s</text></svg><svg/>w",
+            "vw",
+        ),
         ("</div></p>x<div><div>y</div>z<script>never closed", "x\ny\nz"),
         ("<div>" * 50_000 + "deep" + "</i>" * 50_000, "deep"),
     ],

@@ -53,7 +53,9 @@ def test_a_unigram_model_takes_the_best_sum_of_scores():
     spellings = sorted({*"ab▁", *("".join(dice.choices("ab▁c", k=dice.randrange(2, 5))) for _ in range(60))})
     entries = [("<unk>", 0, pieces.UNKNOWN), *((text, -dice.uniform(1, 9), pieces.NORMAL) for text in spellings)]
     content = b"".join(
-        field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)) for text, score, kind in entries
+        field(
+            1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        ) for text, score, kind in entries
     )
     model, library = pieces.PieceModel.parse(content), SentencePieceProcessor(model_proto=content)
     texts = ["".join(dice.choices("aabb  cz", k=dice.randrange(14))) for _ in range(500)]

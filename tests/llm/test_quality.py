@@ -61,7 +61,9 @@ def test_without_labels_every_score_is_a_half(spark):
 
 
 def test_labels_of_one_kind_give_that_kind(spark):
-    assert rows_of(quality.score_quality(documents(spark, {1: "a", 2: "B!"}), labels(spark, [(1, 1)]))) == [(1, 1), (2, 1)]
+    assert rows_of(
+        quality.score_quality(documents(spark, {1: "a", 2: "B!"}), labels(spark, [(1, 1)]))
+    ) == [(1, 1), (2, 1)]
 
 
 def test_features_approximate_the_gaussian_kernel():

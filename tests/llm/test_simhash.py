@@ -31,7 +31,9 @@ def test_signatures_lose_no_link(spark, monkeypatch, max_distance, crowd):
     flips = (sum(1 << bit for bit in dice.sample(loose_bits, dice.randrange(5))) for _ in range(400))
     prints = {dice.choice(centres) ^ flip for flip in flips}
     signed = rows_frame(spark, [[(value + 2**63) % 2**64 - 2**63] for value in prints], "fingerprint bigint")
-    found = {frozenset(value % 2**64 for value in link) for link in simhash.fingerprint_links(signed, max_distance).collect()}
+    found = {
+        frozenset(value % 2**64 for value in link) for link in simhash.fingerprint_links(signed, max_distance).collect()
+    }
     assert found == {frozenset((a, b)) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= max_distance}
 
 

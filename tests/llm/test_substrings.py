@@ -23,7 +23,9 @@ def test_sample_corpus_matches_brute_force(spark, sample_dir):
 @pytest.mark.parametrize("seeding", [Seeding(8, 2), Seeding(5, 5)], ids=str)
 def test_repeats_are_exact_and_maximal_where_anchors_have_many_surroundings(spark, seeding):
     dice = Random(1)
-    texts = {doc_id: " ".join(dice.choices(["a", "A", "é"], [6, 3, 1], k=dice.randrange(90))) for doc_id in range(-5, 60)}
+    texts = {
+        doc_id: " ".join(dice.choices(["a", "A", "é"], [6, 3, 1], k=dice.randrange(90))) for doc_id in range(-5, 60)
+    }
     repeats = rows_of(find_repeats(documents(spark, texts), seeding))
     sources = brute_force.window_sources(texts, seeding.min_words)
     traced = [
@@ -46,7 +48,9 @@ def test_odd_rows_and_a_passage_that_most_documents_share(spark, no_broadcasts):
 
 def test_cutting_keeps_spacing_columns_and_what_is_one_word_short(spark):
     passage = prose(1, 20)
-    texts = {1: f" {passage}\n", 2: f"before\n\n{passage}  after\tall ", 3: passage, 4: passage.partition(" ")[2], 5: None}
+    texts = {
+        1: f" {passage}\n", 2: f"before\n\n{passage}  after\tall ", 3: passage, 4: passage.partition(" ")[2], 5: None
+    }
     docs = documents(spark, texts).withColumn("n_chars", F.lit(-1))
     result = drop_repeated_passages(docs)
     assert result.dtypes == docs.dtypes

@@ -51,7 +51,9 @@ def test_sample_pages_match_brute_force_without_python_in_the_tasks(spark, sampl
 
 def test_odd_rows_and_unusable_rules(spark):
     rows = [*enumerate(ODD_URLS), (5, ODD_URLS[5]), (None, ODD_URLS[5])]
-    rules = rule_table(spark, {**queries.SITE_RULES, "": "block", None: "block", "com/": None, "a.com/": "?"}, SPAM_PATTERNS)
+    rules = rule_table(
+        spark, {**queries.SITE_RULES, "": "block", None: "block", "com/": None, "a.com/": "?"}, SPAM_PATTERNS
+    )
     found = judge_urls(pages(spark, [(*row, None) for row in rows]), rules.union(rules))
     assert rows_of(found) == in_order(judged(*row, queries.SITE_RULES, SPAM_PATTERNS) for row in rows)
 

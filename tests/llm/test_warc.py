@@ -40,7 +40,9 @@ def test_odd_pages_make_a_round_trip(spark, tmp_path, no_broadcasts, min_revisit
     assert sum(row.records for row in warc.normalise_archives(spark, whole, splittable).collect()) == len(rows)
 
     records = warc.read_records(warc.read_index(spark, splittable), splittable).where("is_intact")
-    assert rows_of(records.select(*map(warc.page_id_of, ["record_id", "refers_to"]), "url", "payload", "payload_bytes")) == [
+    assert rows_of(
+        records.select(*map(warc.page_id_of, ["record_id", "refers_to"]), "url", "payload", "payload_bytes")
+    ) == [
         (-1, None, "about:blank", b"", 0) if min_revisit_bytes else (-1, 2, "about:blank", None, 0),
         (2, None, "http://a/%0D%0AWARC-Type:%20x%20%C3%A9", b"", 0),
         (3, None, "u", nested.encode(), len(nested) + 1),
