@@ -53,7 +53,8 @@ Outcome = DataFrame | str
 def fine_daily(spark: SparkSession, args: Namespace) -> Outcome:
     """Add one day of the fine report to the published sheet, or to the history table."""
     if args.history:
-        return history.append_day(_tables(spark, args), args.day, history.open_history(spark, args.location), args.rules)
+        stored = history.open_history(spark, args.location)
+        return history.append_day(_tables(spark, args), args.day, stored, args.rules)
     return sheet.run_daily(_tables(spark, args), args.day, args.location, args.rules, args.strict)
 
 
@@ -238,7 +239,7 @@ def _company_types(options: ArgumentParser) -> None:
 
 def _recipients(options: ArgumentParser, required: bool = False) -> None:
     options.add_argument("--chat-column", choices=["chat_id", "chat_id_test"], default="chat_id")
-    options.add_argument("--directory", required=required, help="the recipient sheet as CSV, in place of chat_directory")
+    options.add_argument("--directory", required=required, help="a CSV sheet to use in place of chat_directory")
 
 
 def _report_rules(options: ArgumentParser) -> None:

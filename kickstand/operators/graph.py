@@ -46,7 +46,7 @@ def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """Each `node`'s long-run share of a random walk, as `score`. The errors of all scores add up to `tolerance` at most.
+    """Each `node`'s long-run share of a random walk, as `score`. All errors add up to `tolerance` at most.
 
     The walker follows one of the edges (`source`, `target`, `weight`) with probability `damping`, choosing by
     weight, and otherwise jumps to any node. From a node without edges it always jumps. Both ends of every edge must

@@ -156,7 +156,8 @@ def add_to_sheet(batch: DataFrame, location: str, strict: bool = False) -> Sheet
         return "already_present"
     sheet = materialize(sheet)
     unreadable = unreadable_rows(sheet, digits=None)
-    open_quarantine(batch.sparkSession, location).replace(unreadable.withColumn("run_day", F.lit(max(dates, default=""))))
+    run_day = F.lit(max(dates, default=""))
+    open_quarantine(batch.sparkSession, location).replace(unreadable.withColumn("run_day", run_day))
     if strict:
         _refuse_any(unreadable)
     publish_sheet(parse_numbers(sheet, digits=None).drop("bad_cells").unionByName(fill_missing(batch)), location)

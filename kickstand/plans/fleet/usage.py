@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import TICK, day_start_utc, local_day
-from kickstand.functions.money import MONEY, debit, or_zero
+from kickstand.functions.money import MONEY, debit
 from kickstand.operators.folds import total
 from kickstand.operators.salting import lookup
 from kickstand.operators.timeline import Timeline
@@ -64,14 +64,15 @@ def billing_issues(tables: Tables) -> DataFrame:
     known = materialize(detailed_rides(rides, tables["ride_details"], "vendor_code", "price"))
 
     sums = fares.groupBy("ride_id").agg(F.count("*").alias("fares"), F.sum("charged").alias("charged"))
-    billed = known.join(sums, "ride_id", "left").withColumns({name: or_zero(name) for name in ("fares", "charged", "price")})
+    billed = known.join(sums, "ride_id", "left").fillna(0, ["fares", "charged", "price"])
     could_be_billed = F.col("created_utc") >= payments.agg(F.min("created_utc")).scalar()
     has_fares, excess = F.col("fares") > 0, F.col("charged") - F.col("price")
     issue = F.when(~has_fares, "unbilled").when(excess > 0, "overcharged").otherwise("undercharged")
     wrong = billed.where((excess != 0) & (has_fares | could_be_billed))
     wrong = wrong.withColumns({"issue": issue, "local_day": local_day("created_utc")})
 
-    stray = lookup(fares, known.select("ride_id", "created_utc"), "ride_id", "left").where(F.col("created_utc").isNull())
+    matched = lookup(fares, known.select("ride_id", "created_utc"), "ride_id", "left")
+    stray = matched.where(F.col("created_utc").isNull())
     stray = stray.withColumns({"issue": F.lit("no_ride"), "fares": F.lit(1), "price": F.lit(0)})
     return wrong.unionByName(stray, allowMissingColumns=True).select(
         *("ride_id", "payment_id", "local_day", "vendor_code", "issue", "fares"),

@@ -63,10 +63,13 @@ def derive_metrics(tables: Tables, days: DayRange = ALL_DAYS) -> DataFrame:
 
     fleets = closing_fleets(tables["vehicle_states"], days)
     stacked = fleets.unionByName(riding, allowMissingColumns=True).unionByName(revenue, allowMissingColumns=True)
-    untyped = or_zero(F.sum("untyped_debits")).alias("untyped_debits"), money_sum("untyped_amount").alias("untyped_amount")
-    figures = materialize(stacked.groupBy(*_VENDOR_DAY).agg(*metric_sums(), *untyped))
+    figures = stacked.groupBy(*_VENDOR_DAY).agg(
+        *metric_sums(),
+        or_zero(F.sum("untyped_debits")).alias("untyped_debits"),
+        money_sum("untyped_amount").alias("untyped_amount"),
+    )
     owners = lookup(tables["orgs"].select("vendor_code", "company"), tables["companies"], "company", "left")
-    return lookup(figures, owners, "vendor_code", "left").select(
+    return lookup(materialize(figures), owners, "vendor_code", "left").select(
         "dt", "company", "vendor_code", "company_type", *COUNTS, *AMOUNTS, "untyped_debits", "untyped_amount"
     )
 

@@ -48,8 +48,9 @@ class RideIndex:
         """Some of `rides`, among them the latest before each of the `fines` of `days`."""
         is_recent = DayRange(days.start - RECENT, days.end).holds_instant("created_utc")
         recent = materialize(likely_matches(rides.where(is_recent), fines, "account_id").select(*_COLUMNS))
-        first_fines, first_rides = (rows.groupBy("account_id").agg(F.min("created_utc")) for rows in (fines, recent))
-        firsts = first_fines.toDF("account_id", "fine").join(first_rides.toDF("account_id", "ride"), "account_id", "left")
+        first_fines = fines.groupBy("account_id").agg(F.min("created_utc").alias("fine"))
+        first_rides = recent.groupBy("account_id").agg(F.min("created_utc").alias("ride"))
+        firsts = first_fines.join(first_rides, "account_id", "left")
         is_settled = F.coalesce(F.col("ride") < F.col("fine"), F.lit(False))
         unsettled = materialize(firsts.where(~is_settled).select("account_id", account_bucket()))
 

@@ -59,7 +59,8 @@ class LatestRides(StreamJob):
         return self._latest().drop("bucket")
 
     def _latest(self, buckets: list[str] | None = None) -> DataFrame:
-        return latest_per_key(self.compacted.read(buckets).union(self.updates.read(buckets)), ["account_id"], RIDE_ORDER)
+        rides = self.compacted.read(buckets).union(self.updates.read(buckets))
+        return latest_per_key(rides, ["account_id"], RIDE_ORDER)
 
 
 class RideSessions(StreamJob):

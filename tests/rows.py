@@ -86,7 +86,9 @@ def _arrow_table(name: str, rows: list[dict]) -> pa.Table:
         value = row.get(field.name)
         return Decimal(str(value)) if value is not None and isinstance(field.dataType, DecimalType) else value
 
-    return pa.Table.from_pylist([{each.name: cell(row, each) for each in schema} for row in rows], to_arrow_schema(schema))
+    return pa.Table.from_pylist(
+        [{each.name: cell(row, each) for each in schema} for row in rows], to_arrow_schema(schema)
+    )
 
 
 def write_warehouse(folder: Path, **rows: list[dict]) -> str:

@@ -56,7 +56,9 @@ def test_digest_reads_the_directory_from_csv(spark, run, tmp_path):
 def test_digest_from_facts_takes_a_sheet_without_row_numbers(spark, run, tmp_path):
     (tmp_path / "a.csv").write_text('ChatId,Note,in bot,CompanyName\n-1,"a\nb",1,Co_1\n-2,,1,Co_1\n')
     (tmp_path / "b.csv").write_text("company,in_bot,chatid,chat_id\nCo_1,1.0,x,-3\nCo_1,0,x,-4\n")
-    assert run(f"digest-from-facts --from 2024-11-15 --to 2024-11-15 --directory {tmp_path} --location {tmp_path}/job") == 0
+    assert run(
+        f"digest-from-facts --from 2024-11-15 --to 2024-11-15 --directory {tmp_path} --location {tmp_path}/job"
+    ) == 0
     messages = open_outbox(spark, f"{tmp_path}/job/outbox").read()
     assert rows_of(messages.select("company", "chat_id").distinct()) == [("Co_1", -3)]
 

@@ -68,7 +68,9 @@ def test_durations_ignore_an_hour_that_the_session_zone_skips(spark):
 
 def test_numbers_of_any_length_are_read_if_they_fit(spark):
     amounts = ["0" * 50 + "7,005", "9" * 26 + ",994", "9" * 26 + ",995", "9" * 500]
-    assert evaluate(spark, numbers.parse_amount("x", None), amounts) == [Decimal("7.01"), Decimal("9" * 26 + ".99"), None, None]
+    assert evaluate(spark, numbers.parse_amount("x", None), amounts) == [
+        Decimal("7.01"), Decimal("9" * 26 + ".99"), None, None
+    ]
     counts = [f"{-(2**63)},0", str(2**63), "0" * 50 + "7"]
     assert evaluate(spark, numbers.parse_count("x", None), counts) == [-(2**63), None, 7]
 

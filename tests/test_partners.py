@@ -172,5 +172,7 @@ def test_a_stopped_digest_from_facts_replaces_its_own_day_only(spark, tmp_path):
     with stopped_at(StoragePath, "move_to", call=3):
         job.run(warehouse, DayRange.single(NEXT_DAY))
     assert rows_of(job.run(warehouse, DayRange.single(NEXT_DAY))) == [(NEXT_DAY, "Silent", -2)]
-    assert rows_of(job.outbox.read()) == messages and ["Общий парк: <b>1</b>" in row[-1] for row in messages] == [True] * 2
+    assert rows_of(job.outbox.read()) == messages and [
+        "Общий парк: <b>1</b>" in row[-1] for row in messages
+    ] == [True] * 2
     assert len(other_day) == 2 and other_day.items() < files_under(tmp_path).items()

@@ -86,9 +86,13 @@ def test_only_accounts_without_a_recent_ride_are_looked_up_in_the_index(spark, t
 
 @pytest.mark.parametrize("stop_after", [1, 2])
 def test_late_changes_split_an_outage_and_move_its_start(deliver, stop_after):
-    first = [change("09:00", "repair"), change("2024-01-05 09:00", "discharged"), change("2024-01-09 09:00", "discharged")]
+    first = [
+        change("09:00", "repair"), change("2024-01-05 09:00", "discharged"), change("2024-01-09 09:00", "discharged")
+    ]
     deliver(VehicleOutages, vehicle_states=first)
-    outages = deliver(VehicleOutages, stop_after=stop_after, vehicle_states=[change("2024-01-07 09:00", None), first[2]])
+    outages = deliver(
+        VehicleOutages, stop_after=stop_after, vehicle_states=[change("2024-01-07 09:00", None), first[2]]
+    )
     assert rows_of(outages.select("down_utc", "up_utc", "changes", "needed_repair")) == [
         (at("09:00"), at("2024-01-07 09:00"), 2, True),
         (at("2024-01-09 09:00"), None, 1, False),

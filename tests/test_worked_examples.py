@@ -65,7 +65,9 @@ def repeat_offenders() -> Case:
     times = {1: "2024-02-01 09:00", 2: "2024-02-01 08:59:59.999999"}
     payments = [payment(time, 10, account_id=n) for n, last in times.items() for time in ("09:00", "10:00", last)]
     payments += [payment("09:00", 1, account_id=3, vendor_code=code) for code in ("a", "b", None, "a")]
-    payments += [*twice(payment("09:00", account_id=4)), payment("09:00", account_id=4), payment("09:00", 0, account_id=4)]
+    payments += [
+        *twice(payment("09:00", account_id=4)), payment("09:00", account_id=4), payment("09:00", 0, account_id=4)
+    ]
     return Case({"payments": payments}, "*", [(2, 3, at(times[2]), 3, 30, 1), (3, 4, at("09:00"), 4, 4, 2)])
 
 
@@ -164,7 +166,9 @@ def vendor_day_anomalies() -> Case:
 
 def idle_vendor_streaks() -> Case:
     """A missing day ends a streak, and amounts that cancel are not idle."""
-    metrics = [metric(dt=january(day), gmv_rides=5 if day == 7 else 0, fleet_work=2) for day in (1, 2, 3, 5, 6, 7, 8, 9, 10)]
+    metrics = [
+        metric(dt=january(day), gmv_rides=5 if day == 7 else 0, fleet_work=2) for day in (1, 2, 3, 5, 6, 7, 8, 9, 10)
+    ]
     expected = [(JANUARY, january(3), 3, 6, january(7)), (january(8), january(10), 3, 6, None)]
     rows = {"oper_metrics": metrics, "minute_pass": [sale(-5, dt=january(7))]}
     return Case(rows, "first_day last_day n_days vehicle_days resumed_on", expected)
@@ -194,7 +198,9 @@ def vendor_span_first_day() -> Case:
 def partner_monthly_statement() -> Case:
     """Pass revenue counts once for a vendor under two companies, and a month may have one side only."""
     rows = {"oper_metrics": [metric(), metric(company="Other")], "minute_pass": [sale(5)], "rides": [ride("08:00")]}
-    expected = [(JANUARY, "V_1", "Co_1", "007", 0, 20, 5, 0, 0, 0, 0), (FEBRUARY, "V_1", "Co_1", "007", 0, 0, 0, 1, 7, 0, 0)]
+    expected = [
+        (JANUARY, "V_1", "Co_1", "007", 0, 20, 5, 0, 0, 0, 0), (FEBRUARY, "V_1", "Co_1", "007", 0, 0, 0, 1, 7, 0, 0)
+    ]
     return Case(rows | {"payments": [payment("2024-01-31 21:00", 7)]}, "*", expected)
 
 
@@ -210,17 +216,23 @@ def minute_pass_leakage() -> Case:
 def minute_pass_from_facts() -> Case:
     """The type decides and not the comment, and a refund is taken off."""
     payments = [payment("09:00", 30), payment("10:00", 30), payment("11:00", None, credit_fiat=20), payment("12:00")]
-    details = [fare_of(paid, payment_type="pass") for paid in payments[:3]] + [fare_of(payments[3], payment_type="Pass")]
+    details = [
+        fare_of(paid, payment_type="pass") for paid in payments[:3]
+    ] + [fare_of(payments[3], payment_type="Pass")]
     return Case({"payments": payments * 2, "payment_details": details * 2}, "*", [(DAY, "V_1", 40, 2, 1, 1)])
 
 
 def oper_metrics_from_facts() -> Case:
     """Old states still hold, one at midnight belongs to the next day, and untyped debits are shown."""
     rides, paid = [ride("08:00"), ride("09:00")], payment("20:00", 50, debit_bonus=30)
-    states = [change("2023-01-01 00:00", state, vehicle_id=n) for n, state in enumerate(["available"] * 2 + ["stored", None])]
+    states = [
+        change("2023-01-01 00:00", state, vehicle_id=n) for n, state in enumerate(["available"] * 2 + ["stored", None])
+    ]
     rows = {
         "rides": rides * 2,
-        "ride_details": [{**each, "vendor_code": "V_1", "price": price} for each, price in zip(rides, (80, 0), strict=True)],
+        "ride_details": [
+            {**each, "vendor_code": "V_1", "price": price} for each, price in zip(rides, (80, 0), strict=True)
+        ],
         "payments": [paid, paid, payment("10:00", 7)],
         "payment_details": [fare_of(paid, debit_granted=10)],
         "vehicle_states": [*states, change("20:59", "discharged"), change("21:00", "repair", vehicle_id=0)],
@@ -231,7 +243,9 @@ def oper_metrics_from_facts() -> Case:
 
 def bot_delivery_summary() -> Case:
     """A failure at the instant of the last delivery is not since it, and a shared chat counts for both companies."""
-    calls = [("09:00", "-1", 200), ("09:00", "-1", 429), ("10:00", "-1", None), ("11:00", "-01", 200), ("12:00", "-1&", 200)]
+    calls = [
+        ("09:00", "-1", 200), ("09:00", "-1", 429), ("10:00", "-1", None), ("11:00", "-01", 200), ("12:00", "-1&", 200)
+    ]
     log = [
         {"request_id": n, "sent_utc": at(time), "url": f"x?chat_id={chat}", "http_status": status}
         for n, (time, chat, status) in enumerate(calls)
@@ -244,12 +258,16 @@ def bot_delivery_summary() -> Case:
 def dimension_gaps() -> Case:
     """Repeats count, null is a missing value, and a disabled recipient is not missing."""
     rows = {
-        "payments": [payment("09:00"), *twice(payment("09:00", vendor_code="v_1")), payment("09:00", debit_culture=None)],
+        "payments": [
+            payment("09:00"), *twice(payment("09:00", vendor_code="v_1")), payment("09:00", debit_culture=None)
+        ],
         "rides": [ride("08:00", 99)],
         "oper_metrics": [metric(), metric(company="Unlisted", company_type="Own")],
         "chat_directory": [recipient(1, -1, in_bot=0)],
     }
-    return Case(rows, "*", [("payment_vendor", "v_1", 2, 0.5), ("payment_culture", None, 1, 0.25), ("ride_city", "99", 1, 1.0)])
+    return Case(
+        rows, "*", [("payment_vendor", "v_1", 2, 0.5), ("payment_culture", None, 1, 0.25), ("ride_city", "99", 1, 1.0)]
+    )
 
 
 def month_period_totals() -> Case:
@@ -285,7 +303,9 @@ def late_arrival_profile() -> Case:
     """A row is late from the moment of the morning run, and an early one is on time."""
     loads = ["2024-01-01 00:00", "2024-01-03 04:59:59", "2024-01-03 05:00", "2024-01-05 05:00"]
     payments = [payment("09:00", loaded_utc=at(load)) for load in loads]
-    return Case({"payments": payments * 2}, "days_late arrived_rows share_arrived", [(0, 2, 0.5), (1, 1, 0.75), (3, 1, 1.0)])
+    return Case(
+        {"payments": payments * 2}, "days_late arrived_rows share_arrived", [(0, 2, 0.5), (1, 1, 0.75), (3, 1, 1.0)]
+    )
 
 
 def days_with_fines() -> Case:
@@ -303,7 +323,9 @@ def message_previews() -> Case:
 def csv_typed_roundtrip() -> Case:
     """Texts that all look like numbers stay as they are."""
     payments = [payment("09:00", vendor_code="007", comment_text="1e3", debit_culture="TRUE")]
-    return Case({"payments": payments}, "vendor_code comment_text debit_culture debit_fiat", [("007", "1e3", "TRUE", 100.0)])
+    return Case(
+        {"payments": payments}, "vendor_code comment_text debit_culture debit_fiat", [("007", "1e3", "TRUE", 100.0)]
+    )
 
 
 def fleet_state_hours() -> Case:
@@ -329,8 +351,12 @@ def ride_billing_reconciliation() -> Case:
     """Fares add up, and a ride from before all payments is reported only if it has a fare."""
     rides = [ride(time, ride_id=n, price=50) for n, time in enumerate(["08:59", "08:59", "09:00", "09:00", "09:00"])]
     paid = [payment("09:00", debit, ride_id=n) for n, debit in ((1, 40), (3, 20), (3, 30), (4, 60), (9, 5), (None, 6))]
-    expected = [(1, "undercharged", -10), (2, "unbilled", -50), (4, "overcharged", 10), (9, "no_ride", 5), (None, "no_ride", 6)]
-    rows = {"rides": rides, "ride_details": rides * 2, "payments": paid * 2, "payment_details": list(map(fare_of, paid))}
+    expected = [
+        (1, "undercharged", -10), (2, "unbilled", -50), (4, "overcharged", 10), (9, "no_ride", 5), (None, "no_ride", 6)
+    ]
+    rows = {
+        "rides": rides, "ride_details": rides * 2, "payments": paid * 2, "payment_details": list(map(fare_of, paid))
+    }
     return Case(rows, "ride_id issue difference", expected)
 
 
