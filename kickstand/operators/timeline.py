@@ -21,7 +21,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.money import or_zero
 from kickstand.operators.folds import Fold
 from kickstand.operators.frames import shuffle_partitions
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kickstand.plans.fleet import states, usage
+from kickstand.plans.fleet import conflicts, states, usage
 from kickstand.sources.warehouse import Warehouse, read_table
 
 
@@ -22,3 +22,15 @@ def peak_concurrent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbilled, overcharged and undercharged rides, and fares without a ride."""
     return usage.billing_issues(Warehouse(spark, data_dir))
+
+
+def rides_on_unfit_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides that began on a vehicle which the log does not show as available to their vendor."""
+    tables = Warehouse(spark, data_dir)
+    return conflicts.unfit_vehicle_rides(tables["rides"], tables["ride_details"], tables["vehicle_states"])
+
+
+def vehicle_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides that began before an earlier ride of the same vehicle had ended."""
+    tables = Warehouse(spark, data_dir)
+    return conflicts.double_bookings(tables["rides"], tables["ride_details"])

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import DayRange, local_day, local_month, local_time
-from kickstand.functions.money import or_zero
 from kickstand.plans.fines.selection import charges
 from kickstand.plans.models.logistic import with_probability
 from kickstand.sources.scratch import materialize

@@ -47,7 +47,12 @@ class PartitionedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_column: str, sort_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_column: str,
+        sort_by: str | None = None,
     ) -> None:
         """With `sort_by`, every file is sorted by that column, so that a filter on it skips most of the file."""
         self.spark = spark

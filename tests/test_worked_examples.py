@@ -360,6 +360,24 @@ def ride_billing_reconciliation() -> Case:
     return Case(rows, "ride_id issue difference", expected)
 
 
+def rides_on_unfit_vehicles() -> Case:
+    """A change at the ride's own instant is in force, and the later of two such changes."""
+    changes = [change("09:00", "repair"), change("09:00", "available"), change("10:00", None)]
+    trips = [("08:59", 1, "V_1"), ("09:00", 1, "V_1"), ("10:00", 1, "V_1"), ("10:00", 1, None), ("09:00", None, "V_1")]
+    rides = [ride(time, vehicle_id=vehicle, vendor_code=code, price=5) for time, vehicle, code in trips]
+    issues = [("V_1", "not_logged"), ("V_1", "not_available"), (None, "other_vendor"), ("V_1", "no_vehicle")]
+    rows = {"rides": rides * 2, "ride_details": rides, "vehicle_states": changes}
+    return Case(rows, "vendor_code issue rides price", [(*issue, 1, 5) for issue in issues])
+
+
+def vehicle_double_bookings() -> Case:
+    """A long ride overlaps those after the next one too, but not one that starts as it ends."""
+    trips = [("08:00", "09:00"), ("08:10", "08:11"), ("08:58", "09:00"), ("09:00", "09:10")]
+    rides = [ride(start, ride_id=n, vehicle_id=1, ended_utc=at(end)) for n, (start, end) in enumerate(trips)]
+    rows = {"rides": rides * 2, "ride_details": rides * 2}
+    return Case(rows, "ride_id other_ride_id overlap_seconds", [(1, 0, 60), (2, 0, 120)])
+
+
 # Each function above is named after the query that it is a case of.
 CASES = {name: case for name, case in dict(globals()).items() if name in QUERIES}
 
