@@ -7,7 +7,7 @@ segments and their one-wildcard variants finds every link, with keys twice as lo
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kickstand.llm.batches import as_bytes, text_function
 from kickstand.llm.corpus import one_row_per_id, settle
+from kickstand.operators.frames import spread
 from kickstand.operators.graph import connected_components
 from kickstand.operators.salting import lookup
 
@@ -27,6 +28,8 @@ BITS = 64
 # Where more fingerprints than this share a segment, its signatures are lengthened to split the crowd.
 CROWD = 64
 
+_SHINGLES_AT_A_TIME = 1 << 15
+
 
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Each document's `doc_id`, `fingerprint` (64 bits in a bigint) and `component_id`.
@@ -55,10 +58,13 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     A-Z are lower-cased, and a text that is shorter than a shingle is one shingle.
     """
     words = text.lower().split()
-    shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))), strict=False)
-    hashes = b"".join(map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(HASH_SEED)))
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, BITS)
-    return int.from_bytes(np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2), signed=True)
+    shingles = zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words)))), strict=False)
+    hashes = map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(HASH_SEED))
+    lead = np.zeros(BITS, dtype=np.int64)
+    while some := b"".join(islice(hashes, _SHINGLES_AT_A_TIME)):
+        bits = np.unpackbits(np.frombuffer(some, np.uint8)).reshape(-1, BITS)
+        lead += 2 * bits.sum(axis=0, dtype=np.int32) - len(bits)
+    return int.from_bytes(np.packbits(lead > 0), signed=True)
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -70,7 +76,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
         raise ValueError(f"max_distance must be from 0 to {BITS // 2 - 1}")
     count = max_distance // 2 + 1
     masks = _masks([range(BITS * place // count, BITS * (place + 1) // count) for place in range(count)])
-    segments = fingerprints.select("fingerprint", F.explode(masks).alias("segment"))
+    segments = spread(fingerprints, "fingerprint").select("fingerprint", F.explode(masks).alias("segment"))
     signatures = _split_crowds(_variants(segments), segments, max_distance)
 
     # A wildcard is only needed between fingerprints that differ in its bit, so each variant goes to one side.
