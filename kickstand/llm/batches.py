@@ -84,7 +84,10 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let executors import this package even where it is not installed. Does its work once per application."""
+    """Let executors import this package even where it is not installed. Does its work once per application.
+
+    On a cluster, Spark passes the archive on only with `spark.sql.artifact.isolation.enabled` off.
+    """
     context = spark.sparkContext
     with _shipping:
         if not _PACKAGE.is_dir() or any(file.endswith(_ARCHIVE) for file in context.listFiles):
@@ -98,5 +101,5 @@ def ship_package(spark: SparkSession) -> None:
         folder.remove_at_exit()
         (folder / _ARCHIVE).write(content.getvalue())
         context.addPyFile(str(folder / _ARCHIVE))
-        # A session that isolates its artifacts has its workers look in a subfolder of where the archive is put.
+        # A local session that isolates its artifacts has its workers look in a subfolder of where the archive is put.
         context._python_includes.append(f"../{_ARCHIVE}")
