@@ -18,6 +18,7 @@ USER_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 HEAVY_DIMENSIONS = ("account_id", "vendor_code", "comment_text")
+SKETCH_MERGERS = 100
 
 
 def open_user_sketches(spark: SparkSession, location: str) -> PartitionedTable:
@@ -63,7 +64,7 @@ def heavy_hitters(payments: DataFrame, share: float = 0.01) -> DataFrame:
     A frequent-items sketch that tracks `m` values miscounts by at most 3.5 / m of the rows, which here is under
     a tenth of `share`. So listing from three quarters of `share` upwards keeps both promises.
     """
-    tracked, listed = round(80 / share), round(2 / share)
+    tracked, listed = F.lit(round(80 / share)), F.lit(round(2 / share))
 
     def leaders(dimension: str) -> Column:
         def entry(item: Column) -> Column:
@@ -73,10 +74,16 @@ def heavy_hitters(payments: DataFrame, share: float = 0.01) -> DataFrame:
                 item["count"].alias("fines_estimate"),
             )
 
-        return F.transform(F.call_function("approx_top_k", F.col(dimension), F.lit(listed), F.lit(tracked)), entry)
+        whole = F.call_function("approx_top_k_combine", F.col(dimension), tracked)
+        return F.transform(F.call_function("approx_top_k_estimate", whole, listed), entry)
 
-    summary = fines(payments, *HEAVY_DIMENSIONS).agg(
-        F.count("*").alias("all_fines"), F.concat(*map(leaders, HEAVY_DIMENSIONS)).alias("leaders")
+    # The partitions' sketches are merged in two levels, so that no task has to merge them all.
+    rows = fines(payments, *HEAVY_DIMENSIONS).withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+    sketches = (F.call_function("approx_top_k_accumulate", name, tracked).alias(name) for name in HEAVY_DIMENSIONS)
+    merged = rows.groupBy("merger").agg(F.count("*").alias("fines"), *sketches)
+    # Without a key, Spark would try to merge in tasks that have no sketch, and fail.
+    summary = merged.groupBy(F.lit("all")).agg(
+        F.sum("fines").alias("all_fines"), F.concat(*map(leaders, HEAVY_DIMENSIONS)).alias("leaders")
     )
     return (
         summary.select("all_fines", F.inline("leaders"))
