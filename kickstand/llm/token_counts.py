@@ -28,6 +28,7 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 
 from kickstand.llm.batches import as_strings, offsets_of, text_function
 from kickstand.llm.merges import NO_TOKEN, Neighbours
+from kickstand.llm.words import code_points, distinct_runs
 
 # The counter forgets its transitions and starts anew when it has this many, which take about 130 MB.
 MAX_TRANSITIONS = 700_000
@@ -99,15 +100,10 @@ class CompiledTokenizer:
 
         begins = splitter.word_begins(classes)
         in_word = classes != _SPACE
-        letters = characters[in_word]
-        bounds = np.append(np.flatnonzero(begins[in_word]), len(letters)) * letters.itemsize
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(letters)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-
         # Every word starts and ends in the counter's first state, so equal words need one run.
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        emitted = np.array([counter.run(word.decode("utf-32-le").encode()) for word in distinct], dtype=np.int64)
-        running = offsets_of(emitted[words.indices.to_numpy()])
+        words, order = distinct_runs(characters[in_word], np.flatnonzero(begins[in_word]))
+        emitted = np.array([counter.run(word.encode()) for word in words], dtype=np.int64)
+        running = offsets_of(emitted[order.to_numpy()])
         first_words = np.searchsorted(np.flatnonzero(begins), offsets_of([len(text) for text in composed]))
         return np.diff(running[first_words]) + specials
 
@@ -129,7 +125,7 @@ class _Alphabet:
         return composed.replace(_DOTTED_I, _DOTTED_I.lower())
 
     def read(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.intp)
+        points = code_points(text).astype(np.intp)
         for point in np.unique(points[self._classes[points] == len(_CLASSES)]):
             lower = normalizers.Lowercase().normalize_str(chr(point))
             self._lower[point], self._classes[point] = ord(lower), self._class_of(lower)

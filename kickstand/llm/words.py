@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from codecs import utf_32_le_decode
 from typing import NamedTuple
 
 import numpy as np
@@ -49,3 +50,15 @@ def split_words(texts: pa.Array) -> Words:
 def within_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Hashes that are equal only for equal values of the same row."""
     return hashes.view(np.uint64) + rows.astype(np.uint64) * _MIX
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def distinct_runs(points: np.ndarray, starts: np.ndarray) -> tuple[list[str], pa.Array]:
+    """Cut code points into runs at `starts`. Returns the different runs, and which of them each run is."""
+    bounds = np.append(starts, len(points)) * points.itemsize
+    runs = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(points)])
+    coded = runs.dictionary_encode()
+    return [utf_32_le_decode(run)[0] for run in coded.dictionary.to_numpy(zero_copy_only=False)], coded.indices
