@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.sources.scratch import materialize
+from kickstand.sources.scratch import scratch_path, scratch_scope
 from kickstand.sources.warehouse import table_path
 
 SCHEMAS = {
@@ -36,17 +37,25 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Write `df` to the shared folder, and have Spark free the shuffle files behind it at once.
+    """Compute `df` once into the shared folder, where it outlives any executor, and read it back."""
+    return run_step(df.sparkSession, lambda: df)
 
-    A job of many steps then needs the disk of its largest step, and not that of all steps together.
+
+def run_step(spark: SparkSession, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Write a step's result to the shared folder as Parquet, and read it back.
+
+    The step's working files and the shuffle behind its result are freed at once. A job of many steps then needs the
+    disk of its largest step, and not that of all steps together.
     """
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(df)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    path, cleanup = scratch_path(spark, "rows"), spark.conf.get(_SHUFFLE_CLEANUP)
+    with scratch_scope():
+        result = step(*arguments)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            result.write.parquet(path)
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+    return spark.read.schema(result.schema).parquet(path)
 
 
 def one_row_per_id(df: DataFrame, id_column: str, content: str) -> DataFrame:

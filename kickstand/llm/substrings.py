@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.llm.batches import as_bytes, list_array, map_texts, offsets_of, text_function
-from kickstand.llm.corpus import one_row_per_id, settle, unused_name
+from kickstand.llm.corpus import one_row_per_id, run_step, settle, unused_name
 from kickstand.llm.words import Words, split_words, within_row
 from kickstand.operators.salting import likely_matches, lookup
 
@@ -96,7 +96,8 @@ def drop_repeated_passages(docs: DataFrame, seeding: Seeding = DEFAULT_SEEDING)
 
 def _repeats(docs: DataFrame, seeding: Seeding) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    extended = settle(_extend(settle(_shared_seeds(texts, seeding))))
+    spark = docs.sparkSession
+    extended = run_step(spark, lambda: _extend(run_step(spark, _shared_seeds, texts, seeding)))
     matches = extended.where(F.col("end") - F.col("start") >= seeding.min_words)
     further = _matches_among_later_seeds(extended, seeding.min_words)
     return _merge(matches.select(*further.columns).union(further), seeding.min_words)
@@ -133,7 +134,7 @@ def _shared_anchors(texts: DataFrame, seeding: Seeding) -> DataFrame:
     used = settle(map_texts(texts, count_seeds, "anchor bigint, doc_id bigint, uses bigint"))
     totals = used.groupBy("anchor").agg(F.min("doc_id").alias("first_id"), F.sum("uses").alias("uses"))
     shared = settle(totals.where(F.col("uses") > 1).drop("uses"))
-    found = lookup(settle(likely_matches(used.drop("uses"), shared, "anchor")), shared, "anchor")
+    found = lookup(used.drop("uses"), shared, "anchor")
     return found.groupBy("doc_id").agg(
         F.collect_list("anchor").alias("anchors"),
         F.collect_list(F.when(F.col("doc_id") == F.col("first_id"), F.col("anchor"))).alias("introduces"),
@@ -158,7 +159,7 @@ def _shared_seeds(texts: DataFrame, seeding: Seeding) -> DataFrame:
         span = [(place - words.offsets[rows]).astype(np.int32) for place in (places, starts, ends)]
         return [*identity, *span, _read(words, places - 1, places - starts, -1), _read(words, places, ends - places, 1)]
 
-    wanted = settle(_shared_anchors(texts, seeding))
+    wanted = run_step(texts.sparkSession, _shared_anchors, texts, seeding)
     schema = """
         anchor bigint, is_earliest boolean, doc_id bigint, place int, span_start int, span_end int,
         before string, onward string
@@ -247,8 +248,8 @@ def _with_cut_text(docs: DataFrame, name: str, seeding: Seeding, keep_spacing: b
 
     cut = text_function(docs.sparkSession, cut_all, "text string, n_words bigint, n_removed bigint")
     spans = F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans")
-    repeats = settle(_repeats(docs, seeding).groupBy("doc_id").agg(spans)).select(F.struct("*").alias(name))
-    joined = docs.join(repeats, F.col("doc_id") == F.col(name)["doc_id"], "left")
+    repeats = run_step(docs.sparkSession, lambda: _repeats(docs, seeding).groupBy("doc_id").agg(spans))
+    joined = docs.join(repeats.select(F.struct("*").alias(name)), F.col("doc_id") == F.col(name)["doc_id"], "left")
     # Marked so that a later filter on the result is not pushed below it, which would cut every text twice.
     return joined.withColumn(name, cut.asNondeterministic()("text", F.col(name)["spans"]))
 
