@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.llm import pieces
-from kickstand.llm.corpus import read_corpus, tokenizer_file
+from kickstand.llm.corpus import read_corpus, run_step, tokenizer_file
 from kickstand.llm.decontamination import PositionalIndex
 from kickstand.llm.quality import fit_quality, is_held_out, keep_good_documents
 from kickstand.llm.queries import PIECE_MODEL
 from kickstand.llm.simhash import drop_near_copies
 from kickstand.llm.substrings import drop_repeated_passages
-from kickstand.sources.scratch import scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +59,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet to the shared folder and read back, and the stage's working files then go.
     """
     docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    for _, stage in STAGES:
+        docs = run_step(spark, stage, spark, docs, sf_dir)
     return docs
