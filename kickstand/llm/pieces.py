@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import re
 import struct
+import sys
 from array import array
 from collections import defaultdict, deque
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from math import inf
 from pathlib import Path
 
@@ -25,12 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from kickstand.llm.batches import as_strings, list_array, ship_package, text_function
+from kickstand.llm.batches import as_strings, list_array, offsets_of, ship_package, text_function
 from kickstand.llm.merges import NO_TOKEN, Neighbours
+from kickstand.llm.words import code_points, distinct_runs
 
 # So many encoded words are remembered, in about 60 MB. Longer words than this seldom come again.
 REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED_WORD = 32
+# So many walks along failure links are replaced by direct moves.
+REMEMBERED_MOVES = 200_000
 
 # Constants of the model format: the mark for a space, types of pieces and of models, and unknown characters.
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -39,6 +44,7 @@ UNIGRAM, BPE = 1, 2
 UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
 UNKNOWN_PENALTY = 10.0
 
+_PAIR_BITS = 20
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -107,9 +113,14 @@ class PieceModel:
         )
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        encoder, normalize = self._encoder, self._normalizer.normalize
-        packed = [b"".join(map(encoder.__getitem__, encoder.words_of(normalize(text)))) for text in texts]
-        return list_array(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])
+        """The ids of each text. Texts are cut where no piece can reach across, and equal words are encoded once."""
+        normalised = [self._normalizer.normalize(text) for text in texts]
+        points, bounds = code_points("".join(normalised)), offsets_of([len(text) for text in normalised])
+        starts = self._encoder.word_starts(points, bounds)
+        words, order = distinct_runs(points, starts)
+        packed = [self._encoder[word] for word in words]
+        ids = list_array(np.frombuffer(b"".join(packed), np.int32), [len(each) // 4 for each in packed]).take(order)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(starts, bounds)), ids.values)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         flat = ids.flatten().fill_null(-1).to_numpy()
@@ -145,23 +156,24 @@ class _Automaton:
     """Aho-Corasick. `longest[node]` is the longest piece that ends there, and `shorter[piece]` its output link."""
 
     def __init__(self, numbers: dict[str, int], size: int) -> None:
-        self.children: list[dict[str, int]] = [{}]
+        self.moves: list[dict[str, int]] = [{}]
         self.longest = [NO_TOKEN]
+        self._room = REMEMBERED_MOVES
         for piece, number in numbers.items():
             node = 0
             for character in piece:
-                node = self.children[node].setdefault(character, len(self.children))
-                if node == len(self.children):
-                    self.children.append({})
+                node = self.moves[node].setdefault(character, len(self.moves))
+                if node == len(self.moves):
+                    self.moves.append({})
                     self.longest.append(NO_TOKEN)
             self.longest[node] = number
 
-        self.fallback = [0] * len(self.children)
+        self.fallback = [0] * len(self.moves)
         self.shorter = [NO_TOKEN] * size
-        waiting = deque(self.children[0].values())
+        waiting = deque(self.moves[0].values())
         while waiting:
             node = waiting.popleft()
-            for character, child in self.children[node].items():
+            for character, child in self.moves[node].items():
                 self.fallback[child] = self.step(self.fallback[node], character)
                 inherited = self.longest[self.fallback[child]]
                 if self.longest[child] == NO_TOKEN:
@@ -171,9 +183,16 @@ class _Automaton:
                 waiting.append(child)
 
     def step(self, node: int, character: str) -> int:
-        while node and character not in self.children[node]:
+        while node and character not in self.moves[node]:
             node = self.fallback[node]
-        return self.children[node].get(character, 0)
+        return self.moves[node].get(character, 0)
+
+    def learn_move(self, node: int, character: str) -> int:
+        """A `step` that is stored as a direct move, as long as there is room."""
+        target = self.step(node, character)
+        if target and self._room:
+            self.moves[node][character], self._room = target, self._room - 1
+        return target
 
 
 class _WordEncoder(dict):
@@ -192,9 +211,21 @@ class _WordEncoder(dict):
         ranks = {piece: -model.scores[number] for piece, number in numbers.items()}
         self._neighbours = Neighbours(model.pieces, lambda left, right: ranks.get(left + right, inf))
 
-        # Words can be encoded one by one unless a piece, or a run of unknown characters, can reach across a space.
-        is_separable = SPACE in numbers and not any(SPACE in piece.lstrip(SPACE) for piece in numbers)
-        self.words_of = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if is_separable else "(?s).+").findall
+        inner_pairs = code_points("".join(left + right for piece in numbers for left, right in pairwise(piece)))
+        self._is_inner_pair = np.zeros(1 << _PAIR_BITS, dtype=bool)
+        self._is_inner_pair[_pair_hashes(inner_pairs)[::2]] = True
+        self._is_piece = np.zeros(sys.maxunicode + 1, dtype=bool)
+        self._is_piece[[ord(piece) for piece in numbers if len(piece) == 1]] = True
+
+    def word_starts(self, points: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """Places that no piece spans. A collision of hashes only leaves a word longer than it has to be."""
+        is_joined = self._is_inner_pair[_pair_hashes(points)]
+        if not self._model.has_byte_fallback:
+            # A run of unknown characters becomes one token.
+            is_joined |= ~(self._is_piece[points[:-1]] | self._is_piece[points[1:]])
+        is_start = np.concatenate([[True], ~is_joined, [True]])
+        is_start[text_bounds] = True
+        return np.flatnonzero(is_start[: len(points)])
 
     def __missing__(self, word: str) -> bytes:
         ids = array("i", self._trace_back(word, self._best_last_pieces(word))).tobytes()
@@ -206,22 +237,25 @@ class _WordEncoder(dict):
 
     def _best_last_pieces(self, word: str) -> list[int]:
         """For each beginning of the word, the last piece of its best path, or `NO_TOKEN` for an unknown character."""
-        step, longest, shorter = self._automaton.step, self._automaton.longest, self._automaton.shorter
-        scores, lengths, neighbours = self._model.scores, self._lengths, self._neighbours
-        any_may_follow, size = not self._model.is_bpe, len(lengths)
+        automaton, neighbours, is_bpe = self._automaton, self._neighbours, self._model.is_bpe
+        moves, longest, shorter = automaton.moves, automaton.longest, automaton.shorter
+        scores, lengths, size = self._model.scores, self._lengths, len(self._lengths)
         best, last, node = [0.0], [NO_TOKEN], 0
-        for end, character in enumerate(word, start=1):
-            node = step(node, character)
-            score, choice, start = -inf, NO_TOKEN, end
-            piece = longest[node]
+        for character in word:
+            node = moves[node].get(character) or automaton.learn_move(node, character)
+            score, choice, piece = -inf, NO_TOKEN, longest[node]
             while piece != NO_TOKEN:
-                start = end - lengths[piece]
-                reached = best[start] + scores[piece]
-                if reached > score and (any_may_follow or neighbours[last[start] * size + piece]):
-                    score, choice = reached, piece
+                start = -lengths[piece]
+                if not is_bpe or neighbours[last[start] * size + piece]:
+                    if (reached := best[start] + scores[piece]) > score:
+                        score, choice = reached, piece
+                    # No shorter piece is left after one character, and under BPE no second one can fit.
+                    if is_bpe or start == -1:
+                        break
                 piece = shorter[piece]
-            if start != end - 1 and best[-1] + self._unknown_score > score:
-                score, choice = best[-1] + self._unknown_score, NO_TOKEN
+            else:
+                if best[-1] + self._unknown_score > score:
+                    score, choice = best[-1] + self._unknown_score, NO_TOKEN
             best.append(score)
             last.append(choice)
         return last
@@ -241,6 +275,12 @@ class _WordEncoder(dict):
         return ids[::-1]
 
 
+def _pair_hashes(points: np.ndarray) -> np.ndarray:
+    # 2 ** 32 divided by the golden ratio, which spreads small numbers over the high bits.
+    mix = np.uint32(0x9E3779B1)
+    return (points[:-1] * mix + points[1:]) * mix >> 32 - _PAIR_BITS
+
+
 def _valid_text(content: bytes) -> str:
     try:
         return content.decode()
