@@ -24,6 +24,7 @@ from kickstand.sources.scratch import shared_root
 # Working arrays are some tens of times the size of their text, so this is what bounds a Python worker's memory.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
 _shipping = threading.Lock()
@@ -31,7 +32,7 @@ _shipping = threading.Lock()
 
 def text_function(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function from a function of Arrow arrays. The first of them holds texts, and decides the slicing."""
-    ship_package(spark)
+    _prepare_for_texts(spark)
 
     def by_slices(*columns):
         return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in _slices(columns[0])])
@@ -41,7 +42,7 @@ def text_function(spark: SparkSession, compute: Callable[..., pa.Array], result_
 
 def map_texts(df: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
     """Turn each slice of a frame with a `text` column into any number of rows, which `compute` gives as columns."""
-    ship_package(df.sparkSession)
+    _prepare_for_texts(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def by_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,6 +53,13 @@ def map_texts(df: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], sche
     return df.mapInArrow(by_slices, schema)
 
 
+def _prepare_for_texts(spark: SparkSession) -> None:
+    """Have Spark send small batches. Both sides of the pipe keep buffers of their size outside the executor's heap."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def _slices(texts: pa.Array) -> list[slice]:
     """Runs of whole rows that hold about `SLICE_BYTES` each."""
     filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)

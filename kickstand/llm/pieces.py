@@ -27,12 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from kickstand.llm.batches import as_strings, list_array, offsets_of, ship_package, text_function
+from kickstand.llm.batches import as_strings, list_array, map_texts, offsets_of, ship_package
 from kickstand.llm.merges import NO_TOKEN, Neighbours
 from kickstand.llm.words import code_points, distinct_runs
 
-# So many encoded words are remembered, in about 60 MB. Longer words than this seldom come again.
-REMEMBERED_WORDS = 300_000
+# So many encoded words are remembered, in about 40 MB. Longer words than this seldom come again.
+REMEMBERED_WORDS = 200_000
 LONGEST_REMEMBERED_WORD = 32
 # So many walks along failure links are replaced by direct moves.
 REMEMBERED_MOVES = 200_000
@@ -57,15 +57,14 @@ def encode(docs: DataFrame, model_path: str | Path) -> DataFrame:
     """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel.parse(Path(model_path).read_bytes()))
 
-    def encode_all(texts: pa.Array) -> pa.Array:
-        originals = as_strings(texts)
+    def encode_all(batch: pa.RecordBatch) -> list:
+        originals = as_strings(batch["text"])
         ids = model.value.encode(originals)
         lossless = [text == original for text, original in zip(model.value.decode(ids), originals, strict=True)]
-        return pa.StructArray.from_arrays([ids, pa.array(lossless)], ["token_ids", "lossless"])
+        return [batch["doc_id"], ids, pc.list_value_length(ids), lossless]
 
-    encoder = text_function(docs.sparkSession, encode_all, "token_ids array<int>, lossless boolean")
-    encoded = docs.select("doc_id", encoder("text").alias("encoded")).select("doc_id", "encoded.*")
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), "lossless")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    return map_texts(texts, encode_all, "doc_id bigint, token_ids array<int>, n_tokens bigint, lossless boolean")
 
 
 def decode(encoded: DataFrame, model_path: str | Path) -> DataFrame:
