@@ -23,8 +23,10 @@ BLOCK_TAGS = """
     h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table td th tr ul
 """.split()
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements whose text a browser does not show as part of the page.
+UNSHOWN_TAGS = frozenset("audio canvas datalist object svg template video".split())
 # Elements, and words in class names, ids and roles, that usually hold something other than the article.
-FURNITURE_TAGS = "aside button dialog footer form label menu nav select".split()
+FURNITURE_TAGS = "aside button dialog footer label menu nav select".split()
 FURNITURE_WORDS = """
     ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies copyright disclaimer footer gdpr login masthead menu modal nav navbar navigation
@@ -44,6 +46,10 @@ _PATH_WIDTH = len(BITS) + NAME_BUCKETS
 LABELLED, _IN_LINK, _HIDDEN = (1 << place for place in range(_PATH_WIDTH, _PATH_WIDTH + 3))
 VECTOR_WIDTH = _PATH_WIDTH + WORD_BUCKETS + 3
 
+_CONTAINERS = BITS["article"] | BITS["main"] | BITS["content"]
+# The standard allows none of these around a page's main element.
+_NEVER_AROUND_MAIN = sum(BITS[tag] for tag in ("article", "aside", "dialog", "footer", "li", "main", "nav"))
+
 _BLOCKS = frozenset(BLOCK_TAGS)
 _WRAPPERS = frozenset(["html", "head", "body"])
 _CLOSED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
@@ -62,6 +68,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A class such as `has-sidebar` tells what lies beside an element, and not what it is.
 _ABOUT_LAYOUT = re.compile(r"\S*(?<![a-z])(?:has|with|no)[-_]\S*")
+# On a post, a class such as `category-social` tells its topic.
+_ABOUT_TOPIC = re.compile(r"(?<![\w-])(?:category|tag)-\S*")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True)
@@ -93,7 +102,10 @@ class _OpenElements:
                 self.close(self.stack[-1].block_tag)
         if tag not in VOID_TAGS and tag not in _WRAPPERS and not (tag == "svg" and attributes.endswith("/")):
             _, path, block_tag = self.stack[-1]
-            self.stack.append(_Element(tag, path | _own_bits(tag, attributes), tag if tag in _BLOCKS else block_tag))
+            own = _own_bits(tag, attributes)
+            if own & _CONTAINERS:
+                path = _without_page_frame(path, own)
+            self.stack.append(_Element(tag, path | own, tag if tag in _BLOCKS else block_tag))
             self._counts[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -124,6 +136,9 @@ def parse_leaves(html: str) -> list[Leaf]:
             continue
         text = unescape(text)
         linked, path = len(text) if path & _IN_LINK else 0, path & ~_IN_LINK
+        # Only now is it known that the form is no frame around the whole page.
+        if path & BITS["form"]:
+            path |= BITS["furniture"]
         if leaves and leaves[-1].block == block and leaves[-1].path == path:
             pieces[-1].append(space + text)
             leaves[-1].link_characters += linked
@@ -137,22 +152,33 @@ def parse_leaves(html: str) -> list[Leaf]:
     return leaves
 
 
+def _without_page_frame(path: int, container: int) -> int:
+    """What a container inherits. A form or a `sidebar-layout` that frames the page says nothing about its article."""
+    if container & BITS["main"] and not path & _NEVER_AROUND_MAIN:
+        return path & ~(BITS["furniture"] | BITS["header"] | BITS["form"])
+    return path if path & _CONTAINERS else path & ~BITS["form"]
+
+
 @lru_cache(maxsize=4096)
 def _own_bits(tag: str, attributes: str) -> int:
     """What an element adds to the path of everything in it. Inline formatting adds nothing, and so splits no leaf."""
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    if tag == "article" or "post" in names.split():
+        names = _ABOUT_TOPIC.sub("", names)
     words = {word.lower() for word in _NAME_WORD.findall(_ABOUT_LAYOUT.sub("", names))}
     bits = _IN_LINK if tag == "a" else 0
     if tag in _BLOCKS:
         bits |= BITS[tag] | (0 if words.isdisjoint(CONTENT_WORDS) else BITS["content"])
         for word in words:
             bits |= 1 << len(BITS) + zlib.crc32(word.encode()) % NAME_BUCKETS
+    if values.get("role") == "main":
+        bits |= BITS["main"]
     if "header" in words:
         bits |= BITS["header"]
     if tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS):
         bits |= BITS["furniture"]
-    if tag in ("svg", "template") or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+    if tag in UNSHOWN_TAGS or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         bits |= _HIDDEN
     return bits | LABELLED if LABEL_ATTRIBUTE in values else bits
 

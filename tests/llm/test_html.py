@@ -28,6 +28,12 @@ LAYOUTS = [
     f"<div><p>{STRAY}</p></div><article>{ARTICLE}</article><div class=xyz><p>{STRAY}</p></div>",
     f"<nav>{MENU}</nav><article><header><h1>High water</h1></header><p>{FIRST}</p><ul><li>{SECOND}</ul></article>",
     ARTICLE,
+    f"<form id=page><nav>{MENU}</nav><div id=content>{ARTICLE}</div><footer>{STRAY}</footer></form>",
+    f"<div class=content-sidebar-wrap><main>{ARTICLE}</main><aside>{STRAY}</aside></div>",
+    f"<div class=sidebar-layout><div role='main'>{ARTICLE}</div><aside>{STRAY}</aside></div>",
+    f"<nav>{MENU}</nav><article class='post category-social tag-ads'>{ARTICLE}</article>",
+    f"<article>{ARTICLE}<form><div class=entry><p>{STRAY}</p></div></form></article>",
+    f"<main>{ARTICLE}</main><dialog><main><p>{STRAY}</p></main></dialog><div class=category-menu><p>{STRAY}</p></div>",
 ]
 
 
@@ -74,8 +80,9 @@ def test_a_block_is_judged_by_what_comes_later_in_the_page(labeller):
         ),
         ("</div></p>x<div><div>y</div>z<script>never closed", "x\ny\nz"),
         ("<div>" * 50_000 + "deep" + "</i>" * 50_000, "deep"),
+        ("<video>no player</video><p style='DISPLAY:NONE'>h<p style='visibility: hidden'>h<p>v", "v"),
     ],
-    ids=["inline", "references", "invisible", "attributes", "unbalanced", "deep"],
+    ids=["inline", "references", "invisible", "attributes", "unbalanced", "deep", "unshown"],
 )
 def test_markup_is_read_as_browsers_do(markup, text):
     assert join_leaves(parse_leaves(markup)) == text
