@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.operators.folds import Fold
@@ -21,7 +21,7 @@ PIECES_PER_PARTITION = 4
 SMALLEST_PIECE = 256
 # One fact in so many is counted in the search for hot keys.
 SAMPLE_EVERY = 16
-# Group totals copy nothing, so they spread every group this wide without looking for hot keys.
+# A group's totals are one row and cheap to copy, so a hot group is cut into at least this many pieces.
 TOTAL_SALTS = 1024
 # The 64-bit words of a key filter. This bounds its broadcast, however many keys there are.
 FILTER_WORDS = 1 << 20
@@ -37,8 +37,7 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, how: JoinKind = "inner"
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), key, how)
-    sampled = facts.select(key, F.lit(SAMPLE_EVERY)).sample(1 / SAMPLE_EVERY, seed=0)
-    return salted_join(facts, table, key, hot_keys(sampled), how)
+    return salted_join(facts, table, key, _sampled_hot_keys(facts, key), how)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -92,14 +91,20 @@ def likely_matches(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
 def with_group_totals(df: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame:
     """Add aggregates of the whole group to each of its rows, null being a key like any other.
 
-    A window over the group would gather it in one task. Here each salted piece is aggregated, the pieces of a group
-    are combined, and the result goes back to every piece.
+    A window over the group would gather it in one task. Here every task reduces a group to one row before the
+    shuffle, and the totals are joined back as in `lookup`, so only hot groups are salted.
     """
-    salted = df.withColumn("_piece", F.struct(*keys, _salt(df, F.lit(TOTAL_SALTS)).alias(_SALT)))
-    pieces = salted.groupBy("_piece").agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-    group = Window.partitionBy(*(f"_piece.{key}" for key in keys))
-    whole = {name: fold.combine(fold.aggregate(name).over(group), F.lit(None)) for name, fold in folds.items()}
-    return salted.join(pieces.withColumns(whole), "_piece").drop("_piece")
+    rows = df.withColumn("_group", F.struct(*keys))
+    whole = (fold.combine(fold.aggregate(fold.value), F.lit(None)).alias(name) for name, fold in folds.items())
+    totals = rows.groupBy("_group").agg(*whole)
+    if fits_broadcast(totals):
+        return rows.join(F.broadcast(totals), "_group").drop("_group")
+    hot = {group: max(pieces, TOTAL_SALTS) for group, pieces in _sampled_hot_keys(rows, "_group").items()}
+    return salted_join(rows, totals, "_group", hot).drop("_group")
+
+
+def _sampled_hot_keys(df: DataFrame, key: str) -> HotKeys:
+    return hot_keys(df.select(key, F.lit(SAMPLE_EVERY)).sample(1 / SAMPLE_EVERY, seed=0))
 
 
 def _salt(df: DataFrame, salts: Column) -> Column:

@@ -24,7 +24,7 @@ def cluster_wordings(payments: DataFrame) -> DataFrame:
     components = connected_components(one_edit_links(wordings, "node", "wording"))
     labelled = wordings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     clusters = with_group_totals(
-        labelled,
+        materialize(labelled),
         ["component"],
         most_used=least(F.struct(-F.col("payments"), "wording")),
         cluster_size=total(F.lit(1)),

@@ -14,6 +14,7 @@ from kickstand.operators.graph import connected_components
 from kickstand.operators.salting import with_group_totals
 from kickstand.sources.documents import tax_ids
 from kickstand.sources.editions import publish_parquet
+from kickstand.sources.scratch import materialize
 from kickstand.sources.tables import PartitionedTable
 
 PERIOD_COLUMNS = ("vendor_code", "valid_from", "valid_to", "company", "reported_days")
@@ -84,7 +85,7 @@ def group_vendors(orgs: DataFrame, vendor_docs: DataFrame, chat_directory: DataF
     vendors = orgs.select("vendor_code", _node("vendor_code").alias("node"))
     group_id = F.coalesce(F.substr("component", F.lit(2)), "vendor_code").alias("group_id")
     grouped = vendors.join(connected_components(edges), "node", "left").select("vendor_code", group_id)
-    return with_group_totals(grouped, ["group_id"], group_size=total(F.lit(1)))
+    return with_group_totals(materialize(grouped), ["group_id"], group_size=total(F.lit(1)))
 
 
 def _node(kind: str) -> Column:

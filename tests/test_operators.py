@@ -71,6 +71,18 @@ def test_group_totals_spread_a_large_group(half_on_one_key, no_broadcasts):
     assert largest_task_share(with_group_totals(half_on_one_key, ["key"], size=total(F.lit(1)))) < 0.1
 
 
+def test_group_totals_salt_nothing_without_a_hot_group(spark, no_broadcasts):
+    pairs = spark.range(4000).selectExpr("id", "id div 2 AS key")
+    assert "_salt" not in plan_of(with_group_totals(pairs, ["key"], size=total(F.lit(1))))
+
+
+def test_group_totals_of_a_hot_null_group_are_whole(half_on_one_key, no_broadcasts):
+    df = half_on_one_key.withColumn("key", F.nullif("key", F.lit(0)))
+    sized = with_group_totals(df, ["key"], size=total(F.lit(1)))
+    assert rows_of(sized.groupBy(F.isnull("key"), "size").count()) == [(False, 40, 20_000), (True, 20_000, 20_000)]
+    assert largest_task_share(sized) < 0.1
+
+
 def test_group_totals_treat_null_as_a_key(spark):
     df = rows_frame(spark, [(None, 1), (None, 1), ("a", None), ("b", 2), ("b", 5)], "key string, n int")
     assert rows_of(with_group_totals(df, ["key"], sum=total("n"), high=greatest("n"))) == [
