@@ -46,11 +46,17 @@ class Search:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1 and 0 < self.window <= BLOCK):
             raise ValueError(f"threshold and recall must be between 0 and 1, and window from 1 to {BLOCK}")
 
-    def passes(self, vectors: int) -> int:
-        """A pair meets if it agrees on as many leading bits as it takes to narrow all vectors down to a window."""
+    def passes(self, vectors: int, mean_cosine: float = 0.0) -> int:
+        """A pair meets if it agrees on as many leading bits as it takes to narrow all vectors down to a window.
+
+        The more the vectors lean one way, the fewer of them each bit sets aside, and the more bits that takes.
+        """
         if vectors <= self.window + 1:
             return 1
-        meeting = (1 - math.acos(self.threshold) / math.pi) ** max(math.log2(vectors / self.window), 1)
+        linked, unrelated = (math.acos(np.clip(cosine, 0, 1)) / math.pi for cosine in (self.threshold, mean_cosine))
+        # Closer than twice the threshold's angle, the estimate would tend to comparing all pairs.
+        unrelated = min(max(unrelated, 2 * linked), 0.5)
+        meeting = (1 - linked) ** np.clip(math.log(self.window / vectors, 1 - unrelated), 1, HASH_BITS)
         return math.ceil(math.log(1 - self.recall) / math.log(1 - meeting))
 
 
@@ -92,9 +98,19 @@ def _norm(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda length, value: F.hypot(length, value))
 
 
+def _mean_cosine(points: DataFrame, count: int) -> float:
+    """The mean cosine of all pairs, which follows from the length of the sum of the unit vectors."""
+    if count < 2:
+        return 0.0
+    axes = points.select(F.size("embedding").alias("length"), "norm", F.posexplode("embedding").alias("axis", "value"))
+    sums = axes.groupBy("length", "axis").agg(F.sum(F.col("value") / F.col("norm")).alias("value"))
+    return (sums.agg(F.sum(F.col("value") ** 2)).first()[0] - count) / (count * (count - 1))
+
+
 def _verified_pairs(points: DataFrame, search: Search) -> DataFrame:
     """Links (`point`, `other`) from all passes. A row that is `in_crowd` marks its point, and only connects the two."""
-    passes = search.passes(points.count())
+    count = points.count()
+    passes = search.passes(count, _mean_cosine(points, count))
     ranks = _ranks(points, passes, search.seed).groupBy("point")
     ranked = settle(points.join(ranks.agg(F.collect_list(F.struct("pass", "rank")).alias("at")), "point"))
     placed = ranked.select("point", "embedding", "norm", F.inline("at"))

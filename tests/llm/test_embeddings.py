@@ -36,6 +36,15 @@ def test_recall_of_pairs_just_over_the_threshold(spark):
     assert sum(row[1] for row in found) >= 0.99 * sum(row[1] for row in expected) > 0
 
 
+def test_recall_holds_when_all_vectors_lean_one_way(spark):
+    random = np.random.default_rng(3)
+    direction = random.normal(size=64)
+    bases = [at_cosine(direction, 0.87, random) for _ in range(1000)]
+    partners = [at_cosine(np.array(base), 0.9501, random) for base in bases]
+    found = vector_groups(table(spark, enumerate([*bases, *partners])), Search(window=64, recall=0.95))
+    assert found.where("component_id = vec_id - 1000").count() >= 950
+
+
 def test_links_in_crowds_far_larger_than_the_window_are_counted_exactly(spark, no_broadcasts, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 100)
     random = np.random.default_rng(2)
