@@ -1,13 +1,24 @@
-"""Run one corpus operator from a Parquet table to a new one. A command's output can be the next one's input."""
+"""Run one corpus operator from an input to a new output. A command's output can be the next one's input."""
 
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kickstand.llm import decontamination, embeddings, pieces, quality, simhash, substrings, token_counts, url_filters
+from kickstand.llm import (
+    decontamination,
+    embeddings,
+    pieces,
+    quality,
+    simhash,
+    substrings,
+    token_counts,
+    url_filters,
+    warc,
+)
 from kickstand.llm.html import extraction
 from kickstand.session import build_session, local_session
 
@@ -67,13 +78,38 @@ def group_vectors(vectors: DataFrame, args: Namespace) -> DataFrame:
     return embeddings.vector_groups(vectors, embeddings.Search(threshold=args.threshold, recall=args.recall))
 
 
+def write_archives(spark: SparkSession, args: Namespace) -> None:
+    """Store pages as web archives, with equal payloads as revisits."""
+    warc.write_archives(spark.read.parquet(args.input), args.output, datetime.now(UTC), args.min_revisit_bytes)
+
+
+def normalise_archives(spark: SparkSession, args: Namespace) -> None:
+    """Make gzipped web archives splittable, and index them. Fails at the end if any of them is damaged."""
+    report = warc.normalise_archives(spark, args.input, args.output)
+    if report.isEmpty():
+        raise FileNotFoundError(f"{args.input} holds no {warc.ARCHIVE_SUFFIX} files")
+    warc.require_undamaged(report)
+
+
+def read_archives(spark: SparkSession, args: Namespace) -> None:
+    """Turn normalised web archives into a table of their records, giving revisits their payloads."""
+    index = warc.read_index(spark, args.input)
+    if index.isEmpty():
+        raise FileNotFoundError(f"{args.input} holds no indexed records; run normalise-archives first")
+    warc.read_resolved_records(index, args.input).write.parquet(args.output)
+
+
+def transform_table(spark: SparkSession, args: Namespace) -> None:
+    args.operator(spark.read.parquet(args.input), args).write.parquet(args.output)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="python -m kickstand.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable[[DataFrame, Namespace], DataFrame], **numbers: float) -> ArgumentParser:
+    def job(run: Callable, reads: str, **numbers: float) -> ArgumentParser:
         own = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        own.add_argument("input", help="a Parquet table")
+        own.add_argument("input", help=reads)
         own.add_argument("output", help="a path that does not exist yet")
         own.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         for name, default in numbers.items():
@@ -81,6 +117,14 @@ def build_parser() -> ArgumentParser:
         own.set_defaults(run=run, **numbers)
         return own
 
+    def command(operator: Callable[[DataFrame, Namespace], DataFrame], **numbers: float) -> ArgumentParser:
+        own = job(operator, "a Parquet table", **numbers)
+        own.set_defaults(run=transform_table, operator=operator)
+        return own
+
+    job(write_archives, "a Parquet table", min_revisit_bytes=0)
+    job(normalise_archives, f"a folder of {warc.ARCHIVE_SUFFIX} files")
+    job(read_archives, "a folder that normalise-archives wrote")
     urls = command(judge_urls)
     urls.add_argument("--rules", required=True, help="CSV files with the header kind,rule,verdict")
     urls.add_argument("--default", choices=["allow", "block"], default="allow", help="for URLs that no rule fits")
@@ -102,4 +146,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     if spark is None:
         spark = local_session(args.local) if args.local else build_session()
-    args.run(spark.read.parquet(args.input), args).write.parquet(args.output)
+    args.run(spark, args)

@@ -62,8 +62,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, make the archives splittable, and list the records as they are read back by the index."""
     whole, splittable = scratch_path(spark, "whole"), scratch_path(spark, "splittable")
     warc.write_archives(read_corpus(spark, data_dir, "pages"), whole, datetime.now(UTC))
-    if damaged := warc.normalise_archives(spark, whole, splittable).where(F.col("damage").isNotNull()).first():
-        raise warc.DamagedArchiveError(f"{damaged.archive}: {damaged.damage}")
+    warc.require_undamaged(warc.normalise_archives(spark, whole, splittable))
     return warc.read_records(warc.read_index(spark, splittable), splittable).select(
         warc.page_id_of("record_id").alias("page_id"),
         "payload_bytes",

@@ -113,6 +113,13 @@ def normalise_archives(spark: SparkSession, source: str, folder: str) -> DataFra
     return settle(one_per_task.mapInArrow(normalise_partition, "archive string, records bigint, damage string"))
 
 
+def require_undamaged(report: DataFrame) -> None:
+    """Raise if the report of `normalise_archives` lists any damage."""
+    damaged = report.where(F.col("damage").isNotNull())
+    if first := damaged.orderBy("archive").first():
+        raise DamagedArchiveError(f"{first.archive}: {first.damage} (damaged archives: {damaged.count()})")
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecar indexes of a folder of normalised archives, with the columns of `INDEX_SCHEMA`."""
     return spark.read.schema(INDEX_SCHEMA).json(folder, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
@@ -149,6 +156,28 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     return dealt.sortWithinPartitions("archive", "offset").mapInArrow(fetch, RECORD_SCHEMA)
 
 
+def read_resolved_records(index: DataFrame, folder: str) -> DataFrame:
+    """As `read_records`, but each revisit has the payload of the record that it refers to.
+
+    Each such record is fetched once more through the index, and no other payloads are shuffled. A revisit whose
+    record is not in `index`, or has another digest, keeps its null payload and is not intact.
+    """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits = settle(read_records(index.where(is_revisit), folder))
+    wanted = revisits.select(F.col("refers_to").alias("record_id")).distinct()
+    first_entry = F.min(F.struct("archive", "offset", "length")).alias("entry")
+    entries = index.where(~is_revisit).join(wanted, "record_id").groupBy("record_id").agg(first_entry)
+    content = F.struct("payload", "payload_digest").alias("original")
+    originals = read_records(entries.select("entry.*"), folder).select(F.col("record_id").alias("refers_to"), content)
+
+    found = F.col("original.payload_digest")
+    agrees = found.isNotNull() & (F.coalesce("payload_digest", found) == found)
+    resolved = lookup(revisits, settle(originals), "refers_to", "left").withColumns(
+        {"payload": F.when(agrees, F.col("original.payload")), "is_intact": agrees}
+    )
+    return read_records(index.where(~is_revisit), folder).unionByName(resolved.drop("original"))
+
+
 def page_id_of(record_id: str) -> Column:
     """The page that a record id of `write_archives` stands for. Null for any other id."""
     return F.regexp_extract(record_id, r"^<urn:page:.*:(-?\d+)>$", 1).try_cast("bigint")

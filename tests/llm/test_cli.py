@@ -4,6 +4,7 @@ from pyspark.errors import AnalysisException
 from kickstand.llm import queries
 from kickstand.llm.cli import main
 from kickstand.llm.corpus import tokenizer_file
+from kickstand.llm.warc import DamagedArchiveError
 from kickstand.operators.frames import rows_frame
 from tests.compare import rows_of
 from tests.llm.samples import documents, pages, prose
@@ -33,6 +34,24 @@ def test_commands_chain_from_documents_to_ids_and_back(spark, run, tmp_path):
     assert rows_of(run("decode", "ids", "texts", "--model", model)) == [(1, first), (3, other)]
 
 
+def test_commands_chain_from_pages_to_archives_and_back(spark, run, tmp_path):
+    def run_on_archives(command, source, target):
+        main([command, str(tmp_path / source), str(tmp_path / target)], spark)
+
+    pages(spark, [(1, "a", "same"), (2, "b", "same"), (3, "c", "own")]).write.parquet(str(tmp_path / "pages"))
+    run_on_archives("write-archives", "pages", "whole")
+    with pytest.raises(FileNotFoundError, match="normalise-archives"):
+        run("read-archives", "whole", "records")
+    run_on_archives("normalise-archives", "whole", "splittable")
+    records = run("read-archives", "splittable", "records").select("url", "record_type", "payload")
+    assert rows_of(records) == [("a", "revisit", b"same"), ("b", "response", b"same"), ("c", "response", b"own")]
+
+    # Corrupted on purpose.
+    (tmp_path / "whole" / "broken.warc.gz").write_bytes(b"no gzip")
+    with pytest.raises(DamagedArchiveError, match="broken.warc.gz"):
+        run_on_archives("normalise-archives", "whole", "again")
+
+
 def test_url_rules_come_from_a_file_and_no_output_is_overwritten(spark, run, tmp_path):
     pages(spark, [(1, "http://a.example/x", ""), (2, "http://b.example/", "")]).write.parquet(str(tmp_path / "pages"))
     (tmp_path / "rules.csv").write_text("verdict,kind,rule\nallow,site,a.example/\n")

@@ -52,6 +52,20 @@ def test_odd_pages_make_a_round_trip(spark, tmp_path, no_broadcasts, min_revisit
     ]
 
 
+def test_revisits_get_the_payload_that_they_refer_to(spark, tmp_path, no_broadcasts):
+    html = {1: "lost", 2: "lost", 3: None, 4: "", 5: "own"} | dict.fromkeys(range(10, 700), "copy")
+    whole, splittable = f"{tmp_path}/whole", f"{tmp_path}/splittable"
+    warc.write_archives(pages(spark, [(page_id, "u", text) for page_id, text in html.items()]), whole, CRAWLED_AT)
+    warc.normalise_archives(spark, whole, splittable)
+
+    index = warc.read_index(spark, splittable).where(warc.page_id_of("record_id") != 2)
+    records = warc.read_resolved_records(index, splittable)
+    assert rows_of(records.select(warc.page_id_of("record_id"), "payload", "is_intact")) == [
+        (1, None, False),
+        *((page_id, (text or "").encode(), True) for page_id, text in html.items() if page_id > 2),
+    ]
+
+
 def test_normalising_keeps_every_byte_and_reports_damage(spark, tmp_path):
     records = [foreign_record(number, Random(number).randbytes(size)) for number, size in enumerate([0, 70, 500_000])]
     stream, source, target = b"".join(records), tmp_path / "source", tmp_path / "target"
