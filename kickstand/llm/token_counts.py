@@ -16,6 +16,7 @@ import json
 import re
 import sys
 import unicodedata
+from collections.abc import Iterator
 from functools import cached_property
 from math import inf
 from pathlib import Path
@@ -32,6 +33,8 @@ from kickstand.llm.words import code_points, distinct_runs
 
 # The counter forgets its transitions and starts anew when it has this many, which take about 130 MB.
 MAX_TRANSITIONS = 700_000
+# A longer text is scanned about so many characters at a time, which bounds the working arrays.
+STRETCH = 1 << 20
 
 # The settings of a tokenizer file that the splitter stands for.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -54,6 +57,7 @@ _BEGINS, _BEGAN_BEFORE = 1, 2
 _WORD_END = 256
 # The only character whose lower case is two characters.
 _DOTTED_I = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+_ASCII_SPACE = re.compile(r"\s", re.ASCII)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
@@ -93,9 +97,16 @@ class CompiledTokenizer:
         return _Alphabet(), _Splitter(), _Counter(json.loads(self._definition)["model"])
 
     def count(self, texts: list[str]) -> np.ndarray:
-        alphabet, splitter, counter = self._transducers
         ordinary, specials = zip(*(self._special.subn(" ", text) for text in texts), strict=True)
-        composed = [alphabet.compose(text) + " " for text in ordinary]
+        counts = self._count_ordinary([text if len(text) <= STRETCH else "" for text in ordinary]) + specials
+        for row, text in enumerate(ordinary):
+            if len(text) > STRETCH:
+                counts[row] += sum(self._count_ordinary([stretch])[0] for stretch in _stretches(text))
+        return counts
+
+    def _count_ordinary(self, texts: list[str]) -> np.ndarray:
+        alphabet, splitter, counter = self._transducers
+        composed = [alphabet.compose(text) + " " for text in texts]
         characters, classes = alphabet.read("".join(composed))
 
         begins = splitter.word_begins(classes)
@@ -105,7 +116,16 @@ class CompiledTokenizer:
         emitted = np.array([counter.run(word.encode()) for word in words], dtype=np.int64)
         running = offsets_of(emitted[order.to_numpy()])
         first_words = np.searchsorted(np.flatnonzero(begins), offsets_of([len(text) for text in composed]))
-        return np.diff(running[first_words]) + specials
+        return np.diff(running[first_words])
+
+
+def _stretches(text: str) -> Iterator[str]:
+    """Parts of a text that end in white space. That resets both transducers, so the parts' counts add up."""
+    start = 0
+    while space := _ASCII_SPACE.search(text, start + STRETCH):
+        yield text[start : space.end()]
+        start = space.end()
+    yield text[start:]
 
 
 class _Alphabet:

@@ -47,6 +47,12 @@ def test_forgetting_transitions_changes_no_count(compiled, library_counts, monke
     assert compiled.count(texts).tolist() == library_counts(texts)
 
 
+def test_scanning_in_stretches_changes_no_count(compiled, library_counts, monkeypatch):
+    monkeypatch.setattr(token_counts, "STRETCH", 5)
+    texts = [*AWKWARD_TEXTS, *jumbled_texts(1000)]
+    assert compiled.count(texts).tolist() == library_counts(texts)
+
+
 def test_odd_rows(spark, path, library_counts):
     rows = [(1, None), (2, ""), (3, "é"), (3, "é"), (None, "no id"), (4, prose(1, 1000) * 400), (5, "after")]
     sizes, counts = [len((text or "").encode()) for _, text in rows], library_counts(text for _, text in rows)
