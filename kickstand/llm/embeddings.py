@@ -6,11 +6,16 @@ buckets to overflow: blocks are cut by rank, so they are equally large however t
 
 A window cannot hold all links of a vector in a crowd of near copies, and they are too many to list. The passes only
 connect such a crowd, and its links are then counted exactly without being listed.
+
+The denser the vectors around a pair, the more of them come between the two in a pass. So a few probes are first
+compared with all vectors, and the number of passes follows from how densely those lie around them.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +37,8 @@ BLOCK = 2048
 PASSES_PER_JOB = 3
 # A vector with this many links in one pass is in a crowd, and so is each vector that it links to.
 CROWD = 24
+# The vectors around a probe are counted by which of these their cosine with it is nearest to.
+COSINES = np.linspace(-1, 1, 201)
 
 
 @dataclass(frozen=True)
@@ -40,24 +47,28 @@ class Search:
     window: int = 512
     # The intended chance of finding a pair whose cosine is exactly the threshold. Closer pairs are found more surely.
     recall: float = 0.999
+    # The bound on the sample of probes. A dense cluster that holds less than one vector in so many may go unseen.
+    probes: int = 256
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.recall < 1 and 0 < self.window <= BLOCK):
-            raise ValueError(f"threshold and recall must be between 0 and 1, and window from 1 to {BLOCK}")
+        if not (0 < self.threshold < 1 and 0 < self.recall < 1):
+            raise ValueError("threshold and recall must be between 0 and 1")
+        if not (0 < self.window <= BLOCK and self.probes > 0):
+            raise ValueError(f"window must be from 1 to {BLOCK}, and probes at least 1")
 
-    def passes(self, vectors: int, mean_cosine: float = 0.0) -> int:
-        """A pair meets if it agrees on as many leading bits as it takes to narrow all vectors down to a window.
+    def passes(self, surroundings: np.ndarray) -> int:
+        """The fewest passes that reach the recall. `surroundings` counts, per probe, the vectors at each of `COSINES`.
 
-        The more the vectors lean one way, the fewer of them each bit sets aside, and the more bits that takes.
+        A pair meets if it agrees on as many leading bits as it takes to narrow the unlinked vectors down to a window.
         """
-        if vectors <= self.window + 1:
-            return 1
-        linked, unrelated = (math.acos(np.clip(cosine, 0, 1)) / math.pi for cosine in (self.threshold, mean_cosine))
+        linked, parting = math.acos(self.threshold) / math.pi, np.arccos(COSINES) / math.pi
         # Closer than twice the threshold's angle, the estimate would tend to comparing all pairs.
-        unrelated = min(max(unrelated, 2 * linked), 0.5)
-        meeting = (1 - linked) ** np.clip(math.log(self.window / vectors, 1 - unrelated), 1, HASH_BITS)
-        return math.ceil(math.log(1 - self.recall) / math.log(1 - meeting))
+        staying = np.where(parting > linked, 1 - np.maximum(parting, min(2 * linked, 0.5)), 0)
+        bits = np.arange(1, HASH_BITS, 0.25)
+        depths = 1 + 0.25 * (surroundings @ staying[:, None] ** bits > self.window).sum(axis=1)
+        missing = 1 - (1 - linked) ** depths
+        return next(passes for passes in itertools.count(1) if np.mean(missing**passes) <= 1 - self.recall)
 
 
 DEFAULT_SEARCH = Search()
@@ -98,19 +109,34 @@ def _norm(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda length, value: F.hypot(length, value))
 
 
-def _mean_cosine(points: DataFrame, count: int) -> float:
-    """The mean cosine of all pairs, which follows from the length of the sum of the unit vectors."""
-    if count < 2:
-        return 0.0
-    axes = points.select(F.size("embedding").alias("length"), "norm", F.posexplode("embedding").alias("axis", "value"))
-    sums = axes.groupBy("length", "axis").agg(F.sum(F.col("value") / F.col("norm")).alias("value"))
-    return (sums.agg(F.sum(F.col("value") ** 2)).first()[0] - count) / (count * (count - 1))
+def _surroundings(points: DataFrame, count: int, search: Search) -> np.ndarray:
+    """For each probe, how many of all `count` points lie at each of `COSINES`. No vector is shuffled."""
+    lot = F.xxhash64("point", F.lit(search.seed)) / 2.0**64 + 0.5
+    # The filter leaves plenty to choose from, and spares every partition sending a full sample of its own.
+    drawn = points.where(lot <= (2 * search.probes + BLOCK) / count).orderBy(lot).limit(search.probes)
+    sample = drawn.select("embedding", "norm").toArrow()
+    probes, shape = {units.shape[1]: (rows, units) for rows, units in _units(sample)}, (len(sample), len(COSINES))
+
+    def count_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(math.prod(shape), dtype=np.int64)
+        blocks = (batch.slice(start, BLOCK) for batch in batches for start in range(0, len(batch), BLOCK))
+        for _, units in itertools.chain.from_iterable(map(_units, blocks)):
+            if units.shape[1] in probes:
+                rows, probe_units = probes[units.shape[1]]
+                steps = np.rint((units @ probe_units.T + 1) / (COSINES[1] - COSINES[0])).astype(np.intp)
+                totals += np.bincount((rows * len(COSINES) + steps).ravel(), minlength=len(totals))
+        yield pa.record_batch({"cell": np.flatnonzero(totals), "vectors": totals[totals > 0]})
+
+    cells = points.select("embedding", "norm").mapInArrow(count_around, "cell bigint, vectors bigint")
+    summed = cells.groupBy("cell").agg(F.sum("vectors").alias("vectors")).toArrow()
+    return np.bincount(summed["cell"], summed["vectors"], math.prod(shape)).reshape(shape)
 
 
 def _verified_pairs(points: DataFrame, search: Search) -> DataFrame:
     """Links (`point`, `other`) from all passes. A row that is `in_crowd` marks its point, and only connects the two."""
     count = points.count()
-    passes = search.passes(count, _mean_cosine(points, count))
+    fits_one_window = count <= search.window + 1
+    passes = 1 if fits_one_window else search.passes(_surroundings(points, count, search))
     ranks = _ranks(points, passes, search.seed).groupBy("point")
     ranked = settle(points.join(ranks.agg(F.collect_list(F.struct("pass", "rank")).alias("at")), "point"))
     placed = ranked.select("point", "embedding", "norm", F.inline("at"))
@@ -161,10 +187,15 @@ def _by_length(vectors: pa.Array | pa.ChunkedArray) -> list[tuple[np.ndarray, np
     return [(rows, as_matrix(vectors.take(rows))) for rows in groups]
 
 
+def _units(points: pa.Table | pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+    """As `_by_length`, with each `embedding` divided by its `norm`."""
+    norms = points["norm"].to_numpy()
+    return [(rows, matrix / norms[rows, None]) for rows, matrix in _by_length(points["embedding"])]
+
+
 def _link_block(block: pa.Table, search: Search) -> pa.Table:
     found = []
-    for rows, matrix in _by_length(block["embedding"]):
-        units = matrix / block["norm"].to_numpy()[rows, None]
+    for rows, units in _units(block):
         for start in range(0, len(rows), search.window):
             cosines = units[start : start + search.window] @ units[start : start + 2 * search.window].T
             near = np.argwhere(cosines >= search.threshold)

@@ -45,6 +45,16 @@ def test_recall_holds_when_all_vectors_lean_one_way(spark):
     assert found.where("component_id = vec_id - 1000").count() >= 950
 
 
+def test_recall_holds_in_dense_clusters_that_balance_each_other(spark):
+    random = np.random.default_rng(4)
+    direction = random.normal(size=64)
+    bases = [at_cosine(direction, side * 0.89, random) for side in (1, -1) for _ in range(750)]
+    partners = [at_cosine(np.array(base), 0.9501, random) for base in bases]
+    found = vector_groups(table(spark, enumerate([*bases, *partners, [1.0], [2.0]])), Search(window=32, recall=0.9))
+    assert found.where("component_id = vec_id - 1500").count() >= 0.9 * 1500
+    assert rows_of(found.where("vec_id >= 3000")) == [(3000, 1, 3000), (3001, 1, 3000)]
+
+
 def test_links_in_crowds_far_larger_than_the_window_are_counted_exactly(spark, no_broadcasts, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 100)
     random = np.random.default_rng(2)
