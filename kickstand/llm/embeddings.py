@@ -137,25 +137,29 @@ def _verified_pairs(points: DataFrame, search: Search) -> DataFrame:
     count = points.count()
     fits_one_window = count <= search.window + 1
     passes = 1 if fits_one_window else search.passes(_surroundings(points, count, search))
-    ranks = _ranks(points, passes, search.seed).groupBy("point")
-    ranked = settle(points.join(ranks.agg(F.collect_list(F.struct("pass", "rank")).alias("at")), "point"))
-    placed = ranked.select("point", "embedding", "norm", F.inline("at"))
-    # A block also gets the window of vectors that follows it.
-    own, previous = (F.floor((F.col("rank") - back) / BLOCK) for back in (0, search.window))
-    blocks = placed.withColumn("block", F.explode(F.array_distinct(F.array(own, previous))))
+    in_pass_order = F.sort_array(F.collect_list("rank")).alias("ranks")
+    ranks = _ranks(points, passes, search.seed).groupBy("point").agg(in_pass_order)
+    # Each job gets a column, so that it reads the ranks of its own passes only.
+    firsts = range(0, passes, PASSES_PER_JOB)
+    jobs = {f"ranks_from_{first}": F.slice("ranks", first + 1, PASSES_PER_JOB) for first in firsts}
+    ranked = settle(points.join(ranks, "point").withColumns(jobs).drop("ranks"))
 
     def compare(block: pa.Table) -> pa.Table:
         return _link_block(block.sort_by("rank"), search)
 
-    def job(first: int) -> DataFrame:
-        groups = blocks.where(F.col("pass").between(first, first + PASSES_PER_JOB - 1)).groupBy("pass", "block")
+    def job(own_ranks: str) -> DataFrame:
+        placed = ranked.select("point", "embedding", "norm", F.posexplode(own_ranks).alias("pass", "rank"))
+        # A block also gets the window of vectors that follows it.
+        own, previous = (F.floor((F.col("rank") - back) / BLOCK) for back in (0, search.window))
+        blocks = placed.withColumn("block", F.explode(F.array_distinct(F.array(own, previous))))
+        groups = blocks.groupBy("pass", "block")
         return settle(groups.applyInArrow(compare, "point bigint, other bigint, in_crowd boolean"))
 
-    return settle(union_all(map(job, range(0, passes, PASSES_PER_JOB))).distinct())
+    return settle(union_all(map(job, jobs)).distinct())
 
 
 def _ranks(points: DataFrame, passes: int, seed: int) -> DataFrame:
-    """The `rank` of each `point` in each `pass`. Only the hashes are sorted, and not the vectors."""
+    """The `rank` of each `point` in each pass, counting on from pass to pass. Only the hashes are sorted."""
 
     def hashes(vectors):
         keys = np.zeros((len(vectors), passes), dtype=np.int64)
@@ -169,7 +173,7 @@ def _ranks(points: DataFrame, passes: int, seed: int) -> DataFrame:
     order = ["pass", "length", "key", "point"]
     hashed = settle(points.select("point", F.size("embedding").alias("length"), keys))
     ordered = hashed.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = ordered.select("point", "pass", F.monotonically_increasing_id().alias("row"))
+    numbered = ordered.select("point", F.monotonically_increasing_id().alias("row"))
     numbered = settle(numbered.withColumn("part", F.spark_partition_id()))
 
     # Rows are numbered without gaps within a partition, so one shift for each partition makes ranks of the numbers.
@@ -177,7 +181,7 @@ def _ranks(points: DataFrame, passes: int, seed: int) -> DataFrame:
     starts = offsets_of([size for _, _, size in parts]).tolist()
     shifts = [(part, start - first) for (part, first, _), start in zip(parts, starts, strict=False)]
     shifted = numbered.join(F.broadcast(rows_frame(points.sparkSession, shifts, "part int, shift bigint")), "part")
-    return shifted.select("point", "pass", (F.col("row") + F.col("shift")).alias("rank"))
+    return shifted.select("point", (F.col("row") + F.col("shift")).alias("rank"))
 
 
 def _by_length(vectors: pa.Array | pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
