@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions import ColumnOrName, column
@@ -110,11 +110,24 @@ class DayRange:
         return after_start & before_end
 
     def holds_instant(self, utc: ColumnOrName, offset: timedelta = UTC_OFFSET) -> Column:
-        """The offset moves the bounds and not the column, so that the filter reaches Parquet and databases."""
+        """The offset moves the bounds and not the column, so that the filter reaches the source."""
         after_start = column(utc) >= day_start_utc(F.lit(self.start), offset) if self.start else F.lit(True)
         before_end = column(utc) < day_start_utc(F.lit(self.end), offset) if self.end else F.lit(True)
         return after_start & before_end
 
+    def rows_in(self, facts: DataFrame, offset: timedelta = UTC_OFFSET) -> DataFrame:
+        """The facts created in the range. Of a table partitioned by `local_day`, only their folders are read.
+
+        Spark skips no Parquet row groups by a `timestamp_ntz`, so only folders spare a daily job a scan of all history.
+        """
+        rows = facts.where(self.holds_instant("created_utc", offset))
+        if "local_day" not in facts.columns:
+            return rows
+        # Folders follow the usual offset, whatever that of the range is.
+        start, end = self.utc_bounds(offset)
+        folders = DayRange.inclusive(start and (start + UTC_OFFSET).date(), end and (end - TICK + UTC_OFFSET).date())
+        return rows.where(folders.holds_day("local_day")).drop("local_day")
+
 
 ALL_DAYS = DayRange()
 

@@ -29,7 +29,7 @@ def store_user_sketches(
     payments: DataFrame, orgs: DataFrame, sketches: PartitionedTable, days: DayRange = ALL_DAYS
 ) -> None:
     """Store a HyperLogLog sketch of the fined accounts of each company and day. Repeats leave a sketch unchanged."""
-    fined = payments.where(is_fine() & F.col("account_id").isNotNull() & days.holds_instant("created_utc"))
+    fined = days.rows_in(payments).where(is_fine() & F.col("account_id").isNotNull())
     fined = fined.select("account_id", "vendor_code", local_day("created_utc").alias("local_day"))
     daily = (
         lookup(fined, orgs.select("vendor_code", "company"), "vendor_code")

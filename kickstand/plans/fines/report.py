@@ -84,7 +84,7 @@ def attribute_fines(tables: Tables, days: DayRange = ALL_DAYS, rules: ReportRule
     """The fines that the report counts, each with the `city_id` of its ride."""
     # Searching all comments is the costliest step, and what it finds is read several times.
     fines = materialize(counted_fines(tables["payments"], tables["orgs"], days, rules))
-    rides = in_known_cities(tables["rides"], tables["locations"]).select("account_id", "created_utc", "city_id")
+    rides = in_known_cities(tables["rides"], tables["locations"])
     return place_fines(fines, _rides_in_reach(rides, fines, days, rules.utc_offset))
 
 
@@ -92,11 +92,8 @@ def counted_fines(
     payments: DataFrame, orgs: DataFrame, days: DayRange = ALL_DAYS, rules: ReportRules = AS_PUBLISHED
 ) -> DataFrame:
     """The fines of listed vendors that count if they have an earlier ride, once each."""
-    found = payments.where(
-        mentions("comment_text", rules.keyword, rules.fold)
-        & days.holds_instant("created_utc", rules.utc_offset)
-        & F.col("account_id").isNotNull()
-    ).select(
+    is_counted = mentions("comment_text", rules.keyword, rules.fold) & F.col("account_id").isNotNull()
+    found = days.rows_in(payments.where(is_counted), rules.utc_offset).select(
         "payment_id",
         "account_id",
         "created_utc",
@@ -130,7 +127,7 @@ def _rides_in_reach(rides: DataFrame, fines: DataFrame, days: DayRange, offset:
     A ride of any age may be the latest, so all history is scanned. But a range of days fines few of all accounts, and
     the rides of the others are dropped in the scan, before anything is shuffled.
     """
-    earlier = rides.where(DayRange(end=days.end).holds_instant("created_utc", offset))
+    earlier = DayRange(end=days.end).rows_in(rides, offset).select("account_id", "created_utc", "city_id")
     return earlier if days.start is None else likely_matches(earlier, fines, "account_id")
 
 

@@ -84,5 +84,5 @@ def restate_history(
     Stored rows that the warehouse no longer supports are deleted, so the range must lie within what it still holds.
     """
     require_rows(tables["vendor_docs"], "the vendor collection")
-    require_rows(tables["payments"].where(days.holds_instant("created_utc", rules.utc_offset)), "the range of payments")
+    require_rows(days.rows_in(tables["payments"], rules.utc_offset), "the range of payments")
     return restate(history, fill_missing(build_report(tables, days, rules)), days.among(history.partitions()))

@@ -37,12 +37,12 @@ def report_day_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_of_days(spark: SparkSession, data_dir: str, days: DayRange = EXAMPLE_DAYS) -> DataFrame:
     """The payments that a report over `days` reads."""
-    return read_table(spark, data_dir, "payments").where(days.holds_instant("created_utc"))
+    return days.rows_in(read_table(spark, data_dir, "payments"))
 
 
 def rides_until(spark: SparkSession, data_dir: str, days: DayRange = EXAMPLE_DAYS) -> DataFrame:
     """The rides that a report over `days` reads: all before its end, however old."""
-    return read_table(spark, data_dir, "rides").where(DayRange(end=days.end).holds_instant("created_utc"))
+    return DayRange(end=days.end).rows_in(read_table(spark, data_dir, "rides"))
 
 
 def fine_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def fine_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def days_with_fines(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """Each calendar day's fine rows. The daily job fails on a day that has none; this fails if no day has any."""
-    payments = read_table(spark, data_dir, "payments").where(days.holds_instant("created_utc"))
+    payments = days.rows_in(read_table(spark, data_dir, "payments"))
     day = local_day("created_utc")
     found = require_rows(payments.where(is_fine()), "the extract of fines").groupBy(day.alias("local_day")).count()
     first, last = F.coalesce(F.lit(days.start), F.min(day)), F.coalesce(F.date_sub(F.lit(days.end), 1), F.max(day))

@@ -41,7 +41,7 @@ def derive_metrics(tables: Tables, days: DayRange = ALL_DAYS) -> DataFrame:
     `untyped_amount`. An unlisted vendor keeps its rows, with no company.
     """
     days = _closed(days, tables["payments"])
-    rides = tables["rides"].where(days.holds_instant("created_utc"))
+    rides = days.rows_in(tables["rides"])
     rides = rides.select("ride_id", "account_id", local_day("created_utc").alias("dt"))
     details = likely_matches(tables["ride_details"], rides, "ride_id")
     riding = detailed_rides(rides, details, "vendor_code", "price").groupBy(*_VENDOR_DAY)
@@ -119,7 +119,7 @@ class DigestFromFacts:
 
 def _typed_payments(tables: Tables, days: DayRange) -> DataFrame:
     """Each payment of the days once, with its `net` debit, the `cash` in that, and its details or nulls."""
-    payments = tables["payments"].where(days.holds_instant("created_utc"))
+    payments = days.rows_in(tables["payments"])
     net, cash = debit() - credit(), or_zero("debit_fiat") - or_zero("credit_fiat")
     amounts = local_day("created_utc").alias("dt"), net.alias("net"), cash.alias("cash")
     details = once(likely_matches(tables["payment_details"], payments, "payment_id"), "payment_type", "debit_granted")
@@ -131,7 +131,7 @@ def _closed(days: DayRange, payments: DataFrame) -> DayRange:
     if days.start and days.end:
         return days
     day = local_day("created_utc")
-    first, last = payments.where(days.holds_instant("created_utc")).agg(F.min(day), F.max(day)).first()
+    first, last = days.rows_in(payments).agg(F.min(day), F.max(day)).first()
     if first is None:
         return DayRange(date.today(), date.today())
     return DayRange(days.start or first, days.end or last + ONE_DAY)

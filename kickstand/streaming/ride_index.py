@@ -46,8 +46,8 @@ class RideIndex:
 
     def rides_for(self, fines: DataFrame, rides: DataFrame, days: DayRange) -> DataFrame:
         """Some of `rides`, among them the latest before each of the `fines` of `days`."""
-        is_recent = DayRange(days.start - RECENT, days.end).holds_instant("created_utc")
-        recent = materialize(likely_matches(rides.where(is_recent), fines, "account_id").select(*_COLUMNS))
+        last_days = DayRange(days.start - RECENT, days.end)
+        recent = materialize(likely_matches(last_days.rows_in(rides), fines, "account_id").select(*_COLUMNS))
         first_fines = fines.groupBy("account_id").agg(F.min("created_utc").alias("fine"))
         first_rides = recent.groupBy("account_id").agg(F.min("created_utc").alias("ride"))
         firsts = first_fines.join(first_rides, "account_id", "left")

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from kickstand.functions.clock import ALL_DAYS, DayRange
+from kickstand.functions.clock import ALL_DAYS, DayRange, local_day
 from kickstand.operators.frames import EmptyInputError
 from kickstand.operators.timeline import Sample
 from kickstand.plans.fines import report, restatement, steps
@@ -99,6 +99,22 @@ def test_a_daily_run_keeps_only_the_rides_of_fined_accounts(spark, monkeypatch):
     assert rows_of(kept.select("account_id")) == [(1,)]
 
 
+@pytest.mark.parametrize(("hours", "fine"), [(3, 20), (0, 30), (12, 10)])
+def test_a_daily_run_opens_only_the_day_folders_that_it_needs(spark, tmp_path, hours, fine):
+    payments = [payment("2024-01-01 13:00", 10), payment("20:59:59", 20), payment("21:00", 30)]
+    warehouse = tables(spark, payments=payments, rides=[ride("2020-01-01 08:00")])
+    for name, unneeded in (("payments", "2023-12-31"), ("rides", "2024-01-04")):
+        folder = tmp_path / f"{name}.parquet"
+        dated = warehouse[name].withColumn("local_day", local_day("created_utc"))
+        dated.write.partitionBy("local_day").parquet(str(folder))
+        # Corrupted on purpose, so that opening it would fail the run.
+        (folder / f"local_day={unneeded}").mkdir()
+        (folder / f"local_day={unneeded}" / "part-0.parquet").write_text("no Parquet")
+        warehouse[name] = Warehouse(spark, str(tmp_path))[name]
+    found = build_report(warehouse, DayRange.single(DAY), ReportRules(utc_offset=timedelta(hours=hours)))
+    assert rows_of(found.select("Date", "Fine")) == [("2024-01-02", fine)]
+
+
 def test_an_extract_without_any_fine_fails(spark, tmp_path):
     with pytest.raises(EmptyInputError, match="fines"):
         steps.days_with_fines(spark, write_warehouse(tmp_path, payments=[payment("09:00", comment_text="other")]))
