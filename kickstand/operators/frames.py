@@ -51,9 +51,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Use every shuffle partition for rows that are about to be exploded. Spark would go by their present size."""
-    return df.repartition(shuffle_partitions(df.sparkSession), key)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
 def distinct_values(df: DataFrame, value: ColumnOrName) -> list:

@@ -7,22 +7,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kickstand.functions.money import or_zero
+from kickstand.operators.frames import spread
 
-def daily_levels(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """For each key and `dt` that a span covers, the sum of each whole-number measure over the covering spans.
+
+def daily_levels(spans: DataFrame, keys: Sequence[str], measures: Sequence[str], *day_totals: DataFrame) -> DataFrame:
+    """For each key and `dt` that a span covers, the sum of each integer or decimal measure over the covering spans.
 
     A span lasts from `first_day` to `end_day`, which is excluded. It adds its measures on the one and takes them away
     on the other, so a key shrinks to a row per day before any window runs. Null is a key like any other.
+
+    Each of `day_totals` has a row per key and non-null `dt`, which counts as a span of that day. Its other columns
+    are measures, the same or further ones, and a missing measure is 0. They are merged before the days are listed.
+    Grouping them with the result instead would hold all listed days in memory, however few the spans are.
     """
-    edges = F.array(
-        F.struct(F.col("first_day").alias("day"), F.lit(1).alias("sign")),
-        F.struct(F.col("end_day").alias("day"), F.lit(-1).alias("sign")),
-    )
-    signed = spans.where(F.col("first_day") < F.col("end_day")).select(*keys, *measures, F.inline(edges))
-    changes = signed.groupBy(*keys, "day").agg(
-        F.sum("sign").alias("spans"), *(F.sum(F.col("sign") * F.col(name)).alias(name) for name in measures)
-    )
+    signed = _edges(spans, keys, measures)
+    changes = signed.groupBy(*keys, "day").agg(*(F.sum(name).alias(name) for name in ("spans", *measures)))
+    for totals in day_totals:
+        one_day = totals.withColumns({"first_day": F.col("dt"), "end_day": F.date_add("dt", 1)})
+        changes = changes.unionByName(_edges(one_day, keys, totals.drop(*keys, "dt").columns), allowMissingColumns=True)
+    measures = changes.drop(*keys, "day", "spans").columns
+
     in_order = Window.partitionBy(*keys).orderBy("day")
-    levels = changes.withColumns({name: F.sum(name).over(in_order) for name in ("spans", *measures)})
-    lasting = levels.withColumn("last_day", F.date_sub(F.lead("day").over(in_order), 1)).where(F.col("spans") > 0)
+    running = {name: or_zero(F.sum(name).over(in_order)) for name in ("spans", *measures)}
+    levels = spread(changes, *keys).withColumns({**running, "last_day": F.date_sub(F.lead("day").over(in_order), 1)})
+    # Of several changes on one day, only the last one lasts.
+    lasting = levels.where((F.col("spans") > 0) & (F.col("day") <= F.col("last_day")))
     return lasting.select(*keys, F.explode(F.sequence("day", "last_day")).alias("dt"), *measures)
+
+
+def _edges(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Two rows for each span: the `day` of either end, with what it changes in the open `spans` and each measure."""
+    edges = F.array(
+        F.struct(F.col("first_day").alias("day"), F.lit(1).alias("spans")),
+        F.struct(F.col("end_day").alias("day"), F.lit(-1).alias("spans")),
+    )
+    both = spans.where(F.col("first_day") < F.col("end_day")).select(*keys, *measures, F.inline(edges))
+    return both.withColumns({name: F.col("spans") * F.col(name) for name in measures})

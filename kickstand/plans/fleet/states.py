@@ -38,15 +38,16 @@ def state_hours(vehicle_states: DataFrame) -> DataFrame:
     within = F.greatest("changed_utc", day_start_utc("dt")), F.least("until", day_start_utc(F.date_add("dt", 1)))
     part_days = ends.withColumns(_by_state(ticks_between(*within))).groupBy("vendor_code", "dt", "vehicle_id")
     part_days = part_days.agg(F.lit(1).alias("vehicles"), *(F.sum(state).alias(state) for state in OWNED_STATES))
+    measures = ["vehicles", *OWNED_STATES]
+    part_days = part_days.groupBy("vendor_code", "dt").agg(*(F.sum(name).alias(name) for name in measures))
 
     between = {"first_day": F.date_add(first_day, 1), "end_day": last_day, "vehicles": F.lit(1)}
     middles = spans.withColumns({**between, **_by_state(F.lit(ONE_DAY // TICK))})
-    whole_days = daily_levels(middles, ["vendor_code"], ["vehicles", *OWNED_STATES])
+    days = daily_levels(middles, ["vendor_code"], measures, part_days)
 
-    hours = (ratio(F.sum(state), F.lit(timedelta(hours=1) // TICK)).alias(f"{state}_hours") for state in OWNED_STATES)
-    availability = ratio(F.sum("available"), F.sum("available") + F.sum("discharged")).alias("availability")
-    days = part_days.drop("vehicle_id").unionByName(whole_days).groupBy("dt", "vendor_code")
-    return days.agg(F.sum("vehicles").alias("vehicles"), *hours, availability)
+    hours = (ratio(state, F.lit(timedelta(hours=1) // TICK)).alias(f"{state}_hours") for state in OWNED_STATES)
+    availability = ratio("available", F.col("available") + F.col("discharged")).alias("availability")
+    return days.select("dt", "vendor_code", "vehicles", *hours, availability)
 
 
 def closing_fleets(vehicle_states: DataFrame, days: DayRange) -> DataFrame:
