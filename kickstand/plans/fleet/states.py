@@ -50,15 +50,18 @@ def state_hours(vehicle_states: DataFrame) -> DataFrame:
     return days.select("dt", "vendor_code", "vehicles", *hours, availability)
 
 
-def closing_fleets(vehicle_states: DataFrame, days: DayRange) -> DataFrame:
-    """Each vendor's `FLEETS` at the end of each day of a closed range, however long ago a vehicle last changed."""
+def closing_fleets(vehicle_states: DataFrame, days: DayRange, *day_totals: DataFrame) -> DataFrame:
+    """Each vendor's `FLEETS` at the end of each day of a closed range, however long ago a vehicle last changed.
+
+    The figures of `day_totals`, each with a row per `dt` and `vendor_code`, are set beside them, 0 where missing.
+    """
     known = vehicle_states.dropna(subset="vehicle_id").where(DayRange(end=days.end).holds_instant("changed_utc"))
     dated = known.withColumn("first_day", F.greatest(local_day("changed_utc"), F.lit(days.start))).drop("loaded_utc")
     closing = latest_per_key(dated, ["vehicle_id", "first_day"], CHANGE_ORDER)
     next_change = F.lead("first_day").over(Window.partitionBy("vehicle_id").orderBy("first_day"))
     counted = {name: F.when(F.col("state").isin(*states), 1).otherwise(0) for name, states in FLEETS.items()}
     spans = closing.withColumns({"end_day": F.coalesce(next_change, F.lit(days.end)), **counted})
-    return daily_levels(spans.where(F.col("fleet_total") > 0), ["vendor_code"], list(FLEETS))
+    return daily_levels(spans.where(F.col("fleet_total") > 0), ["vendor_code"], list(FLEETS), *day_totals)
 
 
 def _by_state(ticks: Column) -> dict[str, Column]:

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import ALL_DAYS, ONE_DAY, DayRange, local_day
-from kickstand.functions.money import credit, debit, money_sum, or_zero
+from kickstand.functions.money import MONEY, credit, debit, money_sum, or_zero
 from kickstand.operators.frames import distinct_values
 from kickstand.operators.salting import likely_matches, lookup
 from kickstand.plans.fines.selection import once
 from kickstand.plans.fleet.states import closing_fleets
 from kickstand.plans.fleet.usage import detailed_rides
-from kickstand.plans.partners.kpis import AMOUNTS, COUNTS, FRANCHISE, metric_sums
+from kickstand.plans.partners.kpis import AMOUNTS, COUNTS, FRANCHISE
 from kickstand.plans.partners.outbox import fill_outbox, open_outbox, report_unserved
 from kickstand.plans.partners.recipients import ChatColumn
 from kickstand.sources.schemas import SCHEMAS
@@ -61,13 +61,8 @@ def derive_metrics(tables: Tables, days: DayRange = ALL_DAYS) -> DataFrame:
         F.sum(F.when(is_untyped, F.col("net"))).alias("untyped_amount"),
     )
 
-    fleets = closing_fleets(tables["vehicle_states"], days)
-    stacked = fleets.unionByName(riding, allowMissingColumns=True).unionByName(revenue, allowMissingColumns=True)
-    figures = stacked.groupBy(*_VENDOR_DAY).agg(
-        *metric_sums(),
-        or_zero(F.sum("untyped_debits")).alias("untyped_debits"),
-        money_sum("untyped_amount").alias("untyped_amount"),
-    )
+    figures = closing_fleets(tables["vehicle_states"], days, riding, revenue)
+    figures = figures.withColumns({name: F.col(name).cast(MONEY) for name in (*AMOUNTS, "untyped_amount")})
     owners = lookup(tables["orgs"].select("vendor_code", "company"), tables["companies"], "company", "left")
     return lookup(materialize(figures), owners, "vendor_code", "left").select(
         "dt", "company", "vendor_code", "company_type", *COUNTS, *AMOUNTS, "untyped_debits", "untyped_amount"

@@ -6,8 +6,9 @@ from decimal import Decimal
 from kickstand.operators.frames import rows_frame
 from kickstand.operators.levels import daily_levels
 from kickstand.plans.fleet.states import state_hours
+from kickstand.plans.partners import facts
 from tests.harness import recorded_plans
-from tests.rows import DAY, change, table
+from tests.rows import DAY, change, fare_of, payment, table, tables
 
 
 def day(number: int) -> date:
@@ -52,3 +53,23 @@ def test_state_hours_do_not_hold_the_days_of_a_long_state(spark):
         (DAY, "V_1", 2, 24, 6, 0, 0, 0.8),
     ]
     assert_listed_days_are_not_held(plans)
+
+
+def idle_between_fares(spark, days: int) -> dict:
+    """One vehicle that never changes its state, and a fare on the first and the last of the days."""
+    fares = [payment("09:00"), payment(f"{day(days - 1)} 09:00", 40)]
+    return tables(
+        spark,
+        payments=fares,
+        payment_details=list(map(fare_of, fares)),
+        vehicle_states=[change("2020-01-01 00:00", "available")],
+        companies=[{"company": "Co_1", "company_type": "Franchise"}],
+    )
+
+
+def test_derived_metrics_do_not_hold_the_days_of_an_idle_fleet(spark):
+    metrics, plans = recorded_plans(lambda: facts.derive_metrics(idle_between_fares(spark, 1000)))
+    assert metrics.orderBy("dt").select("dt", "fleet_total", "active_users", "gmv_rides").collect() == [
+        (day(number), 1, 0, {0: 100, 999: 40}.get(number, 0)) for number in range(1000)
+    ]
+    assert_listed_days_are_not_held(plans)
