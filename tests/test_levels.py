@@ -73,3 +73,12 @@ def test_derived_metrics_do_not_hold_the_days_of_an_idle_fleet(spark):
         (day(number), 1, 0, {0: 100, 999: 40}.get(number, 0)) for number in range(1000)
     ]
     assert_listed_days_are_not_held(plans)
+
+
+def test_the_digest_from_facts_does_not_hold_the_days_of_an_idle_fleet(spark, tmp_path):
+    job = facts.DigestFromFacts(spark, str(tmp_path))
+    unserved, plans = recorded_plans(lambda: job.run(idle_between_fares(spark, 4)))
+    assert unserved.isEmpty()
+    assert job.metrics.read().orderBy("dt").select("dt", "fleet_total").collect() == [(day(n), 1) for n in range(4)]
+    assert job.outbox.read().orderBy("dt").select("dt", "seq").collect() == [(day(0), 1), (day(3), 1)]
+    assert_listed_days_are_not_held(plans)
