@@ -52,7 +52,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Use every shuffle partition for rows that are about to be exploded. Spark would go by their present size."""
+    """Use every shuffle partition for rows that are about to be exploded. Spark would go by their present size.
+
+    It also belongs before a grouping that includes `keys` and keeps nearly every row. Spark would group each file
+    split first, and so hold its millions of rows in one task. A join on `keys` then needs no further shuffle.
+    """
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 

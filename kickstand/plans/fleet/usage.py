@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.clock import TICK, day_start_utc, local_day
 from kickstand.functions.money import MONEY, debit
 from kickstand.operators.folds import total
+from kickstand.operators.frames import spread
 from kickstand.operators.salting import lookup
 from kickstand.operators.timeline import Timeline
 from kickstand.plans.fines.selection import once
@@ -17,7 +18,8 @@ from kickstand.sources.warehouse import Tables
 
 def detailed_rides(rides: DataFrame, ride_details: DataFrame, *details: str) -> DataFrame:
     """The rides that have a row of details, once each, with the given columns of it."""
-    return rides.distinct().join(ride_details.select("ride_id", *details).distinct(), "ride_id")
+    wanted = spread(ride_details.select("ride_id", *details), "ride_id")
+    return spread(rides, "ride_id").distinct().join(wanted.distinct(), "ride_id")
 
 
 def peak_rides(rides: DataFrame, ride_details: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import ALL_DAYS, ONE_DAY, DayRange, local_day
 from kickstand.functions.money import MONEY, credit, debit, money_sum, or_zero
-from kickstand.operators.frames import distinct_values
+from kickstand.operators.frames import distinct_values, spread
 from kickstand.operators.salting import likely_matches, lookup
 from kickstand.plans.fines.selection import once
 from kickstand.plans.fleet.states import closing_fleets
@@ -117,8 +117,9 @@ def _typed_payments(tables: Tables, days: DayRange) -> DataFrame:
     payments = days.rows_in(tables["payments"])
     net, cash = debit() - credit(), or_zero("debit_fiat") - or_zero("credit_fiat")
     amounts = local_day("created_utc").alias("dt"), net.alias("net"), cash.alias("cash")
-    details = once(likely_matches(tables["payment_details"], payments, "payment_id"), "payment_type", "debit_granted")
-    return once(payments, "account_id", "vendor_code", *amounts).join(details, "payment_id", "left")
+    details = spread(likely_matches(tables["payment_details"], payments, "payment_id"), "payment_id")
+    paid = once(spread(payments, "payment_id"), "account_id", "vendor_code", *amounts)
+    return paid.join(once(details, "payment_type", "debit_granted"), "payment_id", "left")
 
 
 def _closed(days: DayRange, payments: DataFrame) -> DayRange:

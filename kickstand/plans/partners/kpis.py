@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import ALL_DAYS, DayRange
 from kickstand.functions.money import MONEY, money_sum, or_zero, ratio
-from kickstand.operators.frames import MISSING_TEXT
+from kickstand.operators.frames import MISSING_TEXT, spread
 
 FRANCHISE = ("Franchise",)
 
@@ -60,7 +60,8 @@ def metric_sums() -> list[Column]:
 
 def metric_totals(oper_metrics: DataFrame) -> DataFrame:
     """Add up each vendor's zones. Rows without a company or vendor are kept, under `MISSING_TEXT`."""
-    return oper_metrics.fillna(MISSING_TEXT, ["company", "vendor_code"]).groupBy(*KPI_KEY).agg(*metric_sums())
+    named = oper_metrics.fillna(MISSING_TEXT, ["company", "vendor_code"])
+    return spread(named, "dt", "vendor_code").groupBy(*KPI_KEY).agg(*metric_sums())
 
 
 def pass_totals(minute_pass: DataFrame) -> DataFrame:
