partner_digest_from_facts: stop reading the same facts again

Symptom: Every digest run read, deduplicated and joined the payments once for each of its two extracts, and a one-day run searched all history again for each key filter.
Evidence: On 0.11 GB the job scanned payments 9 times, their details 4 times and rides 4 times. It read 43.9 million rows, shuffled 591 MB and took 130.5 CPU seconds.
Fix: A run keeps what it has read for its later steps. Payments are joined and added up per day, vendor and type once, for both extracts, and a one-day run copies that day's payments and rides. Amounts are added after the join, which keeps its rows narrow.
Effect: at 1 GB of input CPU 2288 -> 1548 s, shuffle 6.17 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 3.33 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 258 -> 258 MB; at 6 GB of input CPU 7307 -> 5334 s, shuffle 36.69 -> 30.87 GB, spill 0.00 -> 0.00 GB, read 27.86 -> 20.08 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1853 -> 1982 s, shuffle 5.85 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 3.22 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 257 -> 258 MB.

@@ -17,7 +17,7 @@ def daily_levels(spans: DataFrame, keys: Sequence[str], measures: Sequence[str],
     A span lasts from `first_day` to `end_day`, which is excluded. It adds its measures on the one and takes them away
     on the other, so a key shrinks to a row per day before any window runs. Null is a key like any other.
 
-    Each of `day_totals` has a row per key and non-null `dt`, which counts as a span of that day. Its other columns
+    Each of `day_totals` has a few rows at most per key and `dt`, which count as spans of that day. Its other columns
     are measures, the same or further ones, and a missing measure is 0. They are merged before the days are listed.
     Grouping them with the result instead would hold all listed days in memory, however few the spans are.
     """

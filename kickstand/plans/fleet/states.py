@@ -53,7 +53,7 @@ def state_hours(vehicle_states: DataFrame) -> DataFrame:
 def closing_fleets(vehicle_states: DataFrame, days: DayRange, *day_totals: DataFrame) -> DataFrame:
     """Each vendor's `FLEETS` at the end of each day of a closed range, however long ago a vehicle last changed.
 
-    The figures of `day_totals`, each with a row per `dt` and `vendor_code`, are set beside them, 0 where missing.
+    The figures of `day_totals`, added up per `dt` and `vendor_code`, are set beside them, 0 where missing.
     """
     known = vehicle_states.dropna(subset="vehicle_id").where(DayRange(end=days.end).holds_instant("changed_utc"))
     dated = known.withColumn("first_day", F.greatest(local_day("changed_utc"), F.lit(days.start))).drop("loaded_utc")

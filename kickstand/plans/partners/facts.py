@@ -31,34 +31,54 @@ from kickstand.sources.warehouse import Tables
 PAYMENT_TYPES = ("ride", "pass", "top_up", "promo", "manual")
 
 _VENDOR_DAY = ["dt", "vendor_code"]
+_PAYMENT_AMOUNTS = ("debit_bonus", "debit_fiat", "credit_bonus", "credit_fiat")
 
 
-def derive_metrics(tables: Tables, days: DayRange = ALL_DAYS) -> DataFrame:
+def payment_totals(tables: Tables, days: DayRange, *keys: str) -> DataFrame:
+    """Fares, passes and debits without a known type, added up per day, vendor, `payment_type` and further `keys`."""
+    kind, is_debit = F.col("payment_type"), F.col("net") > 0
+    is_untyped = ~F.coalesce(kind.isin(*PAYMENT_TYPES), F.lit(False)) & is_debit
+    return (
+        _typed_payments(tables, days)
+        .where(kind.isin("ride", "pass") | is_untyped)
+        .groupBy(*_VENDOR_DAY, "payment_type", *keys)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("net", "cash", "debit_granted")),
+            F.count_if(is_debit).alias("debits"),
+            F.count_if(F.col("net") < 0).alias("refunds"),
+        )
+    )
+
+
+def derive_metrics(tables: Tables, days: DayRange = ALL_DAYS, totals: DataFrame | None = None) -> DataFrame:
     """One row per day and vendor with the columns of `oper_metrics`. An open range ends where the payments do.
 
     The fleet is counted at the end of the day. Users and rides are those of the day's rides, a ride being paid if it
     has a price. Debits without a known type may or may not be fares, and are shown as `untyped_debits` and
     `untyped_amount`. An unlisted vendor keeps its rows, with no company.
+
+    `totals` are the `payment_totals` of the same days, for a caller that has them already.
     """
     days = _closed(days, tables["payments"])
+    totals = payment_totals(tables, days) if totals is None else totals
     rides = days.rows_in(tables["rides"])
     rides = rides.select("ride_id", "account_id", local_day("created_utc").alias("dt"))
+    rides = _copied_if_one_day(rides, days)
     details = likely_matches(tables["ride_details"], rides, "ride_id")
     riding = detailed_rides(rides, details, "vendor_code", "price").groupBy(*_VENDOR_DAY)
     riding = riding.agg(
         F.count_distinct("account_id").alias("active_users"), F.count_if(F.col("price") > 0).alias("paid_rides")
     )
 
-    is_fare = F.col("payment_type") == "ride"
-    is_untyped = ~F.coalesce(F.col("payment_type").isin(*PAYMENT_TYPES), F.lit(False)) & (F.col("net") > 0)
+    is_fare, is_pass = (F.col("payment_type").eqNullSafe(kind) for kind in ("ride", "pass"))
     granted = or_zero("debit_granted")
     parts = {"gmv_rides": F.col("net"), "cash": F.col("cash"), "free_bonus": granted}
     parts["paid_bonus"] = F.col("net") - F.col("cash") - granted
-    revenue = _typed_payments(tables, days).where(is_fare | is_untyped).groupBy(*_VENDOR_DAY)
-    revenue = revenue.agg(
-        *(F.sum(F.when(is_fare, part)).alias(name) for name, part in parts.items()),
-        F.count_if(is_untyped).alias("untyped_debits"),
-        F.sum(F.when(is_untyped, F.col("net"))).alias("untyped_amount"),
+    revenue = totals.where(~is_pass).select(
+        *_VENDOR_DAY,
+        *(F.when(is_fare, part).alias(name) for name, part in parts.items()),
+        F.when(~is_fare, F.col("debits")).alias("untyped_debits"),
+        F.when(~is_fare, F.col("net")).alias("untyped_amount"),
     )
 
     figures = closing_fleets(tables["vehicle_states"], days, riding, revenue)
@@ -69,20 +89,20 @@ def derive_metrics(tables: Tables, days: DayRange = ALL_DAYS) -> DataFrame:
     )
 
 
-def derive_pass_revenue(tables: Tables, days: DayRange = ALL_DAYS) -> DataFrame:
-    """One row per day and vendor with the columns of `minute_pass`, and the sales, refunds and buyers behind it."""
-    is_sale = F.col("net") > 0
-    return (
-        _typed_payments(tables, days)
-        .where(F.col("payment_type") == "pass")
-        .groupBy(*_VENDOR_DAY)
-        .agg(
-            money_sum("net").alias("gmv_pass"),
-            F.count_if(is_sale).alias("passes_sold"),
-            F.count_if(F.col("net") < 0).alias("passes_refunded"),
-            F.count_distinct(F.when(is_sale, F.col("account_id"))).alias("buyers"),
-        )
-    )
+def derive_pass_revenue(tables: Tables, days: DayRange = ALL_DAYS, totals: DataFrame | None = None) -> DataFrame:
+    """One row per day and vendor with the columns of `minute_pass`, and the sales, refunds and buyers behind it.
+
+    `totals` are as in `derive_metrics`. They give a column of buyers only if `account_id` is among their keys.
+    """
+    totals = payment_totals(tables, days, "account_id") if totals is None else totals
+    figures = [
+        money_sum("net").alias("gmv_pass"),
+        or_zero(F.sum("debits")).alias("passes_sold"),
+        or_zero(F.sum("refunds")).alias("passes_refunded"),
+    ]
+    if "account_id" in totals.columns:
+        figures.append(F.count(F.when(F.col("debits") > 0, F.col("account_id"))).alias("buyers"))
+    return totals.where(F.col("payment_type") == "pass").groupBy(*_VENDOR_DAY).agg(*figures)
 
 
 class DigestFromFacts:
@@ -103,8 +123,9 @@ class DigestFromFacts:
         chat_column: ChatColumn = "chat_id",
     ) -> DataFrame:
         """Replace `days` in all three tables. Returns the enabled companies that have no metrics on one of them."""
-        self.metrics.replace_days(derive_metrics(tables, days), days)
-        self.passes.replace_days(derive_pass_revenue(tables, days), days)
+        totals = materialize(payment_totals(tables, days))
+        self.metrics.replace_days(derive_metrics(tables, days, totals), days)
+        self.passes.replace_days(derive_pass_revenue(tables, days, totals), days)
         derived = ChainMap({"oper_metrics": self.metrics.read(), "minute_pass": self.passes.read()}, tables)
         fill_outbox(derived, self.outbox, days, company_types, chat_column)
         stored = derived["oper_metrics"].where(days.holds_day("dt"))
@@ -115,11 +136,18 @@ class DigestFromFacts:
 def _typed_payments(tables: Tables, days: DayRange) -> DataFrame:
     """Each payment of the days once, with its `net` debit, the `cash` in that, and its details or nulls."""
     payments = days.rows_in(tables["payments"])
-    net, cash = debit() - credit(), or_zero("debit_fiat") - or_zero("credit_fiat")
-    amounts = local_day("created_utc").alias("dt"), net.alias("net"), cash.alias("cash")
+    amounts = local_day("created_utc").alias("dt"), *(or_zero(name).alias(name) for name in _PAYMENT_AMOUNTS)
+    payments = _copied_if_one_day(payments.select("payment_id", "account_id", "vendor_code", *amounts), days)
     details = spread(likely_matches(tables["payment_details"], payments, "payment_id"), "payment_id")
-    paid = once(spread(payments, "payment_id"), "account_id", "vendor_code", *amounts)
-    return paid.join(once(details, "payment_type", "debit_granted"), "payment_id", "left")
+    paid = once(spread(payments, "payment_id"), "account_id", *_VENDOR_DAY, *_PAYMENT_AMOUNTS)
+    typed = paid.join(once(details, "payment_type", "debit_granted"), "payment_id", "left")
+    # Beyond 18 digits a decimal takes three times the room, so the amounts are added up only after the join.
+    return typed.withColumns({"net": debit() - credit(), "cash": F.col("debit_fiat") - F.col("credit_fiat")})
+
+
+def _copied_if_one_day(facts: DataFrame, days: DayRange) -> DataFrame:
+    """Facts are read for a key filter and for a join. One day is cheaper to copy than to find twice in all history."""
+    return materialize(facts) if days.start and days == DayRange.single(days.start) else facts
 
 
 def _closed(days: DayRange, payments: DataFrame) -> DayRange:
