fine_history_reconciliation: place fines once with many vendors

Symptom: With 11.3 times the input, CPU rose from 2.3 to 32.7 seconds (power 1.10) and shuffle from 7.5 to 215 MB (power 1.38).
Evidence: Once vendors and their documents were too large to broadcast, each of the two lookups sampled the report's totals for hot keys, and each sample matched all fines with their rides again. The same 46 MB shuffle ran three times.
Fix: Vendors are joined with their tax numbers first and looked up once, as a narrow table. If a lookup still cannot be broadcast, the totals are stored before they are sampled. Every job built on the fine report shares this.
Effect: at 1 GB of input CPU 616 -> 489 s, shuffle 1.44 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.92 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 411 -> 310 MB; at 6 GB of input CPU 2092 -> 1157 s, shuffle 12.92 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 5.94 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 612 -> 646 MB; with hot keys, at 1 GB of input CPU 687 -> 393 s, shuffle 1.22 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.88 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 407 -> 306 MB.

@@ -19,7 +19,7 @@ from kickstand.functions.money import MONEY, covered_by_bonus, credit, currency,
 from kickstand.functions.text import CaseFold, mentions
 from kickstand.operators.asof import asof_join
 from kickstand.operators.frames import EmptyInputError, latest_per_key, require_rows
-from kickstand.operators.salting import likely_matches, lookup
+from kickstand.operators.salting import fits_broadcast, likely_matches, lookup
 from kickstand.plans.fines.selection import FINE_KEYWORD
 from kickstand.plans.riders.rides import in_known_cities
 from kickstand.sources.documents import tax_ids
@@ -138,9 +138,13 @@ def summarize(placed: DataFrame, tables: Tables, rules: ReportRules = AS_PUBLISH
 
 def as_report(totals: DataFrame, tables: Tables, rules: ReportRules = AS_PUBLISHED) -> DataFrame:
     """Add company, tax number and country, and lay out the report's columns. Vendors without a document drop out."""
-    rows = lookup(totals, tables["orgs"], "vendor_code")
-    rows = with_tax_id(rows, tables["vendor_docs"])
-    rows = with_country(rows, tables["currencies"], tables["countries"], rules.unknown_country)
+    # Without their documents the vendors are small, and the copy lets the planner know that.
+    vendors = materialize(with_tax_id(tables["orgs"], tables["vendor_docs"]))
+    currencies, countries = tables["currencies"], tables["countries"]
+    if not all(map(fits_broadcast, (vendors, currencies, countries))):
+        # Such a lookup searches the totals for hot keys first, which must not place all fines again.
+        totals = materialize(totals)
+    rows = with_country(lookup(totals, vendors, "vendor_code"), currencies, countries, rules.unknown_country)
     return rows.select(
         F.col("local_day").cast("string"),
         *("country_name", "city", "vendor_code", "company", "inn", "culture", "comment_text"),

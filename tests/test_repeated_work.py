@@ -3,11 +3,14 @@
 import pytest
 
 from kickstand.functions.clock import ALL_DAYS, DayRange
+from kickstand.operators import salting
+from kickstand.plans.fines.queries import fine_history_reconciliation
+from kickstand.plans.fines.report import build_report
 from kickstand.plans.partners import facts
 from kickstand.sources.warehouse import Warehouse
 from tests.compare import rows_of
-from tests.harness import recorded_plans, session_settings
-from tests.rows import DAY, fare_of, payment, ride, tables, write_warehouse
+from tests.harness import plan_of, recorded_plans, session_settings
+from tests.rows import DAY, document, fare_of, payment, ride, sheet_row, tables, write_warehouse
 
 WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "1000"}
 
@@ -63,3 +66,42 @@ def test_both_extracts_count_repeated_untyped_and_incomplete_payments(spark, tmp
     assert rows_of(job.passes.read()) == [row[:3] for row in passes]
     job.run(tables(spark), DayRange.single(DAY))
     assert job.metrics.read().isEmpty() and job.passes.read([DAY]).isEmpty()
+
+
+def test_looking_for_hot_vendors_does_not_place_the_fines_again(spark, tmp_path, monkeypatch):
+    searched, hot_keys = [], salting.hot_keys
+    monkeypatch.setattr(salting, "hot_keys", lambda sizes: searched.append(plan_of(sizes)) or hot_keys(sizes))
+    folder = write_warehouse(
+        tmp_path,
+        payments=[payment("09:00")],
+        rides=[ride("08:00")],
+        orgs=[{"vendor_code": f"V_{n}", "vendor_oid": f"doc{n}", "company": f"Co_{n}"} for n in range(2000)],
+        vendor_docs=[document(f"doc{n}", str(n)) for n in range(2000)],
+        report_history=[sheet_row(str(DAY), "100")],
+    )
+    # Cities, currencies and countries are within this limit, and the vendors are not.
+    with session_settings(spark, {**WHOLE_PATHS, "spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        compared, plans = recorded_plans(lambda: fine_history_reconciliation(spark, folder))
+    assert searched and scans_in(searched, "/rides.parquet") == 0
+    assert sum("/rides.parquet" in plan for plan in plans) == 1
+    assert rows_of(compared) == [(str(DAY), "V_1", 1, 0, 100, 1, 100, 0, "equal")]
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_the_report_matches_vendors_with_null_and_repeated_keys(spark, limit):
+    listed = [("V_1", "doc1", "Co_1"), ("V_1", "doc1", None), ("V_2", "doc2", "Co_2")]
+    listed += [("V_3", None, "Co_3"), ("V_4", "absent", "Co_4"), (None, "doc1", "Co_5")]
+    fined = [None, "V_1", "V_2", "V_3", "V_4", "unlisted"]
+    rows = {
+        "payments": [payment("09:00", account_id=n, vendor_code=code) for n, code in enumerate(fined)] * 2,
+        "rides": [ride("08:00", account_id=n) for n in range(len(fined))],
+        "orgs": [{"vendor_code": code, "vendor_oid": oid, "company": company} for code, oid, company in listed],
+    }
+    documents = [document("doc1", "1"), document("doc2", "2"), {"doc_id": "doc2"}, document(None, "3")]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        report = build_report(tables(spark, **rows, vendor_docs=documents))
+        assert rows_of(report.select("Vendor", "Company", "INN", "Fine")) == [
+            *[("V_1", None, "1", 100), ("V_1", "Co_1", "1", 100)],
+            *[("V_2", "Co_2", None, 100), ("V_2", "Co_2", "2", 100)],
+        ]
+        assert build_report(tables(spark, **rows, vendor_docs=[])).isEmpty()
