@@ -62,4 +62,5 @@ class RideIndex:
         else:
             accounts, buckets = zip(*named, strict=True)
             older = self._by_account.read(set(buckets)).where(f"account_id IN ({', '.join(map(str, accounts))})")
-        return recent.unionByName(older.drop("bucket"))
+        # Placing the fines reads these rides twice, and finding them can take most pages of the index.
+        return recent.unionByName(materialize(older.drop("bucket")))

@@ -5,12 +5,13 @@ import pytest
 from kickstand.functions.clock import ALL_DAYS, DayRange
 from kickstand.operators import salting
 from kickstand.plans.fines.queries import fine_history_reconciliation
-from kickstand.plans.fines.report import build_report
+from kickstand.plans.fines.report import build_report, place_fines
 from kickstand.plans.partners import facts
 from kickstand.sources.warehouse import Warehouse
+from kickstand.streaming import ride_index
 from tests.compare import rows_of
 from tests.harness import plan_of, recorded_plans, session_settings
-from tests.rows import DAY, document, fare_of, payment, ride, sheet_row, tables, write_warehouse
+from tests.rows import DAY, document, fare_of, payment, ride, sheet_row, table, tables, write_warehouse
 
 WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "1000"}
 
@@ -105,3 +106,21 @@ def test_the_report_matches_vendors_with_null_and_repeated_keys(spark, limit):
             *[("V_2", "Co_2", None, 100), ("V_2", "Co_2", "2", 100)],
         ]
         assert build_report(tables(spark, **rows, vendor_docs=[])).isEmpty()
+
+
+@pytest.mark.parametrize("named_accounts", [0, 10], ids=["key filter", "named accounts"])
+def test_a_batch_searches_the_ride_index_once(spark, tmp_path, monkeypatch, named_accounts):
+    monkeypatch.setattr(ride_index, "MAX_NAMED_ACCOUNTS", named_accounts)
+    old = [ride("2020-01-01 08:00", 2, account_id=account) for account in (None, 1, 2)]
+    rides = table(spark, "rides", [*old, *old, ride("08:00"), ride("08:30", account_id=2, created_utc=None)])
+    fines = table(spark, "payments", [payment("09:00", account_id=account) for account in (1, 2, 3)])
+    index = ride_index.RideIndex(spark, str(tmp_path))
+    index.catch_up(rides)
+
+    never_rode = fines.where("account_id = 3")
+    assert place_fines(never_rode, index.rides_for(never_rode, rides, DayRange.single(DAY))).isEmpty()
+    with session_settings(spark, WHOLE_PATHS):
+        found, plans = recorded_plans(lambda: index.rides_for(fines, rides, DayRange.single(DAY)))
+    assert rows_of(place_fines(fines, found).select("account_id", "city_id")) == [(1, 1), (2, 2)]
+    assert scans_in(plans[:-1], "/by_account") == 1
+    assert scans_in(plans[-1:], "/by_account") == 0
